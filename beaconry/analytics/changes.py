@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from beaconry.functions.beacons import COORDINATES, FROM_KNOWN_AIRCRAFT, FROM_STATION, HAS_LOCATION
-from beaconry.operators.relational import aggregate, of_greatest
+from beaconry.operators.relational import aggregate, computed_once, of_greatest
 from beaconry.operators.sequences import with_context
 
 REBOOTED, SERVER_CHANGED, VERSION_CHANGED, PLATFORM_CHANGED = 1, 2, 4, 8
@@ -21,6 +21,12 @@ ALTITUDE_CHANGED, LOCATION_CHANGED = 1, 2
 SETTING_FLAGS = {"address_type": 1, "aircraft_type": 2, "is_stealth": 4, "is_notrack": 8, "address": 16}
 VERSION_FLAGS = {"software_version": 32, "hardware_version": 64, "original_address": 128}
 
+# The feed columns that each detector reads.
+_HEADER = ("ts", "src_call", "dst_call", "receiver")
+STATUS_INPUT = (*_HEADER, "version", "platform", "senders_messages")
+MOVE_INPUT = (*_HEADER, "altitude", "location")
+CONFIGURATION_INPUT = (*_HEADER, *SETTING_FLAGS, *VERSION_FLAGS)
+
 
 def findings(detected: DataFrame) -> DataFrame:
     return detected.where("event IS NOT NULL").drop("remembered")
@@ -106,44 +112,43 @@ def sender_reconfigurations(positions: DataFrame, memory: DataFrame | None = Non
     that have none. The last three beacons are remembered, since the last may yet be confirmed.
     """
     state = (*SETTING_FLAGS, *VERSION_FLAGS)
-    has_versions = f"coalesce({', '.join(VERSION_FLAGS)}) IS NOT NULL"
-    rows, window = with_context(
-        _observations(positions.where(FROM_KNOWN_AIRCRAFT), state, memory),
-        ["src_call"],
-        ["ts"],
-        before=2,
-        after=3,
-        latest_where=has_versions,
+    settings, versions = ", ".join(SETTING_FLAGS), ", ".join(VERSION_FLAGS)
+    beacons = _observations(positions.where(FROM_KNOWN_AIRCRAFT), state, memory).selectExpr(
+        "src_call",
+        "ts",
+        "recalled",
+        f"struct({settings}) AS settings",
+        f"IF(coalesce({versions}) IS NULL, NULL, struct({versions})) AS versions",
     )
-    versions = ", ".join(VERSION_FLAGS)
-    filled = rows.selectExpr(
-        f"* EXCEPT ({versions})", f"last(IF({has_versions}, struct({versions}), NULL), true) OVER {window} AS versions"
-    ).selectExpr("* EXCEPT (versions)", "versions.*")
-
-    beacon = f"struct({', '.join(state)})"
-    compared = filled.selectExpr(
-        "*",
-        f"lag({beacon}, 2) OVER {window} AS earlier",
-        f"lag({beacon}) OVER {window} AS previous",
-        f"lead({beacon}) OVER {window} AS following",
-        f"lead(ts, 3) OVER {window} IS NULL AS remembered",
+    rows, window = with_context(beacons, ["src_call"], ["ts"], before=2, after=3, latest_where="versions IS NOT NULL")
+    remarkable = (
+        rows.selectExpr(
+            "*",
+            f"lag(settings, 2) OVER {window} AS earlier",
+            f"lag(settings) OVER {window} AS previous",
+            f"lead(settings) OVER {window} AS following",
+            f"lag(versions) IGNORE NULLS OVER {window} AS known",
+            f"lead(ts, 3) OVER {window} IS NULL AS remembered",
+        )
+        .where("remembered OR previous.address_type IS NULL OR previous <> settings OR NOT nvl(versions, known) <=> known")
+        .selectExpr("* EXCEPT (versions)", "nvl(versions, known) AS versions")
+        .selectExpr("*", "settings.*", "versions.*")
     )
     changes = {
         flag: f"earlier.{name} = previous.{name} AND previous.{name} <> {name} AND {name} = following.{name}"
         for name, flag in SETTING_FLAGS.items()
-    } | {flag: f"{name} IS NOT NULL AND NOT {name} <=> previous.{name}" for name, flag in VERSION_FLAGS.items()}
-    # A beacon without address type breaks the history. The oldest recalled beacon only seems to be the first.
+    } | {flag: f"{name} IS NOT NULL AND NOT {name} <=> known.{name}" for name, flag in VERSION_FLAGS.items()}
+    # A beacon without address type breaks the history. A recalled beacon is judged again only for its confirmation.
     event = f"""CASE
-        WHEN recalled AND previous IS NULL THEN NULL
         WHEN previous.address_type IS NULL THEN IF(recalled, NULL, 0S)
         WHEN earlier.address_type IS NOT NULL AND NOT (recalled AND following IS NULL) THEN {_code(changes)}
     END"""
-    return _detected(compared, state, event)
+    return _detected(remarkable, state, event)
 
 
 def _observations(rows: DataFrame, state: Sequence[str], memory: DataFrame | None) -> DataFrame:
     """One state per source and instant, the greatest if they disagree, after the ``recalled`` memory."""
-    fresh = aggregate(rows, ["src_call", "ts"], *of_greatest(state), "false AS recalled")
+    fresh = aggregate(rows, ["ts", "src_call"], *of_greatest(state), "false AS recalled")
     return fresh if memory is None else fresh.unionByName(memory.selectExpr("*", "true AS recalled"))
 
 
@@ -154,5 +159,5 @@ def _code(flags: Mapping[int, str]) -> str:
 
 
 def _detected(rows: DataFrame, state: Sequence[str], event: str) -> DataFrame:
-    judged = rows.where("own").selectExpr("src_call", "ts", *state, f"{event} AS event", "remembered")
+    judged = rows.where("own").selectExpr("src_call", "ts", *state, computed_once(event=event), "remembered")
     return judged.where("event IS NOT NULL OR remembered")

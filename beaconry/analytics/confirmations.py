@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from beaconry.functions.beacons import COORDINATES, FROM_AIRCRAFT, HAS_LOCATION, NOT_ANONYMOUS
+from beaconry.functions.beacons import FROM_AIRCRAFT, HAS_LOCATION, NOT_ANONYMOUS
 from beaconry.functions.time import DAY, FIVE_MINUTES, bucket, shifted
 from beaconry.operators.components import connected_components
 from beaconry.operators.relational import aggregate, lookup
@@ -21,33 +21,20 @@ def confirmations(positions: DataFrame) -> DataFrame:
     work grows with the receptions, not with their pairs.
     """
     day = bucket("receiver_ts", DAY)
-    beacon = ["src_call", "receiver_ts"]
-    receptions = aggregate(
-        positions.where(
-            f"{FROM_AIRCRAFT} AND {NOT_ANONYMOUS} AND coalesce(error, 0) = 0 AND altitude IS NOT NULL AND {HAS_LOCATION}"
-            f" AND ts BETWEEN {shifted(day, -ARRIVAL_SLACK)} AND {shifted(day, DAY + ARRIVAL_SLACK)}"
-        ),
-        [*beacon, "receiver", "altitude", *COORDINATES],
-        "count(*) AS copies",
-    )
-    anchors = aggregate(
-        receptions,
-        beacon,
-        "min(struct(receiver, altitude, lon, lat, copies)) AS anchor",
-        "max(receiver) AS last_receiver",
-    ).where("anchor.receiver < last_receiver")
-    agreeing = lookup(receptions, anchors, beacon, "inner").where(
-        "receiver <> anchor.receiver AND lon <=> anchor.lon AND lat <=> anchor.lat"
+    beacon = ["receiver_ts", "src_call"]
+    receptions = positions.where(
+        f"{FROM_AIRCRAFT} AND {NOT_ANONYMOUS} AND coalesce(error, 0) = 0 AND altitude IS NOT NULL AND {HAS_LOCATION}"
+        f" AND ts BETWEEN {shifted(day, -ARRIVAL_SLACK)} AND {shifted(day, DAY + ARRIVAL_SLACK)}"
+    ).selectExpr(*beacon, "receiver", "altitude", "location.*")
+    anchors = (
+        aggregate(receptions, beacon, "min(struct(receiver, altitude, lon, lat)) AS anchor", "max(receiver) AS last")
+        .where("anchor.receiver < last")
+        .selectExpr(*beacon, "anchor.lon", "anchor.lat", "anchor.receiver AS receiver2", "anchor.altitude AS altitude2")
     )
     return aggregate(
-        agreeing,
-        [
-            f"{day} AS ts",
-            "receiver AS receiver1",
-            "anchor.receiver AS receiver2",
-            "bigint(anchor.altitude) - altitude AS altitude_delta",
-        ],
-        "sum(copies) AS messages",
+        lookup(receptions, anchors, [*beacon, "lon", "lat"], "inner").where("receiver <> receiver2"),
+        [f"{day} AS ts", "receiver AS receiver1", "receiver2", "bigint(altitude2) - altitude AS altitude_delta"],
+        "count(*) AS messages",
     )
 
 

@@ -59,15 +59,12 @@ def logbook(movements: DataFrame) -> DataFrame:
 def flight_statistics(logbook: DataFrame, positions: DataFrame, tiles: DataFrame) -> DataFrame:
     """Duration, radio coverage, top speed, altitude and height above ground of each completed flight."""
     flights = logbook.where("check_state = 'OK'").selectExpr("src_call", "takeoff_ts AS receiver_ts", "landing_ts")
-    receptions = with_elevation(positions.where(f"{FROM_AIRCRAFT} AND receiver_ts IS NOT NULL"), Raster(tiles))
-    readings = {"speed": "speed", "altitude": "altitude", "height": f"{feet_to_metres('altitude')} - elevation"}
-    trusted = [f"IF(plausibility = 0, {value}, NULL) AS {name}" for name, value in readings.items()]
+    trusted = [f"IF(plausibility = 0, {name}, NULL) AS {name}" for name in ("speed", "altitude", "location", "elevation")]
+    receptions = positions.where(FROM_AIRCRAFT).selectExpr("src_call", "receiver_ts", "receiver", *trusted)
     # A sender's flights do not overlap, so a reception can only belong to the one that started last.
-    in_flight = asof_join(
-        receptions.selectExpr("src_call", "receiver_ts", "receiver", *trusted), flights, "src_call", "receiver_ts", "flight"
-    ).where("receiver_ts <= flight.landing_ts")
+    in_flight = asof_join(receptions, flights, "src_call", "receiver_ts", "flight").where("receiver_ts <= flight.landing_ts")
     return aggregate(
-        in_flight.selectExpr("*", "flight.receiver_ts AS takeoff_ts", "flight.landing_ts"),
+        with_elevation(in_flight, Raster(tiles)).selectExpr("*", "flight.receiver_ts AS takeoff_ts", "flight.landing_ts"),
         ["src_call", "takeoff_ts", "landing_ts"],
         f"{elapsed('takeoff_ts', 'landing_ts')} / 1000000 AS duration_s",
         "count(*) AS messages",
@@ -75,7 +72,7 @@ def flight_statistics(logbook: DataFrame, positions: DataFrame, tiles: DataFrame
         "count(DISTINCT receiver) AS receivers",
         "max(speed) AS speed_max",
         "max(altitude) AS altitude_max",
-        "max(height) AS height_max_m",
+        f"max({feet_to_metres('altitude')} - elevation) AS height_max_m",
     )
 
 

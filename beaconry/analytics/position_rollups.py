@@ -39,6 +39,9 @@ SETUP_TAGS = {
 }
 
 _LINK = ("src_call", "dst_call", "receiver", "original_address", "plausibility")
+# The feed columns that the five-minute rollup reads.
+POSITIONS_5M_INPUT = ("ts", *_LINK, "address", "location", *_READINGS)
+
 _EACH_QUARTER = f"{bucket('ts', QUARTER_HOUR)} AS ts"
 _EACH_DAY = f"{bucket('ts', DAY)} AS ts"
 

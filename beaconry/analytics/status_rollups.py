@@ -16,6 +16,9 @@ from beaconry.functions.time import DAY, FIVE_MINUTES, QUARTER_HOUR, bucket, ela
 from beaconry.operators.relational import aggregate, of_greatest
 
 _LINK = ("src_call", "dst_call", "receiver")
+# The feed columns that the availability is computed from.
+UPTIME_INPUT = ("ts", *_LINK, "receiver_ts")
+
 _EACH_DAY = f"{bucket('ts', DAY)} AS ts"
 
 # The 288 five-minute buckets of a day as bits, 64 to a word. Unlike a distinct count, these can be merged.

@@ -14,7 +14,7 @@ from beaconry.functions.beacons import COORDINATES, FROM_AIRCRAFT
 from beaconry.functions.geo import HERE, Point, feet_to_metres, plane_reach, sphere_distance
 from beaconry.functions.time import FIVE_MINUTES, MINUTE, SECOND, bucket, elapsed, micros, minute_number, shifted
 from beaconry.operators.nearest import nearest_within
-from beaconry.operators.relational import aggregate, of_least
+from beaconry.operators.relational import aggregate, computed_once, of_least
 from beaconry.operators.sequences import Sliced, with_overlap
 
 # The thresholds are 55 and 40 km/h; speeds are reported in knots.
@@ -34,6 +34,11 @@ BELOW_AIRPORT_M, ABOVE_AIRPORT_M = 100, 200
 RUN_MINUTES = range(7, 60, 5)
 RUN_LOOKBACK = 10 * MINUTE
 
+# The columns of the position feed that the detection reads.
+TRACK_INPUT = (
+    "ts", "receiver_ts", "src_call", "dst_call", "aircraft_type", "error", "speed", "course", "altitude", "location",
+)
+
 IS_TAKEOFF = "event % 2 = 0"
 _READINGS = ("speed", "course", "altitude", "lon", "lat")
 _REPORTED = ("course", "altitude", "lon", "lat")
@@ -50,7 +55,8 @@ def merge_track_points(points: DataFrame, track: Sequence[str] = ("src_call",))
     """Combine points that were taken from different parts of the feed."""
     cleanest_first = ["error", "ts", *(term for name in _READINGS for term in (f"{name} IS NULL", name))]
     measures = of_least(cleanest_first, "error", "ts", *_READINGS)
-    return aggregate(points, [*track, "receiver_ts"], *measures, "sum(receptions) AS receptions")
+    # With the time first, the sort behind this aggregation finds the feed almost in order.
+    return aggregate(points, ["receiver_ts", *track], *measures, "sum(receptions) AS receptions")
 
 
 def sliced_tracks(points: DataFrame, track: Sequence[str] = ("src_call",)) -> Sliced:
@@ -74,26 +80,27 @@ def speed_events(tracks: Sliced, track: Sequence[str] = ("src_call",)) -> DataFr
         f"{point} AS here",
         f"lead({point}) OVER {window} AS beacon_after",
         f"lead({point}, 2) OVER {window} AS two_beacons_after",
-    ).where(f"own AND ({lifts_off} OR {touches_down}) AND {_connected('before', 'here')}")
+    ).where(f"own AND ({lifts_off} OR {touches_down})")
 
     neighbourhoods = crossings.selectExpr(
         "*",
-        f"speed < {LANDING_KNOTS}D AS is_landing",
-        "IF(before.receptions > 1, before, two_beacons_before) AS two_before",
-        "IF(receptions > 1, here, beacon_after) AS after",
-        """CASE WHEN receptions > 2 THEN here
-                WHEN receptions + beacon_after.receptions > 2 THEN beacon_after
-                ELSE two_beacons_after END AS two_after""",
+        computed_once(
+            is_landing=f"speed < {LANDING_KNOTS}D",
+            two_before="IF(before.receptions > 1, before, two_beacons_before)",
+            after="IF(receptions > 1, here, beacon_after)",
+            two_after="""CASE WHEN receptions > 2 THEN here
+                              WHEN receptions + beacon_after.receptions > 2 THEN beacon_after
+                              ELSE two_beacons_after END""",
+        ),
     )
     # Each further witness raises the code by two, as long as the chain to it holds.
-    verdicts = []
-    for code, (witness, link, has_crossed) in enumerate(
-        [("two_before", "before", False), ("after", "here", True), ("two_after", "after", True)]
-    ):
-        verdicts.append(f"WHEN ({_connected(witness, link)}) IS NOT TRUE THEN {2 * code}")
+    witnesses = [("two_before", "before", False), ("after", "here", True), ("two_after", "after", True)]
+    verdicts = [f"WHEN ({_connected('before', 'here')}) IS NOT TRUE THEN NULL"]
+    for count, (witness, link, has_crossed) in enumerate(witnesses):
+        verdicts.append(f"WHEN ({_connected(witness, link)}) IS NOT TRUE THEN {2 * count}")
         verdicts.append(f"WHEN ({_agrees(witness, has_crossed)}) IS NOT TRUE THEN NULL")
-    event = f"smallint(CASE {' '.join(verdicts)} ELSE 6 END + int(is_landing))"
-    return neighbourhoods.selectExpr(*track, "receiver_ts", *_REPORTED, f"{event} AS event").where("event IS NOT NULL")
+    event = computed_once(event=f"smallint(CASE {' '.join(verdicts)} ELSE 6 END + int(is_landing))")
+    return neighbourhoods.selectExpr(*track, "receiver_ts", *_REPORTED, event).where("event IS NOT NULL")
 
 
 def _connected(a: str, b: str) -> str:

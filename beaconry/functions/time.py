@@ -148,3 +148,8 @@ def merge_spans(spans: Iterable[Span]) -> list[Span]:
         else:
             merged.append(span)
     return merged
+
+
+def within(column: str, spans: Iterable[Span]) -> str:
+    """Whether a timestamp lies in any of the spans."""
+    return " OR ".join(span.condition(column) for span in merge_spans(spans)) or "false"

@@ -27,8 +27,8 @@ class Raster:
             "count(*)",
         ).first()
         typical, largest = (min(max(side, 0.01), 360.0) for side in extent or (1.0, 1.0))
-        # Tiles are filed under map squares of about their own size, but no tile under very many.
-        self._side = max(typical, largest / 64)
+        # Map squares are so small that most lie within a single tile, but no tile spans very many.
+        self._side = max(typical / 4, largest / 64)
         index_bytes = 64 * count * (largest / self._side + 3) ** 2
 
         columns = f"sequence({self._square('west - cell_size')}, {self._square('west + (width + 1D) * cell_size')})"
@@ -55,13 +55,14 @@ class Raster:
 
         Where tiles overlap, the lowest ``rid`` decides, even if it has no data there.
         """
-        column = f"floor(({lon} - tile.west) / tile.cell_size)"
-        row = f"floor((tile.north - {lat}) / tile.cell_size)"
-        covers = f"{column} >= 0 AND {column} < tile.width AND {row} >= 0 AND {row} < tile.height"
+        column, row = "(point_x - tile.west) / tile.cell_size", "(tile.north - point_y) / tile.cell_size"
+        covers = f"point_x >= tile.west AND point_y <= tile.north AND {column} < tile.width AND {row} < tile.height"
         placed = points.selectExpr(
             "*",
-            f"IF(isnan({lon} + {lat}) OR {lon} + {lat} IS NULL, NULL, {self._square(lon)}) AS square_x",
-            f"{self._square(lat)} AS square_y",
+            f"{lon} AS point_x",
+            f"{lat} AS point_y",
+            f"IF(point_x + point_y IS NULL, NULL, {self._square('point_x')}) AS square_x",
+            f"{self._square('point_y')} AS square_y",
         )
         addressed = (
             lookup(placed, self._index, ["square_x", "square_y"])

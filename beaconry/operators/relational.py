@@ -54,7 +54,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """
     types = dict(rows.dtypes)
     spread = f"hash({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)}) AS spread"
-    return rows.selectExpr("*", spread).join(table.selectExpr("*", spread), [*keys, "spread"], how).drop("spread")
+    return rows.selectExpr("*", spread).join(table.selectExpr("*", spread), ["spread", *keys], how).drop("spread")
 
 
 def collapse_copies(rows: DataFrame) -> DataFrame:
@@ -62,13 +62,27 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
     return aggregate(rows, rows.columns, "count(*) AS copies")
 
 
-def expand_copies(rows: DataFrame, chunk: int = 50_000) -> DataFrame:
+def expand_copies(rows: DataFrame, chunk: int = 10_000) -> DataFrame:
     """Repeat each row ``copies`` times, numbered by ``copy`` from 1.
 
-    Rows with very many copies are first cut into chunks and spread over the cluster.
+    A row with very many copies is first cut into chunks, which are spread over the cluster.
     """
-    few = rows.where(f"copies <= {chunk}").selectExpr("*", "0L AS skipped")
-    many = rows.where(f"copies > {chunk}").selectExpr("*", f"explode(sequence(0L, copies - 1, {chunk}L)) AS skipped")
-    return few.unionByName(many.repartition(rows.sparkSession.sparkContext.defaultParallelism)).selectExpr(
+    chunks = rows.selectExpr("*", f"explode(sequence(0L, copies - 1, {chunk}L)) AS skipped")
+    return chunks.repartition(*chunks.columns).selectExpr(
         "* EXCEPT (skipped)", f"explode(sequence(skipped + 1, least(skipped + {chunk}, copies))) AS copy"
     )
+
+
+def computed_once(**columns: str) -> str:
+    """A select item for costly columns that later steps filter on or use repeatedly.
+
+    The optimizer copies a plain expression into each such use, until the generated code is too
+    large for the JVM to compile. It does not look through a generator.
+    """
+    return f"inline(array(struct({', '.join(f'{value} AS {name}' for name, value in columns.items())})))"
+
+
+def spread_scan(rows: DataFrame, by: str) -> DataFrame:
+    """Shuffle a file scan by an expression if it has too few splits to keep the cluster busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, F.expr(by))

@@ -123,23 +123,24 @@ def asof_join(
 ) -> DataFrame:
     """Add the key's latest mark that is not after each row, however old, as the struct column ``name``.
 
-    Both sides have the filled columns ``key`` and ``time``, which are unique among the marks. A
-    slice with too many rows is split into lanes by input partition, and every lane gets its marks.
+    Both sides have the columns ``key`` and ``time``. They are filled and unique among the marks, and
+    rows without them are left out. A slice with too many rows is split into lanes by input
+    partition, and every lane gets the slice's marks. Both sides are read twice.
     """
     where = [key, "slice"]
     in_slice = f"{bucket(time, SLICE)} AS slice"
     fields = ", ".join(column for column in marks.columns if column != key)
-    probes = rows.selectExpr("*", in_slice, "true AS is_probe")
+    # Filtering here, rather than leaving it to each join, lets the branches below share their shuffles.
+    filled = f"{key} IS NOT NULL AND {bucket(time, SLICE)} IS NOT NULL"
+    probes = rows.where(filled).selectExpr("*", in_slice, "true AS is_probe")
     marks = marks.selectExpr(key, time, in_slice, f"struct({fields}) AS {name}", "false AS is_probe")
 
-    slices = aggregate(
-        union_all([marks, probes.select(*where, "is_probe")]),
-        where,
-        "count_if(is_probe) AS probes",
-        f"max_by({name}, {time}) AS closing",
-    )
+    slices = aggregate(probes, where, "count(*) AS probes")
+    closings = aggregate(marks, where, f"max_by({name}, {time}) AS closing")
+    before_slice = _window([key], ["slice", "probes IS NULL"], _SO_FAR)
     inherited = (
-        slices.selectExpr(*where, "probes", f"last(closing, true) OVER {_window([key], ['slice'], _EARLIER)} AS {name}")
+        union_all([slices, closings])
+        .selectExpr(*where, "probes", f"last(closing, true) OVER {before_slice} AS {name}")
         .where(f"probes > 0 AND {name} IS NOT NULL")
         .selectExpr(*where, f"{name}.{time} AS {time}", name, "false AS is_probe")
     )

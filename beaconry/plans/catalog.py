@@ -35,6 +35,7 @@ from beaconry.plans.tables import (
     Raw,
     Rollup,
     Snapshot,
+    Table,
     Upserted,
     View,
     recent,
@@ -110,10 +111,16 @@ STATION_STATUS_CHANGES = ChangeLog(
     (STATUSES,),
     name="events_receiver_status",
     layout=BY_WEEK,
+    reads=changes.STATUS_INPUT,
     on_conflict=replace_only("senders_messages"),
 )
 STATION_MOVES = ChangeLog(
-    changes.station_moves, (POSITIONS,), name="events_receiver_position", layout=BY_WEEK, on_conflict=KEEP_STORED
+    changes.station_moves,
+    (POSITIONS,),
+    name="events_receiver_position",
+    layout=BY_WEEK,
+    reads=changes.MOVE_INPUT,
+    on_conflict=KEEP_STORED,
 )
 # The event at a sender's last beacon can gain flags once the next beacon confirms them.
 SENDER_RECONFIGURATIONS = ChangeLog(
@@ -121,6 +128,7 @@ SENDER_RECONFIGURATIONS = ChangeLog(
     (POSITIONS,),
     name="events_sender_position",
     layout=BY_WEEK,
+    reads=changes.CONFIGURATION_INPUT,
     on_conflict=raise_only("event"),
 )
 
@@ -185,8 +193,8 @@ RECEIVERS = Snapshot(
     shared=True,
 )
 _STATIONS = View(receivers.reporting, (RECEIVERS,))
-NATIONALITIES = View(receivers.nationalities, (_STATIONS, COUNTRIES))
-RECEIVER_SITES = View(receivers.sites, (_STATIONS, NATIONALITIES, AIRPORTS))
+NATIONALITIES = Snapshot(receivers.nationalities, (_STATIONS, COUNTRIES), name="receiver_countries")
+RECEIVER_SITES = Snapshot(receivers.sites, (_STATIONS, NATIONALITIES, AIRPORTS), name="receiver_sites")
 RECEIVER_EQUIPMENT = View(receivers.equipment, (_STATIONS, RECEIVER_SETUP_1H, CURATED_EQUIPMENT))
 RECEIVER_HEALTH = View(
     receivers.health,
@@ -229,15 +237,15 @@ RIVAL_DEVICES = Snapshot(senders.rival_devices, (ORIGINAL_ADDRESS_1D, FIRMWARE_E
 DUPLICATES = Snapshot(senders.duplicates, (RIVAL_DEVICES, AIRPORTS), name="duplicate_senders")
 SENDER_DEVICES = View(senders.with_device_entry, (SENDERS, DEVICE_AUDIT, FIRMWARE_EXPIRY, AS_OF))
 SENDER_IDENTITIES = View(senders.with_identity, (SENDER_DEVICES, OPENSKY, WEGLIDE, FLARMNET, HARDWARE_MODELS))
-SENDER_CHECKS = View(senders.with_duplicate_check, (SENDER_IDENTITIES, RIVAL_DEVICES))
-SENDER_WHEREABOUTS = View(senders.whereabouts, (SENDERS, AIRPORTS))
+SENDER_CHECKS = Snapshot(senders.with_duplicate_check, (SENDER_IDENTITIES, RIVAL_DEVICES), name="sender_profiles")
+SENDER_WHEREABOUTS = Snapshot(senders.whereabouts, (SENDERS, AIRPORTS), name="sender_whereabouts")
 SENDERS_JOINED = Snapshot(
     senders.overview,
     (
         SENDER_CHECKS,
         SENDER_WHEREABOUTS,
         MOVEMENTS,
-        During(RECORDS, lambda as_of: Span(as_of - senders.RANGE_PERIOD, as_of + MICROSECOND).covering(DAY)),
+        During(RECORDS, lambda as_of: Span(as_of - senders.RANGE_PERIOD, as_of + MICROSECOND)),
     ),
     name="senders_joined",
 )
@@ -245,3 +253,5 @@ SENDERS_JOINED = Snapshot(
 # Web traffic
 
 LABELLED_LOG = Snapshot(access_log.labelled, (Raw("access_log"),), name="access_log_labels")
+
+TABLES = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}

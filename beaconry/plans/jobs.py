@@ -33,6 +33,8 @@ STATIC_TABLES = (
 REGISTRY_TABLES = (catalog.DDB, catalog.OPENSKY, catalog.WEGLIDE, catalog.FLARMNET, catalog.COMBINED_REGISTRY)
 AUDIT_TABLES = (catalog.DEVICE_AUDIT, catalog.DDB_JOINED)
 CHANGE_LOGS = (catalog.STATION_STATUS_CHANGES, catalog.STATION_MOVES, catalog.SENDER_RECONFIGURATIONS)
+SENDER_TABLES = (catalog.SENDERS, catalog.SENDER_CHECKS, catalog.SENDER_WHEREABOUTS, catalog.SENDERS_JOINED)
+RECEIVER_TABLES = (catalog.RECEIVERS, catalog.NATIONALITIES, catalog.RECEIVER_SITES, catalog.RECEIVERS_JOINED)
 
 
 def load_static_data(warehouse: Warehouse) -> Written:
@@ -67,6 +69,7 @@ def update_ranking(warehouse: Warehouse, span: Span = ALWAYS) -> Written:
         catalog.RECORDS,
         catalog.DAILY_SCORES,
         catalog.RECEIVERS,
+        catalog.NATIONALITIES,
         catalog.LEAGUE_TABLE,
         span=span.covering(DAY),
     )
@@ -95,12 +98,12 @@ def update_logbook(warehouse: Warehouse, span: Span = ALWAYS) -> Written:
 
 def update_senders(warehouse: Warehouse) -> Written:
     """Refresh the senders' latest state and then their overview, as of the warehouse's time."""
-    return warehouse.refresh(catalog.SENDERS, catalog.SENDERS_JOINED)
+    return warehouse.refresh(*SENDER_TABLES)
 
 
 def update_receivers(warehouse: Warehouse) -> Written:
-    """Refresh the stations' latest state and then their overview, as of the warehouse's time."""
-    return warehouse.refresh(catalog.RECEIVERS, catalog.RECEIVERS_JOINED)
+    """Refresh the stations' latest state and change events and then their overview, as of the warehouse's time."""
+    return warehouse.refresh(*RECEIVER_TABLES, catalog.STATION_STATUS_CHANGES, catalog.STATION_MOVES)
 
 
 def backfill(warehouse: Warehouse, rollups: Sequence[Rollup], span: Span, step: timedelta = DAY) -> Written:
@@ -119,5 +122,5 @@ def fill_elevations(warehouse: Warehouse, span: Span = ALWAYS, step: timedelta |
     terrain = Raster(warehouse.read(catalog.TERRAIN))
     occupied = merge_spans(span & period for period in positions.periods())
     for piece in [span] if step is None else (piece for part in occupied for piece in part.steps(step)):
-        positions.replace_span(with_elevation(positions.read(piece), terrain), piece)
+        positions.replace_periods(with_elevation(positions.read(piece), terrain), [piece])
     return {catalog.POSITIONS.name: None}

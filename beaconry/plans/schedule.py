@@ -40,8 +40,8 @@ GROUPS = {
     ),
     "events": Group(HOUR, jobs.CHANGE_LOGS),
     "logbook": Group(FIVE_MINUTES, (catalog.TAKEOFF_EVENTS, catalog.MOVEMENTS, catalog.LOGBOOK)),
-    "receivers": Group(FIVE_MINUTES, (catalog.RECEIVERS, catalog.RECEIVERS_JOINED)),
-    "senders": Group(FIVE_MINUTES, (catalog.SENDERS, catalog.SENDERS_JOINED)),
+    "receivers": Group(FIVE_MINUTES, jobs.RECEIVER_TABLES),
+    "senders": Group(FIVE_MINUTES, jobs.SENDER_TABLES),
     "ranking": Group(30 * MINUTE, (catalog.RECORDS, catalog.DAILY_SCORES, catalog.LEAGUE_TABLE)),
     "nightly": Group(
         DAY,

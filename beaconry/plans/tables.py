@@ -208,7 +208,7 @@ class Rollup(Table):
         closed = span & Span(end=warehouse.as_of).inside(self.width)
         complete = merge_spans([*self.complete_spans(warehouse), closed])
         progress = {"complete": [(part.start.isoformat(), part.end.isoformat()) for part in complete]}
-        warehouse.stored(self).replace_span(self.derive(warehouse, span), span, progress)
+        warehouse.stored(self).replace_periods(self.derive(warehouse, span), [span], progress)
         warehouse.refreshed[self].append(span)
 
 
@@ -247,6 +247,7 @@ class ChangeLog(Table):
     written last, so an interrupted run is simply done again.
     """
 
+    reads: tuple[str, ...]
     on_conflict: OnConflict
 
     def memory(self, warehouse: Warehouse) -> StoredTable:

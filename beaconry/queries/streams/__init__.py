@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from beaconry.analytics.position_rollups import POSITIONS_5M_INPUT
+from beaconry.analytics.status_rollups import UPTIME_INPUT
+from beaconry.analytics.takeoffs import TRACK_INPUT
 from beaconry.plans import catalog
 from beaconry.plans.tables import ChangeLog, Table
 from beaconry.queries.sandbox import sandbox
@@ -19,24 +22,24 @@ from beaconry.streaming.replay import replay
 
 def stream_positions_5m(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute rollup, kept current from a stream of beacons."""
-    return _streamed(spark, data_dir, "positions", rollups.follow_positions, catalog.POSITIONS_5M)
+    return _streamed(spark, data_dir, "positions", POSITIONS_5M_INPUT, rollups.follow_positions, catalog.POSITIONS_5M)
 
 
 def stream_statistics_receiver_15m(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarter-hour station statistics, kept current along with the five-minute rollup under them."""
     job = partial(rollups.follow_positions, followers=[rollups.coarser(catalog.STATISTICS_RECEIVER_15M)])
-    return _streamed(spark, data_dir, "positions", job, catalog.STATISTICS_RECEIVER_15M)
+    return _streamed(spark, data_dir, "positions", POSITIONS_5M_INPUT, job, catalog.STATISTICS_RECEIVER_15M)
 
 
 def stream_records_1d(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily range records, improved as better receptions come."""
     job = partial(rollups.follow_positions, followers=[rollups.records])
-    return _streamed(spark, data_dir, "positions", job, catalog.RECORDS)
+    return _streamed(spark, data_dir, "positions", POSITIONS_5M_INPUT, job, catalog.RECORDS)
 
 
 def stream_online_receiver_1d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's daily availability and delay, kept current from a stream of heartbeats."""
-    return _streamed(spark, data_dir, "statuses", rollups.follow_availability, catalog.ONLINE_RECEIVER_1D)
+    return _streamed(spark, data_dir, "statuses", UPTIME_INPUT, rollups.follow_availability, catalog.ONLINE_RECEIVER_1D)
 
 
 def stream_events_receiver_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +54,7 @@ def stream_events_sender_position(spark: SparkSession, data_dir: str) -> DataFra
 
 def stream_logbook(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live logbook, without its display texts."""
-    logbook = _streamed(spark, data_dir, "positions", follow_logbook, catalog.LOGBOOK)
+    logbook = _streamed(spark, data_dir, "positions", TRACK_INPUT, follow_logbook, catalog.LOGBOOK)
     return logbook.drop("str_date", "str_takeoff", "str_landing", "str_duration")
 
 
@@ -62,12 +65,14 @@ def stream_access_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.view_counts(warehouse).read().drop("ts")
 
 
-def _streamed(spark: SparkSession, data_dir: str, feed: str, job: Callable[..., StreamingQuery], table: Table) -> DataFrame:
+def _streamed(
+    spark: SparkSession, data_dir: str, feed: str, columns: Sequence[str], job: Callable[..., StreamingQuery], table: Table
+) -> DataFrame:
     warehouse = sandbox(spark, data_dir)
-    replay(warehouse, feed, job)
+    replay(warehouse, feed, job, columns)
     return warehouse.stored(table).read()
 
 
 def _streamed_changes(spark: SparkSession, data_dir: str, log: ChangeLog) -> DataFrame:
     (feed,) = log.inputs
-    return _streamed(spark, data_dir, feed.name, partial(follow_changes, log=log), log)
+    return _streamed(spark, data_dir, feed.name, log.reads, partial(follow_changes, log=log), log)

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from beaconry.functions.beacons import COORDINATES
+from beaconry.operators.relational import spread_scan
 from beaconry.plans import catalog, jobs, schedule
 from beaconry.queries.sandbox import DEFAULT_AS_OF, sandbox
 
@@ -39,6 +40,6 @@ def fill_elevations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the missing terrain height in a stored copy of the positions."""
     warehouse = sandbox(spark, data_dir)
     positions = warehouse.stored(catalog.POSITIONS)
-    positions.replace(warehouse.read(catalog.POSITIONS))
+    positions.replace(spread_scan(warehouse.read(catalog.POSITIONS), positions.layout.label))
     jobs.fill_elevations(warehouse, step=None)
     return positions.read().selectExpr("ts", "src_call", "receiver", *COORDINATES, "elevation")

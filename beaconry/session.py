@@ -11,6 +11,12 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Long-running streams would otherwise pile up the checkpoints of finished batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A refresh generates far more than the default 100 classes, and the next one needs the same again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Listing a few months of daily folders is not worth a job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from beaconry.functions.text import quote
+from beaconry.operators.relational import computed_once
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
 
@@ -17,9 +18,8 @@ def with_record(lines: DataFrame, *fields: str) -> DataFrame:
     schema = f"record struct<{', '.join(f'{field}: variant' for field in fields)}>, complete boolean, broken string"
     # Spark stops reading after the first value. Inside an envelope, trailing text is an error too.
     envelope = """concat('{"record":', raw, ',"complete":true}')"""
-    # Going through a generator keeps the optimizer from parsing once per field that is used.
-    parsed = lines.selectExpr("*", f"inline(array(from_json({envelope}, {quote(schema)}, {_STRICT})))")
-    return parsed.selectExpr(*lines.columns, "IF(complete AND broken IS NULL, record, NULL) AS record")
+    parsed = lines.selectExpr("*", computed_once(outer=f"from_json({envelope}, {quote(schema)}, {_STRICT})"))
+    return parsed.selectExpr(*lines.columns, "IF(outer.complete AND outer.broken IS NULL, outer.record, NULL) AS record")
 
 
 def text_at(field: str, path: str = "$") -> str:

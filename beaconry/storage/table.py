@@ -3,7 +3,8 @@
 Spark's own overwrite deletes first and writes afterwards. Here every write goes to a new folder,
 and a small version file then names the folders that make up the table. Publishing that file is
 the only step that changes what readers see, and it saves the job's progress along with the rows.
-A job that dies earlier leaves the former version intact. A table has one writer at a time.
+A job that dies earlier leaves the former version intact. Jobs may work on different periods of a
+table at once; one whose periods changed under it fails and has to be run again.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from beaconry.functions.time import ALWAYS, DAY, HOUR, Span, bucket, merge_spans, utc, utc_date
+from beaconry.functions.time import ALWAYS, DAY, HOUR, Span, bucket, merge_spans, utc, utc_date, within
 from beaconry.operators.upsert import OnConflict, upsert
 from beaconry.storage.files import Folder
 from beaconry.storage.scratch import materialize
@@ -30,6 +31,16 @@ Parts = dict[str, list[str]]
 _UNSPLIT = "all"
 
 
+def prefer_plain_timestamps(spark: SparkSession) -> None:
+    """Write timestamps as microseconds, unless the session asks for something else.
+
+    Spark's default, INT96, has no column statistics, so a time filter could skip nothing in a file.
+    """
+    setting = "spark.sql.parquet.outputTimestampType"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "TIMESTAMP_MICROS")
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a table is split by time, so that reads and updates touch only the periods they need.
@@ -53,11 +64,11 @@ class Layout:
         start = bucket(self.time, self.period)
         if self.period % DAY:
             return f"concat({utc_date(start)}, 'T', lpad(pmod(unix_seconds({start}), 86400) DIV 3600, 2, '0'))"
-        return f"string({utc_date(start)})"
+        return utc_date(start)
 
     def periods_of(self, rows: DataFrame) -> list[Span]:
         """The periods that some of the rows fall in; the calendar bounds their number."""
-        labels = rows.selectExpr(self.label).distinct().collect()
+        labels = rows.selectExpr(f"{self.label} AS label").distinct().selectExpr("string(label)").collect()
         return merge_spans(Span(utc(label), utc(label) + self.period) for (label,) in labels)
 
     def gathered(self, rows: DataFrame) -> DataFrame:
@@ -77,8 +88,15 @@ class _Version:
     def period(self, label: str) -> Span:
         return ALWAYS if label == _UNSPLIT else Span(utc(label), utc(label) + self.period_hours * HOUR)
 
-    def labels_in(self, spans: Sequence[Span]) -> list[str]:
-        return [label for label in self.parts if any(not (self.period(label) & span).is_empty for span in spans)]
+    def parts_in(self, spans: Sequence[Span]) -> Parts:
+        def is_touched(label: str) -> bool:
+            return any(not (self.period(label) & span).is_empty for span in spans)
+
+        return {label: paths for label, paths in self.parts.items() if is_touched(label)}
+
+
+class ConflictingWrite(RuntimeError):
+    """The periods that a job wanted to replace have changed since it read them."""
 
 
 class StoredTable:
@@ -117,14 +135,14 @@ class StoredTable:
         """Add rows, each to its own period."""
         self._publish(self._latest(), rows.schema, self._write(rows), [], progress)
 
-    def replace_span(self, rows: DataFrame, span: Span, progress: Progress | None = None) -> None:
-        """Replace the stored rows within a span by the given rows within it."""
+    def replace_periods(self, rows: DataFrame, spans: Sequence[Span], progress: Progress | None = None) -> None:
+        """Replace the stored rows within some spans by the given rows within them."""
         version = self._latest()
-        rows = rows.where(span.condition(self.layout.time))
-        around = [rest for label in version.labels_in([span]) for rest in version.period(label).without([span])]
+        rows = rows.where(within(self.layout.time, spans))
+        around = [rest for label in version.parts_in(spans) for rest in version.period(label).without(spans)]
         if around:
             rows = rows.unionByName(self._rows(version, around))
-        self._publish(version, rows.schema, self._write(rows), [span], progress)
+        self._publish(version, rows.schema, self._write(rows), spans, progress)
 
     def revise(
         self,
@@ -135,7 +153,7 @@ class StoredTable:
     ) -> None:
         """Rewrite whole periods as ``combine(stored, rows)``, or as ``rows`` if they held nothing."""
         version = self._latest()
-        if version.labels_in(periods):
+        if version.parts_in(periods):
             rows = combine(self._rows(version, [span.covering(self.layout.period) for span in periods]), rows)
         self._publish(version, rows.schema, self._write(rows), periods, progress)
 
@@ -160,7 +178,7 @@ class StoredTable:
     def compact(self, span: Span = ALWAYS) -> None:
         """Rewrite the periods within a span that consist of several appends into few, sorted files."""
         version = self._latest()
-        periods = [version.period(label) for label in version.labels_in([span]) if len(version.parts[label]) > 1]
+        periods = [version.period(label) for label, paths in version.parts_in([span]).items() if len(paths) > 1]
         if periods:
             rows = self._rows(version, periods)
             rows = self.layout.gathered(rows) if self.layout.presorted else rows
@@ -183,15 +201,13 @@ class StoredTable:
     def _rows(self, version: _Version, spans: Sequence[Span]) -> DataFrame:
         if version.schema is None:
             raise FileNotFoundError(f"no table has been written at {self.folder.path}")
-        spans = merge_spans(spans)
-        paths = [self.folder / path for label in version.labels_in(spans) for path in version.parts[label]]
+        paths = [self.folder / path for part in version.parts_in(spans).values() for path in part]
         rows = self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
-        if version.time is None or spans in ([], [ALWAYS]):
-            return rows
-        return rows.where(" OR ".join(span.condition(version.time) for span in spans))
+        return rows if version.time is None or ALWAYS in spans else rows.where(within(version.time, spans))
 
     def _write(self, rows: DataFrame, last_step: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Parts:
         """Write to a new folder. ``last_step`` runs in the writing tasks, so once per row despite retries."""
+        prefer_plain_timestamps(rows.sparkSession)
         name = f"data-{uuid4().hex}"
         if self.layout is None:
             last_step(rows).write.parquet(self.folder / name)
@@ -205,7 +221,10 @@ class StoredTable:
     def _publish(
         self, base: _Version, schema: StructType, written: Parts, replaced: Sequence[Span], progress: Progress | None
     ) -> None:
-        dropped = set(base.labels_in(replaced))
+        seen, base = base, self._latest()
+        dropped = base.parts_in(replaced)
+        if dropped != seen.parts_in(replaced):
+            raise ConflictingWrite(f"another job has changed the same periods of {self.folder.path}")
         parts = {label: paths for label, paths in base.parts.items() if label not in dropped}
         split = (self.layout.time, self.layout.period // HOUR) if self.layout else (None, None)
         if parts and split != (base.time, base.period_hours):

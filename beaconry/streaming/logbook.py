@@ -30,10 +30,10 @@ def follow_logbook(warehouse: Warehouse, positions: DataFrame, every: str | None
     influenced = f"{slices_within('receiver_ts', takeoffs.INFLUENCE)} AS slice"
 
     def handle(batch: Batch) -> None:
-        arrived = takeoffs.track_points(batch.rows)
+        arrived = materialize(takeoffs.track_points(batch.rows))
         batch.append_to(points, arrived)
 
-        touched = materialize(arrived.selectExpr("src_call", influenced).distinct())
+        touched = arrived.selectExpr("src_call", influenced).distinct()
         spans = Layout("slice", SLICE).periods_of(touched)
         known = points.read_periods([span.widened(takeoffs.INFLUENCE) for span in spans])
         rows, window = takeoffs.sliced_tracks(takeoffs.merge_track_points(known))
@@ -45,8 +45,7 @@ def follow_logbook(warehouse: Warehouse, positions: DataFrame, every: str | None
 
         events.revise(spans, found, exchange)
         periods = [span.covering(movements.layout.period) for span in spans]
-        placed = takeoffs.at_airports(events.read_periods(periods), airports)
-        movements.revise(periods, placed, lambda stored, fresh: fresh)
+        movements.replace_periods(takeoffs.at_airports(events.read_periods(periods), airports), periods)
         catalog.LOGBOOK.refresh(warehouse)
 
-    return start(warehouse, catalog.LOGBOOK.name, positions, handle, every)
+    return start(warehouse, catalog.LOGBOOK.name, positions.select(*takeoffs.TRACK_INPUT), handle, every)

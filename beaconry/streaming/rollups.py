@@ -32,7 +32,7 @@ def follow_positions(
         for update in followers:
             update(warehouse, changed)
 
-    return start(warehouse, catalog.POSITIONS_5M.name, positions, handle, every)
+    return start(warehouse, catalog.POSITIONS_5M.name, positions.select(*position_rollups.POSITIONS_5M_INPUT), handle, every)
 
 
 def coarser(rollup: Rollup) -> Follower:
@@ -60,7 +60,7 @@ def follow_availability(warehouse: Warehouse, statuses: DataFrame, every: str |
         changed = batch.merge_into(tallies, partial, status_rollups.merge_uptime_tallies)
         _recompute(warehouse.stored(catalog.ONLINE_RECEIVER_1D), status_rollups.availability, tallies, changed)
 
-    return start(warehouse, catalog.ONLINE_RECEIVER_1D.name, statuses, handle, every)
+    return start(warehouse, catalog.ONLINE_RECEIVER_1D.name, statuses.select(*status_rollups.UPTIME_INPUT), handle, every)
 
 
 def view_counts(warehouse: Warehouse) -> StoredTable:
@@ -80,4 +80,4 @@ def _recompute(
     target: StoredTable, build: Callable[[DataFrame], DataFrame], source: StoredTable, changed: list[Span]
 ) -> None:
     periods = [span.covering(target.layout.period) for span in changed]
-    target.revise(periods, build(source.read_periods(periods)), lambda stored, fresh: fresh)
+    target.replace_periods(build(source.read_periods(periods)), periods)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime, timedelta
@@ -10,7 +9,9 @@ from functools import cache
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -120,36 +121,40 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
-    """The rows in a fixed order, with times in UTC."""
+def _in_order(rows: DataFrame | pa.Table, columns: Iterable[str] = ()) -> pa.Table:
+    """The columns with times in UTC, and the rows sorted by their exact values before the inexact ones."""
     rows = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    values = [rows[column] for column in columns or rows.column_names]
-    values = [v.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(v.type) else v for v in values]
-    return sorted(zip(*(column.to_pylist() for column in values)), key=_order)
+    values = {name: rows[name] for name in columns or rows.column_names}
+    in_utc = pa.timestamp("us", "UTC")
+    rows = pa.table({name: v.cast(in_utc) if pa.types.is_timestamp(v.type) else v for name, v in values.items()}).flatten()
+    keys = sorted((f for f in rows.schema if not pa.types.is_nested(f.type)), key=lambda f: pa.types.is_floating(f.type))
+    return rows.sort_by([(key.name, "ascending") for key in keys]) if keys else rows
 
 
-def _order(row: tuple) -> list:
-    exact = [(value is not None, str(value) if isinstance(value, (list, dict)) else value) for value in row]
-    coarse = [(1, "nan" if math.isnan(v) else "", 0 if math.isnan(v) else v) if isinstance(v, float) else (0,) for v in row]
-    return [[key if not isinstance(v, float) else (True, 0) for key, v in zip(exact, row)], coarse]
+def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in _in_order(rows, columns).columns)))
 
 
-def _same(left, right) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-6) or (math.isnan(left) and math.isnan(right))
-    if isinstance(left, (list, tuple)) and isinstance(right, (list, tuple)):
-        return len(left) == len(right) and all(map(_same, left, right))
-    return left == right
+def _agreement(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+    if pa.types.is_nested(left.type):
+        return np.array([a == b for a, b in zip(left.to_pylist(), right.to_pylist())], bool)
+    if pa.types.is_floating(left.type):
+        equal = np.isclose(left.to_numpy(), right.cast(left.type).to_numpy(), rtol=1e-9, atol=1e-6, equal_nan=True)
+    else:
+        equal = pc.equal(left, right.cast(left.type)).fill_null(True).to_numpy()
+    return equal & (left.is_null().to_numpy() == right.is_null().to_numpy())
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns by name and the same rows in any order; numbers may differ in their last digits."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert sorted(actual.column_names) == sorted(expected.column_names)
-    got, wanted = tuples(actual), tuples(expected, *actual.column_names)
-    for got_row, wanted_row in zip(got, wanted):
-        assert _same(got_row, wanted_row), f"{len(got)} rows for {len(wanted)}; got\n{got_row}\nfor\n{wanted_row}"
-    assert len(got) == len(wanted)
+    got, wanted = _in_order(actual), _in_order(expected, actual.column_names)
+    shared = min(len(got), len(wanted))
+    agree = np.all([_agreement(a, b) for a, b in zip(got[:shared].columns, wanted[:shared].columns)], axis=0)
+    for index in np.flatnonzero(~agree)[:1]:
+        raise AssertionError(f"got\n{got.slice(index, 1).to_pylist()}\ninstead of\n{wanted.slice(index, 1).to_pylist()}")
+    assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 
 def assert_matches_sql(actual: DataFrame | pa.Table, name: str, data_dir: str | Path) -> None:
