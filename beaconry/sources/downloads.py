@@ -50,10 +50,10 @@ def read_opensky_csv(spark: SparkSession, path: str) -> DataFrame:
     return rows.selectExpr("line_no", *(f"translate({f}, {misread}, {meant}) AS {f}" for f in schemas.OPENSKY_FIELDS))
 
 
-def read_json_array(spark: SparkSession, path: str) -> DataFrame:
-    """Files that each hold one array of records."""
-    records = spark.read.option("multiLine", True).option("singleVariantColumn", "record").json(path)
-    return _numbered(records).selectExpr("line_no", "to_json(record) AS raw")
+def read_weglide_json(spark: SparkSession, path: str) -> DataFrame:
+    """The flight platform's devices, which come as one JSON array."""
+    records = spark.read.schema(", ".join(f"{f} variant" for f in schemas.WEGLIDE_FIELDS)).json(path, multiLine=True)
+    return _numbered(records).selectExpr("line_no", f"to_json(struct({', '.join(schemas.WEGLIDE_FIELDS)})) AS raw")
 
 
 def read_airport_files(spark: SparkSession, path: str) -> DataFrame:
@@ -138,7 +138,7 @@ def read_height_files(spark: SparkSession, path: str) -> DataFrame:
 DOWNLOADS: dict[str, tuple[str, Callable[[SparkSession, str], DataFrame]]] = {
     "ddb_import": ("ddb.csv", read_ddb_csv),
     "opensky_import": ("opensky.csv", read_opensky_csv),
-    "weglide_import": ("weglide.json", read_json_array),
+    "weglide_import": ("weglide.json", read_weglide_json),
     "flarmnet_import": ("flarmnet.fln", read_lines),
     "openaip_import": ("airports", read_airport_files),
     "resource_rows": ("lookups", read_lookup_files),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from beaconry.functions.text import SMALL_NUMBER, address_from_hex, hex_address, matches, parsed, parsed_instant
 from beaconry.operators.relational import first_per_key, union_all
 from beaconry.sources.json_lines import text_at, with_record
+from beaconry.sources.schemas import WEGLIDE_FIELDS
 
 # The fixed-width record of the owner registry after its address: first character (from 1) and length.
 FLARMNET_FIELDS = {
@@ -60,7 +61,7 @@ def opensky(download: DataFrame) -> DataFrame:
 
 def weglide(download: DataFrame) -> DataFrame:
     """The flight platform's device list, flattened from nested JSON records."""
-    records = with_record(download, "id", "name", "competition_id", "aircraft", "until", "user")
+    records = with_record(download, *WEGLIDE_FIELDS)
     valid_until = parsed_instant(text_at("until"), _ISO_INSTANT, "yyyy-MM-dd'T'HH:mm:ssXXX")
     return _first_per_address(
         records.where("schema_of_variant(record.id) = 'STRING'").selectExpr(

@@ -37,6 +37,8 @@ OPENSKY_FIELDS = (
 AIRPORT_FIELDS = (
     "name", "code", "country", "lat", "lon", "elev", "style", "rwdir", "rwlen", "rwwidth", "freq", "description",
 )
+# The fields of the flight platform's JSON records.
+WEGLIDE_FIELDS = ("id", "name", "competition_id", "aircraft", "until", "user")
 
 
 def all_text(fields: tuple[str, ...]) -> str:

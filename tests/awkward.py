@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import json
 import random
+from functools import cache
 
-from tests.support import at, beacon, heartbeat, station_beacon
+import pyarrow as pa
+
+from tests.support import at, beacon, heartbeat, sample_table, station_beacon
 
 _FIRST_ID = 10**9
 _STATIONS = ["Alpha", "alpha", "Bravo", "Älpli", "Border", "InHole"]
@@ -106,6 +109,7 @@ def _ring(west: float, south: float, side: float) -> list[dict]:
     return [{"lon": west + x, "lat": south + y} for x, y in corners]
 
 
+@cache
 def awkward_inputs() -> dict[str, list[dict]]:
     dice = random.Random(7)
     ddb = ("device_type", "device_id", "aircraft_model", "registration", "tracked", "identified", "aircraft_type")
@@ -200,3 +204,10 @@ def awkward_inputs() -> dict[str, list[dict]]:
             ],
         ),
     }
+
+
+@cache
+def mixed(name: str) -> pa.Table:
+    """The smallest sample of an input together with its awkward rows."""
+    sample = sample_table(name)
+    return pa.concat_tables([sample, pa.Table.from_pylist(awkward_inputs().get(name, []), sample.schema)])

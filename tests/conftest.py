@@ -1,9 +1,12 @@
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pytest
 from pyspark.sql import SparkSession
 
 from beaconry.session import open_session
+from beaconry.storage.files import Folder
 
 
 @pytest.fixture(scope="session")
@@ -18,3 +21,20 @@ def spark() -> SparkSession:
     session = open_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
+
+
+@pytest.fixture
+def fail_once(monkeypatch) -> Callable[[str], None]:
+    """Make the next write to a table die after its files are written, just before they would be published."""
+    doomed = set()
+    publish = Folder.publish_text
+
+    def publish_unless_doomed(folder: Folder, name: str, text: str) -> None:
+        table = folder.path.rpartition("/")[2]
+        if table in doomed:
+            doomed.remove(table)
+            raise OSError("simulated crash")
+        publish(folder, name, text)
+
+    monkeypatch.setattr(Folder, "publish_text", publish_unless_doomed)
+    return doomed.add

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from functools import cache
+from itertools import pairwise
 from pathlib import Path
 
 import duckdb
@@ -17,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from beaconry.functions.time import BEGINNING, FOREVER, utc
 from beaconry.queries.plain_sql import plain_sql
 from beaconry.sources.schemas import SCHEMAS
 
@@ -159,3 +163,42 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def assert_matches_sql(actual: DataFrame | pa.Table, name: str, data_dir: str | Path) -> None:
     assert_same_rows(actual, run_sql(plain_sql(name), data_dir))
+
+
+def groups_of(labelled: Iterable[tuple]) -> set[frozenset]:
+    """The sets of members that share a label."""
+    groups = defaultdict(set)
+    for member, label in labelled:
+        groups[label].add(member)
+    return set(map(frozenset, groups.values()))
+
+
+def linked_groups(links: Iterable[tuple]) -> set[frozenset]:
+    """The sets of members that chains of links connect."""
+    group_of = {}
+    for a, b in links:
+        if b not in group_of.get(a, ()):
+            merged = group_of.get(a, frozenset([a])) | group_of.get(b, frozenset([b]))
+            group_of |= dict.fromkeys(merged, merged)
+    return set(group_of.values())
+
+
+def in_portions(rows: pa.Table, *cuts: datetime | str) -> list[pa.Table]:
+    """The rows before the first cut in ``ts``, between the cuts, and from the last on."""
+    limits = [BEGINNING, *map(utc, cuts), FOREVER]
+    return [rows.filter((pc.field("ts") >= start) & (pc.field("ts") < end)) for start, end in pairwise(limits)]
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
