@@ -47,44 +47,57 @@ def station_status_changes(statuses: DataFrame, memory: DataFrame | None = None)
     )
     state = ("receiver", "version", "platform", "senders_messages")
     rows, window = with_context(_observations(heartbeats, state, memory), ["src_call"], ["ts"], before=1, after=1)
-    code = _code(
-        {
-            REBOOTED: "senders_messages < previous.senders_messages",
-            SERVER_CHANGED: "receiver <> previous.receiver",
-            VERSION_CHANGED: "version <> previous.version",
-            PLATFORM_CHANGED: "platform <> previous.platform",
-        }
+    packed = f"struct({', '.join(state)})"
+    compared = rows.selectExpr(
+        "*", f"lag({packed}) OVER {window} AS previous", f"{packed} AS this", f"lead({packed}) OVER {window} AS following"
     )
-    turning_points = (
-        rows.selectExpr(
-            "*",
-            f"lag(struct({', '.join(state)})) OVER {window} AS previous",
-            f"lead(ts) OVER {window} IS NULL AS is_last",
-        )
-        .selectExpr("* EXCEPT (previous)", f"{code} AS event", "previous.senders_messages AS counter_before")
-        .where("own AND (event IS NOT NULL OR is_last)")
-        .drop("own", "slice", "is_last")
+    # A spell lasts from one event to the heartbeat before the next, and its counter never falls.
+    ends_spell = " OR ".join(["following IS NULL", *_status_changes("this", "following").values()])
+    spell_limits = compared.where("own").selectExpr(
+        "src_call",
+        "ts",
+        "slice",
+        *state,
+        "recalled",
+        computed_once(
+            event=_code(_status_changes("previous", "this")),
+            ending=f"IF({ends_spell}, struct(senders_messages AS peak, following IS NULL AS is_open), NULL)",
+        ),
     )
-
-    # Between two events the counter never falls, so its peak is its value just before the next one.
-    rows, window = with_context(turning_points, ["src_call"], ["ts"], after=1)
-    peak = f"coalesce(lead(IF(event IS NULL, senders_messages, counter_before)) OVER {window}, senders_messages)"
+    # Most spells end in the slice where they began. Only the loose ends, two per slice at most,
+    # are put in order per station; every other row gets a window of its own.
+    matched = spell_limits.where("event IS NOT NULL OR ending IS NOT NULL").selectExpr(
+        "* EXCEPT (ending)",
+        f"coalesce(ending, lead(ending) OVER {window}) AS ending",
+        f"event IS NOT NULL OR lag(ts) OVER {window} IS NULL AS is_needed",
+    )
+    loose_ends = "(PARTITION BY src_call, IF(event IS NULL OR ending IS NULL, NULL, ts) ORDER BY ts)"
     return (
-        rows.selectExpr("*", f"{peak} AS peak", f"lead(event) OVER {window} IS NULL AS remembered")
-        .where("own AND event IS NOT NULL")
+        matched.where("is_needed")
+        .selectExpr("* EXCEPT (ending)", f"coalesce(ending, lead(ending) OVER {loose_ends}) AS ending")
+        .where("event IS NOT NULL")
         .selectExpr(
             "src_call",
             "ts",
             "receiver",
             "version",
             "platform",
-            "peak AS senders_messages",
-            "IF(recalled AND peak = senders_messages, NULL, event) AS event",
-            "remembered",
+            "ending.peak AS senders_messages",
+            "IF(recalled AND ending.peak = senders_messages, NULL, event) AS event",
+            "ending.is_open AS remembered",
         )
     )
 
 
+def _status_changes(old: str, new: str) -> dict[int, str]:
+    return {
+        REBOOTED: f"{new}.senders_messages < {old}.senders_messages",
+        SERVER_CHANGED: f"{new}.receiver <> {old}.receiver",
+        VERSION_CHANGED: f"{new}.version <> {old}.version",
+        PLATFORM_CHANGED: f"{new}.platform <> {old}.platform",
+    }
+
+
 def station_moves(positions: DataFrame, memory: DataFrame | None = None) -> DataFrame:
     """Every change of a station's altitude or location, however small. Its last beacon is remembered."""
     beacons = positions.where(f"{FROM_STATION} AND altitude IS NOT NULL AND {HAS_LOCATION}").selectExpr("*", *COORDINATES)

@@ -39,6 +39,7 @@ TRACK_INPUT = (
     "ts", "receiver_ts", "src_call", "dst_call", "aircraft_type", "error", "speed", "course", "altitude", "location",
 )
 
+ON_TRACK = f"{FROM_AIRCRAFT} AND aircraft_type BETWEEN 1 AND 15 AND receiver_ts IS NOT NULL"
 IS_TAKEOFF = "event % 2 = 0"
 _READINGS = ("speed", "course", "altitude", "lon", "lat")
 _REPORTED = ("course", "altitude", "lon", "lat")
@@ -46,7 +47,7 @@ _REPORTED = ("course", "altitude", "lon", "lat")
 
 def track_points(positions: DataFrame, track: Sequence[str] = ("src_call",)) -> DataFrame:
     """One point per sender and beacon time, from its cleanest reception, with the number of ``receptions``."""
-    receptions = positions.where(f"{FROM_AIRCRAFT} AND aircraft_type BETWEEN 1 AND 15 AND receiver_ts IS NOT NULL")
+    receptions = positions.where(ON_TRACK)
     columns = ["coalesce(error, 0S) AS error", "ts", "speed", "course", "altitude", *COORDINATES, "1L AS receptions"]
     return merge_track_points(receptions.selectExpr(*track, "receiver_ts", *columns), track)
 

@@ -34,8 +34,7 @@ def sphere_distance(a: Point, b: Point) -> str:
         f"pow(sin(radians({b.lat} - {a.lat}) / 2), 2)"
         f" + cos(radians({a.lat})) * cos(radians({b.lat})) * pow(sin(radians({b.lon} - {a.lon}) / 2), 2)"
     )
-    # Between antipodes the sum can exceed 1 by a rounding error.
-    return f"({2 * EARTH_RADIUS_M}D * nanvl(asin(sqrt({haversine})), pi() / 2))"
+    return f"({2 * EARTH_RADIUS_M}D * asin(sqrt({haversine})))"
 
 
 def plane_distance(a: Point, b: Point) -> str:

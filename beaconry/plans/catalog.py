@@ -155,7 +155,7 @@ MOVEMENTS = Upserted(
     on_conflict=replace_only("event"),
     overlap=DAY,
 )
-LOGBOOK = Snapshot(flights.logbook, (MOVEMENTS,), name="flight_logbook", shared=True)
+LOGBOOK = Snapshot(flights.logbook, (MOVEMENTS,), name="flight_logbook", layout=Layout("event_ts", WEEK), shared=True)
 
 # Reception
 

@@ -151,8 +151,9 @@ class Table(View):
 class Snapshot(Table):
     """Recomputed and replaced whole."""
 
-    def read(self, warehouse: Warehouse, span: Span = ALWAYS) -> DataFrame:
-        return super().read(warehouse)
+    def derive(self, warehouse: Warehouse, span: Span = ALWAYS) -> DataFrame:
+        rows = super().derive(warehouse)
+        return rows.where(span.condition(self.layout.time)) if self.layout else rows
 
     def refresh(self, warehouse: Warehouse, span: Span = ALWAYS) -> None:
         warehouse.stored(self).replace(self.derive(warehouse))

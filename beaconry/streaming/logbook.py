@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from beaconry.analytics import takeoffs
-from beaconry.functions.time import DAY, bucket
+from beaconry.analytics import flights, takeoffs
+from beaconry.functions.time import DAY, Span, bucket, within
+from beaconry.operators.relational import collapse_copies
 from beaconry.operators.sequences import SLICE, Sliced, slices_within
 from beaconry.plans import catalog
 from beaconry.plans.warehouse import Warehouse
 from beaconry.storage.scratch import materialize
-from beaconry.storage.table import Layout
+from beaconry.storage.table import Layout, StoredTable
 from beaconry.streaming.batches import Batch, start
 
 _TRACK_SLICE = ["src_call", "slice"]
@@ -26,26 +27,45 @@ def follow_logbook(warehouse: Warehouse, positions: DataFrame, every: str | None
     """Keep take-off events, their airports and the logbook current. Batches may come in any order."""
     (airports,) = warehouse.prepare(catalog.AIRPORTS)
     points = warehouse.table("track_points", Layout("receiver_ts", DAY))
-    events, movements = warehouse.stored(catalog.TAKEOFF_EVENTS), warehouse.stored(catalog.MOVEMENTS)
-    influenced = f"{slices_within('receiver_ts', takeoffs.INFLUENCE)} AS slice"
+    events, movements, logbook = map(warehouse.stored, (catalog.TAKEOFF_EVENTS, catalog.MOVEMENTS, catalog.LOGBOOK))
 
     def handle(batch: Batch) -> None:
-        arrived = materialize(takeoffs.track_points(batch.rows))
-        batch.append_to(points, arrived)
+        batch.append_to(points, takeoffs.track_points(batch.rows))
+        influenced = f"{slices_within('receiver_ts', takeoffs.INFLUENCE)} AS slice"
+        touched = materialize(batch.rows.where(takeoffs.ON_TRACK).selectExpr("src_call", influenced).distinct())
 
-        touched = arrived.selectExpr("src_call", influenced).distinct()
-        spans = Layout("slice", SLICE).periods_of(touched)
-        known = points.read_periods([span.widened(takeoffs.INFLUENCE) for span in spans])
-        rows, window = takeoffs.sliced_tracks(takeoffs.merge_track_points(known))
-        found = takeoffs.speed_events(Sliced(rows.join(touched, _TRACK_SLICE, "semi"), window))
-
-        def exchange(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-            sliced = stored.selectExpr("*", f"{bucket('receiver_ts', SLICE)} AS slice")
-            return fresh.unionByName(sliced.join(touched, _TRACK_SLICE, "anti").drop("slice"))
-
-        events.revise(spans, found, exchange)
-        periods = [span.covering(movements.layout.period) for span in spans]
+        periods = [span.covering(movements.layout.period) for span in _detect_again(events, points, touched)]
         movements.replace_periods(takeoffs.at_airports(events.read_periods(periods), airports), periods)
-        catalog.LOGBOOK.refresh(warehouse)
+        _pair_again(logbook, movements, touched.select("src_call"))
 
     return start(warehouse, catalog.LOGBOOK.name, positions.select(*takeoffs.TRACK_INPUT), handle, every)
+
+
+def _detect_again(events: StoredTable, points: StoredTable, touched: DataFrame) -> list[Span]:
+    """Exchange the events of the touched track slices, and return the time that those cover."""
+    spans = Layout("slice", SLICE).periods_of(touched)
+    rows, window = takeoffs.sliced_tracks(points.read_periods([span.widened(takeoffs.INFLUENCE) for span in spans]))
+    merged = takeoffs.merge_track_points(rows.join(touched, _TRACK_SLICE, "semi").repartition(*_TRACK_SLICE), [*_TRACK_SLICE, "own"])
+
+    def exchange(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        sliced = stored.selectExpr("*", f"{bucket('receiver_ts', SLICE)} AS slice")
+        return fresh.unionByName(sliced.join(touched, _TRACK_SLICE, "anti").drop("slice"))
+
+    events.revise(spans, takeoffs.speed_events(Sliced(merged, window)), exchange)
+    return spans
+
+
+def _pair_again(logbook: StoredTable, movements: StoredTable, senders: DataFrame) -> None:
+    """Redo the entries of some senders, whose open flights may be of any age, and rewrite the periods that differ."""
+    fresh = flights.logbook(movements.read().join(senders, "src_call", "semi"))
+    if not logbook.exists():
+        logbook.replace(fresh)
+        return
+    fresh = materialize(fresh)
+    both = fresh.unionByName(logbook.read().join(senders, "src_call", "semi"))
+    periods = logbook.layout.periods_of(collapse_copies(both).where("copies = 1"))
+    logbook.revise(
+        periods,
+        fresh.where(within("event_ts", periods)),
+        lambda stored, new: new.unionByName(stored.join(senders, "src_call", "anti")),
+    )
