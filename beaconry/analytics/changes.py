@@ -49,7 +49,10 @@ def station_status_changes(statuses: DataFrame, memory: DataFrame | None = None)
     rows, window = with_context(_observations(heartbeats, state, memory), ["src_call"], ["ts"], before=1, after=1)
     packed = f"struct({', '.join(state)})"
     compared = rows.selectExpr(
-        "*", f"lag({packed}) OVER {window} AS previous", f"{packed} AS this", f"lead({packed}) OVER {window} AS following"
+        "*",
+        f"lag({packed}) OVER {window} AS previous",
+        f"{packed} AS this",
+        f"lead({packed}) OVER {window} AS following",
     )
     # A spell lasts from one event to the heartbeat before the next, and its counter never falls.
     ends_spell = " OR ".join(["following IS NULL", *_status_changes("this", "following").values()])
@@ -100,7 +103,9 @@ def _status_changes(old: str, new: str) -> dict[int, str]:
 
 def station_moves(positions: DataFrame, memory: DataFrame | None = None) -> DataFrame:
     """Every change of a station's altitude or location, however small. Its last beacon is remembered."""
-    beacons = positions.where(f"{FROM_STATION} AND altitude IS NOT NULL AND {HAS_LOCATION}").selectExpr("*", *COORDINATES)
+    beacons = positions.selectExpr("*", *COORDINATES).where(
+        f"{FROM_STATION} AND altitude IS NOT NULL AND {HAS_LOCATION}"
+    )
     state = ("altitude", "lon", "lat")
     rows, window = with_context(_observations(beacons, state, memory), ["src_call"], ["ts"], before=1, after=1)
     code = _code(
@@ -143,8 +148,8 @@ def sender_reconfigurations(positions: DataFrame, memory: DataFrame | None = Non
             f"lag(versions) IGNORE NULLS OVER {window} AS known",
             f"lead(ts, 3) OVER {window} IS NULL AS remembered",
         )
-        .where("remembered OR previous.address_type IS NULL OR previous <> settings OR NOT nvl(versions, known) <=> known")
-        .selectExpr("* EXCEPT (versions)", "nvl(versions, known) AS versions")
+        .selectExpr("* EXCEPT (versions)", "coalesce(versions, known) AS versions")
+        .where("remembered OR previous.address_type IS NULL OR previous <> settings OR NOT versions <=> known")
         .selectExpr("*", "settings.*", "versions.*")
     )
     changes = {

@@ -45,13 +45,17 @@ def receiver_groups(confirmations: DataFrame) -> DataFrame:
         return f"concat(unix_seconds(ts), ' ', {receiver})"
 
     links = materialize(confirmations.select("ts", "receiver1", "receiver2").distinct())
-    labels = connected_components(links.selectExpr(f"{station_day('receiver1')} AS a", f"{station_day('receiver2')} AS b"))
+    labels = connected_components(
+        links.selectExpr(f"{station_day('receiver1')} AS a", f"{station_day('receiver2')} AS b")
+    )
     stations = aggregate(
         links.selectExpr("ts", "explode(array(receiver1, receiver2)) AS receiver"),
         ["ts", "receiver"],
         "count(*) AS neighbours",
         f"{station_day('receiver')} AS node",
     )
-    groups = aggregate(labels, ["component"], "min(substr(node, instr(node, ' ') + 1)) AS group_id", "count(*) AS group_size")
+    groups = aggregate(
+        labels, ["component"], "min(substr(node, instr(node, ' ') + 1)) AS group_id", "count(*) AS group_size"
+    )
     members = lookup(stations.join(labels, "node"), groups, ["component"], "inner")
     return members.select("ts", "receiver", "group_id", "group_size", "neighbours")

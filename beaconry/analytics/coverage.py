@@ -30,7 +30,9 @@ def polar_diagrams(radials: DataFrame, relative_bearings: DataFrame) -> DataFram
     readings = ("distance", "normalized_quality", "messages")
     directions = union_all(
         [
-            radials.selectExpr("'receiver' AS side", "receiver AS name", "radial AS sector", "src_call AS partner", *readings),
+            radials.selectExpr(
+                "'receiver' AS side", "receiver AS name", "radial AS sector", "src_call AS partner", *readings
+            ),
             relative_bearings.selectExpr(
                 "'sender' AS side", "src_call AS name", "relative_bearing AS sector", "receiver AS partner", *readings
             ),
@@ -95,7 +97,9 @@ def data_floods(positions: DataFrame) -> DataFrame:
 
 def announced_places(positions: DataFrame) -> DataFrame:
     """Where each station (``receiver``) said it was, and when."""
-    beacons = positions.where(f"{FROM_STATION} AND {HAS_LOCATION}").selectExpr("src_call AS receiver", "ts", *COORDINATES)
+    beacons = positions.where(f"{FROM_STATION} AND {HAS_LOCATION}").selectExpr(
+        "src_call AS receiver", "ts", *COORDINATES
+    )
     return aggregate(beacons, ["receiver", "ts"], *of_greatest(["lon", "lat"]))
 
 

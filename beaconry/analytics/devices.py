@@ -35,7 +35,9 @@ def types_check(claimed: str, allowed: str) -> str:
 
 
 def _fitting_types() -> str:
-    cases = {f"model_type = {kind} AND model = {quote(model)}": types for (kind, model), types in TYPES_BY_MODEL.items()}
+    cases = {
+        f"model_type = {kind} AND model = {quote(model)}": types for (kind, model), types in TYPES_BY_MODEL.items()
+    }
     cases |= {f"model_type = {kind}": types for kind, types in TYPES_BY_CLASS.items()}
     branches = " ".join(f"WHEN {when} THEN array({', '.join(map(str, types))})" for when, types in cases.items())
     return f"cast(CASE {branches} END AS array<smallint>)"
@@ -66,7 +68,8 @@ def audit(ddb: DataFrame, rules: DataFrame, blocks: DataFrame) -> DataFrame:
 def audit_overview(audited: DataFrame) -> DataFrame:
     """The audit as it is shown to people, with all addresses that share a device's registration.
 
-    Jobs that only ask whether a registration is shared use the count in :func:`audit` instead.
+    These lists grow with the square of a registration's holders. So they are added only on reading;
+    what is stored, and what other jobs use, is the count.
     """
     sharing = aggregate(
         audited.where("registration IS NOT NULL"),
@@ -104,4 +107,5 @@ def aircraft_identities(registrations: DataFrame) -> DataFrame:
         "count(DISTINCT address) AS addresses",
         "count(DISTINCT registration) AS registrations",
     )
-    return lookup(members.select("address", "component").distinct(), identities, ["component"], "inner").drop("component")
+    addresses = members.select("address", "component").distinct()
+    return lookup(addresses, identities, ["component"], "inner").drop("component")

@@ -28,7 +28,11 @@ _MOVEMENTS = (
 def logbook(movements: DataFrame) -> DataFrame:
     """Pair each take-off with the landing that follows it, and point out where one of the two is missing."""
     events = movements.selectExpr(
-        "src_call", "receiver_ts AS ts", f"{IS_TAKEOFF} AS is_takeoff", "airport_name AS airport", "airport_iso2 AS iso2"
+        "src_call",
+        "receiver_ts AS ts",
+        f"{IS_TAKEOFF} AS is_takeoff",
+        "airport_name AS airport",
+        "airport_iso2 AS iso2",
     )
     rows, window = with_context(events, ["src_call"], ["ts"], after=1, width=DAY)
     details = ("ts", "airport", "iso2")
@@ -59,12 +63,18 @@ def logbook(movements: DataFrame) -> DataFrame:
 def flight_statistics(logbook: DataFrame, positions: DataFrame, tiles: DataFrame) -> DataFrame:
     """Duration, radio coverage, top speed, altitude and height above ground of each completed flight."""
     flights = logbook.where("check_state = 'OK'").selectExpr("src_call", "takeoff_ts AS receiver_ts", "landing_ts")
-    trusted = [f"IF(plausibility = 0, {name}, NULL) AS {name}" for name in ("speed", "altitude", "location", "elevation")]
+    trusted = [
+        f"IF(plausibility = 0, {name}, NULL) AS {name}" for name in ("speed", "altitude", "location", "elevation")
+    ]
     receptions = positions.where(FROM_AIRCRAFT).selectExpr("src_call", "receiver_ts", "receiver", *trusted)
     # A sender's flights do not overlap, so a reception can only belong to the one that started last.
-    in_flight = asof_join(receptions, flights, "src_call", "receiver_ts", "flight").where("receiver_ts <= flight.landing_ts")
+    in_flight = (
+        asof_join(receptions, flights, "src_call", "receiver_ts", "flight")
+        .selectExpr("* EXCEPT (flight)", "flight.receiver_ts AS takeoff_ts", "flight.landing_ts")
+        .where("receiver_ts <= landing_ts")
+    )
     return aggregate(
-        with_elevation(in_flight, Raster(tiles)).selectExpr("*", "flight.receiver_ts AS takeoff_ts", "flight.landing_ts"),
+        with_elevation(in_flight, Raster(tiles)),
         ["src_call", "takeoff_ts", "landing_ts"],
         f"{elapsed('takeoff_ts', 'landing_ts')} / 1000000 AS duration_s",
         "count(*) AS messages",
@@ -90,7 +100,7 @@ def airport_traffic(movements: DataFrame) -> DataFrame:
 def unlisted_airfields(events: DataFrame, movements: DataFrame) -> DataFrame:
     """Spots where take-offs and landings gather although no known airport explains them."""
     stray = materialize(events.join(movements, ["src_call", "receiver_ts"], "anti"))
-    return aggregate(
+    sites = aggregate(
         lookup(stray, cluster_places(stray, AIRFIELD_STEP_M), ["lon", "lat"], "inner"),
         ["cluster"],
         "min(receiver_ts) AS first_ts",
@@ -98,4 +108,5 @@ def unlisted_airfields(events: DataFrame, movements: DataFrame) -> DataFrame:
         *_MOVEMENTS,
         "avg(lon) AS lon",
         "avg(lat) AS lat",
-    ).where(f"takeoffs + landings >= {AIRFIELD_MIN_EVENTS}").drop("cluster")
+    )
+    return sites.where(f"takeoffs + landings >= {AIRFIELD_MIN_EVENTS}").drop("cluster")

@@ -59,7 +59,12 @@ _SUMMARY = (
 
 def positions_5m(positions: DataFrame) -> DataFrame:
     """What each receiver heard of each named sender per five minutes: the base of most other tables."""
-    beacons = positions.where(f"{FROM_KNOWN_AIRCRAFT} OR ({FROM_STATION} AND {NOT_ANONYMOUS})").selectExpr(
+    return merge_positions_5m(single_beacons(positions))
+
+
+def single_beacons(positions: DataFrame) -> DataFrame:
+    """Each beacon that the five-minute rollup counts, as a rollup row of its own."""
+    return positions.where(f"{FROM_KNOWN_AIRCRAFT} OR ({FROM_STATION} AND {NOT_ANONYMOUS})").selectExpr(
         f"{bucket('ts', FIVE_MINUTES)} AS ts",
         *_LINK,
         "ts AS ts_first",
@@ -69,7 +74,6 @@ def positions_5m(positions: DataFrame) -> DataFrame:
         *(f"{reading} AS {reading}_{end}" for reading in _READINGS for end in ("min", "max")),
         "1L AS messages",
     )
-    return merge_positions_5m(beacons)
 
 
 def merge_positions_5m(buckets: DataFrame) -> DataFrame:
@@ -123,7 +127,11 @@ def _statistics(buckets: DataFrame, subject: str, partner: str, partners: str) -
     def by_protocol(measure: str, name: str) -> list[str]:
         return [f"{measure} FILTER (WHERE dst_call = '{p}') AS {name}_{p.lower()}" for p in AIRCRAFT_PROTOCOLS]
 
-    measures = ["sum(messages) AS messages", *by_protocol("sum(messages)", "messages"), *by_protocol("count(*)", partners)]
+    measures = [
+        "sum(messages) AS messages",
+        *by_protocol("sum(messages)", "messages"),
+        *by_protocol("count(*)", partners),
+    ]
     for reading in readings:
         measures += [f"max({reading}) AS {reading}", *by_protocol(f"max({reading})", reading)]
         measures += [f"max({reading}_confirmed) AS {reading}_confirmed"]
@@ -191,5 +199,7 @@ def receiver_setup_1h(positions: DataFrame) -> DataFrame:
     announcements = positions.where(f"{one_of('dst_call', SETUP_PROTOCOLS)} AND ({tagged})").selectExpr(
         "ts", "src_call", "substring_index(unparsed, ':', 1) AS tag", "substr(unparsed, length(tag) + 3) AS value"
     )
-    latest = [f"max(IF(tag = '{tag}', struct(ts, value), NULL)).value AS {column}" for tag, column in SETUP_TAGS.items()]
+    latest = [
+        f"max(IF(tag = '{tag}', struct(ts, value), NULL)).value AS {column}" for tag, column in SETUP_TAGS.items()
+    ]
     return aggregate(announcements, [f"{bucket('ts', HOUR)} AS ts", "src_call"], *latest)

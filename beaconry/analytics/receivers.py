@@ -70,7 +70,9 @@ def sites(stations: DataFrame, nationalities: DataFrame, airports: DataFrame) ->
 
 def equipment(stations: DataFrame, announcements: DataFrame, curated: DataFrame) -> DataFrame:
     """What each station is built from: its own latest announcement as a whole, or else the curated list."""
-    announced = aggregate(announcements, ["src_call"], f"max_by(struct({', '.join(SETUP_TAGS.values())}), ts) AS announced")
+    announced = aggregate(
+        announcements, ["src_call"], f"max_by(struct({', '.join(SETUP_TAGS.values())}), ts) AS announced"
+    )
     listed = curated.selectExpr("receiver AS src_call", f"struct({', '.join(EQUIPMENT)}) AS listed")
     details = [
         f"IF(announced IS NULL, {f'listed.{name}' if name in EQUIPMENT else 'NULL'}, announced.{name}) AS {name}"

@@ -168,13 +168,21 @@ def receiver_annotations(statuses: DataFrame) -> DataFrame:
 
 def latest_gauges(statuses: DataFrame) -> DataFrame:
     """The temperature and signal readings of each station's last heartbeat."""
-    return aggregate(statuses.where(FROM_STATION), ["src_call"], *of_greatest(["ts", "cpu_temperature", *_SIGNAL_GAUGES]))
+    return aggregate(
+        statuses.where(FROM_STATION), ["src_call"], *of_greatest(["ts", "cpu_temperature", *_SIGNAL_GAUGES])
+    )
+
+
+def signal_readings(statuses: DataFrame) -> DataFrame:
+    """The noise and signal figures of every station heartbeat, for charts at full resolution."""
+    return statuses.where(FROM_STATION).selectExpr("src_call", "ts", *_SIGNAL_GAUGES)
 
 
 def quality_series(sightings: DataFrame, statuses: DataFrame) -> DataFrame:
     """Each station's best measured signal quality per day, beside the figures that it reports itself."""
-    measured = sightings.selectExpr("ts", "receiver", "normalized_quality_max AS normalized_quality")
-    reported = statuses.where(FROM_STATION).selectExpr(f"{bucket('ts', DAY)} AS ts", "src_call AS receiver", *_SIGNAL_GAUGES)
+    day = f"{bucket('ts', DAY)} AS ts"
+    measured = sightings.selectExpr(day, "receiver", "normalized_quality_max AS normalized_quality")
+    reported = signal_readings(statuses).selectExpr(day, "src_call AS receiver", *_SIGNAL_GAUGES)
     peaks = [f"max({gauge}) AS {gauge}" for gauge in ("normalized_quality", *_SIGNAL_GAUGES)]
     return aggregate(union_all([measured, reported]), ["ts", "receiver"], *peaks)
 

@@ -94,7 +94,8 @@ def with_device_entry(senders: DataFrame, audited: DataFrame, firmware: DataFram
         f"{types_check(configured, 'registration_types')} AS check_registration_type",
         """CASE WHEN address_type IS NULL THEN '' WHEN ddb_address_type IS NULL THEN 'UNKNOWN'
                 WHEN address_type = ddb_address_type THEN 'OK' ELSE 'ERROR' END AS check_address_type""",
-        "CASE WHEN software_version IS NULL THEN '' WHEN expiry_date IS NULL THEN 'ERROR' ELSE 'OK' END AS check_software",
+        """CASE WHEN software_version IS NULL THEN ''
+                WHEN expiry_date IS NULL THEN 'ERROR' ELSE 'OK' END AS check_software""",
         f"{grade(days_to_expiry(as_of), {'OK': '> 90', 'WARNING': '> 1'}, 'ERROR')} AS check_expiry",
         "IF(registration_holders = 1, 'OK', 'ERROR') AS check_registration_unique",
     )
@@ -161,7 +162,8 @@ def with_duplicate_check(senders: DataFrame, rivals: DataFrame) -> DataFrame:
 
 def whereabouts(senders: DataFrame, airports: DataFrame) -> DataFrame:
     """The nearest airport of each sender that has a place."""
-    return with_nearest_airport(senders.where("lon IS NOT NULL").select("src_call", "lon", "lat"), airports).drop("lon", "lat")
+    places = senders.where("lon IS NOT NULL").select("src_call", "lon", "lat")
+    return with_nearest_airport(places, airports).drop("lon", "lat")
 
 
 def overview(checked: DataFrame, whereabouts: DataFrame, movements: DataFrame, recent_records: DataFrame) -> DataFrame:

@@ -52,6 +52,13 @@ def statuses_receiver_1d(quarters: DataFrame) -> DataFrame:
     return _daily(quarters.where(FROM_STATION), first="ts_first", last="ts_last")
 
 
+def single_station_heartbeats(statuses: DataFrame) -> DataFrame:
+    """Each heartbeat that :func:`statuses_receiver_1d` counts, as a rollup row of its own."""
+    return statuses.where(f"{FROM_STATION} AND {NOT_ANONYMOUS}").selectExpr(
+        _EACH_DAY, *_LINK, "ts AS ts_first", "ts AS ts_last", "version", "platform", "1L AS messages"
+    )
+
+
 def _daily(quarters: DataFrame, first: str, last: str) -> DataFrame:
     return aggregate(
         quarters,

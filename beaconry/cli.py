@@ -126,7 +126,9 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("name", choices=_STREAMS)
     sub.add_argument("--every", **every)
 
-    sub = command("show", "print some rows of a table", lambda w, o: w.read(catalog.TABLES[o.name], _span(o)).show(), True)
+    sub = command(
+        "show", "print some rows of a table", lambda w, o: w.read(catalog.TABLES[o.name], _span(o)).show(), True
+    )
     sub.add_argument("name", choices=catalog.TABLES)
     command("compact", "merge the small files of the stored feeds", _compact, True)
     command("obsolete", "list the data folders that no table uses any more", _obsolete)

@@ -30,7 +30,8 @@ class Feature:
 
     @property
     def slot(self) -> str:
-        return f"int(coalesce(width_bucket(double({self.value}), {self.low}D, {self.high}D, {self.bins}), {self.bins + 2}))"
+        binned = f"width_bucket(double({self.value}), {self.low}D, {self.high}D, {self.bins})"
+        return f"int(coalesce({binned}, {self.slots - 1}))"
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,9 @@ class NaiveBayes:
         """The chance of a label; 0 if it never occurred in training."""
         if label not in self.labels:
             return "0D"
-        rivals = [f"exp({self._log_score(other)} - ({self._log_score(label)}))" for other in self.labels if other != label]
+        rivals = [
+            f"exp({self._log_score(other)} - ({self._log_score(label)}))" for other in self.labels if other != label
+        ]
         return f"1 / ({' + '.join(['1D', *rivals])})"
 
     def _log_score(self, label: int) -> str:

@@ -8,7 +8,6 @@ Cubes in three dimensions need no special care at the poles or the antimeridian.
 
 from __future__ import annotations
 
-import math
 from itertools import count
 
 from pyspark.sql import DataFrame

@@ -57,7 +57,7 @@ def with_context(
     carrying values forward, the latest earlier row that meets ``latest_where``. ``order`` starts
     with a filled timestamp column and is unique within a key.
     """
-    in_slice, in_history = _window([*keys, "slice"], order), _window(keys, order)
+    in_slice, in_history = _window(["slice", *keys], order), _window(keys, order)
     row = f"struct({', '.join(column for column in rows.columns if column not in keys)})"
 
     needed_by_others = [f"lead(slice, {before}) OVER {in_slice} IS NULL"] if before else []
@@ -66,9 +66,11 @@ def with_context(
     later = [f"lead({row}, {step}) OVER {in_history}" for step in range(1, after + 1)]
     if latest_where:
         place = f"struct({', '.join(order)})"
-        whole_slice = _window([*keys, "slice"], order, _WHOLE)
+        whole_slice = _window(["slice", *keys], order, _WHOLE)
         # A slice without such a row still needs one row here, through which it borrows.
-        needed_by_others.append(f"{place} = (max(struct(({latest_where}) IS TRUE, {place} AS place)) OVER {whole_slice}).place")
+        needed_by_others.append(
+            f"{place} = (max(struct(({latest_where}) IS TRUE, {place} AS place)) OVER {whole_slice}).place"
+        )
         earlier.append(f"last(IF({latest_where}, {row}, NULL), true) OVER {_window(keys, order, _EARLIER)}")
     borrowed = [f"IF(lag(slice) OVER {in_history} <=> slice, NULL, {other})" for other in earlier]
     borrowed += [f"IF(lead(slice) OVER {in_history} <=> slice, NULL, {other})" for other in later]
@@ -96,10 +98,12 @@ def slices_within(time: str, reach: timedelta, width: timedelta = SLICE) -> str:
 def with_overlap(rows: DataFrame, keys: Sequence[str], time: str, reach: timedelta) -> Sliced:
     """Slice the histories for work that ignores neighbours more than ``reach`` away. Takes one shuffle."""
     sliced = rows.selectExpr("*", f"{slices_within(time, reach)} AS slice")
-    return Sliced(sliced.selectExpr("*", f"slice = {bucket(time, SLICE)} AS own"), _window([*keys, "slice"], [time]))
+    return Sliced(sliced.selectExpr("*", f"slice = {bucket(time, SLICE)} AS own"), _window(["slice", *keys], [time]))
 
 
-def running_total(rows: DataFrame, keys: Sequence[str], band: str, order: Sequence[str], weight: str = "1") -> DataFrame:
+def running_total(
+    rows: DataFrame, keys: Sequence[str], band: str, order: Sequence[str], weight: str = "1"
+) -> DataFrame:
     """Add ``running``, the key's weight up to and including each row, and ``total``, its whole weight.
 
     ``band`` is a coarse, never null expression that does not fall along ``order``. Bands are summed
@@ -153,7 +157,9 @@ def asof_join(
     )
     timeline = union_all(
         [
-            probes.join(crowded, where, "left").selectExpr("*", "pmod(spark_partition_id(), coalesce(lanes, 1)) AS lane"),
+            probes.join(crowded, where, "left").selectExpr(
+                "*", "pmod(spark_partition_id(), coalesce(lanes, 1)) AS lane"
+            ),
             marks.unionByName(inherited)
             .join(crowded, where, "left")
             .selectExpr("*", "explode(sequence(0, coalesce(lanes, 1) - 1)) AS lane"),

@@ -21,6 +21,7 @@ from beaconry.analytics import (
     status_rollups,
     takeoffs,
 )
+from beaconry.functions.beacons import FROM_AIRCRAFT, STATION_PROTOCOL
 from beaconry.functions.time import DAY, FIVE_MINUTES, HOUR, MICROSECOND, QUARTER_HOUR, WEEK, Span
 from beaconry.operators.upsert import KEEP_STORED, REPLACE, raise_only, replace_if_greater, replace_only
 from beaconry.plans.tables import (
@@ -32,6 +33,7 @@ from beaconry.plans.tables import (
     Feed,
     IfStored,
     Input,
+    Load,
     Raw,
     Rollup,
     Snapshot,
@@ -55,25 +57,25 @@ _LOOKUP_LINES = Raw("resource_rows")
 
 # Static data
 
-COUNTRIES = Snapshot(geography.countries, (_BOUNDARIES,), name="countries")
-TIMEZONES = Snapshot(geography.timezones, (_BOUNDARIES,), name="timezones")
-AIRPORTS = Snapshot(geography.airports, (Raw("openaip_import"), IfStored(TIMEZONES)), name="airports", shared=True)
-ADDRESS_BLOCKS = Snapshot(lookups.address_blocks, (_LOOKUP_LINES,), name="icao24bit")
-REGISTRATION_RULES = Snapshot(lookups.registration_rules, (_LOOKUP_LINES,), name="registrations")
-FIRMWARE_EXPIRY = Snapshot(lookups.firmware_expiry, (_LOOKUP_LINES,), name="flarm_expiry")
-HARDWARE_MODELS = Snapshot(lookups.hardware_models, (_LOOKUP_LINES,), name="flarm_hardware")
-CURATED_EQUIPMENT = Snapshot(lookups.station_equipment, (_LOOKUP_LINES,), name="receiver_setup")
-TERRAIN = Snapshot(lambda tiles: tiles, (Raw("elevations"),), name="elevations")
+COUNTRIES = Load(geography.countries, (_BOUNDARIES,), name="countries")
+TIMEZONES = Load(geography.timezones, (_BOUNDARIES,), name="timezones")
+AIRPORTS = Load(geography.airports, (Raw("openaip_import"), IfStored(TIMEZONES)), name="airports", shared=True)
+ADDRESS_BLOCKS = Load(lookups.address_blocks, (_LOOKUP_LINES,), name="icao24bit")
+REGISTRATION_RULES = Load(lookups.registration_rules, (_LOOKUP_LINES,), name="registrations")
+FIRMWARE_EXPIRY = Load(lookups.firmware_expiry, (_LOOKUP_LINES,), name="flarm_expiry")
+HARDWARE_MODELS = Load(lookups.hardware_models, (_LOOKUP_LINES,), name="flarm_hardware")
+CURATED_EQUIPMENT = Load(lookups.station_equipment, (_LOOKUP_LINES,), name="receiver_setup")
+TERRAIN = Load(lambda tiles: tiles, (Raw("elevations"),), name="elevations")
 
 # Aircraft registries
 
-DDB = Snapshot(registries.ddb, (Raw("ddb_import"),), name="ddb", shared=True)
-OPENSKY = Snapshot(registries.opensky, (Raw("opensky_import"),), name="opensky")
-WEGLIDE = Snapshot(registries.weglide, (Raw("weglide_import"),), name="weglide")
-FLARMNET = Snapshot(registries.flarmnet, (Raw("flarmnet_import"),), name="flarmnet")
+DDB = Load(registries.ddb, (Raw("ddb_import"),), name="ddb", shared=True)
+OPENSKY = Load(registries.opensky, (Raw("opensky_import"),), name="opensky")
+WEGLIDE = Load(registries.weglide, (Raw("weglide_import"),), name="weglide")
+FLARMNET = Load(registries.flarmnet, (Raw("flarmnet_import"),), name="flarmnet")
 COMBINED_REGISTRY = Snapshot(registries.combined, (DDB, OPENSKY, WEGLIDE, FLARMNET), name="registration_joined")
-DEVICE_AUDIT = Snapshot(devices.audit, (DDB, REGISTRATION_RULES, ADDRESS_BLOCKS), name="device_audit", shared=True)
-DDB_JOINED = Snapshot(devices.audit_overview, (DEVICE_AUDIT,), name="ddb_joined")
+DEVICE_AUDIT = Snapshot(devices.audit, (DDB, REGISTRATION_RULES, ADDRESS_BLOCKS), name="ddb_joined", shared=True)
+DEVICE_OVERVIEW = View(devices.audit_overview, (DEVICE_AUDIT,))
 
 # Rollups
 
@@ -104,6 +106,13 @@ STATUSES_SENDER_1D = _rollup(status_rollups.statuses_sender_1d, STATUSES_15M, DA
 STATUSES_RECEIVER_1D = _rollup(status_rollups.statuses_receiver_1d, STATUSES_15M, DAY)
 ONLINE_RECEIVER_1D = _rollup(status_rollups.online_receiver_1d, STATUSES, DAY)
 
+# Totals and extremes come out the same from rows of any grain. So where a daily rollup is not
+# stored, those who need no more read finer rows directly, instead of shuffling them into days first.
+_BEACONS = IfStored(POSITIONS_5M, View(position_rollups.single_beacons, (POSITIONS,)))
+SIGHTINGS = IfStored(POSITIONS_SENDER_1D, View(lambda rows: rows.where(FROM_AIRCRAFT), (_BEACONS,)))
+_OWN_POSITIONS = IfStored(POSITIONS_RECEIVER_1D, View(lambda rows: rows.where(STATION_PROTOCOL), (_BEACONS,)))
+_HEARTBEATS = IfStored(STATUSES_RECEIVER_1D, View(status_rollups.single_station_heartbeats, (STATUSES,)))
+
 # Change events
 
 STATION_STATUS_CHANGES = ChangeLog(
@@ -186,12 +195,7 @@ RECEIVER_QUALITIES = Snapshot(quality.receiver_relative_qualities, (RECORDS,), n
 
 # Receivers
 
-RECEIVERS = Snapshot(
-    receivers.latest,
-    (POSITIONS_SENDER_1D, POSITIONS_RECEIVER_1D, STATUSES_RECEIVER_1D),
-    name="receivers",
-    shared=True,
-)
+RECEIVERS = Snapshot(receivers.latest, (SIGHTINGS, _OWN_POSITIONS, _HEARTBEATS), name="receivers", shared=True)
 _STATIONS = View(receivers.reporting, (RECEIVERS,))
 NATIONALITIES = Snapshot(receivers.nationalities, (_STATIONS, COUNTRIES), name="receiver_countries")
 RECEIVER_SITES = Snapshot(receivers.sites, (_STATIONS, NATIONALITIES, AIRPORTS), name="receiver_sites")
@@ -233,7 +237,9 @@ LEAGUE_TABLE = Snapshot(ranking.league_table, (DAILY_SCORES, NATIONALITIES), nam
 # Senders
 
 SENDERS = Snapshot(senders.latest, (ORIGINAL_ADDRESS_1D,), name="senders", shared=True)
-RIVAL_DEVICES = Snapshot(senders.rival_devices, (ORIGINAL_ADDRESS_1D, FIRMWARE_EXPIRY), name="rival_devices", shared=True)
+RIVAL_DEVICES = Snapshot(
+    senders.rival_devices, (ORIGINAL_ADDRESS_1D, FIRMWARE_EXPIRY), name="rival_devices", shared=True
+)
 DUPLICATES = Snapshot(senders.duplicates, (RIVAL_DEVICES, AIRPORTS), name="duplicate_senders")
 SENDER_DEVICES = View(senders.with_device_entry, (SENDERS, DEVICE_AUDIT, FIRMWARE_EXPIRY, AS_OF))
 SENDER_IDENTITIES = View(senders.with_identity, (SENDER_DEVICES, OPENSKY, WEGLIDE, FLARMNET, HARDWARE_MODELS))

@@ -53,8 +53,12 @@ def latest_gauges(warehouse: Warehouse, station: str | None = None, span: Span =
 
 def quality_series(warehouse: Warehouse, station: str | None = None, span: Span = ALWAYS) -> DataFrame:
     days = span.covering(DAY)
-    series = reports.quality_series(warehouse.read(catalog.POSITIONS_SENDER_1D, days), warehouse.read(catalog.STATUSES, days))
-    return only(series, receiver=station)
+    sightings, statuses = warehouse.read(catalog.SIGHTINGS, days), warehouse.read(catalog.STATUSES, days)
+    return only(reports.quality_series(sightings, statuses), receiver=station)
+
+
+def signal_readings(warehouse: Warehouse, station: str | None = None, span: Span = ALWAYS) -> DataFrame:
+    return reports.signal_readings(only(warehouse.read(catalog.STATUSES, span), src_call=station))
 
 
 def tracks(warehouse: Warehouse, sender: str | None = None, span: Span = ALWAYS) -> DataFrame:

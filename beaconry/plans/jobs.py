@@ -6,10 +6,13 @@ They return the number of rows written to each keyed table that they touch.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 from typing import Any
 
+from pyspark.sql import DataFrame
+
+from beaconry.analytics import takeoffs
 from beaconry.analytics.terrain import with_elevation
 from beaconry.functions.time import ALWAYS, DAY, MICROSECOND, Span, from_micros, merge_spans
 from beaconry.operators.raster import Raster
@@ -17,6 +20,7 @@ from beaconry.plans import catalog
 from beaconry.plans.tables import Rollup
 from beaconry.plans.warehouse import Warehouse
 from beaconry.sources.geography import with_timezones
+from beaconry.storage.table import StoredTable
 
 Written = dict[str, Any]
 
@@ -31,7 +35,6 @@ STATIC_TABLES = (
     catalog.CURATED_EQUIPMENT,
 )
 REGISTRY_TABLES = (catalog.DDB, catalog.OPENSKY, catalog.WEGLIDE, catalog.FLARMNET, catalog.COMBINED_REGISTRY)
-AUDIT_TABLES = (catalog.DEVICE_AUDIT, catalog.DDB_JOINED)
 CHANGE_LOGS = (catalog.STATION_STATUS_CHANGES, catalog.STATION_MOVES, catalog.SENDER_RECONFIGURATIONS)
 SENDER_TABLES = (catalog.SENDERS, catalog.SENDER_CHECKS, catalog.SENDER_WHEREABOUTS, catalog.SENDERS_JOINED)
 RECEIVER_TABLES = (catalog.RECEIVERS, catalog.NATIONALITIES, catalog.RECEIVER_SITES, catalog.RECEIVERS_JOINED)
@@ -51,8 +54,8 @@ def assign_timezones(warehouse: Warehouse) -> Written:
 
 def reload_registries(warehouse: Warehouse) -> Written:
     """Reload the four registries and their combined table, and the device audit if the store has one."""
-    audits = [table for table in AUDIT_TABLES if warehouse.stored(table).exists()]
-    return warehouse.refresh(*REGISTRY_TABLES, *audits)
+    audit = [catalog.DEVICE_AUDIT] if warehouse.stored(catalog.DEVICE_AUDIT).exists() else []
+    return warehouse.refresh(*REGISTRY_TABLES, *audit)
 
 
 def advance_change_logs(warehouse: Warehouse, interval: timedelta | None = DAY) -> Written:
@@ -75,6 +78,18 @@ def update_ranking(warehouse: Warehouse, span: Span = ALWAYS) -> Written:
     )
 
 
+def update_confirmations(warehouse: Warehouse, first_day: date, last_day: date | None = None) -> Written:
+    """Count the confirmations of one day, or of all days up to and including ``last_day``."""
+    days = Span(first_day.isoformat(), ((last_day or first_day) + DAY).isoformat())
+    return warehouse.refresh(catalog.CONFIRMATIONS, span=days)
+
+
+def update_takeoff_events(source: DataFrame, target: StoredTable, span: Span = ALWAYS) -> int:
+    """Detect events in the positions that arrived within a span, and merge them into any event table."""
+    found = takeoffs.detect(source.where(span.condition("ts")))
+    return target.upsert(found, catalog.TAKEOFF_EVENTS.keys, catalog.TAKEOFF_EVENTS.on_conflict)
+
+
 def update_movements(warehouse: Warehouse, span: Span = ALWAYS) -> Written:
     """Detect take-offs and landings in the beacons that arrived within a span, and place them at airports."""
     zones = warehouse.missing(catalog.TIMEZONES)
@@ -106,6 +121,12 @@ def update_receivers(warehouse: Warehouse) -> Written:
     return warehouse.refresh(*RECEIVER_TABLES, catalog.STATION_STATUS_CHANGES, catalog.STATION_MOVES)
 
 
+def refresh_rollups(warehouse: Warehouse, rollups: Sequence[Rollup]) -> Written:
+    """The regular refresh: each rollup's whole buckets from its lookback to one bucket before the run."""
+    spans = {rollup: rollup.regular_span(warehouse.as_of) for rollup in rollups}
+    return warehouse.run({rollup: partial(rollup.refresh, warehouse, span) for rollup, span in spans.items()})
+
+
 def backfill(warehouse: Warehouse, rollups: Sequence[Rollup], span: Span, step: timedelta = DAY) -> Written:
     """Recompute the rollups' buckets within a past span, a step at a time and finer rollups first."""
 

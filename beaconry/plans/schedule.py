@@ -22,7 +22,7 @@ class Group(NamedTuple):
 
 
 GROUPS = {
-    "registries": Group(DAY, (*jobs.REGISTRY_TABLES, *jobs.AUDIT_TABLES)),
+    "registries": Group(DAY, (*jobs.REGISTRY_TABLES, catalog.DEVICE_AUDIT)),
     "rollups_5m": Group(FIVE_MINUTES, (catalog.POSITIONS_5M,)),
     "rollups_15m": Group(
         QUARTER_HOUR, (catalog.STATISTICS_RECEIVER_15M, catalog.ORIGINAL_ADDRESS_15M, catalog.STATUSES_15M)
@@ -56,7 +56,12 @@ GROUPS = {
     # No other table is built from these; only charts read them.
     "charts_15m": Group(
         QUARTER_HOUR,
-        (catalog.STATISTICS_SENDER_15M, catalog.STATISTICS_DST_CALL_15M, catalog.RADIAL_15M, catalog.RELATIVE_BEARING_15M),
+        (
+            catalog.STATISTICS_SENDER_15M,
+            catalog.STATISTICS_DST_CALL_15M,
+            catalog.RADIAL_15M,
+            catalog.RELATIVE_BEARING_15M,
+        ),
     ),
     "charts_1d": Group(DAY, (catalog.STATUSES_1D, catalog.STATUSES_SENDER_1D, catalog.SENDER_SKETCHES)),
 }

@@ -24,7 +24,6 @@ from beaconry.functions.time import (
     Span,
     from_micros,
     merge_spans,
-    utc,
 )
 from beaconry.operators.relational import union_all
 from beaconry.operators.upsert import OnConflict
@@ -91,16 +90,18 @@ def recent(source: Input, period: timedelta) -> During:
 
 @dataclass(frozen=True)
 class IfStored:
-    """An optional input: the table if it has been stored, else ``None``."""
+    """A table if it has been stored; else what ``otherwise`` gives, or ``None``."""
 
     table: Table
+    otherwise: Input | None = None
 
     @property
     def inputs(self) -> tuple[Input, ...]:
-        return (self.table,)
+        return (self.table, self.otherwise) if self.otherwise else (self.table,)
 
     def read(self, warehouse: Warehouse, span: Span = ALWAYS) -> DataFrame | None:
-        return self.table.read(warehouse, span) if warehouse.stored(self.table).exists() else None
+        source = self.table if warehouse.stored(self.table).exists() else self.otherwise
+        return source and source.read(warehouse, span)
 
 
 class AsOf:
@@ -159,6 +160,21 @@ class Snapshot(Table):
         warehouse.stored(self).replace(self.derive(warehouse))
 
 
+class EmptyLoad(ValueError):
+    """An input has no valid row, which is taken for a broken download."""
+
+
+@dataclass(frozen=True, eq=False, kw_only=True)
+class Load(Snapshot):
+    """The valid rows of an external input. They replace the table whole, but never wipe it out."""
+
+    def refresh(self, warehouse: Warehouse, span: Span = ALWAYS) -> None:
+        stored, rows = warehouse.stored(self), self.derive(warehouse)
+        if stored.exists() and rows.isEmpty() and not stored.read().isEmpty():
+            raise EmptyLoad(f"the input of {self.name} has no valid row; the former table stays")
+        stored.replace(rows)
+
+
 @dataclass(frozen=True, eq=False, kw_only=True)
 class Rollup(Table):
     """Buckets of ``width``, of which a refresh replaces those that lie wholly within its span.
@@ -179,6 +195,9 @@ class Rollup(Table):
         # After an outage, also close the gap to where the previous run stopped.
         return Span(min(regular.start, self.regular_span(previous_run).end), regular.end)
 
+    def derive(self, warehouse: Warehouse, span: Span = ALWAYS) -> DataFrame:
+        return super().derive(warehouse, span.covering(self.width)).where(span.condition("ts"))
+
     def complete_spans(self, warehouse: Warehouse) -> list[Span]:
         """The time whose stored buckets can be trusted. A table that a stream maintains is complete throughout."""
         stored = warehouse.stored(self)
@@ -191,7 +210,7 @@ class Rollup(Table):
         """The buckets that start within a span; ``is_stored`` tells them from those computed on the fly."""
         complete = [*self.complete_spans(warehouse), *warehouse.refreshed[self]]
         parts = [
-            self.derive(warehouse, gap.covering(self.width)).where(gap.condition("ts")).selectExpr("*", "false AS is_stored")
+            self.derive(warehouse, gap).selectExpr("*", "false AS is_stored")
             for gap in (span.without(complete) if complete else [span])
         ]
         if complete:
@@ -261,7 +280,10 @@ class ChangeLog(Table):
         return self.advance(warehouse, interval=None, until=span.end)
 
     def advance(self, warehouse: Warehouse, interval: timedelta | None = DAY, until: datetime = FOREVER) -> int:
-        """Work through the next ``interval`` (``None``: all) of the feed, skipping silence. Returns the rows written."""
+        """Work through the feed's next ``interval``, or all that is left if that is ``None``.
+
+        The interval starts at the next row, however long the silence before it. Returns the rows written.
+        """
         (feed,) = self.inputs
         waiting = Span(self.memory(warehouse).progress().get("until", BEGINNING), until)
         first, last = feed.read(warehouse, waiting).selectExpr("unix_micros(min(ts))", "unix_micros(max(ts))").first()
@@ -271,7 +293,7 @@ class ChangeLog(Table):
         end = from_micros(last) + MICROSECOND
         if interval is not None:
             end = min(end, from_micros(first) + interval)
-        return self.absorb(warehouse, feed.read(warehouse, Span(waiting.start, end)), {"until": utc(end).isoformat()})
+        return self.absorb(warehouse, feed.read(warehouse, Span(waiting.start, end)), {"until": end.isoformat()})
 
     def absorb(self, warehouse: Warehouse, rows: DataFrame, progress: Progress) -> int:
         """Take in feed rows that are later than all taken in before."""

@@ -62,9 +62,9 @@ class Warehouse:
         self.run({}, needed=sources)
         return [self.read(source) for source in sources]
 
-    def refresh(self, *tables: Table, span: Span = ALWAYS, needed: Iterable[Input] = ()) -> dict[str, Any]:
+    def refresh(self, *tables: Table, span: Span = ALWAYS) -> dict[str, Any]:
         """Refresh tables for a span, each after those it depends on. Returns the rows written by table."""
-        return self.run({table: partial(table.refresh, self, span) for table in tables}, needed)
+        return self.run({table: partial(table.refresh, self, span) for table in tables})
 
     def missing(self, *tables: Table) -> list[Table]:
         return [table for table in tables if not self.stored(table).exists()]
@@ -90,7 +90,8 @@ class Warehouse:
     def row_counts(self, *tables: Table) -> DataFrame:
         """How many rows each of the tables has in the store."""
         return union_all(
-            self.stored(table).read().selectExpr(f"'{table.name}' AS table_name", "count(*) AS row_count") for table in tables
+            self.stored(table).read().selectExpr(f"'{table.name}' AS table_name", "count(*) AS row_count")
+            for table in tables
         )
 
 

@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from beaconry.analytics import flights, takeoffs
+from beaconry.functions.time import ALWAYS, Span
 from beaconry.plans import catalog, jobs
-from beaconry.queries.sandbox import sandbox, stored, viewed
+from beaconry.queries.sandbox import sandbox, viewed
 
 
-def events_takeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+def events_takeoff(spark: SparkSession, data_dir: str, span: Span = ALWAYS) -> DataFrame:
     """Take-offs and landings, graded by how many beacons support them."""
-    return stored(spark, data_dir, catalog.TAKEOFF_EVENTS)
+    warehouse = sandbox(spark, data_dir)
+    events = warehouse.stored(catalog.TAKEOFF_EVENTS)
+    jobs.update_takeoff_events(warehouse.read(catalog.POSITIONS), events, span)
+    return events.read()
 
 
 def events_takeoff_scheduled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,23 +26,25 @@ def events_takeoff_scheduled(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(table)
 
 
-def takeoffs_at_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+def takeoffs_at_airports(spark: SparkSession, data_dir: str, span: Span = ALWAYS) -> DataFrame:
     """The take-offs and landings that happened at an airport, with that airport."""
     warehouse = sandbox(spark, data_dir)
-    jobs.update_movements(warehouse)
+    jobs.update_movements(warehouse, span)
     return warehouse.read(catalog.MOVEMENTS)
 
 
-def flight_logbook(spark: SparkSession, data_dir: str) -> DataFrame:
+def flight_logbook(spark: SparkSession, data_dir: str, span: Span = ALWAYS) -> DataFrame:
     """The whole logbook job: from raw beacons to flights."""
     warehouse = sandbox(spark, data_dir)
-    jobs.update_logbook(warehouse)
+    jobs.update_logbook(warehouse, span)
     return warehouse.read(catalog.LOGBOOK)
 
 
 def flight_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duration, radio coverage, top speed, altitude and height of each completed flight."""
-    return flights.flight_statistics(*sandbox(spark, data_dir).prepare(catalog.LOGBOOK, catalog.POSITIONS, catalog.TERRAIN))
+    return flights.flight_statistics(
+        *sandbox(spark, data_dir).prepare(catalog.LOGBOOK, catalog.POSITIONS, catalog.TERRAIN)
+    )
 
 
 def airport_traffic_1d(spark: SparkSession, data_dir: str) -> DataFrame:

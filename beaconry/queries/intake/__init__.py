@@ -29,7 +29,9 @@ def ingest_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_screenshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted screenshots, with size and checksum of the stored bytes."""
     images = uploads.ingest_screenshots(sandbox(spark, data_dir)).read()
-    return images.selectExpr("* EXCEPT (content)", "bigint(length(content)) AS size_bytes", "sha2(content, 256) AS sha256")
+    return images.selectExpr(
+        "* EXCEPT (content)", "bigint(length(content)) AS size_bytes", "sha2(content, 256) AS sha256"
+    )
 
 
 def access_log_labels(spark: SparkSession, data_dir: str) -> DataFrame:

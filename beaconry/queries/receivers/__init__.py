@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beaconry.functions.time import ALWAYS, Span
 from beaconry.plans import catalog, jobs
 from beaconry.queries.sandbox import DEFAULT_AS_OF, sandbox, stored, viewed
 
@@ -37,13 +38,13 @@ def receivers_joined(spark: SparkSession, data_dir: str, as_of: datetime = DEFAU
     return warehouse.read(catalog.RECEIVERS_JOINED)
 
 
-def rankings_1d(spark: SparkSession, data_dir: str) -> DataFrame:
+def rankings_1d(spark: SparkSession, data_dir: str, span: Span = ALWAYS) -> DataFrame:
     """Each station's daily score: farthest reception, online share, and whether the day counts."""
-    return stored(spark, data_dir, catalog.DAILY_SCORES)
+    return stored(spark, data_dir, catalog.DAILY_SCORES, span)
 
 
-def receiver_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def receiver_ranking(spark: SparkSession, data_dir: str, span: Span = ALWAYS) -> DataFrame:
     """The whole ranking job: from raw beacons to each day's global and national league table."""
     warehouse = sandbox(spark, data_dir)
-    jobs.update_ranking(warehouse)
+    jobs.update_ranking(warehouse, span)
     return warehouse.read(catalog.LEAGUE_TABLE)

@@ -7,20 +7,21 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from beaconry.analytics import confirmations, coverage, models, quality
+from beaconry.functions.time import ALWAYS, Span
 from beaconry.plans import catalog
 from beaconry.queries.sandbox import sandbox, stored, viewed
 
 DEFAULT_TRAIN_UNTIL = datetime(2025, 5, 1, tzinfo=UTC)
 
 
-def records_1d(spark: SparkSession, data_dir: str) -> DataFrame:
+def records_1d(spark: SparkSession, data_dir: str, span: Span = ALWAYS) -> DataFrame:
     """Each day's farthest plausible reception per aircraft and station."""
-    return stored(spark, data_dir, catalog.RECORDS)
+    return stored(spark, data_dir, catalog.RECORDS, span)
 
 
-def confirmations_1d(spark: SparkSession, data_dir: str) -> DataFrame:
+def confirmations_1d(spark: SparkSession, data_dir: str, span: Span = ALWAYS) -> DataFrame:
     """How often per day two stations heard the same beacon at the same place."""
-    return stored(spark, data_dir, catalog.CONFIRMATIONS)
+    return stored(spark, data_dir, catalog.CONFIRMATIONS, span)
 
 
 def receiver_groups(spark: SparkSession, data_dir: str) -> DataFrame:

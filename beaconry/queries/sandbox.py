@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beaconry.functions.time import ALWAYS, Span
 from beaconry.plans.tables import Input, Table
 from beaconry.plans.warehouse import Warehouse
 from beaconry.storage.scratch import scratch_folder
@@ -18,10 +19,10 @@ def sandbox(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF)
     return Warehouse(spark, data_dir, scratch_folder(spark), as_of)
 
 
-def stored(spark: SparkSession, data_dir: str, table: Table, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Build a table over the whole input, store it and read it back."""
-    warehouse = sandbox(spark, data_dir, as_of)
-    warehouse.refresh(table)
+def stored(spark: SparkSession, data_dir: str, table: Table, span: Span = ALWAYS) -> DataFrame:
+    """Refresh a table for a span, by default the whole input, and read it back from the store."""
+    warehouse = sandbox(spark, data_dir)
+    warehouse.refresh(table, span=span)
     return warehouse.stored(table).read()
 
 

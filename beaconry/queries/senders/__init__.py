@@ -23,7 +23,9 @@ def duplicate_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ddb_joined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registered device, checked against registration patterns, address blocks and its type."""
-    return stored(spark, data_dir, catalog.DDB_JOINED)
+    warehouse = sandbox(spark, data_dir)
+    warehouse.refresh(catalog.DEVICE_AUDIT)
+    return warehouse.read(catalog.DEVICE_OVERVIEW)
 
 
 def sender_identity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,12 @@ def stream_access_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _streamed(
-    spark: SparkSession, data_dir: str, feed: str, columns: Sequence[str], job: Callable[..., StreamingQuery], table: Table
+    spark: SparkSession,
+    data_dir: str,
+    feed: str,
+    columns: Sequence[str],
+    job: Callable[..., StreamingQuery],
+    table: Table,
 ) -> DataFrame:
     warehouse = sandbox(spark, data_dir)
     replay(warehouse, feed, job, columns)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from beaconry.functions.beacons import COORDINATES
+from beaconry.functions.time import ALWAYS, Span
 from beaconry.operators.relational import spread_scan
 from beaconry.plans import catalog, jobs, schedule
 from beaconry.queries.sandbox import DEFAULT_AS_OF, sandbox
@@ -36,10 +37,12 @@ def scheduled_refresh(spark: SparkSession, data_dir: str, as_of: datetime = DEFA
     return warehouse.row_counts(*MAIN_TABLES)
 
 
-def fill_elevations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the missing terrain height in a stored copy of the positions."""
+def fill_elevations(
+    spark: SparkSession, data_dir: str, span: Span = ALWAYS, step: timedelta | None = None
+) -> DataFrame:
+    """Fill the missing terrain height in a stored copy of the positions, by default all in one step."""
     warehouse = sandbox(spark, data_dir)
     positions = warehouse.stored(catalog.POSITIONS)
     positions.replace(spread_scan(warehouse.read(catalog.POSITIONS), positions.layout.label))
-    jobs.fill_elevations(warehouse, step=None)
+    jobs.fill_elevations(warehouse, span, step)
     return positions.read().selectExpr("ts", "src_call", "receiver", *COORDINATES, "elevation")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from beaconry.functions.text import found, parsed_instant
 from beaconry.functions.time import utc_date
 from beaconry.operators.relational import aggregate
-from beaconry.sources.json_lines import text_at, with_record
+from beaconry.sources.json_lines import with_record
 
 # How the dashboards' selections appear in a request's referer.
 LABEL_PATTERNS = {
@@ -22,10 +22,10 @@ _LOG_TIME = "[0-9]{2}/[A-Z][a-z]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9
 
 def labelled(lines: DataFrame) -> DataFrame:
     """Every line with its time and labels, which are null where they cannot be read."""
-    return with_record(lines, "time_local", "http_referer").selectExpr(
+    return with_record(lines, "time_local string, http_referer string").selectExpr(
         "line_no",
-        f"{parsed_instant(text_at('time_local'), _LOG_TIME, 'dd/MMM/yyyy:HH:mm:ss Z')} AS ts",
-        *(f"{found(text_at('http_referer'), pattern)} AS {label}" for label, pattern in LABEL_PATTERNS.items()),
+        f"{parsed_instant('record.time_local', _LOG_TIME, 'dd/MMM/yyyy:HH:mm:ss Z')} AS ts",
+        *(f"{found('record.http_referer', pattern)} AS {label}" for label, pattern in LABEL_PATTERNS.items()),
         "raw",
     )
 

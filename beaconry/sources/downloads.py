@@ -52,8 +52,8 @@ def read_opensky_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_weglide_json(spark: SparkSession, path: str) -> DataFrame:
     """The flight platform's devices, which come as one JSON array."""
-    records = spark.read.schema(", ".join(f"{f} variant" for f in schemas.WEGLIDE_FIELDS)).json(path, multiLine=True)
-    return _numbered(records).selectExpr("line_no", f"to_json(struct({', '.join(schemas.WEGLIDE_FIELDS)})) AS raw")
+    records = spark.read.schema(schemas.WEGLIDE_RECORD).json(path, multiLine=True)
+    return _numbered(records).selectExpr("line_no", f"to_json(struct({', '.join(records.columns)})) AS raw")
 
 
 def read_airport_files(spark: SparkSession, path: str) -> DataFrame:
@@ -84,7 +84,7 @@ def read_geojson(spark: SparkSession, path: str) -> DataFrame:
         CASE geometry.type WHEN 'MultiPolygon' THEN geometry.coordinates
             WHEN 'Polygon' THEN '[' || geometry.coordinates || ']' END,
         'array<array<array<array<double>>>>')"""
-    vertex = "named_struct('lon', get(vertex, 0), 'lat', get(vertex, 1))"
+    vertices = "transform(ring, vertex -> named_struct('lon', get(vertex, 0), 'lat', get(vertex, 1)))"
     return (
         _numbered(spark.read.schema(schema).json(path, multiLine=True), "file_no")
         .selectExpr("file_no", "posexplode(features) AS (feature_no, feature)")
@@ -93,7 +93,7 @@ def read_geojson(spark: SparkSession, path: str) -> DataFrame:
             "gid",
             "IF(properties.tzid IS NULL, 'country', 'timezone') AS layer",
             "coalesce(properties.tzid, properties.ISO_A2_EH) AS code",
-            f"transform({polygons}, polygon -> transform(polygon, ring -> transform(ring, vertex -> {vertex}))) AS geom",
+            f"transform({polygons}, polygon -> transform(polygon, ring -> {vertices})) AS geom",
         )
     )
 

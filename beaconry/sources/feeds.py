@@ -17,7 +17,8 @@ _EXACT_TIMES = """map('timeZone', 'UTC', 'timestampFormat', 'yyyy-MM-dd HH:mm:ss
 def _fault(feed: str) -> str:
     """Why a row is not valid, or null."""
     faults = " ".join(
-        f"WHEN {field} IS NULL THEN '{field} is missing' WHEN length({field}) > {limit} THEN '{field} is longer than {limit}'"
+        f"WHEN {field} IS NULL THEN '{field} is missing'"
+        f" WHEN length({field}) > {limit} THEN '{field} is longer than {limit}'"
         for field, limit in FIELD_LIMITS[feed].items()
     )
     return f"CASE WHEN ts IS NULL THEN 'ts is missing' {faults} END"

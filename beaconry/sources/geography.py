@@ -47,7 +47,8 @@ def with_timezones(airports: DataFrame, timezones: DataFrame) -> DataFrame:
 def _areas(boundaries: DataFrame, layer: str) -> DataFrame:
     complete = "forall(ring, vertex -> vertex.lon IS NOT NULL AND vertex.lat IS NOT NULL)"
     closed = f"array_size(ring) >= 4 AND {complete} AND try_element_at(ring, 1) = try_element_at(ring, -1)"
-    sound = f"array_size(geom) > 0 AND forall(geom, polygon -> array_size(polygon) > 0 AND forall(polygon, ring -> {closed}))"
+    outlined = f"array_size(polygon) > 0 AND forall(polygon, ring -> {closed})"
+    sound = f"array_size(geom) > 0 AND forall(geom, polygon -> {outlined})"
     vertices = "flatten(flatten(geom))"
     return boundaries.where(f"layer = '{layer}' AND code IS NOT NULL AND {sound}").selectExpr(
         "gid",

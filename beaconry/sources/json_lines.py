@@ -10,18 +10,14 @@ from beaconry.operators.relational import computed_once
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken')"
 
 
-def with_record(lines: DataFrame, *fields: str) -> DataFrame:
-    """Add ``record``: the fields of the object in ``raw``, or null unless ``raw`` is one well-formed object.
+def with_record(lines: DataFrame, fields: str) -> DataFrame:
+    """Add ``record``: the declared fields of the object in ``raw``, or null unless that is one well-formed object.
 
-    Fields are variants, so that a value of an unexpected type does not spoil the whole record.
+    Fields should be strings or variants. Those take any value, so that one odd field does not spoil the record.
     """
-    schema = f"record struct<{', '.join(f'{field}: variant' for field in fields)}>, complete boolean, broken string"
+    schema = f"record struct<{fields}>, complete boolean, broken string"
     # Spark stops reading after the first value. Inside an envelope, trailing text is an error too.
-    envelope = """concat('{"record":', raw, ',"complete":true}')"""
-    parsed = lines.selectExpr("*", computed_once(outer=f"from_json({envelope}, {quote(schema)}, {_STRICT})"))
-    return parsed.selectExpr(*lines.columns, "IF(outer.complete AND outer.broken IS NULL, outer.record, NULL) AS record")
-
-
-def text_at(field: str, path: str = "$") -> str:
-    """A value of the record as text; null if it is missing, null or empty."""
-    return f"nullif(try_variant_get(record.{field}, {quote(path)}, 'string'), '')"
+    wrapped = """concat('{"record":', raw, ',"complete":true}')"""
+    parsed = lines.selectExpr("*", computed_once(envelope=f"from_json({wrapped}, {quote(schema)}, {_STRICT})"))
+    is_sound = "envelope.complete AND envelope.broken IS NULL"
+    return parsed.selectExpr(*lines.columns, f"IF({is_sound}, envelope.record, NULL) AS record")

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from beaconry.functions.text import SMALL_NUMBER, address_from_hex, hex_address, matches, parsed, parsed_instant
 from beaconry.operators.relational import first_per_key, union_all
-from beaconry.sources.json_lines import text_at, with_record
-from beaconry.sources.schemas import WEGLIDE_FIELDS
+from beaconry.sources.json_lines import with_record
+from beaconry.sources.schemas import WEGLIDE_RECORD
 
 # The fixed-width record of the owner registry after its address: first character (from 1) and length.
 FLARMNET_FIELDS = {
@@ -61,17 +61,17 @@ def opensky(download: DataFrame) -> DataFrame:
 
 def weglide(download: DataFrame) -> DataFrame:
     """The flight platform's device list, flattened from nested JSON records."""
-    records = with_record(download, *WEGLIDE_FIELDS)
-    valid_until = parsed_instant(text_at("until"), _ISO_INSTANT, "yyyy-MM-dd'T'HH:mm:ssXXX")
+    records = with_record(download, WEGLIDE_RECORD).where("schema_of_variant(record.id) = 'STRING'")
+    valid_until = parsed_instant("record.until", _ISO_INSTANT, "yyyy-MM-dd'T'HH:mm:ssXXX")
     return _first_per_address(
-        records.where("schema_of_variant(record.id) = 'STRING'").selectExpr(
+        records.selectExpr(
             "line_no",
-            f"{address_from_hex(text_at('id'))} AS address",
-            f"{text_at('name')} AS registration",
-            f"{text_at('competition_id')} AS cn",
-            f"{text_at('aircraft', '$.name')} AS model",
+            f"{address_from_hex('string(record.id)')} AS address",
+            "nullif(record.name, '') AS registration",
+            "nullif(record.competition_id, '') AS cn",
+            "nullif(try_variant_get(record.aircraft, '$.name', 'string'), '') AS model",
             f"{valid_until} AS valid_until",
-            f"{text_at('user', '$.name')} AS pilot",
+            "nullif(try_variant_get(record.user, '$.name', 'string'), '') AS pilot",
         )
     )
 
@@ -82,7 +82,9 @@ def flarmnet(download: DataFrame) -> DataFrame:
         "line_no", "decode(unhex(raw), 'ISO-8859-1') AS record"
     )
     fields = [f"trim(substr(record, {start}, {length})) AS {name}" for name, (start, length) in FLARMNET_FIELDS.items()]
-    return _first_per_address(records.selectExpr("line_no", f"{address_from_hex('left(record, 6)')} AS address", *fields))
+    return _first_per_address(
+        records.selectExpr("line_no", f"{address_from_hex('left(record, 6)')} AS address", *fields)
+    )
 
 
 def combined(ddb: DataFrame, opensky: DataFrame, weglide: DataFrame, flarmnet: DataFrame) -> DataFrame:

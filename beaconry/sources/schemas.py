@@ -37,8 +37,9 @@ OPENSKY_FIELDS = (
 AIRPORT_FIELDS = (
     "name", "code", "country", "lat", "lon", "elev", "style", "rwdir", "rwlen", "rwwidth", "freq", "description",
 )
-# The fields of the flight platform's JSON records.
-WEGLIDE_FIELDS = ("id", "name", "competition_id", "aircraft", "until", "user")
+
+# A JSON record of the flight platform.
+WEGLIDE_RECORD = "id variant, name string, competition_id string, aircraft variant, until string, user variant"
 
 
 def all_text(fields: tuple[str, ...]) -> str:

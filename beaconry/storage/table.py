@@ -166,7 +166,9 @@ class StoredTable:
             periods = self.layout.periods_of(rows)
             merged = upsert(self._rows(version, periods), rows, keys, on_conflict)
         tally = Observation()
-        parts = self._write(merged, lambda final: final.observe(tally, F.expr("count_if(written) AS n")).drop("written"))
+        parts = self._write(
+            merged, lambda final: final.observe(tally, F.expr("count_if(written) AS n")).drop("written")
+        )
         self._publish(version, rows.schema, parts, periods, None)
         return tally.get["n"] if parts else 0
 

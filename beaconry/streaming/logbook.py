@@ -45,7 +45,9 @@ def _detect_again(events: StoredTable, points: StoredTable, touched: DataFrame)
     """Exchange the events of the touched track slices, and return the time that those cover."""
     spans = Layout("slice", SLICE).periods_of(touched)
     rows, window = takeoffs.sliced_tracks(points.read_periods([span.widened(takeoffs.INFLUENCE) for span in spans]))
-    merged = takeoffs.merge_track_points(rows.join(touched, _TRACK_SLICE, "semi").repartition(*_TRACK_SLICE), [*_TRACK_SLICE, "own"])
+    merged = takeoffs.merge_track_points(
+        rows.join(touched, _TRACK_SLICE, "semi").repartition(*_TRACK_SLICE), [*_TRACK_SLICE, "own"]
+    )
 
     def exchange(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         sliced = stored.selectExpr("*", f"{bucket('receiver_ts', SLICE)} AS slice")

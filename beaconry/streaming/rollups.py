@@ -32,7 +32,9 @@ def follow_positions(
         for update in followers:
             update(warehouse, changed)
 
-    return start(warehouse, catalog.POSITIONS_5M.name, positions.select(*position_rollups.POSITIONS_5M_INPUT), handle, every)
+    return start(
+        warehouse, catalog.POSITIONS_5M.name, positions.select(*position_rollups.POSITIONS_5M_INPUT), handle, every
+    )
 
 
 def coarser(rollup: Rollup) -> Follower:
@@ -60,7 +62,9 @@ def follow_availability(warehouse: Warehouse, statuses: DataFrame, every: str |
         changed = batch.merge_into(tallies, partial, status_rollups.merge_uptime_tallies)
         _recompute(warehouse.stored(catalog.ONLINE_RECEIVER_1D), status_rollups.availability, tallies, changed)
 
-    return start(warehouse, catalog.ONLINE_RECEIVER_1D.name, statuses.select(*status_rollups.UPTIME_INPUT), handle, every)
+    return start(
+        warehouse, catalog.ONLINE_RECEIVER_1D.name, statuses.select(*status_rollups.UPTIME_INPUT), handle, every
+    )
 
 
 def view_counts(warehouse: Warehouse) -> StoredTable:

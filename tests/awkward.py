@@ -48,14 +48,21 @@ def positions(dice: random.Random) -> list[dict]:
             address=pick([0xAAAAA1] * 5 + [0xAAAAA2, 0xAAAAA3]),
             aircraft_type=pick([1] * 6 + [0, 8, 15, 16]),
             is_stealth=pick([False] * 5 + [True]),
-            **pick([{}] * 3 + [{"software_version": 99.5, "hardware_version": pick([1, 2]), "original_address": pick([1, 2])}]),
+            **pick(
+                [{}] * 3 + [
+                    {"software_version": 99.5, "hardware_version": pick([1, 2]), "original_address": pick([1, 2])}
+                ]
+            ),
         )
         rows += [_with_holes(reception, dice)] * pick([1, 1, 1, 1, 2])
     places = {"Border": (21.0, 10.5), "InHole": (20.5, 10.5), "Bravo": (20.0, 10.0)}
     for _ in range(500):
         name = dice.choice(_STATIONS)
         lon, lat = places.get(name, (dice.choice([20.1] * 15 + [20.2]), 10.1))
-        fields = {"dst_call": dice.choice(["OGNSDR", "OGNSDR", "APRS", "OGNSXR"]), "receiver": f"GLIDERN{dice.randrange(2)}"}
+        fields = {
+            "dst_call": dice.choice(["OGNSDR", "OGNSDR", "APRS", "OGNSXR"]),
+            "receiver": f"GLIDERN{dice.randrange(2)}",
+        }
         note = dice.choice([None, "antenna: ", "antenna: a\nb ", "filter: x: y", "note: é", "note:x", " club: c"])
         rows.append(station_beacon(_moment(dice), name, lon=lon, lat=lat, unparsed=note, **fields))
         rows.append(_with_holes(rows[-1], dice))
@@ -84,8 +91,20 @@ def statuses(dice: random.Random) -> list[dict]:
 
 
 def uploads(dice: random.Random) -> list[dict]:
-    names = ["Alpha_g5._1sec.csv", "Bravo_g.5_12345678901sec.csv", "alpha_g1.5_0001700000000sec.csv", "Nobody_g1_1sec.csv"]
-    names += ["Alpha_1.0MHz_2.0Msps_1700000000sec.png", "Alpha_g1_1sec.csv\n", "Al_g1_1sec.csv", "Alpha_g٣_1sec.csv", "", None]
+    names = [
+        "Alpha_g5._1sec.csv",
+        "Bravo_g.5_12345678901sec.csv",
+        "alpha_g1.5_0001700000000sec.csv",
+        "Nobody_g1_1sec.csv",
+    ]
+    names += [
+        "Alpha_1.0MHz_2.0Msps_1700000000sec.png",
+        "Alpha_g1_1sec.csv\n",
+        "Al_g1_1sec.csv",
+        "Alpha_g٣_1sec.csv",
+        "",
+        None,
+    ]
     contents = [None, b"", b"\r\n\n", b"a,b, 1.5 ,d,e,f,-2\r\n,,1e3\n\xff,,.5,,,,7,8", b",,1,,,,2\r"]
     return [
         {

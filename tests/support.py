@@ -130,8 +130,12 @@ def _in_order(rows: DataFrame | pa.Table, columns: Iterable[str] = ()) -> pa.Tab
     rows = rows.toArrow() if isinstance(rows, DataFrame) else rows
     values = {name: rows[name] for name in columns or rows.column_names}
     in_utc = pa.timestamp("us", "UTC")
-    rows = pa.table({name: v.cast(in_utc) if pa.types.is_timestamp(v.type) else v for name, v in values.items()}).flatten()
-    keys = sorted((f for f in rows.schema if not pa.types.is_nested(f.type)), key=lambda f: pa.types.is_floating(f.type))
+    rows = pa.table(
+        {name: v.cast(in_utc) if pa.types.is_timestamp(v.type) else v for name, v in values.items()}
+    ).flatten()
+    keys = sorted(
+        (f for f in rows.schema if not pa.types.is_nested(f.type)), key=lambda f: pa.types.is_floating(f.type)
+    )
     return rows.sort_by([(key.name, "ascending") for key in keys]) if keys else rows
 
 
@@ -157,7 +161,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     shared = min(len(got), len(wanted))
     agree = np.all([_agreement(a, b) for a, b in zip(got[:shared].columns, wanted[:shared].columns)], axis=0)
     for index in np.flatnonzero(~agree)[:1]:
-        raise AssertionError(f"got\n{got.slice(index, 1).to_pylist()}\ninstead of\n{wanted.slice(index, 1).to_pylist()}")
+        raise AssertionError(
+            f"got\n{got.slice(index, 1).to_pylist()}\ninstead of\n{wanted.slice(index, 1).to_pylist()}"
+        )
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 

@@ -24,7 +24,9 @@ def test_from_ingest_to_a_shown_table(spark, tmp_path, capsys, monkeypatch):
     assert shown.count("/store/positions_5m/data-") == 1
 
 
-@pytest.mark.parametrize("command", ["refresh nonsense", "table nonsense", "events --interval 0d", "ranking --start soon"])
+@pytest.mark.parametrize(
+    "command", ["refresh nonsense", "table nonsense", "events --interval 0d", "ranking --start soon"]
+)
 def test_mistakes_are_refused_before_spark_starts(command):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["--data", "in", "--store", "out", *command.split()])

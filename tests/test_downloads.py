@@ -30,7 +30,9 @@ def download(spark, tmp_path):
 def test_lines_are_numbered_through_files_and_splits(spark, download):
     lines = [f"line {n}" for n in range(1, 901)]
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}):
-        rows = download("access_log", {"access_log/a.json": "\n".join(lines[:50]), "access_log/b.json": "\n".join(lines[50:])})
+        rows = download(
+            "access_log", {"access_log/a.json": "\n".join(lines[:50]), "access_log/b.json": "\n".join(lines[50:])}
+        )
         assert tuples(rows) == list(enumerate(lines, 1))
 
 
@@ -64,16 +66,22 @@ def test_owner_registry_as_text_lines(download):
 
 def test_airport_files(download):
     header = "name,code,country,lat,lon,elev,style,rwdir,rwlen,rwwidth,freq,desc\n"
-    shared, other = '"Field, East",,ZZ,3330.000S,07015.000W,12.5m,2,,,,,\n', '"Other",,ZY,0100.000N,00200.000E,3m,,,,,,\n'
-    rows = download("openaip_import", {"airports/a.cup": header + shared, "airports/b.cup": header + ",,,\n" + shared + other})
-    assert tuples(geography.airports(rows), "name", "lon", "lat") == [("Field, East", -70.25, -33.5), ("Other", 2.0, 1.0)]
+    shared = '"Field, East",,ZZ,3330.000S,07015.000W,12.5m,2,,,,,\n'
+    other = '"Other",,ZY,0100.000N,00200.000E,3m,,,,,,\n'
+    rows = download(
+        "openaip_import", {"airports/a.cup": header + shared, "airports/b.cup": header + ",,,\n" + shared + other}
+    )
+    assert tuples(geography.airports(rows), "name", "lon", "lat") == [
+        ("Field, East", -70.25, -33.5),
+        ("Other", 2.0, 1.0),
+    ]
 
 
 def test_lookup_files(download):
     rows = download(
         "resource_rows",
         {
-            "lookups/receiver_setup.csv": 'receiver,antenna,filter,amplifier,dongle\nAlpha,"5/8, ""long""",,"",\nShort,x\n',
+            "lookups/receiver_setup.csv": 'the,first,line,is,skipped\nAlpha,"5/8, ""long""",,"",\nShort,x\n',
             "lookups/flarm_hardware.csv": 'hwver,devtype,manufacturer,model\n02,T,"Maker","One"\n',
         },
     )
@@ -96,6 +104,10 @@ def test_height_files(spark, download):
     heights = np.arange(121 * 121).reshape(121, 121)
     tiles = download("elevations", {"terrain/S02W011.hgt": heights.astype(">i2").tobytes(), "terrain/notes.txt": "x"})
     cells = [(0, 0), (120, 120), (100, 99), (7, 110)]
-    points = table(spark, "lon double, lat double, wanted int", [(-11 + x / 120, -1 - y / 120, int(heights[y, x])) for y, x in cells])
+    points = table(
+        spark,
+        "lon double, lat double, wanted int",
+        [(-11 + x / 120, -1 - y / 120, int(heights[y, x])) for y, x in cells],
+    )
     assert tiles.count() == 4
     assert Raster(tiles).sample(points, "lon", "lat", "got").where("got = wanted").count() == len(cells)

@@ -14,14 +14,18 @@ FROM_NAMED_AIRCRAFT = "dst_call IN ('OGFLR', 'OGNFNT', 'OGNTRK') AND src_call NO
 
 def test_senders_heard_are_close_to_the_true_numbers(spark):
     exact = f"""
-        WITH heard AS (SELECT receiver, ts::DATE AS day, src_call FROM positions WHERE {FROM_NAMED_AIRCRAFT} AND address NOT NULL)
+        WITH heard AS (
+            SELECT receiver, ts::DATE AS day, src_call FROM positions WHERE {FROM_NAMED_AIRCRAFT} AND address NOT NULL
+        )
         SELECT d.receiver, d.day, count(*) FILTER (h.day = d.day), count(DISTINCT src_call) FILTER (h.day = d.day),
                count(DISTINCT src_call) FILTER (d.day - h.day < 7), count(DISTINCT src_call)
         FROM (SELECT DISTINCT receiver, day FROM heard) d
         JOIN heard h ON h.receiver = d.receiver AND d.day - h.day BETWEEN 0 AND 30
         GROUP BY ALL"""
     data_dir = sample_data("sf0.01")
-    for got, wanted in zip(tuples(reception.approx_senders_heard(spark, data_dir)), tuples(run_sql(exact, data_dir)), strict=True):
+    for got, wanted in zip(
+        tuples(reception.approx_senders_heard(spark, data_dir)), tuples(run_sql(exact, data_dir)), strict=True
+    ):
         assert got[:3] == wanted[:3]
         assert all(abs(estimate - true) <= max(2, 0.05 * true) for estimate, true in zip(got[3:], wanted[3:]))
 
@@ -35,7 +39,9 @@ def test_large_sketches_merge_without_counting_twice(spark):
         "1 AS address",
     )
     rows = tuples(coverage.senders_heard(coverage.sender_sketches(positions)))
-    for row, truth in zip(rows, [(40_000, 40_000, 40_000), (40_000, 60_000, 60_000), (40_000, 60_000, 80_000)], strict=True):
+    for row, truth in zip(
+        rows, [(40_000, 40_000, 40_000), (40_000, 60_000, 60_000), (40_000, 60_000, 80_000)], strict=True
+    ):
         assert all(abs(estimate / true - 1) < 0.03 for estimate, true in zip(row[3:], truth))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 import pyarrow.compute as pc
@@ -10,6 +11,7 @@ import pytest
 from beaconry.functions.beacons import COORDINATES
 from beaconry.functions.time import DAY, HOUR, Span, utc
 from beaconry.plans import catalog, dashboards, jobs, schedule, uploads
+from beaconry.plans.tables import EmptyLoad
 from beaconry.plans.warehouse import Warehouse
 from beaconry.sources.schemas import SCHEMAS
 from tests.awkward import mixed
@@ -34,7 +36,9 @@ def write_all_but(data_dir, *left_out):
 @pytest.mark.parametrize("log", jobs.CHANGE_LOGS, ids=lambda log: log.name)
 def test_change_logs_do_not_depend_on_where_runs_end(log, run_at, data_dir, fail_once):
     (feed,) = log.inputs
-    for number, portion in enumerate(in_portions(mixed(feed.name), at(3, days=-9, hours=12), at(-50, hours=1), at(-45, hours=1))):
+    for number, portion in enumerate(
+        in_portions(mixed(feed.name), at(3, days=-9, hours=12), at(-50, hours=1), at(-45, hours=1))
+    ):
         deliver(data_dir, feed.name, portion)
         if number == 1:
             fail_once(f"{log.name}_memory")
@@ -47,7 +51,9 @@ def test_change_logs_do_not_depend_on_where_runs_end(log, run_at, data_dir, fail
 
 def test_a_change_is_confirmed_by_a_later_run(run_at, data_dir):
     changed = {"aircraft_type": 8, "software_version": 7.0}
-    write_inputs(data_dir, positions=[beacon(at(0)), beacon(at(1)), beacon(at(2), **changed), beacon(at(days=90), **changed)])
+    write_inputs(
+        data_dir, positions=[beacon(at(0)), beacon(at(1)), beacon(at(2), **changed), beacon(at(days=90), **changed)]
+    )
     log = catalog.SENDER_RECONFIGURATIONS
     for written, event in [(2, 32), (1, 34), (0, 34)]:
         assert log.advance(run_at()) == written
@@ -62,6 +68,13 @@ def test_the_regular_refresh_covers_whole_buckets():
     assert catalog.STATUSES_1D.regular_span(now) == Span("2025-05-04", "2025-05-10")
 
 
+def test_the_regular_refresh_stores_only_its_buckets(run_at, data_dir):
+    write_inputs(data_dir, positions=[beacon(at(minutes=-minutes)) for minutes in (61, 60, 6, 5)])
+    jobs.refresh_rollups(run_at(at(0)), [catalog.POSITIONS_5M])
+    buckets = tuples(catalog.POSITIONS_5M.current(run_at(at(0))), "ts", "is_stored")
+    assert [is_stored for _, is_stored in buckets] == [False, True, True, False]
+
+
 def test_rollups_are_current_but_late_rows_need_a_backfill(run_at, data_dir):
     rollups = [catalog.POSITIONS_SENDER_1D, catalog.POSITIONS_5M]
     one_per_day = [beacon(at(days=day)) for day in range(4)]
@@ -89,8 +102,8 @@ def test_the_ranking_job_in_overlapping_ranges(run_at, data_dir):
 
 def test_confirmations_day_by_day_see_arrivals_across_midnight(run_at, data_dir):
     write_inputs(data_dir, positions=mixed("positions"))
-    for span in (Span(end="2025-05-05"), Span("2025-05-05", "2025-05-06"), Span("2025-05-06")):
-        assert catalog.CONFIRMATIONS.refresh(run_at(), span) > 0
+    for days in ([date(2025, 3, 1), date(2025, 5, 4)], [date(2025, 5, 5)], [date(2025, 5, 6), date(2025, 6, 1)]):
+        assert jobs.update_confirmations(run_at(), *days)["confirmations_1d"] > 0
     assert_matches_sql(run_at().read(catalog.CONFIRMATIONS), "confirmations_1d", data_dir)
 
 
@@ -110,7 +123,13 @@ def test_the_schedule_resumes_after_a_failure_and_catches_up_later(run_at, data_
     for name, (_, late) in feeds.items():
         deliver(data_dir, name, late)
     schedule.refresh_groups(run_at(second))
-    for table in (catalog.SENDERS_JOINED, catalog.RECEIVERS_JOINED, catalog.LEAGUE_TABLE, catalog.LOGBOOK, catalog.STATUSES_1D):
+    for table in (
+        catalog.SENDERS_JOINED,
+        catalog.RECEIVERS_JOINED,
+        catalog.LEAGUE_TABLE,
+        catalog.LOGBOOK,
+        catalog.STATUSES_1D,
+    ):
         assert_matches_sql(run_at(second).read(table), table.name, data_dir)
 
 
@@ -128,6 +147,11 @@ def test_a_failed_registry_load_keeps_the_former_tables(spark, run_at, data_dir,
     jobs.reload_registries(next_day)
     assert tuples(next_day.read(catalog.COMBINED_REGISTRY), "address") == [(2,)]
 
+    error_page = write_inputs(tmp_path / "broken", ddb_import=[{"line_no": 1, "device_type": "<html>"}])
+    with pytest.raises(EmptyLoad):
+        jobs.reload_registries(Warehouse(spark, error_page, next_day.store))
+    assert tuples(next_day.read(catalog.DDB), "address") == [(2,)]
+
 
 def test_terrain_is_loaded_only_once(run_at, data_dir):
     write_inputs(data_dir)
@@ -164,9 +188,16 @@ def test_uploads_are_judged_and_stored_once_across_runs(run_at, data_dir, fail_o
 
 
 def test_dashboard_filters(run_at, data_dir):
-    statuses = [heartbeat(at(n), src_call=name, cpu_temperature=40.0 + n) for n in range(3) for name in ("Alpha", "O'Hare")]
-    write_inputs(data_dir, statuses=statuses, positions=[beacon(at(n), src_call=name) for n in range(3) for name in "ab"])
+    statuses = [
+        heartbeat(at(n), src_call=name, cpu_temperature=40.0 + n) for n in range(3) for name in ("Alpha", "O'Hare")
+    ]
+    write_inputs(
+        data_dir, statuses=statuses, positions=[beacon(at(n), src_call=name) for n in range(3) for name in "ab"]
+    )
     gauges = dashboards.latest_gauges(run_at(), "O'Hare", Span(end=at(2)))
     assert tuples(gauges, "src_call", "cpu_temperature") == [("O'Hare", 41.0)]
-    assert tuples(dashboards.tracks(run_at(), "b", Span(at(1))), "src_call", "seq", "ts") == [("b", 1, at(1)), ("b", 2, at(2))]
+    assert tuples(
+        dashboards.tracks(run_at(), "b", Span(at(1))), "src_call", "seq", "ts"
+    ) == [("b", 1, at(1)), ("b", 2, at(2))]
+    assert tuples(dashboards.signal_readings(run_at(), "Alpha", Span(at(2))), "src_call", "ts") == [("Alpha", at(2))]
     assert tuples(dashboards.quality_series(run_at(), "Alpha"), "receiver", "normalized_quality") == [("Alpha", 20.0)]

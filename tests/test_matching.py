@@ -11,8 +11,17 @@ from tests.support import table, tuples
 def test_the_first_range_wins_and_limits_are_included(spark):
     ranges = [(1, 70_000, 10), (2, 16_000, 16_384), (3, 0, 50_000), (4, 16_384, 16_384)]
     values = table(spark, "address bigint", [(n,) for n in (0, 15_999, 16_000, 16_384, 16_385, 50_000, 50_001, None)])
-    found = first_range(values, "address", table(spark, "n int, lower_limit bigint, upper_limit bigint", ranges), "block")
-    assert tuples(found.select("address", "block.n")) == [(0, 3), (15_999, 3), (16_000, 2), (16_384, 2), (16_385, 3), (50_000, 3)]
+    found = first_range(
+        values, "address", table(spark, "n int, lower_limit bigint, upper_limit bigint", ranges), "block"
+    )
+    assert tuples(found.select("address", "block.n")) == [
+        (0, 3),
+        (15_999, 3),
+        (16_000, 2),
+        (16_384, 2),
+        (16_385, 3),
+        (50_000, 3),
+    ]
 
 
 def test_literal_starts_never_hide_a_match(spark):
@@ -26,5 +35,7 @@ def test_literal_starts_never_hide_a_match(spark):
     ]
     rules = table(spark, "n int, regex string", [(-1, "D-("), *enumerate(patterns)])
     found = first_pattern(table(spark, "text string", [(text,) for text in [*texts, None]]), "text", rules, "rule")
-    expected = {text: n for n, pattern in reversed(list(enumerate(patterns))) for text in texts if re.fullmatch(pattern, text)}
+    expected = {
+        text: n for n, pattern in reversed(list(enumerate(patterns))) for text in texts if re.fullmatch(pattern, text)
+    }
     assert dict(tuples(found.select("text", "rule.n"))) == expected

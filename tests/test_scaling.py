@@ -27,7 +27,9 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.mark.parametrize(
-    "table", [catalog.DEVICE_AUDIT, catalog.MOVEMENTS, catalog.RECEIVER_SITES, catalog.CONFIRMATIONS], ids=lambda t: t.name
+    "table",
+    [catalog.DEVICE_AUDIT, catalog.MOVEMENTS, catalog.RECEIVER_SITES, catalog.CONFIRMATIONS],
+    ids=lambda t: t.name,
 )
 def test_pattern_range_and_spatial_joins_are_equi_joins_that_force_no_broadcast(spark, warehouse, table):
     with configured(spark, NOTHING_IS_SMALL):
@@ -60,7 +62,9 @@ def test_the_history_of_a_single_key_is_spread_over_all_tasks(spark):
     history = spark.range(200_000).selectExpr("'hot' AS key", "timestamp_seconds(id * 10) AS ts")
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         rows, window = with_context(history, ["key"], ["ts"], before=1)
-        tasks = rows.selectExpr("own", f"lag(ts) OVER {window} AS previous").selectExpr("*", "spark_partition_id() AS task")
+        tasks = rows.selectExpr("own", f"lag(ts) OVER {window} AS previous").selectExpr(
+            "*", "spark_partition_id() AS task"
+        )
         loads = [row.n for row in aggregate(tasks.where("own"), ["task"], "count(previous) AS n").collect()]
     assert sum(loads) == 199_999
     assert max(loads) < sum(loads) / 5

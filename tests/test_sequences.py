@@ -29,7 +29,10 @@ def history(spark):
         ({"before": 2}, ["lag(ts)", "lag(ts, 2)"]),
         ({"after": 3}, ["lead(value)", "lead(ts, 3)"]),
         ({"latest_where": "value IS NOT NULL"}, ["last(value, true)"]),
-        ({"before": 2, "after": 1, "latest_where": "value > 0"}, ["lag(ts, 2)", "lead(ts)", "max(nullif(greatest(value, 0), 0))"]),
+        (
+            {"before": 2, "after": 1, "latest_where": "value > 0"},
+            ["lag(ts, 2)", "lead(ts)", "max(nullif(greatest(value, 0), 0))"],
+        ),
     ],
 )
 def test_context_reaches_across_slices(history, context, functions):
@@ -43,18 +46,20 @@ def test_context_reaches_across_slices(history, context, functions):
 
 def test_overlap_shows_every_neighbour_within_reach(history):
     def near(window):
-        return [
-            f"IF(abs(unix_seconds({side}(ts) OVER {window}) - unix_seconds(ts)) <= 120, {side}(ts) OVER {window}, NULL) AS {side}"
-            for side in ("lag", "lead")
-        ]
+        neighbours = {side: f"unix_seconds({side}(ts) OVER {window})" for side in ("lag", "lead")}
+        return [f"IF(abs({time} - unix_seconds(ts)) <= 120, {time}, 0) AS {side}" for side, time in neighbours.items()]
 
     rows, window = with_overlap(history, ["key"], "ts", 2 * MINUTE)
-    assert_same_rows(rows.selectExpr("*", *near(window)).where("own").drop("own", "slice"), history.selectExpr("*", *near(WHOLE)))
+    assert_same_rows(
+        rows.selectExpr("*", *near(window)).where("own").drop("own", "slice"), history.selectExpr("*", *near(WHOLE))
+    )
 
 
 def test_running_total_adds_up_across_bands(history):
     weight = "pmod(unix_seconds(ts), 7)"
-    expected = history.selectExpr("*", f"sum({weight}) OVER {WHOLE} AS running", f"sum({weight}) OVER (PARTITION BY key) AS total")
+    expected = history.selectExpr(
+        "*", f"sum({weight}) OVER {WHOLE} AS running", f"sum({weight}) OVER (PARTITION BY key) AS total"
+    )
     assert_same_rows(running_total(history, ["key"], "unix_seconds(ts) DIV 1000", ["ts"], weight), expected)
 
 
@@ -63,7 +68,9 @@ def test_asof_join_finds_the_latest_mark_however_old(history, rows_per_task):
     marks = history.where("value IS NOT NULL")
     probes = history.union(history).select("key", "ts")
     known = tuples(marks, "key", "ts")
-    expected = [(key, ts, max((t for k, t in known if k == key and t <= ts), default=None)) for key, ts in tuples(probes)]
+    expected = [
+        (key, ts, max((t for k, t in known if k == key and t <= ts), default=None)) for key, ts in tuples(probes)
+    ]
     joined = asof_join(probes, marks, "key", "ts", "mark", rows_per_task)
     assert tuples(joined.selectExpr("key", "ts", "mark.ts AS marked")) == expected
 

@@ -67,7 +67,11 @@ def ring(*corners):
 def test_containment(spark, include_border):
     notched = ring((0, 0), (4, 0), (4, 4), (2, 3), (0, 4))
     areas = [
-        {"gid": 2, "code": "land", "geom": [[notched, ring((1, 1), (1, 2), (2, 2), (2, 1))], [ring((8, 0), (9, 1), (8, 2))]]},
+        {
+            "gid": 2,
+            "code": "land",
+            "geom": [[notched, ring((1, 1), (1, 2), (2, 2), (2, 1))], [ring((8, 0), (9, 1), (8, 2))]],
+        },
         {"gid": 1, "code": "next", "geom": [[ring((4, 0), (4, 4), (6, 4), (6, 0))]]},
         {"gid": 3, "code": "over", "geom": [[ring((2.5, 0.5), (3.5, 0.5), (3, 1.5))]]},
     ]
@@ -75,7 +79,9 @@ def test_containment(spark, include_border):
     outside = dict.fromkeys([(1.5, 1.5), (2.0, 3.5), (2.0, 4.0), (-1.0, 0.0), (7.0, 1.0), (0.0, 5.0), (None, None)])
     border = {(4.0, 2.0): "next", (1.0, 1.5): "land", (2.0, 3.0): "land", (1.0, 3.5): "land", (2.0, 0.0): "land"}
     expected = inside | outside | (border if include_border else dict.fromkeys(border))
-    found = containing_area(numbered(spark, expected), frame(spark, "boundaries", areas), "area", include_border=include_border)
+    found = containing_area(
+        numbered(spark, expected), frame(spark, "boundaries", areas), "area", include_border=include_border
+    )
     assert {(lon, lat): area for _, lon, lat, area in tuples(found)} == expected
 
 
@@ -98,7 +104,12 @@ def test_raster_lookup(spark, broadcast_bytes):
 def test_clusters_follow_chains_of_short_steps(spark, direct_comparisons):
     dice = random.Random(4)
     chain = [(30 + n * 0.00449, 0.0) for n in range(20)] + [(30 + 19 * 0.00449 + 0.0045, 0.0)]
-    crowds = [place for n, gap in enumerate([0.0054, 0.0056, 0.0058]) for y in (0, gap) for place in scatter(dice, 40, n, y, 0.0006)]
+    crowds = [
+        place
+        for n, gap in enumerate([0.0054, 0.0056, 0.0058])
+        for y in (0, gap)
+        for place in scatter(dice, 40, n, y, 0.0006)
+    ]
     wrapped = [(179.999, 5.0), (-179.999, 5.0), (0.0, 89.999), (180.0, 89.999)]
     places = [*chain, *crowds, *wrapped, *scatter(dice, 150, 10, 50, 0.04)]
     found = cluster_places(numbered(spark, places + chain), 500, direct_comparisons)

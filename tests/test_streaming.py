@@ -47,7 +47,9 @@ def shuffled(rows: pa.Table, portions: int = 2) -> list[pa.Table]:
 
 
 def test_rollups_take_in_late_rows_exactly_once(warehouse, feed):
-    job = partial(rollups.follow_positions, followers=[rollups.coarser(catalog.STATISTICS_RECEIVER_15M), rollups.records])
+    job = partial(
+        rollups.follow_positions, followers=[rollups.coarser(catalog.STATISTICS_RECEIVER_15M), rollups.records]
+    )
     feed(job, "positions", shuffled(mixed("positions")), crash_at="statistics_receiver_15m")
     for table in (catalog.POSITIONS_5M, catalog.STATISTICS_RECEIVER_15M, catalog.RECORDS):
         assert_matches_sql(warehouse.read(table), table.name, warehouse.data_dir)
@@ -69,7 +71,9 @@ def test_availability_counts_each_bucket_once(warehouse, feed):
 
 def test_view_counts_survive_a_crash(warehouse, feed):
     feed(rollups.follow_access_log, "access_log", shuffled(mixed("access_log")), crash_at="access_label_counts")
-    assert_matches_sql(rollups.view_counts(warehouse).read().drop("ts"), "stream_access_label_counts", warehouse.data_dir)
+    assert_matches_sql(
+        rollups.view_counts(warehouse).read().drop("ts"), "stream_access_label_counts", warehouse.data_dir
+    )
 
 
 def test_changes_survive_a_crash(warehouse, feed):

@@ -56,16 +56,24 @@ def test_rules_of_detection(spark):
 
 def test_only_the_nearest_airport_is_tried(spark):
     airports = [(1, "Hilltop", "ZZ", None, 10.001, 48.0, 900.0), (2, "Valley", "ZZ", None, 10.01, 48.0, 300.0)]
-    launches = [*track("low", [0, 50]), *track("high", [0, 50], altitude=3000), *track("unknown", [0, 50], altitude=None)]
+    launches = [
+        *track("low", [0, 50]),
+        *track("high", [0, 50], altitude=3000),
+        *track("unknown", [0, 50], altitude=None),
+    ]
     events = takeoffs.detect(frame(spark, "positions", launches))
-    assert tuples(takeoffs.at_airports(events, table(spark, AIRPORTS, airports)), "src_call", "airport_name") == [("high", "Hilltop")]
+    assert tuples(
+        takeoffs.at_airports(events, table(spark, AIRPORTS, airports)), "src_call", "airport_name"
+    ) == [("high", "Hilltop")]
 
 
 def test_logbook_states(spark):
     times = [at(0), at(59), at(1, days=2, minutes=1), at(days=3), at(days=4), at(days=5)]
     rows = [("a", ts, event, "Field", "ZZ") for ts, event in zip(times, [1, 6, 7, 3, 0, 2])]
     schema = "src_call string, receiver_ts timestamp, event smallint, airport_name string, airport_iso2 string"
-    assert tuples(flights.logbook(table(spark, schema, rows)), "event_ts", "check_state", "str_date", "str_duration") == [
+    assert tuples(
+        flights.logbook(table(spark, schema, rows)), "event_ts", "check_state", "str_date", "str_duration"
+    ) == [
         (times[1], "OK", "2025-05-05", "00:01"),
         (times[2], "ERROR: NO TAKEOFF FOUND", "2025-05-08", None),
         (times[4], "ERROR: NO LANDING FOUND", "2025-05-09", None),
@@ -76,7 +84,9 @@ def test_logbook_states(spark):
 def test_the_logbook_job_takes_in_a_landing_that_arrives_days_late(spark, tmp_path):
     field = {"line_no": 1, "file_name": "f", "name": "Field", "lat": "4800.000N", "lon": "01000.000E", "elev": "300m"}
     flight = [*track("a", [0, 50]), *track("a", [50, 0], start=600, ts=at(days=3))]
-    warehouse = Warehouse(spark, write_inputs(tmp_path / "in", positions=flight, openaip_import=[field]), tmp_path / "store")
+    warehouse = Warehouse(
+        spark, write_inputs(tmp_path / "in", positions=flight, openaip_import=[field]), tmp_path / "store"
+    )
     for span, state in [(Span(end=at(days=2)), "WARNING: NOT LANDED YET"), (Span(at(days=2)), "OK")]:
         assert jobs.update_logbook(warehouse, span)["takeoffs"] == 1
         assert tuples(warehouse.read(catalog.LOGBOOK), "takeoff_airport", "check_state") == [("Field", state)]
