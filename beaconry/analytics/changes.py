@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from beaconry.functions.beacons import COORDINATES, FROM_KNOWN_AIRCRAFT, FROM_STATION, HAS_LOCATION
 from beaconry.operators.relational import aggregate, computed_once, of_greatest
-from beaconry.operators.sequences import with_context
+from beaconry.operators.sequences import in_slices, with_context
 
 REBOOTED, SERVER_CHANGED, VERSION_CHANGED, PLATFORM_CHANGED = 1, 2, 4, 8
 ALTITUDE_CHANGED, LOCATION_CHANGED = 1, 2
@@ -134,6 +134,7 @@ def sender_reconfigurations(positions: DataFrame, memory: DataFrame | None = Non
     beacons = _observations(positions.where(FROM_KNOWN_AIRCRAFT), state, memory).selectExpr(
         "src_call",
         "ts",
+        "slice",
         "recalled",
         f"struct({settings}) AS settings",
         f"IF(coalesce({versions}) IS NULL, NULL, struct({versions})) AS versions",
@@ -166,8 +167,10 @@ def sender_reconfigurations(positions: DataFrame, memory: DataFrame | None = Non
 
 def _observations(rows: DataFrame, state: Sequence[str], memory: DataFrame | None) -> DataFrame:
     """One state per source and instant, the greatest if they disagree, after the ``recalled`` memory."""
-    fresh = aggregate(rows, ["ts", "src_call"], *of_greatest(state), "false AS recalled")
-    return fresh if memory is None else fresh.unionByName(memory.selectExpr("*", "true AS recalled"))
+    distinct = aggregate(rows, ["ts", "src_call"], *of_greatest(state), "false AS recalled")
+    if memory is not None:
+        distinct = distinct.unionByName(memory.selectExpr("*", "true AS recalled"))
+    return in_slices(distinct, ["src_call"], "ts", raw=rows)
 
 
 def _code(flags: Mapping[int, str]) -> str:

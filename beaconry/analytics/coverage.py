@@ -77,9 +77,13 @@ def data_floods(positions: DataFrame) -> DataFrame:
     )
     rows, window = with_overlap(aggregate(delayed, tick, *times), ["receiver"], "tick", FLOOD_PAUSE)
     goes_on = f"{elapsed(f'lag(ts_last) OVER {window}', 'ts_first')} <= {micros(FLOOD_PAUSE)}"
-    ticks = rows.selectExpr(*tick, "own", f"({goes_on}) IS NOT TRUE AS opens").where("own").drop("own")
+    ticks = (
+        rows.selectExpr("*", f"({goes_on}) IS NOT TRUE AS opens")
+        .where("own")
+        .selectExpr(*tick, "opens", f"{bucket('tick', DAY)} AS slice")
+    )
 
-    rows, window = with_context(ticks, ["receiver"], ["tick"], latest_where="opens", width=DAY)
+    rows, window = with_context(ticks, ["receiver"], ["tick"], latest_where="opens")
     bursts = rows.selectExpr(*tick, "own", f"last(IF(opens, tick, NULL), true) OVER {window} AS burst").where("own")
     return (
         aggregate(

@@ -8,7 +8,7 @@ from beaconry.analytics.takeoffs import IS_TAKEOFF
 from beaconry.analytics.terrain import with_elevation
 from beaconry.functions.beacons import FROM_AIRCRAFT
 from beaconry.functions.geo import feet_to_metres
-from beaconry.functions.time import DAY, clock, elapsed, minute_number, utc_date
+from beaconry.functions.time import DAY, bucket, clock, elapsed, minute_number, utc_date
 from beaconry.operators.clustering import cluster_places
 from beaconry.operators.raster import Raster
 from beaconry.operators.relational import aggregate, lookup
@@ -33,8 +33,9 @@ def logbook(movements: DataFrame) -> DataFrame:
         f"{IS_TAKEOFF} AS is_takeoff",
         "airport_name AS airport",
         "airport_iso2 AS iso2",
+        f"{bucket('receiver_ts', DAY)} AS slice",
     )
-    rows, window = with_context(events, ["src_call"], ["ts"], after=1, width=DAY)
+    rows, window = with_context(events, ["src_call"], ["ts"], after=1)
     details = ("ts", "airport", "iso2")
     entries = (
         rows.selectExpr("*", f"lead(struct(is_takeoff, {', '.join(details)})) OVER {window} AS following")

@@ -13,7 +13,7 @@ from beaconry.functions.labels import address_type_name, aircraft_type_name, fla
 from beaconry.functions.text import hex_address
 from beaconry.functions.time import DAY, MINUTE, bucket, instant
 from beaconry.operators.relational import aggregate, collapse_copies, expand_copies, of_greatest, union_all
-from beaconry.operators.sequences import SLICE, running_total, with_context
+from beaconry.operators.sequences import in_slices, running_total, with_context
 from beaconry.sources.lookups import AIRCRAFT_TYPE_COUNT
 
 OVERVIEW_PERIOD = 3 * DAY
@@ -153,7 +153,8 @@ def receiver_overview(receivers: DataFrame, recent_statistics: DataFrame, as_of:
 def receiver_annotations(statuses: DataFrame) -> DataFrame:
     """Server changes and reboots for station charts. A missing counter is no evidence of a reboot here."""
     order = ["ts", "receiver", "senders_messages"]
-    rows, window = with_context(statuses.select("src_call", *order).distinct(), ["src_call"], order, before=1)
+    heartbeats = in_slices(statuses.select("src_call", *order).distinct(), ["src_call"], "ts", raw=statuses)
+    rows, window = with_context(heartbeats, ["src_call"], order, before=1)
     notes = """stack(2,
         receiver <> previous.receiver, 'server changed', concat(previous.receiver, ' to ', receiver),
         senders_messages < previous.senders_messages, 'reboot', NULL) AS (applies, event, detail)"""
@@ -190,7 +191,7 @@ def quality_series(sightings: DataFrame, statuses: DataFrame) -> DataFrame:
 def tracks(positions: DataFrame) -> DataFrame:
     """Every located reception, numbered per sender in the order flown. Those without beacon time come last."""
     point = ("receiver_ts", "ts", "lon", "lat")
-    points = collapse_copies(positions.where(HAS_LOCATION).select("src_call", "receiver_ts", "ts", "location.*"))
-    band = f"struct(receiver_ts IS NULL, {bucket('coalesce(receiver_ts, ts)', SLICE)})"
-    numbered = running_total(points, ["src_call"], band, point, "copies")
+    located = positions.where(HAS_LOCATION).selectExpr("src_call", "receiver_ts", "ts", "location.*")
+    points = in_slices(collapse_copies(located), ["src_call"], "coalesce(receiver_ts, ts)", raw=located)
+    numbered = running_total(points, ["src_call"], "struct(receiver_ts IS NULL, slice)", point, "copies")
     return expand_copies(numbered).selectExpr("src_call", "running - copies + copy AS seq", *point)

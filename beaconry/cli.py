@@ -10,13 +10,12 @@ from datetime import timedelta
 from functools import partial
 
 from beaconry.functions.time import BEGINNING, DAY, FOREVER, HOUR, MINUTE, Span, utc
-from beaconry.plans import catalog, jobs, schedule, uploads
+from beaconry.plans import catalog, jobs, schedule, sql_access, uploads
 from beaconry.plans.tables import Rollup
 from beaconry.plans.warehouse import Warehouse
 from beaconry.session import open_session
 from beaconry.sources.aprs import follow_archives
 from beaconry.sources.inputs import follow_input
-from beaconry.storage.files import Folder
 from beaconry.streaming import ingest, rollups
 from beaconry.streaming.changes import follow_changes
 from beaconry.streaming.logbook import follow_logbook
@@ -63,13 +62,23 @@ def _uploads(warehouse: Warehouse, options: argparse.Namespace) -> None:
     uploads.ingest_screenshots(warehouse)
 
 
+def _show(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    warehouse.read(catalog.TABLES[options.name], _span(options)).show(truncate=False)
+
+
+def _sql(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    sql_access.register_functions(warehouse.spark)
+    sql_access.register_views(warehouse)
+    warehouse.spark.sql(options.statement).show(options.rows, truncate=False)
+
+
 def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
     for feed in ingest.FEEDS:
         warehouse.stored(feed).compact(_span(options))
 
 
 def _obsolete(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    for name in Folder(warehouse.spark, warehouse.store).names("*"):
+    for name in warehouse.table_names():
         for folder in warehouse.table(name).obsolete_folders():
             print(folder)
 
@@ -102,7 +111,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("uploads", "judge new uploads and store the accepted files", _uploads)
 
     sub = command("refresh", "bring job groups up to date", lambda w, o: schedule.refresh_groups(w, *o.groups))
-    cadences = ", ".join(f"{name} (every {group.every})" for name, group in schedule.GROUPS.items())
+    cadences = ", ".join(f"{name} (every {group.every // MINUTE} min)" for name, group in schedule.GROUPS.items())
     sub.add_argument("groups", nargs="*", choices=schedule.GROUPS, metavar="GROUP", help=f"default: all of {cadences}")
     sub = command("table", "refresh one table", lambda w, o: w.refresh(catalog.TABLES[o.name], span=_span(o)), True)
     sub.add_argument("name", choices=catalog.TABLES)
@@ -126,10 +135,10 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("name", choices=_STREAMS)
     sub.add_argument("--every", **every)
 
-    sub = command(
-        "show", "print some rows of a table", lambda w, o: w.read(catalog.TABLES[o.name], _span(o)).show(), True
-    )
-    sub.add_argument("name", choices=catalog.TABLES)
+    command("show", "print some rows of a table", _show, True).add_argument("name", choices=catalog.TABLES)
+    sub = command("sql", "run a statement on the stored tables", _sql)
+    sub.add_argument("statement")
+    sub.add_argument("--rows", type=int, default=20, help="how many rows to print")
     command("compact", "merge the small files of the stored feeds", _compact, True)
     command("obsolete", "list the data folders that no table uses any more", _obsolete)
     return parser

@@ -18,7 +18,7 @@ from beaconry.functions.time import HOUR, bucket, shifted
 from beaconry.operators.relational import ROWS_PER_TASK, aggregate, union_all
 
 SLICE = HOUR
-_MOST_CROWDED_SLICES = 10_000
+_MOST_CROWDED_SLICES = 100_000
 
 
 class Sliced(NamedTuple):
@@ -41,6 +41,39 @@ _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
+def _crowded(slices: DataFrame, rows_per_task: int) -> DataFrame:
+    """The slices whose ``load`` is too much for one task, with the number of ``parts`` that each needs.
+
+    The limit bounds the broadcast. A slice that misses it stays whole, with the same result.
+    """
+    heaviest = slices.where(f"load > {rows_per_task}").orderBy(F.desc("load"), *slices.columns)
+    return F.broadcast(heaviest.limit(_MOST_CROWDED_SLICES).selectExpr("*", f"ceil(load / {rows_per_task}) AS parts"))
+
+
+def in_slices(
+    rows: DataFrame, keys: Sequence[str], time: str, raw: DataFrame | None = None, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """Add ``slice``: the start of the row's hour or, if its key crowds that hour, of a short part of it.
+
+    If the rows come out of a shuffle, it is cheaper to count the ``raw`` rows that they stem from.
+    """
+    hour = f"{bucket(time, SLICE)} AS hour"
+    loads = aggregate(
+        rows if raw is None else raw,
+        [*keys, hour],
+        "count(*) AS load",
+        f"unix_micros(min({time})) AS busy_from",
+        f"unix_micros(max({time})) AS busy_until",
+    )
+    step = "(busy_until - busy_from) DIV parts + 1"
+    part = f"timestamp_micros(unix_micros({time}) - pmod(unix_micros({time}) - busy_from, {step}))"
+    return (
+        rows.selectExpr("*", hour)
+        .join(_crowded(loads, rows_per_task), [*keys, "hour"], "left")
+        .selectExpr(*rows.columns, f"greatest({part}, hour) AS slice")
+    )
+
+
 def with_context(
     rows: DataFrame,
     keys: Sequence[str],
@@ -49,16 +82,15 @@ def with_context(
     before: int = 0,
     after: int = 0,
     latest_where: str | None = None,
-    width: timedelta = SLICE,
 ) -> Sliced:
-    """Slice the histories so that ``lag`` and ``lead`` see across slices, however long the silence between.
+    """Let ``lag`` and ``lead`` see beyond each row's ``slice``, however long the silence between slices.
 
     A slice borrows the ``before`` rows that precede it, the ``after`` rows that follow it and, for
     carrying values forward, the latest earlier row that meets ``latest_where``. ``order`` starts
     with a filled timestamp column and is unique within a key.
     """
     in_slice, in_history = _window(["slice", *keys], order), _window(keys, order)
-    row = f"struct({', '.join(column for column in rows.columns if column not in keys)})"
+    row = f"struct({', '.join(column for column in rows.columns if column not in (*keys, 'slice'))})"
 
     needed_by_others = [f"lead(slice, {before}) OVER {in_slice} IS NULL"] if before else []
     needed_by_others += [f"lag(slice, {after}) OVER {in_slice} IS NULL"] if after else []
@@ -75,7 +107,7 @@ def with_context(
     borrowed = [f"IF(lag(slice) OVER {in_history} <=> slice, NULL, {other})" for other in earlier]
     borrowed += [f"IF(lead(slice) OVER {in_history} <=> slice, NULL, {other})" for other in later]
 
-    sliced = rows.selectExpr("*", f"{bucket(order[0], width)} AS slice").repartition(*keys, "slice")
+    sliced = rows.repartition(*keys, "slice")
     context = (
         sliced.selectExpr("*", f"{' OR '.join(needed_by_others)} AS at_edge")
         .where("at_edge")
@@ -87,16 +119,19 @@ def with_context(
     return Sliced(sliced.selectExpr("*", "true AS own").unionByName(context), in_slice)
 
 
-def slices_within(time: str, reach: timedelta, width: timedelta = SLICE) -> str:
-    """A generator of the one or two slices that lie within ``reach`` of a timestamp."""
-    if 2 * reach > width:
+def slices_within(time: str, reach: timedelta) -> str:
+    """A generator of the one or two hourly slices that lie within ``reach`` of a timestamp."""
+    if 2 * reach > SLICE:
         raise ValueError("a slice must be at least twice as long as the reach")
-    first, last = bucket(shifted(time, -reach), width), bucket(shifted(time, reach), width)
+    first, last = bucket(shifted(time, -reach), SLICE), bucket(shifted(time, reach), SLICE)
     return f"explode(IF({first} = {last}, array({first}), array({first}, {last})))"
 
 
 def with_overlap(rows: DataFrame, keys: Sequence[str], time: str, reach: timedelta) -> Sliced:
-    """Slice the histories for work that ignores neighbours more than ``reach`` away. Takes one shuffle."""
+    """Slice the histories for work that ignores neighbours more than ``reach`` away.
+
+    This takes a single shuffle. It suits rows on a time grid, of which an hour cannot hold very many.
+    """
     sliced = rows.selectExpr("*", f"{slices_within(time, reach)} AS slice")
     return Sliced(sliced.selectExpr("*", f"slice = {bucket(time, SLICE)} AS own"), _window(["slice", *keys], [time]))
 
@@ -139,31 +174,21 @@ def asof_join(
     probes = rows.where(filled).selectExpr("*", in_slice, "true AS is_probe")
     marks = marks.selectExpr(key, time, in_slice, f"struct({fields}) AS {name}", "false AS is_probe")
 
-    slices = aggregate(probes, where, "count(*) AS probes")
+    slices = aggregate(probes, where, "count(*) AS load")
     closings = aggregate(marks, where, f"max_by({name}, {time}) AS closing")
-    before_slice = _window([key], ["slice", "probes IS NULL"], _SO_FAR)
+    before_slice = _window([key], ["slice", "load IS NULL"], _SO_FAR)
     inherited = (
         union_all([slices, closings])
-        .selectExpr(*where, "probes", f"last(closing, true) OVER {before_slice} AS {name}")
-        .where(f"probes > 0 AND {name} IS NOT NULL")
+        .selectExpr(*where, "load", f"last(closing, true) OVER {before_slice} AS {name}")
+        .where(f"load > 0 AND {name} IS NOT NULL")
         .selectExpr(*where, f"{name}.{time} AS {time}", name, "false AS is_probe")
     )
-    # The limit bounds the broadcast. A slice that misses it keeps one lane, with the same result.
-    crowded = F.broadcast(
-        slices.where(f"probes > {rows_per_task}")
-        .orderBy(F.desc("probes"), *where)
-        .limit(_MOST_CROWDED_SLICES)
-        .selectExpr(*where, f"int(ceil(probes / {rows_per_task})) AS lanes")
-    )
+    crowded = _crowded(slices, rows_per_task)
+    one_lane = "pmod(spark_partition_id(), coalesce(parts, 1)) AS lane"
+    all_lanes = "explode(sequence(0, coalesce(parts, 1) - 1)) AS lane"
     timeline = union_all(
-        [
-            probes.join(crowded, where, "left").selectExpr(
-                "*", "pmod(spark_partition_id(), coalesce(lanes, 1)) AS lane"
-            ),
-            marks.unionByName(inherited)
-            .join(crowded, where, "left")
-            .selectExpr("*", "explode(sequence(0, coalesce(lanes, 1) - 1)) AS lane"),
-        ]
+        side.join(crowded, where, "left").selectExpr("*", lanes)
+        for side, lanes in [(probes, one_lane), (marks.unionByName(inherited), all_lanes)]
     )
     latest = f"last({name}, true) OVER {_window([*where, 'lane'], [time, 'is_probe'], _SO_FAR)}"
     return timeline.selectExpr(*rows.columns, "is_probe", f"{latest} AS {name}").where("is_probe").drop("is_probe")

@@ -16,6 +16,7 @@ from beaconry.functions.time import ALWAYS, Span, utc
 from beaconry.operators.relational import union_all
 from beaconry.plans.concurrency import run_jobs
 from beaconry.plans.tables import Feed, Input, Table
+from beaconry.storage.files import Folder
 from beaconry.storage.table import Layout, StoredTable
 
 log = logging.getLogger(__name__)
@@ -53,6 +54,10 @@ class Warehouse:
     def stored(self, table: Table | Feed) -> StoredTable:
         return self.table(table.name, table.layout)
 
+    def table_names(self) -> list[str]:
+        """The tables that the store holds."""
+        return [name for name in Folder(self.spark, self.store).names("*") if self.table(name).exists()]
+
     def read(self, source: Input, span: Span = ALWAYS) -> DataFrame:
         """The rows of a table: stored ones where there are, else derived. Writes nothing."""
         return source.read(self, span)

@@ -11,6 +11,7 @@ from tests.support import at, beacon, heartbeat, write_inputs
 def test_from_ingest_to_a_shown_table(spark, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr("beaconry.cli.open_session", lambda master: spark)
     data_dir = write_inputs(tmp_path / "in", positions=[beacon(at(0))], statuses=[heartbeat(at(0))])
+    folders = ["--data", data_dir, "--store", str(tmp_path / "store")]
     for command in (
         "ingest",
         "--as-of 2025-05-06 refresh rollups_5m",
@@ -18,9 +19,10 @@ def test_from_ingest_to_a_shown_table(spark, tmp_path, capsys, monkeypatch):
         "show positions_sender_1d",
         "obsolete",
     ):
-        main(["--data", data_dir, "--store", str(tmp_path / "store"), *command.split()])
+        main([*folders, *command.split()])
+    main([*folders, "sql", "SELECT aircraft_type_name(aircraft_type) FROM positions"])
     shown = capsys.readouterr().out
-    assert "FLR000001" in shown
+    assert "FLR000001" in shown and "(MOTOR)GLIDER" in shown
     assert shown.count("/store/positions_5m/data-") == 1
 
 

@@ -9,6 +9,7 @@ import pytest
 from beaconry.functions import geo, labels, text, time
 from beaconry.functions.geo import Point
 from beaconry.functions.time import ALWAYS, DAY, FIVE_MINUTES, HOUR, Span, instant, merge_spans, utc
+from beaconry.plans.sql_access import register_functions
 
 ORIGIN = Point("0D", "0D")
 BEFORE_1970 = instant(utc("1969-12-31T23:58:30.5"))
@@ -56,6 +57,15 @@ def test_expressions(spark):
     assert dict(zip(CASES, values)) == CASES
 
 
+def test_functions_can_be_called_from_sql(spark):
+    register_functions(spark)
+    row = spark.sql(
+        """SELECT unix_seconds(bucket_start(timestamp_seconds(1000), INTERVAL 15 MINUTES)), flag('FR'),
+                  hex_address(address_from_hex('abc')), compass_point(plane_azimuth(0, 0, 1, -1))"""
+    ).first()
+    assert tuple(row) == (900, "🇫🇷", "000ABC", "SE")
+
+
 def test_spans_align_to_buckets_and_stay_open():
     span = Span("2025-01-01T10:30", "2025-01-03T00:00")
     assert span.covering(DAY) == Span("2025-01-01", "2025-01-03")

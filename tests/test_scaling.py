@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from beaconry.functions.time import Span
 from beaconry.operators.relational import aggregate, lookup
-from beaconry.operators.sequences import with_context
+from beaconry.operators.sequences import in_slices, with_context
 from beaconry.plans import catalog
 from beaconry.plans.warehouse import Warehouse
 from tests.support import configured, sample_data
@@ -58,8 +58,10 @@ def test_a_hot_key_is_split_even_between_groupings_by_that_key(spark):
     assert "SortMergeJoin(skew=true)" in plan_of(result)
 
 
-def test_the_history_of_a_single_key_is_spread_over_all_tasks(spark):
-    history = spark.range(200_000).selectExpr("'hot' AS key", "timestamp_seconds(id * 10) AS ts")
+@pytest.mark.parametrize("micros_apart", [1, 10_000_000])
+def test_the_history_of_a_single_key_is_spread_over_all_tasks(spark, micros_apart):
+    history = spark.range(200_000).selectExpr("'hot' AS key", f"timestamp_micros(id * {micros_apart}) AS ts")
+    history = in_slices(history, ["key"], "ts", rows_per_task=500)
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         rows, window = with_context(history, ["key"], ["ts"], before=1)
         tasks = rows.selectExpr("own", f"lag(ts) OVER {window} AS previous").selectExpr(

@@ -8,7 +8,7 @@ import pytest
 
 from beaconry.functions.time import MINUTE
 from beaconry.operators.relational import collapse_copies, expand_copies
-from beaconry.operators.sequences import asof_join, running_total, with_context, with_overlap
+from beaconry.operators.sequences import asof_join, in_slices, running_total, with_context, with_overlap
 from tests.support import assert_same_rows, at, table, tuples
 
 WHOLE = "(PARTITION BY key ORDER BY ts)"
@@ -39,7 +39,7 @@ def test_context_reaches_across_slices(history, context, functions):
     def columns(window):
         return [f"{function} OVER {window} AS c{n}" for n, function in enumerate(functions)]
 
-    rows, window = with_context(history, ["key"], ["ts"], **context)
+    rows, window = with_context(in_slices(history, ["key"], "ts", rows_per_task=3), ["key"], ["ts"], **context)
     sliced = rows.selectExpr("*", *columns(window)).where("own").drop("own", "slice")
     assert_same_rows(sliced, history.selectExpr("*", *columns(WHOLE)))
 
