@@ -68,13 +68,13 @@ def station_status_changes(statuses: DataFrame, memory: DataFrame | None = None)
         ),
     )
     # Most spells end in the slice where they began. Only the loose ends, two per slice at most,
-    # are put in order per station; every other row gets a window of its own.
+    # are put in order per station; all other rows stay in their slice.
     matched = spell_limits.where("event IS NOT NULL OR ending IS NOT NULL").selectExpr(
         "* EXCEPT (ending)",
         f"coalesce(ending, lead(ending) OVER {window}) AS ending",
         f"event IS NOT NULL OR lag(ts) OVER {window} IS NULL AS is_needed",
     )
-    loose_ends = "(PARTITION BY src_call, IF(event IS NULL OR ending IS NULL, NULL, ts) ORDER BY ts)"
+    loose_ends = "(PARTITION BY src_call, IF(event IS NULL OR ending IS NULL, NULL, slice) ORDER BY ts)"
     return (
         matched.where("is_needed")
         .selectExpr("* EXCEPT (ending)", f"coalesce(ending, lead(ending) OVER {loose_ends}) AS ending")

@@ -14,10 +14,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beaconry.functions.time import HOUR, bucket, shifted
-from beaconry.operators.relational import ROWS_PER_TASK, aggregate, union_all
+from beaconry.functions.time import DAY, HOUR, bucket, shifted
+from beaconry.operators.relational import aggregate, union_all
 
 SLICE = HOUR
+SLICE_ROWS = 100_000
 _MOST_CROWDED_SLICES = 100_000
 
 
@@ -41,26 +42,27 @@ _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
-def _crowded(slices: DataFrame, rows_per_task: int) -> DataFrame:
+def _crowded(slices: DataFrame, slice_rows: int) -> DataFrame:
     """The slices whose ``load`` is too much for one task, with the number of ``parts`` that each needs.
 
-    The limit bounds the broadcast. A slice that misses it stays whole, with the same result.
+    The limit bounds the broadcast. A slice that misses it stays whole, with the same result; with
+    so many slices above it, it can hold only a tiny share of all rows.
     """
-    heaviest = slices.where(f"load > {rows_per_task}").orderBy(F.desc("load"), *slices.columns)
-    return F.broadcast(heaviest.limit(_MOST_CROWDED_SLICES).selectExpr("*", f"ceil(load / {rows_per_task}) AS parts"))
+    heaviest = slices.where(f"load > {slice_rows}").orderBy(F.desc("load"), *slices.columns)
+    return F.broadcast(heaviest.limit(_MOST_CROWDED_SLICES).selectExpr("*", f"ceil(load / {slice_rows}) AS parts"))
 
 
 def in_slices(
-    rows: DataFrame, keys: Sequence[str], time: str, raw: DataFrame | None = None, rows_per_task: int = ROWS_PER_TASK
+    rows: DataFrame, keys: Sequence[str], time: str, raw: DataFrame | None = None, slice_rows: int = SLICE_ROWS
 ) -> DataFrame:
-    """Add ``slice``: the start of the row's hour or, if its key crowds that hour, of a short part of it.
+    """Add ``slice``: the start of the row's day or, if its key crowds that day, of a short part of it.
 
     If the rows come out of a shuffle, it is cheaper to count the ``raw`` rows that they stem from.
     """
-    hour = f"{bucket(time, SLICE)} AS hour"
+    day = f"{bucket(time, DAY)} AS slice_day"
     loads = aggregate(
         rows if raw is None else raw,
-        [*keys, hour],
+        [*keys, day],
         "count(*) AS load",
         f"unix_micros(min({time})) AS busy_from",
         f"unix_micros(max({time})) AS busy_until",
@@ -68,9 +70,9 @@ def in_slices(
     step = "(busy_until - busy_from) DIV parts + 1"
     part = f"timestamp_micros(unix_micros({time}) - pmod(unix_micros({time}) - busy_from, {step}))"
     return (
-        rows.selectExpr("*", hour)
-        .join(_crowded(loads, rows_per_task), [*keys, "hour"], "left")
-        .selectExpr(*rows.columns, f"greatest({part}, hour) AS slice")
+        rows.selectExpr("*", day)
+        .join(_crowded(loads, slice_rows), [*keys, "slice_day"], "left")
+        .selectExpr(*rows.columns, f"greatest({part}, slice_day) AS slice")
     )
 
 
@@ -158,7 +160,7 @@ def running_total(
 
 
 def asof_join(
-    rows: DataFrame, marks: DataFrame, key: str, time: str, name: str, rows_per_task: int = ROWS_PER_TASK
+    rows: DataFrame, marks: DataFrame, key: str, time: str, name: str, slice_rows: int = SLICE_ROWS
 ) -> DataFrame:
     """Add the key's latest mark that is not after each row, however old, as the struct column ``name``.
 
@@ -183,7 +185,7 @@ def asof_join(
         .where(f"load > 0 AND {name} IS NOT NULL")
         .selectExpr(*where, f"{name}.{time} AS {time}", name, "false AS is_probe")
     )
-    crowded = _crowded(slices, rows_per_task)
+    crowded = _crowded(slices, slice_rows)
     one_lane = "pmod(spark_partition_id(), coalesce(parts, 1)) AS lane"
     all_lanes = "explode(sequence(0, coalesce(parts, 1) - 1)) AS lane"
     timeline = union_all(

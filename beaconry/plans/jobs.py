@@ -143,5 +143,5 @@ def fill_elevations(warehouse: Warehouse, span: Span = ALWAYS, step: timedelta |
     terrain = Raster(warehouse.read(catalog.TERRAIN))
     occupied = merge_spans(span & period for period in positions.periods())
     for piece in [span] if step is None else (piece for part in occupied for piece in part.steps(step)):
-        positions.replace_periods(with_elevation(positions.read(piece), terrain), [piece])
+        positions.update(piece, partial(with_elevation, terrain=terrain))
     return {catalog.POSITIONS.name: None}

@@ -21,7 +21,8 @@ SELECT b.* EXCLUDE (attributes, n),
             WHEN two_back.address_type IS NOT NULL THEN list_sum([
                 1 << (i - 1) FOR i IN range(1, 9)
                 IF b.attributes[i] IS NOT NULL AND b.attributes[i] IS DISTINCT FROM one_back.attributes[i]
-                   AND (i > 5 OR (one_back.attributes[i] = two_back.attributes[i] AND b.attributes[i] = ahead.attributes[i]))
+                   AND (i > 5 OR (one_back.attributes[i] = two_back.attributes[i]
+                       AND b.attributes[i] = ahead.attributes[i]))
             ]) END::SMALLINT AS event
 FROM filled b
 LEFT JOIN filled one_back ON one_back.src_call = b.src_call AND one_back.n = b.n - 1

@@ -1,5 +1,6 @@
 -- uses: events_takeoff, load_airports
-SELECT src_call, receiver_ts, course, event, a.line_no AS airport_line_no, a.name AS airport_name, a.iso2 AS airport_iso2
+SELECT src_call, receiver_ts, course, event, a.line_no AS airport_line_no, a.name AS airport_name,
+       a.iso2 AS airport_iso2
 FROM (
     SELECT e.*, (
         SELECT arg_min(p, ((p.lon - e.lon) ** 2 + (p.lat - e.lat) ** 2, line_no))

@@ -1,6 +1,7 @@
 -- uses: beacons
 WITH heard AS (
-    SELECT src_call, receiver_ts, first_value({speed: speed, course: course, altitude: altitude, lon: lon, lat: lat}) OVER (
+    SELECT src_call, receiver_ts, first_value({speed: speed, course: course, altitude: altitude, lon: lon, lat: lat})
+        OVER (
                PARTITION BY src_call, receiver_ts ORDER BY coalesce(error, 0), ts, speed, course, altitude, lon, lat
            ) AS b,
            row_number() OVER (PARTITION BY src_call ORDER BY receiver_ts) AS n
@@ -12,7 +13,8 @@ WITH heard AS (
 ), chains AS (
     SELECT src_call, receiver_ts, n, b.*,
            coalesce(pause < INTERVAL 30 SECOND AND 2 * 6371008.77 * asin(sqrt(sin(radians(b.lat - a.lat) / 2) ** 2
-               + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ** 2)) < 500, false) AS is_linked,
+               + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ** 2)) < 500,
+               false) AS is_linked,
            max(if(is_linked, 0, n)) OVER (PARTITION BY src_call ORDER BY n) AS chain
     FROM steps
 ), spans AS (

@@ -13,7 +13,8 @@ SELECT e.src_call, e.receiver_ts AS event_ts,
        strftime(coalesce(takeoff_ts, landing_ts), '%Y-%m-%d') AS str_date,
        strftime(takeoff_ts, '%H:%M') AS str_takeoff,
        strftime(landing_ts, '%H:%M') AS str_landing,
-       strftime(to_timestamp(60 * (floor(epoch(landing_ts) / 60) - floor(epoch(takeoff_ts) / 60))), '%H:%M') AS str_duration
+       strftime(to_timestamp(60 * (floor(epoch(landing_ts) / 60) - floor(epoch(takeoff_ts) / 60))),
+           '%H:%M') AS str_duration
 FROM steps e
 LEFT JOIN steps successor ON successor.src_call = e.src_call AND successor.n = e.n + 1
 LEFT JOIN (FROM steps WHERE lands = 0) up ON up.src_call = e.src_call AND up.n = e.n

@@ -1,5 +1,6 @@
 -- uses: accepted_uploads
-SELECT upload_id, timestamp_upload, ip_address, receiver, timestamp_event, split_part(file_name, '_', 2)[2:]::DOUBLE AS gain,
+SELECT upload_id, timestamp_upload, ip_address, receiver, timestamp_event,
+       split_part(file_name, '_', 2)[2:]::DOUBLE AS gain,
        [try_cast(regexp_extract(line[3], '^ *(-?\d+(\.\d+)?) *$', 1) AS DOUBLE) FOR line IN lines] AS freq,
        [try_cast(regexp_extract(line[7], '^ *(-?\d+(\.\d+)?) *$', 1) AS DOUBLE) FOR line IN lines] AS power
 FROM (

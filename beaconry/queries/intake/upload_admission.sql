@@ -20,7 +20,8 @@ WITH RECURSIVE named AS MATERIALIZED (
                        WHEN NOT is_known THEN 'unknown_receiver'
                        ELSE 'accepted' END AS verdict,
                {'ip': ip_address, 'station': receiver, 'ends': moment + 86400000000} AS entry
-        FROM (SELECT u.*, [c FOR c IN counted IF c.ends >= moment] AS live FROM one_by_one o JOIN named u ON u.n = o.n + 1)
+        FROM (SELECT u.*, [c FOR c IN counted IF c.ends >= moment] AS live FROM one_by_one o JOIN named u
+            ON u.n = o.n + 1)
     )
 )
 SELECT upload_id, receiver, verdict FROM named JOIN one_by_one USING (n)

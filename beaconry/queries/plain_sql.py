@@ -1,15 +1,16 @@
 """The plain DuckDB SQL that states what a query returns.
 
-``<name>.sql`` holds one ``SELECT`` over the raw inputs. A first line ``-- uses: a, b`` lets it
+``<name>.sql`` holds one ``SELECT`` over the raw inputs. A line ``-- uses: a, b`` lets it
 read the results of ``a.sql`` and ``b.sql`` under those names.
 """
 
 from __future__ import annotations
 
+import re
 from graphlib import TopologicalSorter
 from pathlib import Path
 
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses: (.*)", re.MULTILINE)
 
 
 def sql_files() -> dict[str, Path]:
@@ -23,8 +24,7 @@ def plain_sql(name: str) -> str:
     while waiting:
         part = waiting.pop()
         texts[part] = files[part].read_text(encoding="utf-8")
-        header = texts[part].splitlines()[0]
-        uses[part] = header.removeprefix(_USES).replace(",", " ").split() if header.startswith(_USES) else []
+        uses[part] = [used for line in _USES.findall(texts[part]) for used in line.split(", ")]
         waiting += [used for used in uses[part] if used not in texts]
     parts = ",\n".join(f"{part} AS MATERIALIZED (\n{texts[part]})" for part in TopologicalSorter(uses).static_order())
     return f"WITH {parts}\nSELECT * FROM {name}"

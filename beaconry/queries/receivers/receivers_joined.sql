@@ -1,4 +1,5 @@
--- uses: reporting_stations, receiver_sites, receiver_equipment, receiver_health, events_receiver_status, events_receiver_position
+-- uses: reporting_stations, receiver_sites, receiver_equipment, receiver_health, events_receiver_status
+-- uses: events_receiver_position
 SELECT src_call, s.lon, s.lat, iso2, airport_name, airport_distance, version, platform,
        antenna, rf_filter, amplifier, dongle, online, sighted, range_m, range_check, cpu_temp_check, rf_corr_check,
        reboots, server_changes, version_changes, platform_changes, altitude_changes, location_changes,

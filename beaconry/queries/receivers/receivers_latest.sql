@@ -6,7 +6,8 @@ FROM (
     FROM positions_sender_1d GROUP BY receiver
     UNION ALL BY NAME
     SELECT src_call,
-           min(ts_first) AS ts_first_position, max(ts_last) AS ts_last_position, sum(messages)::BIGINT AS messages_position,
+           min(ts_first) AS ts_first_position, max(ts_last) AS ts_last_position,
+           sum(messages)::BIGINT AS messages_position,
            last(COLUMNS('^(lon|lat|altitude)$') ORDER BY ts_last, receiver)
     FROM positions_receiver_1d GROUP BY src_call
     UNION ALL BY NAME

@@ -9,7 +9,8 @@ WITH rings AS (
     JOIN area_edges ON layer = 'country' AND lat BETWEEN least(a.lat, b.lat) AND greatest(a.lat, b.lat)
     GROUP BY ALL
 ), hits AS (
-    SELECT src_call, gid, code FROM rings GROUP BY src_call, gid, code, polygon_no HAVING max(ring_no) FILTER (inside) = 1
+    SELECT src_call, gid, code FROM rings GROUP BY src_call, gid, code,
+           polygon_no HAVING max(ring_no) FILTER (inside) = 1
     EXCEPT SELECT src_call, gid, code FROM rings WHERE touches
 )
 SELECT src_call, lon, lat, iso2,

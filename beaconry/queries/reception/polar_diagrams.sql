@@ -1,9 +1,11 @@
 -- uses: radial_15m, relative_bearing_15m
 WITH heard AS (
-    SELECT 'receiver' AS side, receiver AS name, radial AS sector, src_call AS partner, distance, normalized_quality, messages
+    SELECT 'receiver' AS side, receiver AS name, radial AS sector, src_call AS partner, distance, normalized_quality,
+           messages
     FROM radial_15m
     UNION ALL
-    SELECT 'sender', src_call, relative_bearing, receiver, distance, normalized_quality, messages FROM relative_bearing_15m
+    SELECT 'sender', src_call, relative_bearing, receiver, distance, normalized_quality, messages
+    FROM relative_bearing_15m
 ), blank AS (
     SELECT side, name, unnest(range(0, 360, 30))::INT AS sector
     FROM (SELECT DISTINCT side, name FROM heard WHERE sector BETWEEN 0 AND 330)

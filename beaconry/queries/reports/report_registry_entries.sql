@@ -5,7 +5,8 @@ SELECT src_call, printf('%06X', s.address) AS hex_address,
        o.registration AS opensky_registration, o.manufacturer AS opensky_manufacturer, o.model AS opensky_model,
        w.registration AS weglide_registration, w.cn AS weglide_cn, w.model AS weglide_model,
        w.valid_until AS weglide_valid_until, w.pilot AS weglide_pilot,
-       f.registration AS flarmnet_registration, f.cn AS flarmnet_cn, f.model AS flarmnet_model, f.radio AS flarmnet_radio,
+       f.registration AS flarmnet_registration, f.cn AS flarmnet_cn, f.model AS flarmnet_model,
+       f.radio AS flarmnet_radio,
        h.devtype AS hardware_devtype, h.manufacturer AS hardware_manufacturer, h.model AS hardware_model
 FROM senders_latest s
 JOIN sender_identity USING (src_call)

@@ -13,6 +13,7 @@ SELECT time_bucket(INTERVAL 15 MINUTE, ts) AS ts, receiver,
        max(if(dst_call = 'OGNTRK', COLUMNS('(distance|normalized_quality)_max'), NULL)) AS '\1_ogntrk',
        max(if(is_confirmed, COLUMNS('(distance|normalized_quality)_max'), NULL)) AS '\1_confirmed',
        count(*) AS buckets_5m
-FROM (SELECT *, plausibility = 0 AND distance_max + normalized_quality_max IS NOT NULL AS is_confirmed FROM positions_5m)
+FROM (SELECT *, plausibility = 0 AND distance_max + normalized_quality_max IS NOT NULL AS is_confirmed
+    FROM positions_5m)
 WHERE dst_call IN ('OGFLR', 'OGNFNT', 'OGNTRK')
 GROUP BY ALL

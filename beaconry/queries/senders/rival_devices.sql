@@ -4,7 +4,8 @@ FROM (
     SELECT src_call, original_address,
            last(COLUMNS('^(ts_last|lon|lat|altitude|address|aircraft_type|.*_version)$') ORDER BY ts),
            sum(messages)::BIGINT AS messages, count(*) AS days
-    FROM original_address_1d SEMI JOIN load_lookups ON version = software_version AND ts_last <= expiry_date::TIMESTAMPTZ
+    FROM original_address_1d SEMI JOIN load_lookups ON version = software_version
+        AND ts_last <= expiry_date::TIMESTAMPTZ
     WHERE original_address IS NOT NULL
     GROUP BY ALL
 )

@@ -12,4 +12,5 @@ SELECT src_call, expiry_date, check_ddb_type, check_registration_type, check_add
        coalesce(said['WeGlide'], '') AS check_weglide,
        coalesce(said['Flarmnet'], '') AS check_flarmnet
 FROM sender_devices
-LEFT JOIN (SELECT src_call, map_from_entries(list((source, verdict))) AS said FROM verdicts GROUP BY ALL) USING (src_call)
+LEFT JOIN (SELECT src_call, map_from_entries(list((source, verdict))) AS said FROM verdicts GROUP BY ALL)
+    USING (src_call)

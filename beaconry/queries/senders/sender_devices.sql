@@ -8,7 +8,8 @@ SELECT s.*, j.* EXCLUDE (address), d.model, d.model_type, d.address_type AS ddb_
           if(list_contains(registration_types, aircraft_type), 'OK',
              if(registration_types = [0], 'GENERIC', 'ERROR'))) AS check_registration_type,
        if(s.address_type IS NULL, '',
-          if(s.address_type = d.address_type, 'OK', if(d.address_type IS NULL, 'UNKNOWN', 'ERROR'))) AS check_address_type,
+          if(s.address_type = d.address_type, 'OK', if(d.address_type IS NULL, 'UNKNOWN', 'ERROR')))
+              AS check_address_type,
        if(expiry_date IS NOT NULL, 'OK', if(software_version IS NULL, '', 'ERROR')) AS check_software,
        if(days_left > 90, 'OK', if(days_left > 1, 'WARNING', if(days_left IS NULL, '', 'ERROR'))) AS check_expiry,
        if(len(registration_addresses) = 1, 'OK', 'ERROR') AS check_registration_unique

@@ -1,13 +1,15 @@
 -- uses: senders_latest, ddb_joined, load_ddb, load_opensky, load_weglide, load_flarmnet, load_lookups
 SELECT src_call,
-       coalesce([v FOR v IN [d.registration, o.registration, w.registration, f.registration] IF v <> ''][1], '') AS registration,
+       coalesce([v FOR v IN [d.registration, o.registration, w.registration, f.registration] IF v <> ''][1],
+           '') AS registration,
        coalesce([v FOR v IN [d.cn, w.cn, f.cn] IF v <> ''][1], '') AS cn,
        coalesce([v FOR v IN [d.model, o.model, w.model, f.model] IF v <> ''][1], '') AS model,
        coalesce(registration_iso2, block_iso2, '') AS iso2,
        if(regexp_full_match(iso2, '[A-Z][A-Z]'),
           chr(127397 + ascii(iso2)) || chr(127397 + ascii(iso2[2])), '') AS flag,
        h.manufacturer AS hardware_manufacturer, h.model AS hardware_model,
-       ['FLARM:STEALTH', 'FLARM:NOTRACK', 'DDB:UNKNOWN', 'DDB:NOIDENT', 'DDB:NOTRACK', 'REG:NOIDENT', 'OK'][list_position([
+       ['FLARM:STEALTH', 'FLARM:NOTRACK', 'DDB:UNKNOWN', 'DDB:NOIDENT', 'DDB:NOTRACK', 'REG:NOIDENT',
+           'OK'][list_position([
            s.is_stealth, s.is_notrack, d.address IS NULL, d.is_noident, d.is_notrack,
            regexp_full_match(d.registration, '(?s)[DF]-[Xx].{3}') OR starts_with(d.registration, 'X-')
                OR (d.registration IS NULL AND d.model_type BETWEEN 1 AND 4),

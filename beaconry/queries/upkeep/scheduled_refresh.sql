@@ -1,4 +1,6 @@
--- uses: positions_5m, events_receiver_status, events_receiver_position, events_sender_position, events_takeoff, flight_logbook, confirmations_1d, records_1d, rankings_1d, receiver_ranking, sender_relative_qualities, receiver_relative_qualities, duplicate_senders, senders_joined, receivers_joined
+-- uses: positions_5m, events_receiver_status, events_receiver_position, events_sender_position, events_takeoff
+-- uses: flight_logbook, confirmations_1d, records_1d, rankings_1d, receiver_ranking, sender_relative_qualities
+-- uses: receiver_relative_qualities, duplicate_senders, senders_joined, receivers_joined
 SELECT 'positions_5m' AS table_name, count(*) AS row_count FROM positions_5m
 UNION ALL SELECT 'events_receiver_status', count(*) FROM events_receiver_status
 UNION ALL SELECT 'events_receiver_position', count(*) FROM events_receiver_position

@@ -137,12 +137,12 @@ class StoredTable:
 
     def replace_periods(self, rows: DataFrame, spans: Sequence[Span], progress: Progress | None = None) -> None:
         """Replace the stored rows within some spans by the given rows within them."""
+        self._exchange(self._latest(), rows, spans, progress)
+
+    def update(self, span: Span, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the stored rows within a span by what ``change`` makes of them."""
         version = self._latest()
-        rows = rows.where(within(self.layout.time, spans))
-        around = [rest for label in version.parts_in(spans) for rest in version.period(label).without(spans)]
-        if around:
-            rows = rows.unionByName(self._rows(version, around))
-        self._publish(version, rows.schema, self._write(rows), spans, progress)
+        self._exchange(version, change(self._rows(version, [span])), [span], None)
 
     def revise(
         self,
@@ -166,9 +166,8 @@ class StoredTable:
             periods = self.layout.periods_of(rows)
             merged = upsert(self._rows(version, periods), rows, keys, on_conflict)
         tally = Observation()
-        parts = self._write(
-            merged, lambda final: final.observe(tally, F.expr("count_if(written) AS n")).drop("written")
-        )
+        count = F.expr("count_if(written) AS n")
+        parts = self._write(merged, lambda final: final.observe(tally, count).drop("written"))
         self._publish(version, rows.schema, parts, periods, None)
         return tally.get["n"] if parts else 0
 
@@ -207,6 +206,13 @@ class StoredTable:
         rows = self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
         return rows if version.time is None or ALWAYS in spans else rows.where(within(version.time, spans))
 
+    def _exchange(self, version: _Version, rows: DataFrame, spans: Sequence[Span], progress: Progress | None) -> None:
+        rows = rows.where(within(self.layout.time, spans))
+        around = [rest for label in version.parts_in(spans) for rest in version.period(label).without(spans)]
+        if around:
+            rows = rows.unionByName(self._rows(version, around))
+        self._publish(version, rows.schema, self._write(rows), spans, progress)
+
     def _write(self, rows: DataFrame, last_step: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Parts:
         """Write to a new folder. ``last_step`` runs in the writing tasks, so once per row despite retries."""
         prefer_plain_timestamps(rows.sparkSession)
@@ -221,9 +227,10 @@ class StoredTable:
         return {part.removeprefix("period="): [f"{name}/{part}"] for part in self.folder.names(f"{name}/period=*")}
 
     def _publish(
-        self, base: _Version, schema: StructType, written: Parts, replaced: Sequence[Span], progress: Progress | None
+        self, seen: _Version, schema: StructType, written: Parts, replaced: Sequence[Span], progress: Progress | None
     ) -> None:
-        seen, base = base, self._latest()
+        """Make the ``written`` parts current instead of the ``replaced`` periods, as the job has ``seen`` them."""
+        base = self._latest()
         dropped = base.parts_in(replaced)
         if dropped != seen.parts_in(replaced):
             raise ConflictingWrite(f"another job has changed the same periods of {self.folder.path}")

@@ -10,6 +10,7 @@ import pytest
 
 from beaconry.functions.beacons import COORDINATES
 from beaconry.functions.time import DAY, HOUR, Span, utc
+from beaconry.operators.sequences import in_slices
 from beaconry.plans import catalog, dashboards, jobs, schedule, uploads
 from beaconry.plans.tables import EmptyLoad
 from beaconry.plans.warehouse import Warehouse
@@ -49,6 +50,13 @@ def test_change_logs_do_not_depend_on_where_runs_end(log, run_at, data_dir, fail
     assert_matches_sql(run_at().read(log), log.name, data_dir)
 
 
+@pytest.mark.parametrize("log", jobs.CHANGE_LOGS, ids=lambda log: log.name)
+def test_change_logs_do_not_depend_on_how_finely_busy_keys_are_sliced(log, run_at, data_dir, monkeypatch):
+    monkeypatch.setattr("beaconry.analytics.changes.in_slices", partial(in_slices, slice_rows=1))
+    write_all_but(data_dir)
+    assert_matches_sql(run_at().read(log), log.name, data_dir)
+
+
 def test_a_change_is_confirmed_by_a_later_run(run_at, data_dir):
     changed = {"aircraft_type": 8, "software_version": 7.0}
     write_inputs(

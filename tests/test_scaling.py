@@ -61,7 +61,7 @@ def test_a_hot_key_is_split_even_between_groupings_by_that_key(spark):
 @pytest.mark.parametrize("micros_apart", [1, 10_000_000])
 def test_the_history_of_a_single_key_is_spread_over_all_tasks(spark, micros_apart):
     history = spark.range(200_000).selectExpr("'hot' AS key", f"timestamp_micros(id * {micros_apart}) AS ts")
-    history = in_slices(history, ["key"], "ts", rows_per_task=500)
+    history = in_slices(history, ["key"], "ts", slice_rows=500)
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         rows, window = with_context(history, ["key"], ["ts"], before=1)
         tasks = rows.selectExpr("own", f"lag(ts) OVER {window} AS previous").selectExpr(

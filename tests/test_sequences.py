@@ -39,7 +39,7 @@ def test_context_reaches_across_slices(history, context, functions):
     def columns(window):
         return [f"{function} OVER {window} AS c{n}" for n, function in enumerate(functions)]
 
-    rows, window = with_context(in_slices(history, ["key"], "ts", rows_per_task=3), ["key"], ["ts"], **context)
+    rows, window = with_context(in_slices(history, ["key"], "ts", slice_rows=2), ["key"], ["ts"], **context)
     sliced = rows.selectExpr("*", *columns(window)).where("own").drop("own", "slice")
     assert_same_rows(sliced, history.selectExpr("*", *columns(WHOLE)))
 
@@ -63,15 +63,15 @@ def test_running_total_adds_up_across_bands(history):
     assert_same_rows(running_total(history, ["key"], "unix_seconds(ts) DIV 1000", ["ts"], weight), expected)
 
 
-@pytest.mark.parametrize("rows_per_task", [10, 1_000_000])
-def test_asof_join_finds_the_latest_mark_however_old(history, rows_per_task):
+@pytest.mark.parametrize("slice_rows", [10, 1_000_000])
+def test_asof_join_finds_the_latest_mark_however_old(history, slice_rows):
     marks = history.where("value IS NOT NULL")
     probes = history.union(history).select("key", "ts")
     known = tuples(marks, "key", "ts")
     expected = [
         (key, ts, max((t for k, t in known if k == key and t <= ts), default=None)) for key, ts in tuples(probes)
     ]
-    joined = asof_join(probes, marks, "key", "ts", "mark", rows_per_task)
+    joined = asof_join(probes, marks, "key", "ts", "mark", slice_rows)
     assert tuples(joined.selectExpr("key", "ts", "mark.ts AS marked")) == expected
 
 
