@@ -6,7 +6,7 @@ import argparse
 import logging
 import re
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from beaconry.functions.time import BEGINNING, DAY, FOREVER, HOUR, MINUTE, Span, utc
@@ -45,7 +45,7 @@ def duration(text: str) -> timedelta:
 
 
 def _span(options: argparse.Namespace) -> Span:
-    return Span(options.start, options.end)
+    return Span(options.as_of - options.last if options.last else options.start, options.end)
 
 
 def _replay(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -84,10 +84,14 @@ def _obsolete(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="beaconry", description="Monitor a radio network of aircraft and stations.")
+    parser = argparse.ArgumentParser(
+        prog="beaconry",
+        description="Monitor a radio network of aircraft and stations.",
+        epilog="Times are ISO 8601, and UTC unless they name an offset.",
+    )
     parser.add_argument("--data", required=True, help="folder with the raw inputs")
     parser.add_argument("--store", required=True, help="folder for the derived tables")
-    parser.add_argument("--as-of", type=utc, help="time of the run (default: now); times are ISO 8601, by default UTC")
+    parser.add_argument("--as-of", type=utc, default=datetime.now(UTC), help="time of the run (default: now)")
     parser.add_argument("--master", help="Spark master (default: as configured)")
     parser.add_argument("--hourly", action="append", default=[], metavar="TABLE", help="a table that is split by hour")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -96,7 +100,9 @@ def build_parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=summary, description=summary)
         sub.set_defaults(run=run)
         if ranged:
-            sub.add_argument("--start", type=utc, default=BEGINNING, help="first instant")
+            start = sub.add_mutually_exclusive_group()
+            start.add_argument("--start", type=utc, default=BEGINNING, help="first instant")
+            start.add_argument("--last", type=duration, help="start this long before the run, such as 1h")
             sub.add_argument("--end", type=utc, default=FOREVER, help="first instant left out")
         return sub
 

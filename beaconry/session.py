@@ -17,6 +17,11 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Listing a few months of daily folders is not worth a job of its own.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # Recurring runs are small, and should still use all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Detailed plan descriptions and call-site tracking are a noticeable part of such a run.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

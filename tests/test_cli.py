@@ -15,7 +15,7 @@ def test_from_ingest_to_a_shown_table(spark, tmp_path, capsys, monkeypatch):
     for command in (
         "ingest",
         "--as-of 2025-05-06 refresh rollups_5m",
-        "backfill positions_5m --start 2025-05-05 --end 2025-05-06 --step 1d",
+        "--as-of 2025-05-06 backfill positions_5m --last 1d --end 2025-05-06 --step 1d",
         "show positions_sender_1d",
         "obsolete",
     ):
