@@ -24,7 +24,7 @@ _ROLLUPS = {name: table for name, table in catalog.TABLES.items() if isinstance(
 _FOLLOWERS = [
     rollups.coarser(catalog.STATISTICS_RECEIVER_15M),
     rollups.coarser(catalog.STATISTICS_SENDER_15M),
-    rollups.records,
+    rollups.records(),
 ]
 # The input and the job of each stream.
 _STREAMS = {

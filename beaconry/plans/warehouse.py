@@ -75,8 +75,11 @@ class Warehouse:
         return [table for table in tables if not self.stored(table).exists()]
 
     def run(self, jobs: Mapping[Table, Callable[[], Any]], needed: Iterable[Input] = ()) -> dict[str, Any]:
-        """Run one job per table in dependency order. Missing shared tables upstream are built first, whole."""
-        jobs = dict(jobs)
+        """Run one job per table in dependency order. Missing shared tables upstream are built first, whole.
+
+        Tables that a stream maintains are left to it.
+        """
+        jobs = {table: job for table, job in jobs.items() if self.stored(table).owner() is None}
         upstream: dict[Input, set[Table]] = {}
 
         def jobs_behind(source: Input) -> set[Table]:

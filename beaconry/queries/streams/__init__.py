@@ -33,7 +33,7 @@ def stream_statistics_receiver_15m(spark: SparkSession, data_dir: str) -> DataFr
 
 def stream_records_1d(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily range records, improved as better receptions come."""
-    job = partial(rollups.follow_positions, followers=[rollups.records])
+    job = partial(rollups.follow_positions, followers=[rollups.records()])
     return _streamed(spark, data_dir, "positions", POSITIONS_5M_INPUT, job, catalog.RECORDS)
 
 

@@ -96,7 +96,7 @@ class _Version:
 
 
 class ConflictingWrite(RuntimeError):
-    """The periods that a job wanted to replace have changed since it read them."""
+    """Two jobs are at work on the same rows."""
 
 
 class StoredTable:
@@ -114,6 +114,18 @@ class StoredTable:
         """What the writers have noted so far."""
         return self._latest().progress
 
+    def owner(self) -> str | None:
+        """The job that has claimed the table for itself, if any."""
+        return self.folder.read_text("owner") if self.folder.has("owner") else None
+
+    def claim(self, owner: str) -> None:
+        """Reserve a table for one job that builds it up from nothing, and so would count other jobs' rows twice."""
+        if self.owner() == owner:
+            return
+        if self.exists() or self.owner():
+            raise ConflictingWrite(f"{self.folder.path} is already maintained by another job than {owner}")
+        self.folder.publish_text("owner", owner)
+
     def periods(self) -> list[Span]:
         """The time for which the table has files."""
         version = self._latest()

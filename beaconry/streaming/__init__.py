@@ -5,6 +5,6 @@ dropped as too late, and the work on a busy key is spread like in the batch jobs
 share. Each table notes the last batch it took in, which makes a repeated batch harmless.
 
 Every job takes the warehouse and a streaming DataFrame and returns the running query. It works off
-what is there and ends, or keeps running if given a trigger interval as ``every``. A table is
-maintained either by its stream or by the batch jobs, not by both.
+what is there and ends, or keeps running if given a trigger interval as ``every``. It builds its
+tables up from nothing, and the batch jobs then leave those alone.
 """

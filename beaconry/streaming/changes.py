@@ -20,4 +20,4 @@ def follow_changes(warehouse: Warehouse, feed: DataFrame, log: ChangeLog, every:
         if not batch.is_in(log.memory(warehouse)):
             log.absorb(warehouse, batch.rows, batch.receipt)
 
-    return start(warehouse, log.name, feed.select(*log.reads), handle, every)
+    return start(warehouse, log.name, feed.select(*log.reads), handle, every, maintains=[warehouse.stored(log)])

@@ -38,7 +38,8 @@ def follow_logbook(warehouse: Warehouse, positions: DataFrame, every: str | None
         movements.replace_periods(takeoffs.at_airports(events.read_periods(periods), airports), periods)
         _pair_again(logbook, movements, touched.select("src_call"))
 
-    return start(warehouse, catalog.LOGBOOK.name, positions.select(*takeoffs.TRACK_INPUT), handle, every)
+    stream = positions.select(*takeoffs.TRACK_INPUT)
+    return start(warehouse, catalog.LOGBOOK.name, stream, handle, every, maintains=[events, movements, logbook])
 
 
 def _detect_again(events: StoredTable, points: StoredTable, touched: DataFrame) -> list[Span]:

@@ -3,68 +3,74 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from beaconry.analytics import position_rollups, ranking, status_rollups
-from beaconry.functions.time import DAY, Span
+from beaconry.functions.time import ALWAYS, DAY, Span
 from beaconry.operators.upsert import OnConflict
 from beaconry.plans import catalog
-from beaconry.plans.tables import BY_WEEK, Rollup
+from beaconry.plans.tables import BY_WEEK, Rollup, Table
 from beaconry.plans.warehouse import Warehouse
 from beaconry.sources import access_log
 from beaconry.storage.table import StoredTable
 from beaconry.streaming.batches import Batch, start
 
-# Updates a table from the five-minute rollup, after the given periods of that have changed.
-Follower = Callable[[Warehouse, list[Span]], None]
+
+class Follower(NamedTuple):
+    """A table that is made from the five-minute rollup, and ``update(table, rollup, changed periods)``."""
+
+    table: Table
+    update: Callable[[StoredTable, StoredTable, list[Span]], None]
 
 
 def follow_positions(
     warehouse: Warehouse, positions: DataFrame, followers: Sequence[Follower] = (), every: str | None = None
 ) -> StreamingQuery:
     """Keep the five-minute rollup current, and with each batch the tables of the ``followers``."""
+    buckets = warehouse.stored(catalog.POSITIONS_5M)
+    updates = {warehouse.stored(follower.table): follower.update for follower in followers}
 
     def handle(batch: Batch) -> None:
-        partial = position_rollups.positions_5m(batch.rows)
-        changed = batch.merge_into(warehouse.stored(catalog.POSITIONS_5M), partial, position_rollups.merge_positions_5m)
-        for update in followers:
-            update(warehouse, changed)
+        arrived = position_rollups.positions_5m(batch.rows)
+        changed = batch.merge_into(buckets, arrived, position_rollups.merge_positions_5m)
+        for table, update in updates.items():
+            update(table, buckets, changed if table.exists() else [ALWAYS])
 
-    return start(
-        warehouse, catalog.POSITIONS_5M.name, positions.select(*position_rollups.POSITIONS_5M_INPUT), handle, every
-    )
+    stream = positions.select(*position_rollups.POSITIONS_5M_INPUT)
+    return start(warehouse, catalog.POSITIONS_5M.name, stream, handle, every, maintains=[buckets, *updates])
 
 
 def coarser(rollup: Rollup) -> Follower:
     """Follow with a rollup of the five-minute rollup. Being recomputed, its distinct counts stay exact."""
+    return Follower(rollup, partial(_recompute, rollup.build))
 
-    def update(warehouse: Warehouse, changed: list[Span]) -> None:
-        _recompute(warehouse.stored(rollup), rollup.build, warehouse.stored(catalog.POSITIONS_5M), changed)
 
-    return update
+def records() -> Follower:
+    """Follow with the daily records. At equal distance the new row wins, as its bucket may have grown."""
 
+    def update(table: StoredTable, buckets: StoredTable, changed: list[Span]) -> None:
+        best = ranking.records(buckets.read_periods([span.covering(DAY) for span in changed]))
+        table.upsert(best, catalog.RECORDS.keys, OnConflict(when="new.distance_max >= old.distance_max"))
 
-def records(warehouse: Warehouse, changed: list[Span]) -> None:
-    """Follow with the daily records. At equal distance the new row wins, as its bucket may have grown."""
-    buckets = warehouse.stored(catalog.POSITIONS_5M).read_periods([span.covering(DAY) for span in changed])
-    at_least_as_far = OnConflict(when="new.distance_max >= old.distance_max")
-    warehouse.stored(catalog.RECORDS).upsert(ranking.records(buckets), catalog.RECORDS.keys, at_least_as_far)
+    return Follower(catalog.RECORDS, update)
 
 
 def follow_availability(warehouse: Warehouse, statuses: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each station's daily availability and delay current."""
-    tallies = warehouse.table("uptime_tallies", BY_WEEK)
+    tallies, days = warehouse.table("uptime_tallies", BY_WEEK), warehouse.stored(catalog.ONLINE_RECEIVER_1D)
 
     def handle(batch: Batch) -> None:
-        partial = status_rollups.uptime_tallies(batch.rows)
-        changed = batch.merge_into(tallies, partial, status_rollups.merge_uptime_tallies)
-        _recompute(warehouse.stored(catalog.ONLINE_RECEIVER_1D), status_rollups.availability, tallies, changed)
+        changed = batch.merge_into(
+            tallies, status_rollups.uptime_tallies(batch.rows), status_rollups.merge_uptime_tallies
+        )
+        _recompute(status_rollups.availability, days, tallies, changed)
 
-    return start(
-        warehouse, catalog.ONLINE_RECEIVER_1D.name, statuses.select(*status_rollups.UPTIME_INPUT), handle, every
-    )
+    stream = statuses.select(*status_rollups.UPTIME_INPUT)
+    return start(warehouse, catalog.ONLINE_RECEIVER_1D.name, stream, handle, every, maintains=[tallies, days])
 
 
 def view_counts(warehouse: Warehouse) -> StoredTable:
@@ -81,7 +87,7 @@ def follow_access_log(warehouse: Warehouse, lines: DataFrame, every: str | None
 
 
 def _recompute(
-    target: StoredTable, build: Callable[[DataFrame], DataFrame], source: StoredTable, changed: list[Span]
+    build: Callable[[DataFrame], DataFrame], target: StoredTable, source: StoredTable, changed: list[Span]
 ) -> None:
     periods = [span.covering(target.layout.period) for span in changed]
     target.replace_periods(build(source.read_periods(periods)), periods)

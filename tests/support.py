@@ -96,11 +96,12 @@ def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
 
 
 def deliver(data_dir: Path, name: str, rows: Iterable[Mapping] | pa.Table) -> None:
-    """Add a file of rows to a raw input."""
+    """Add a file of rows to a raw input, so that a running stream sees it complete or not at all."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else pa.Table.from_pylist(list(rows), arrow_schema(name))
-    pq.write_table(content, folder / f"{len(list(folder.iterdir())):04d}.parquet")
+    pq.write_table(content, folder / "_draft")
+    (folder / "_draft").rename(folder / f"{len(list(folder.iterdir())):04d}.parquet")
 
 
 def write_inputs(data_dir: Path, **inputs: Iterable[Mapping] | pa.Table) -> str:

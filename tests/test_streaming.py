@@ -12,6 +12,7 @@ from beaconry.functions.time import HOUR
 from beaconry.plans import catalog
 from beaconry.plans.warehouse import Warehouse
 from beaconry.sources.inputs import follow_input
+from beaconry.storage.table import ConflictingWrite
 from beaconry.streaming import ingest, rollups
 from beaconry.streaming.changes import follow_changes
 from beaconry.streaming.logbook import follow_logbook
@@ -48,7 +49,7 @@ def shuffled(rows: pa.Table, portions: int = 2) -> list[pa.Table]:
 
 def test_rollups_take_in_late_rows_exactly_once(warehouse, feed):
     job = partial(
-        rollups.follow_positions, followers=[rollups.coarser(catalog.STATISTICS_RECEIVER_15M), rollups.records]
+        rollups.follow_positions, followers=[rollups.coarser(catalog.STATISTICS_RECEIVER_15M), rollups.records()]
     )
     feed(job, "positions", shuffled(mixed("positions")), crash_at="statistics_receiver_15m")
     for table in (catalog.POSITIONS_5M, catalog.STATISTICS_RECEIVER_15M, catalog.RECORDS):
@@ -64,6 +65,33 @@ def test_a_batch_rewrites_only_its_own_hours(warehouse, feed):
     assert tuples(warehouse.read(catalog.POSITIONS_5M), "ts", "messages") == [(at(0), 2), (at(hours=1), 1)]
 
 
+def test_streams_and_batch_jobs_keep_off_each_others_tables(warehouse, feed):
+    feed(rollups.follow_positions, "positions", [[beacon(at(0))]])
+    assert warehouse.refresh(catalog.POSITIONS_5M, catalog.RECORDS) == {"records_1d": 1}
+    with pytest.raises(ConflictingWrite):
+        feed(partial(rollups.follow_positions, followers=[rollups.records()]), "positions", [[]])
+
+
+def test_a_follower_that_joins_later_gets_the_whole_history(warehouse, feed):
+    feed(rollups.follow_positions, "positions", [[beacon(at(0))]])
+    followers = [rollups.coarser(catalog.STATISTICS_SENDER_15M)]
+    feed(partial(rollups.follow_positions, followers=followers), "positions", [[beacon(at(days=20))]])
+    assert tuples(warehouse.read(catalog.STATISTICS_SENDER_15M), "ts") == [(at(0),), (at(days=20),)]
+
+
+def test_a_running_stream_picks_up_new_files(warehouse, tmp_path):
+    deliver(tmp_path / "in", "statuses", [heartbeat(at(0))])
+    stream = follow_input(warehouse.spark, warehouse.data_dir, "statuses")
+    query = rollups.follow_availability(warehouse, stream, every="1 second")
+    try:
+        query.processAllAvailable()
+        deliver(tmp_path / "in", "statuses", [heartbeat(at(hours=1))])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(warehouse.read(catalog.ONLINE_RECEIVER_1D), "messages", "buckets_5m") == [(2, 2)]
+
+
 def test_availability_counts_each_bucket_once(warehouse, feed):
     feed(rollups.follow_availability, "statuses", shuffled(mixed("statuses"), 3), crash_at="online_receiver_1d")
     assert_matches_sql(warehouse.read(catalog.ONLINE_RECEIVER_1D), "online_receiver_1d", warehouse.data_dir)
