@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from beaconry.functions.time import DAY, HOUR, bucket, shifted
 from beaconry.operators.relational import aggregate, union_all
 
-SLICE = HOUR
+# The length of a slice wherever it does not depend on the load.
+FIXED_SLICE = HOUR
+# A slice with more rows is cut into parts: enough to keep a cluster busy, but so few that their edges stay little.
 SLICE_ROWS = 100_000
+_MOST_PARTS = 2_000
 _MOST_CROWDED_SLICES = 100_000
 
 
@@ -49,7 +52,8 @@ def _crowded(slices: DataFrame, slice_rows: int) -> DataFrame:
     so many slices above it, it can hold only a tiny share of all rows.
     """
     heaviest = slices.where(f"load > {slice_rows}").orderBy(F.desc("load"), *slices.columns)
-    return F.broadcast(heaviest.limit(_MOST_CROWDED_SLICES).selectExpr("*", f"ceil(load / {slice_rows}) AS parts"))
+    parts = f"least(ceil(load / {slice_rows}), {_MOST_PARTS}) AS parts"
+    return F.broadcast(heaviest.limit(_MOST_CROWDED_SLICES).selectExpr("*", parts))
 
 
 def in_slices(
@@ -94,6 +98,8 @@ def with_context(
     in_slice, in_history = _window(["slice", *keys], order), _window(keys, order)
     row = f"struct({', '.join(column for column in rows.columns if column not in (*keys, 'slice'))})"
 
+    # The rows at the edges of all slices are put in order per key. There, a slice's first edge row
+    # picks up the rows before it, and its last edge row those after it.
     needed_by_others = [f"lead(slice, {before}) OVER {in_slice} IS NULL"] if before else []
     needed_by_others += [f"lag(slice, {after}) OVER {in_slice} IS NULL"] if after else []
     earlier = [f"lag({row}, {step}) OVER {in_history}" for step in range(1, before + 1)]
@@ -123,9 +129,9 @@ def with_context(
 
 def slices_within(time: str, reach: timedelta) -> str:
     """A generator of the one or two hourly slices that lie within ``reach`` of a timestamp."""
-    if 2 * reach > SLICE:
+    if 2 * reach > FIXED_SLICE:
         raise ValueError("a slice must be at least twice as long as the reach")
-    first, last = bucket(shifted(time, -reach), SLICE), bucket(shifted(time, reach), SLICE)
+    first, last = bucket(shifted(time, -reach), FIXED_SLICE), bucket(shifted(time, reach), FIXED_SLICE)
     return f"explode(IF({first} = {last}, array({first}), array({first}, {last})))"
 
 
@@ -135,7 +141,9 @@ def with_overlap(rows: DataFrame, keys: Sequence[str], time: str, reach: timedel
     This takes a single shuffle. It suits rows on a time grid, of which an hour cannot hold very many.
     """
     sliced = rows.selectExpr("*", f"{slices_within(time, reach)} AS slice")
-    return Sliced(sliced.selectExpr("*", f"slice = {bucket(time, SLICE)} AS own"), _window(["slice", *keys], [time]))
+    return Sliced(
+        sliced.selectExpr("*", f"slice = {bucket(time, FIXED_SLICE)} AS own"), _window(["slice", *keys], [time])
+    )
 
 
 def running_total(
@@ -169,10 +177,10 @@ def asof_join(
     partition, and every lane gets the slice's marks. Both sides are read twice.
     """
     where = [key, "slice"]
-    in_slice = f"{bucket(time, SLICE)} AS slice"
+    in_slice = f"{bucket(time, FIXED_SLICE)} AS slice"
     fields = ", ".join(column for column in marks.columns if column != key)
     # Filtering here, rather than leaving it to each join, lets the branches below share their shuffles.
-    filled = f"{key} IS NOT NULL AND {bucket(time, SLICE)} IS NOT NULL"
+    filled = f"{key} IS NOT NULL AND {bucket(time, FIXED_SLICE)} IS NOT NULL"
     probes = rows.where(filled).selectExpr("*", in_slice, "true AS is_probe")
     marks = marks.selectExpr(key, time, in_slice, f"struct({fields}) AS {name}", "false AS is_probe")
 

@@ -92,8 +92,9 @@ def update_takeoff_events(source: DataFrame, target: StoredTable, span: Span = A
 
 def update_movements(warehouse: Warehouse, span: Span = ALWAYS) -> Written:
     """Detect take-offs and landings in the beacons that arrived within a span, and place them at airports."""
-    zones = warehouse.missing(catalog.TIMEZONES)
-    written = warehouse.refresh(catalog.TAKEOFF_EVENTS, *zones, *([catalog.AIRPORTS] if zones else []), span=span)
+    # Airports get their time zones only when those are loaded.
+    geography = [catalog.TIMEZONES, catalog.AIRPORTS] if warehouse.missing(catalog.TIMEZONES) else []
+    written = warehouse.refresh(catalog.TAKEOFF_EVENTS, *geography, span=span)
     return written | warehouse.refresh(catalog.MOVEMENTS, span=_beacon_times(warehouse, span))
 
 

@@ -83,6 +83,7 @@ class Warehouse:
         upstream: dict[Input, set[Table]] = {}
 
         def jobs_behind(source: Input) -> set[Table]:
+            """The jobs that must be done before a source can be read."""
             if source not in upstream:
                 is_read_as_stored = isinstance(source, Table) and source not in jobs and self.stored(source).exists()
                 if isinstance(source, Table) and source.shared and not is_read_as_stored:

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from beaconry.analytics import flights, takeoffs
 from beaconry.functions.time import DAY, Span, bucket, within
 from beaconry.operators.relational import collapse_copies
-from beaconry.operators.sequences import SLICE, Sliced, slices_within
+from beaconry.operators.sequences import FIXED_SLICE, Sliced, slices_within
 from beaconry.plans import catalog
 from beaconry.plans.warehouse import Warehouse
 from beaconry.storage.scratch import materialize
@@ -44,14 +44,14 @@ def follow_logbook(warehouse: Warehouse, positions: DataFrame, every: str | None
 
 def _detect_again(events: StoredTable, points: StoredTable, touched: DataFrame) -> list[Span]:
     """Exchange the events of the touched track slices, and return the time that those cover."""
-    spans = Layout("slice", SLICE).periods_of(touched)
+    spans = Layout("slice", FIXED_SLICE).periods_of(touched)
     rows, window = takeoffs.sliced_tracks(points.read_periods([span.widened(takeoffs.INFLUENCE) for span in spans]))
     merged = takeoffs.merge_track_points(
         rows.join(touched, _TRACK_SLICE, "semi").repartition(*_TRACK_SLICE), [*_TRACK_SLICE, "own"]
     )
 
     def exchange(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        sliced = stored.selectExpr("*", f"{bucket('receiver_ts', SLICE)} AS slice")
+        sliced = stored.selectExpr("*", f"{bucket('receiver_ts', FIXED_SLICE)} AS slice")
         return fresh.unionByName(sliced.join(touched, _TRACK_SLICE, "anti").drop("slice"))
 
     events.revise(spans, takeoffs.speed_events(Sliced(merged, window)), exchange)

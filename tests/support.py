@@ -1,4 +1,4 @@
-"""Small inputs for tests, and comparison of results."""
+"""Small inputs that are made up for the tests, and comparison of results."""
 
 from __future__ import annotations
 
