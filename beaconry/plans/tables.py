@@ -298,7 +298,9 @@ class ChangeLog(Table):
     def absorb(self, warehouse: Warehouse, rows: DataFrame, progress: Progress) -> int:
         """Take in feed rows that are later than all taken in before."""
         memory = self.memory(warehouse)
-        detected = materialize(self.build(rows, memory.read() if memory.exists() else None))
-        written = warehouse.stored(self).upsert(findings(detected), ("src_call", "ts"), self.on_conflict)
+        # Few of the rows are left over, and they should not end up in as many files as there were tasks.
+        detected = materialize(self.build(rows, memory.read() if memory.exists() else None).hint("rebalance"))
+        events = warehouse.stored(self)
+        written = events.upsert(findings(detected), ("src_call", "ts"), self.on_conflict, cheap_to_reread=True)
         memory.replace(next_memory(detected), progress)
         return written

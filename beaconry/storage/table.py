@@ -169,12 +169,14 @@ class StoredTable:
             rows = combine(self._rows(version, [span.covering(self.layout.period) for span in periods]), rows)
         self._publish(version, rows.schema, self._write(rows), periods, progress)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], on_conflict: OnConflict) -> int:
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], on_conflict: OnConflict, cheap_to_reread: bool = False
+    ) -> int:
         """Merge rows by a key that includes the time column. Returns how many were added or changed."""
         version = self._latest()
         periods, merged = [], rows.selectExpr("*", "true AS written")
         if version.parts:
-            rows = materialize(rows)
+            rows = rows if cheap_to_reread else materialize(rows)
             periods = self.layout.periods_of(rows)
             merged = upsert(self._rows(version, periods), rows, keys, on_conflict)
         tally = Observation()

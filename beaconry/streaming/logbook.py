@@ -7,6 +7,8 @@ slices of the tracks that its points influence.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,6 +17,7 @@ from beaconry.functions.time import DAY, Span, bucket, within
 from beaconry.operators.relational import collapse_copies
 from beaconry.operators.sequences import FIXED_SLICE, Sliced, slices_within
 from beaconry.plans import catalog
+from beaconry.plans.concurrency import run_jobs
 from beaconry.plans.warehouse import Warehouse
 from beaconry.storage.scratch import materialize
 from beaconry.storage.table import Layout, StoredTable
@@ -30,10 +33,11 @@ def follow_logbook(warehouse: Warehouse, positions: DataFrame, every: str | None
     events, movements, logbook = map(warehouse.stored, (catalog.TAKEOFF_EVENTS, catalog.MOVEMENTS, catalog.LOGBOOK))
 
     def handle(batch: Batch) -> None:
-        batch.append_to(points, takeoffs.track_points(batch.rows))
-        influenced = f"{slices_within('receiver_ts', takeoffs.INFLUENCE)} AS slice"
-        touched = materialize(batch.rows.where(takeoffs.ON_TRACK).selectExpr("src_call", influenced).distinct())
-
+        first_steps = {
+            "keep": partial(batch.append_to, points, takeoffs.track_points(batch.rows)),
+            "touched": partial(_influenced_slices, batch.rows),
+        }
+        touched = run_jobs(warehouse.spark, first_steps)["touched"]
         periods = [span.covering(movements.layout.period) for span in _detect_again(events, points, touched)]
         movements.replace_periods(takeoffs.at_airports(events.read_periods(periods), airports), periods)
         _pair_again(logbook, movements, touched.select("src_call"))
@@ -42,13 +46,18 @@ def follow_logbook(warehouse: Warehouse, positions: DataFrame, every: str | None
     return start(warehouse, catalog.LOGBOOK.name, stream, handle, every, maintains=[events, movements, logbook])
 
 
+def _influenced_slices(positions: DataFrame) -> DataFrame:
+    slices = f"{slices_within('receiver_ts', takeoffs.INFLUENCE)} AS slice"
+    return materialize(positions.where(takeoffs.ON_TRACK).selectExpr("src_call", slices).distinct())
+
+
 def _detect_again(events: StoredTable, points: StoredTable, touched: DataFrame) -> list[Span]:
     """Exchange the events of the touched track slices, and return the time that those cover."""
     spans = Layout("slice", FIXED_SLICE).periods_of(touched)
     rows, window = takeoffs.sliced_tracks(points.read_periods([span.widened(takeoffs.INFLUENCE) for span in spans]))
-    merged = takeoffs.merge_track_points(
-        rows.join(touched, _TRACK_SLICE, "semi").repartition(*_TRACK_SLICE), [*_TRACK_SLICE, "own"]
-    )
+    # Each batch has merged its own points, so one shuffle can serve both the merge and the detection.
+    affected = rows.join(touched, _TRACK_SLICE, "semi").repartition(*_TRACK_SLICE)
+    merged = takeoffs.merge_track_points(affected, [*_TRACK_SLICE, "own"])
 
     def exchange(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         sliced = stored.selectExpr("*", f"{bucket('receiver_ts', FIXED_SLICE)} AS slice")

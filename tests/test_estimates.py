@@ -5,9 +5,10 @@ from __future__ import annotations
 from bisect import bisect_left, bisect_right
 
 from beaconry.analytics import coverage, models
+from beaconry.analytics.quality import quality_effects
 from beaconry.queries import reception, senders
 from beaconry.sources.inputs import read_input
-from tests.support import assert_same_rows, at, beacon, frame, run_sql, sample_data, tuples
+from tests.support import assert_matches_sql, assert_same_rows, at, beacon, frame, run_sql, sample_data, tuples
 
 FROM_NAMED_AIRCRAFT = "dst_call IN ('OGFLR', 'OGNFNT', 'OGNTRK') AND src_call NOT LIKE 'RND%'"
 
@@ -85,3 +86,9 @@ def test_models_cope_without_examples(spark):
     positions = frame(spark, "positions", [beacon(at(0), src_call="FLR000001")])
     assert tuples(models.aircraft_types(positions), "label", "is_test", "predicted") == [(1, True, None)]
     assert tuples(models.reception_doubts(positions, train_until=at(0)), "score") == [(0.0,)]
+
+
+def test_effects_are_the_same_when_too_large_to_broadcast(spark):
+    data_dir = sample_data("sf0.001")
+    effects = quality_effects(reception.records_1d(spark, data_dir), broadcast_bytes=0)
+    assert_matches_sql(effects, "quality_effects", data_dir)
