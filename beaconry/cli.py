@@ -79,8 +79,8 @@ def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _obsolete(warehouse: Warehouse, options: argparse.Namespace) -> None:
     for name in warehouse.table_names():
-        for folder in warehouse.table(name).obsolete_folders():
-            print(folder)
+        for path in warehouse.table(name).obsolete_paths():
+            print(path)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -93,7 +93,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--store", required=True, help="folder for the derived tables")
     parser.add_argument("--as-of", type=utc, default=datetime.now(UTC), help="time of the run (default: now)")
     parser.add_argument("--master", help="Spark master (default: as configured)")
-    parser.add_argument("--hourly", action="append", default=[], metavar="TABLE", help="a table that is split by hour")
+    parser.add_argument("--hourly", action="append", default=[], metavar="TABLE", help="split a new table by hour")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, summary: str, run: Callable, ranged: bool = False) -> argparse.ArgumentParser:
@@ -146,7 +146,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("statement")
     sub.add_argument("--rows", type=int, default=20, help="how many rows to print")
     command("compact", "merge the small files of the stored feeds", _compact, True)
-    command("obsolete", "list the data folders that no table uses any more", _obsolete)
+    command("obsolete", "list the files and folders that no table uses any more", _obsolete)
     return parser
 
 

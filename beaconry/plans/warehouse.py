@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from functools import partial
 from typing import Any
@@ -26,7 +25,7 @@ class Warehouse:
     """Reads raw inputs from ``data_dir`` and keeps one folder per table under ``store``.
 
     ``as_of`` is the time of the run, by default now; use a new instance for each run. ``periods``
-    overrides by table name how finely a table is split. A busy network splits its feeds and
+    overrides by table name how finely a new table is split. A busy network splits its feeds and
     five-minute rollup by the hour, so that an update rewrites an hour instead of a day.
     """
 
@@ -47,9 +46,7 @@ class Warehouse:
         self.refreshed: dict[Table, list[Span]] = defaultdict(list)
 
     def table(self, name: str, layout: Layout | None = None) -> StoredTable:
-        if layout and name in self.periods:
-            layout = replace(layout, period=self.periods[name])
-        return StoredTable(self.spark, f"{self.store}/{name}", layout)
+        return StoredTable(self.spark, f"{self.store}/{name}", layout, self.periods.get(name))
 
     def stored(self, table: Table | Feed) -> StoredTable:
         return self.table(table.name, table.layout)

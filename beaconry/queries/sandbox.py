@@ -11,7 +11,7 @@ from beaconry.plans.tables import Input, Table
 from beaconry.plans.warehouse import Warehouse
 from beaconry.storage.scratch import scratch_folder
 
-# Queries judge "recent" from a fixed time unless given another, so that they can be repeated.
+# Queries measure "recent" from a fixed time unless given another, so that they can be repeated.
 DEFAULT_AS_OF = datetime(2025, 5, 11, tzinfo=UTC)
 
 

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
+from functools import cached_property
 from typing import Any
 from uuid import uuid4
 
@@ -100,12 +101,22 @@ class ConflictingWrite(RuntimeError):
 
 
 class StoredTable:
-    """One table. ``layout`` is needed for writing only; without it the table is not split."""
+    """One table. ``layout`` is needed for writing only; without it the table is not split.
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
+    An existing table keeps the period by which it is split, unless ``period`` asks for another.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None, period: timedelta | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.layout = layout
+        self._declared, self._period = layout, period
+
+    @cached_property
+    def layout(self) -> Layout | None:
+        if self._declared is None:
+            return None
+        hours = self._latest().period_hours
+        return replace(self._declared, period=self._period or (hours * HOUR if hours else self._declared.period))
 
     def exists(self) -> bool:
         return self.folder.last_name("versions/*.json") is not None
@@ -199,11 +210,11 @@ class StoredTable:
             rows = self.layout.gathered(rows) if self.layout.presorted else rows
             self._publish(version, rows.schema, self._write(rows), periods, None)
 
-    def obsolete_folders(self) -> list[str]:
-        """Data folders outside the current version, for housekeeping once no job uses the table."""
+    def obsolete_paths(self) -> list[str]:
+        """What the current version does not need, for housekeeping once no job uses the table."""
         current = {path for paths in self._latest().parts.values() for path in paths}
         writes_in_use = {path.split("/")[0] for path in current}
-        obsolete = []
+        obsolete = [f"versions/{name}" for name in self.folder.names("versions/*.json")[:-1]]
         for write in self.folder.names("data-*"):
             periods = [f"{write}/{name}" for name in self.folder.names(f"{write}/period=*")]
             obsolete += [path for path in periods if path not in current] if write in writes_in_use else [write]

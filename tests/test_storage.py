@@ -45,7 +45,7 @@ def test_replacing_part_of_a_day_rewrites_only_that_day(spark, stored):
     stored.replace_periods(rows, [Span(at(hours=1), at(hours=4))])
     assert tuples(stored.read(), "ts", "note") == [(EARLY, "old"), (at(hours=2), "new"), (TOMORROW, "old")]
     assert stored.read(Span(TOMORROW)).inputFiles() == untouched
-    assert [Path(folder).name for folder in stored.obsolete_folders()] == ["period=2025-05-05"]
+    assert [Path(path).name for path in stored.obsolete_paths()] == ["000000000001.json", "period=2025-05-05"]
 
 
 @pytest.mark.parametrize(
@@ -94,12 +94,13 @@ def test_jobs_may_overlap_only_on_different_periods(spark, stored):
 
 
 def test_a_table_can_be_split_by_hour_but_not_both_ways(spark, stored):
-    hourly = StoredTable(spark, stored.folder.path, Layout("ts", HOUR))
+    hourly = StoredTable(spark, stored.folder.path, Layout("ts", DAY), period=HOUR)
     with pytest.raises(ValueError, match="split differently"):
         hourly.append(stored.read())
     hourly.replace(stored.read())
     assert hourly.periods() == [Span(ts, ts + HOUR) for ts in (EARLY, LATE, TOMORROW)]
     assert hourly.layout.periods_of(hourly.read()) == hourly.periods()
+    assert StoredTable(spark, stored.folder.path, Layout("ts", DAY)).layout.period == HOUR
     assert len(stored.read(Span(LATE, LATE + HOUR)).inputFiles()) == 1
 
 
