@@ -53,8 +53,17 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     key gives the join a shuffle of its own. A table that proves small is still broadcast.
     """
     types = dict(rows.dtypes)
-    spread = f"hash({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)}) AS spread"
-    return rows.selectExpr("*", spread).join(table.selectExpr("*", spread), ["spread", *keys], how).drop("spread")
+    name = free_name("spread", rows, table)
+    spread = f"hash({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)}) AS {name}"
+    return rows.selectExpr("*", spread).join(table.selectExpr("*", spread), [name, *keys], how).drop(name)
+
+
+def free_name(name: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames uses."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def collapse_copies(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -64,6 +66,15 @@ class Folder:
         self._system.deleteOnExit(self._child(name))
         return path
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Create a subfolder with a new unique name, which goes away at the end of the block."""
+        path = self.make_temporary(prefix)
+        try:
+            yield path
+        finally:
+            self._system.delete(self._new_path(path), True)
+
     def _child(self, name: str):
         return self._new_path(self / name)
 

@@ -3,12 +3,28 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from beaconry.storage.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Small row groups, measured from the first row on, keep readers and writers of very wide rows within their memory.
+STAGING_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.block.size": 16 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 100,
+}
+
+Stage = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,3 +53,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like :func:`materialize`, but as a Parquet table: compressed, read by column, and of a size the planner knows."""
+    spark = rows.sparkSession
+    path = f"{folder or scratch_folder(spark)}/{uuid4().hex}"
+    with releasing_shuffles(spark):
+        rows.write.options(**STAGING_OPTIONS).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def staging_area(spark: SparkSession) -> Iterator[Stage]:
+    """A :func:`stage` function whose tables are removed at the end of the block."""
+    with Folder(spark, shared_folder(spark)).temporary("beaconry") as folder:
+        yield partial(stage, folder=folder)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each write as it ends, rather than at some later garbage collection."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
