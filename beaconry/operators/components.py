@@ -1,39 +1,36 @@
 """Connected components of a graph of any size.
 
 The graph is shrunk by randomised contraction (Boegeholz, Brand and Todor, "In-database connected
-component analysis", 2020), which takes a logarithmic number of passes even on long chains. Once
-the remaining edges are counted to fit one task, that task finishes them.
+component analysis", 2020) until no edge is left, which takes a logarithmic number of passes even
+on long chains. A node's edges are combined before each shuffle, so hubs need no special care.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from beaconry.operators.relational import ROWS_PER_TASK, aggregate, lookup
+from beaconry.operators.relational import aggregate, lookup
 from beaconry.storage.scratch import materialize
 
 
-def connected_components(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` that has an edge to another node a ``component``: the same one of its nodes.
 
-    Edges are the columns ``a`` and ``b``, both numbers or both texts, in any direction.
+    Edges are the columns ``a`` and ``b``, of one orderable type, in any direction.
     """
     contractions = []
     edges = _simplified(edges)
-    while edges.count() > rows_per_task:
+    while not edges.isEmpty():
         leaders = _leaders(edges, seed=len(contractions))
         contractions.append(leaders)
         for end in ("a", "b"):
             edges = lookup(edges, leaders.withColumnRenamed("node", end), [end], "inner")
             edges = edges.drop(end).withColumnRenamed("leader", end)
         edges = _simplified(edges)
+    if not contractions:
+        return edges.toDF("node", "component")
 
-    labels = _finish(edges)
+    labels = contractions.pop().toDF("node", "component")
     for leaders in reversed(contractions):
         labels = lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"]).selectExpr(
             "node", "coalesce(component, leader) AS component"
@@ -50,24 +47,3 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     drawn = f"least(struct(xxhash64({seed}, a) AS lot, a AS id), struct(xxhash64({seed}, b) AS lot, b AS id))"
     offers = edges.selectExpr("explode(array(a, b)) AS node", f"{drawn} AS drawn")
     return materialize(aggregate(offers, ["node"], "min(drawn).id AS leader"))
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        ends = pa.concat_arrays([batch[end] for end in ("a", "b") for batch in batches]).dictionary_encode()
-        # Numbering the nodes in their own order makes the labels independent of the order of the edges.
-        order = pc.sort_indices(ends.dictionary).to_numpy()
-        nodes = ends.dictionary.take(order)
-        a, b = np.argsort(order)[ends.indices.to_numpy()].reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch([nodes, nodes.take(root)], names=["node", "component"])
-
-    node_type = edges.schema["a"].dataType.simpleString()
-    return edges.coalesce(1).mapInArrow(label, f"node {node_type}, component {node_type}")

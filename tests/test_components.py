@@ -1,23 +1,20 @@
-"""Connected components, with and without contraction."""
+"""Connected components."""
 
 from __future__ import annotations
 
 import random
 
-import pytest
-
 from beaconry.operators.components import connected_components
 from tests.support import groups_of, linked_groups, table, tuples
 
 
-@pytest.mark.parametrize("rows_per_task", [40, 1_000_000])
-def test_chains_stars_and_scraps(spark, rows_per_task):
+def test_chains_stars_and_scraps(spark):
     dice = random.Random(5)
     chain = [(n, n + 1) for n in range(400)]
     star = [(1000, n) for n in range(1001, 1300)]
     scraps = [tuple(dice.sample(range(2000, 2400), 2)) for _ in range(220)]
     edges = [*chain, *star, *scraps, (1, 0)]
-    labels = tuples(connected_components(table(spark, "a bigint, b bigint", [*edges, (9999, 9999)]), rows_per_task))
+    labels = tuples(connected_components(table(spark, "a bigint, b bigint", [*edges, (9999, 9999)])))
     assert len(labels) == len(dict(labels))
     assert groups_of(labels) == linked_groups(edges)
 
