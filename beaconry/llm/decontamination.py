@@ -16,8 +16,8 @@ from math import ceil, comb, expm1
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beaconry.llm.documents import attach, bind, keyed_texts, windows
-from beaconry.operators.relational import aggregate
+from beaconry.llm.documents import attach, bind, document_key, keyed_texts, windows
+from beaconry.operators.relational import aggregate, free_name
 from beaconry.storage.scratch import stage, staging_area
 
 # The shingles of a test set are broadcast up to this many bytes, and shuffled beyond.
@@ -43,6 +43,15 @@ def find_contamination(
     return attach(docs, leaks, lambda found: {"leaks": F.coalesce(found["leaks"], F.array())})
 
 
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, width: int = 5, threshold: float = 0.5, miss_rate: float = 1e-4
+) -> DataFrame:
+    """The rows in which :func:`find_contamination` finds no leak, with their own columns only."""
+    key = free_name("key", docs)
+    leaking = _leaks(docs, benchmark, width, threshold, miss_rate).select(F.col("doc").alias(key))
+    return docs.join(leaking, document_key() == F.col(key), "anti")
+
+
 def _leaks(docs: DataFrame, benchmark: DataFrame, width: int, threshold: float, miss_rate: float) -> DataFrame:
     if not (0 < threshold <= 1 and 0 < miss_rate < 1):
         raise ValueError("threshold must lie in (0, 1] and miss_rate in (0, 1)")

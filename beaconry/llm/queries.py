@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from beaconry.llm.decontamination import find_contamination
 from beaconry.llm.documents import text
+from beaconry.llm.jaccard import near_duplicates
+from beaconry.llm.katz import KatzModel
+from beaconry.llm.line_dedup import dedup_lines
 from beaconry.llm.packing import pack_documents
 from beaconry.llm.quality import judge_quality
 from beaconry.llm.secret_scan import GENERIC_RULES, scan_secrets
+from beaconry.llm.substring_dedup import remove_repeats
 from beaconry.llm.token_counts import count_tokens
 from beaconry.llm.tokenizing import Tokenizer
 from beaconry.llm.urls import UrlRule, filter_urls
@@ -46,6 +50,44 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that occurred before, exactly or but for one word, and how many those were."""
+    return dedup_lines(read_table(spark, data_dir)).select("doc_id", "text", "n_exact_lines", "n_near_lines")
+
+
+def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 400 bytes that occur twice, and a digest of the rest."""
+    return remove_repeats(read_table(spark, data_dir), min_length=400).selectExpr(
+        "doc_id",
+        "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
+        "aggregate(repeats, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "bigint(size(repeats)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The families of documents that are linked by sharing nine tenths of their three-word shingles."""
+    found = near_duplicates(read_table(spark, data_dir), width=3, threshold=0.9)
+    return found.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
+def language_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's score under a model of the corpus itself, which does not see a seventh of it."""
+    docs = read_table(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    model = KatzModel.fit(docs.where(~held_out), scratch_folder(spark))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the generic rules found."""
     kinds = [rule.kind for rule in GENERIC_RULES]
