@@ -29,6 +29,9 @@ WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPACED_WORD = re.compile(f"[{WHITE_SPACE}]*+[^{WHITE_SPACE}]++|[{WHITE_SPACE}]++")
 # Up to here, all versions of Unicode agree on what is a letter or a digit.
 LAST_LATIN_LETTER = "\u024f"
+# SentencePiece writes a space as this mark.
+SPACE_MARK = "\u2581"
+MARKED_WORD = re.compile(f"[ {SPACE_MARK}]++[^ {SPACE_MARK}]*+")
 
 Encode = Callable[[str], np.ndarray]
 
@@ -60,44 +63,59 @@ class Tokenizer:
 
 @lru_cache(maxsize=1)
 def _load(tokenizer: Tokenizer) -> Encode:
-    if tokenizer.library == "sentencepiece":
-        processor = sentencepiece.SentencePieceProcessor(model_proto=tokenizer.content)
-        return lambda text: np.array(processor.encode(text), np.uint32)
-
-    library = tokenizers.Tokenizer.from_buffer(tokenizer.content)
-    library.no_truncation()
-    library.no_padding()
-    if ranks := _merge_ranks(json.loads(tokenizer.content)):
-        return _WordCache(library, ranks).encode
-    return lambda text: np.array(library.encode(text, add_special_tokens=False).ids, np.uint32)
+    return (_load_pieces if tokenizer.library == "sentencepiece" else _load_json)(tokenizer.content)
 
 
 class _WordCache(dict):
-    """Byte-level BPE that encodes each word once. Plain Latin words are merged by rank, which is several times faster."""
+    """Encodes each word once. That gives the ids of the whole text wherever no token reaches across words."""
 
-    def __init__(self, library: tokenizers.Tokenizer, ranks: dict[bytes, int]):
-        self._library = library
-        self._by_rank = tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
-        specials = [re.escape(token.content) for token in library.get_added_tokens_decoder().values()]
-        self._unusual = re.compile("|".join([f"[^\0-{LAST_LATIN_LETTER}]", *specials]))
+    def __init__(self, encode_word: Callable[[str], list[int]]):
+        self._encode_word = encode_word
 
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, SPACED_WORD.findall(text))), np.uint32)
+    def encode(self, words: list[str]) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.uint32)
 
     def __missing__(self, word: str) -> bytes:
-        short = len(word) <= LONGEST_CACHED_WORD
-        if short and not self._unusual.search(word):
-            ids = self._by_rank.encode_ordinary(word)
-        else:
-            ids = self._library.encode(word, add_special_tokens=False).ids
-        packed = array("I", ids).tobytes()
+        packed = array("I", self._encode_word(word)).tobytes()
         if len(self) >= CACHED_WORDS:
             self.clear()
-        if short:
+        if len(word) <= LONGEST_CACHED_WORD:
             self[word] = packed
         return packed
 
 
+def _load_pieces(content: bytes) -> Encode:
+    processor = sentencepiece.SentencePieceProcessor(model_proto=content)
+    probe = " a  \uff21\t"
+    only_marks_spaces = processor.normalize(probe) == f" {probe}".replace(" ", SPACE_MARK)
+    pieces = processor.id_to_piece(list(range(len(processor))))
+    if not only_marks_spaces or any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in pieces):
+        return lambda text: np.array(processor.encode(text), np.uint32)
+
+    # The library puts a space before whatever it is given, so a word goes in without its own first one.
+    cache = _WordCache(lambda word: processor.encode(word[1:]) or [processor.piece_to_id(SPACE_MARK)])
+    return lambda text: cache.encode(MARKED_WORD.findall(text and f" {text}"))
+
+
+def _load_json(content: bytes) -> Encode:
+    library = tokenizers.Tokenizer.from_buffer(content)
+    library.no_truncation()
+    library.no_padding()
+
+    def by_library(text: str) -> list[int]:
+        return library.encode(text, add_special_tokens=False).ids
+
+    if not (ranks := _merge_ranks(json.loads(content))):
+        return lambda text: np.array(by_library(text), np.uint32)
+
+    # Plain Latin words are merged by rank instead, with the same outcome and several times faster.
+    by_rank = tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    specials = [re.escape(token.content) for token in library.get_added_tokens_decoder().values()]
+    unusual = re.compile("|".join([f"(?s)^.{{{LONGEST_CACHED_WORD}}}", f"[^\0-{LAST_LATIN_LETTER}]", *specials]))
+    cache = _WordCache(lambda word: by_library(word) if unusual.search(word) else by_rank.encode_ordinary(word))
+    return lambda text: cache.encode(SPACED_WORD.findall(text))
+
+
 def _merge_ranks(spec: dict) -> dict[bytes, int] | None:
     """The id of each byte string, if this is plain byte-level BPE whose merges come in the order of their ids."""
     model, cutter, added = spec["model"], spec["pre_tokenizer"] or {}, spec["added_tokens"]
