@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from beaconry.functions.geo import HERE, Point, plane_azimuth, sphere_distance
 from beaconry.operators.nearest import nearest
 
-_DETAILS = ("name", "code", "iso2", "lon", "lat", "altitude", "style")
+_DETAILS = ("line_no", "name", "code", "iso2", "lon", "lat", "altitude", "style")
 
 
 def with_nearest_airport(places: DataFrame, airports: DataFrame) -> DataFrame:
     """Add the details of the nearest airport, and the distance and direction to it."""
     airport = Point.of("airport")
-    return nearest(places, airports.select("line_no", *_DETAILS), "airport").selectExpr(
+    return nearest(places, airports.select(*_DETAILS), "airport").selectExpr(
         "* EXCEPT (airport)",
         *(f"airport.{detail} AS airport_{detail}" for detail in _DETAILS),
         f"{sphere_distance(HERE, airport)} AS airport_distance",

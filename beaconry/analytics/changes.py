@@ -32,8 +32,15 @@ def findings(detected: DataFrame) -> DataFrame:
     return detected.where("event IS NOT NULL").drop("remembered")
 
 
-def next_memory(detected: DataFrame) -> DataFrame:
-    return detected.where("remembered").drop("event", "remembered")
+def next_memory(detected: DataFrame, former: DataFrame | None) -> DataFrame:
+    """The remembered rows with the ``event`` code that each has so far, which a detector does not take back in."""
+    memory = detected.where("remembered").drop("remembered")
+    if former is None:
+        return memory
+    codes = former.selectExpr("src_call", "ts", "event AS former_event")
+    return memory.join(codes, ["src_call", "ts"], "left").selectExpr(
+        "* EXCEPT (event, former_event)", "greatest(event, former_event) AS event"
+    )
 
 
 def station_status_changes(statuses: DataFrame, memory: DataFrame | None = None) -> DataFrame:

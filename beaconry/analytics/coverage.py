@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
-from beaconry.analytics.quality import NOMINAL_DISTANCE_M
-from beaconry.functions.beacons import COORDINATES, FROM_AIRCRAFT, FROM_KNOWN_AIRCRAFT, FROM_STATION, HAS_LOCATION
-from beaconry.functions.geo import Point, sphere_bearing, sphere_distance
-from beaconry.functions.time import DAY, MINUTE, SECOND, bucket, elapsed, micros, utc_date
-from beaconry.operators.relational import aggregate, lookup, of_greatest, union_all
+from beaconry.functions.beacons import (
+    COORDINATES,
+    FROM_AIRCRAFT,
+    FROM_KNOWN_AIRCRAFT,
+    FROM_STATION,
+    HAS_LOCATION,
+    NOT_ANONYMOUS,
+)
+from beaconry.functions.geo import Point, sphere_distance
+from beaconry.functions.time import DAY, HOUR, MINUTE, SECOND, bucket, elapsed, instant, micros, utc_date
+from beaconry.operators.relational import aggregate, lookup, of_greatest, of_least, union_all
 from beaconry.operators.sequences import asof_join, with_context, with_overlap
+from beaconry.storage.scratch import materialize
 
 SECTOR_DEGREES = 30
+CELLS_PER_DEGREE = 16
+MIN_OUTAGE = HOUR
 
 # A flood is at least this many receptions, each this late, with no longer pause between them.
 FLOOD_MIN_MESSAGES = 5
@@ -117,17 +128,73 @@ def reception_distances(positions: DataFrame) -> DataFrame:
     )
 
 
-def with_reception_geometry(positions: DataFrame, places: DataFrame) -> DataFrame:
-    """Work out bearing, distance and normalized quality from the ``places`` that the stations announced."""
-    distance = sphere_distance(_STATION, _SENDER)
-    computed = {
-        "bearing": sphere_bearing(_STATION, _SENDER),
-        "distance": distance,
-        # In free space a signal loses 20 dB over each tenfold distance.
-        "normalized_quality": f"signal_quality + 20 * log10({distance} / {NOMINAL_DISTANCE_M})",
-    }
-    return asof_join(positions, places, "receiver", "ts", "station").selectExpr(
-        *(f"{computed.get(column, column)} AS {column}" for column in positions.columns)
+def coverage_map(positions: DataFrame) -> DataFrame:
+    """For each map cell: how much is heard there, how low, and how much of it by only one station.
+
+    A beacon is what a sender sent at one time, however many stations heard it. Distinct values are
+    counted by grouping step by step, so the busiest cell never meets in one task before it is small.
+    """
+    cell = ["cell_x", "cell_y"]
+    receptions = positions.where(
+        f"{FROM_AIRCRAFT} AND {NOT_ANONYMOUS} AND plausibility = 0 AND receiver_ts IS NOT NULL"
+        " AND location.lon BETWEEN -180 AND 180 AND location.lat BETWEEN -90 AND 90"
+    ).selectExpr(
+        "*",
+        f"int(floor(location.lon * {CELLS_PER_DEGREE})) AS cell_x",
+        f"int(floor(location.lat * {CELLS_PER_DEGREE})) AS cell_y",
+    )
+    beacons = aggregate(
+        receptions,
+        [*cell, "src_call", "receiver_ts"],
+        "count(*) AS messages",
+        "min(receiver) = max(receiver) AS is_single",
+        "min(altitude) AS altitude",
+    )
+    traffic = aggregate(
+        beacons,
+        cell,
+        "sum(messages) AS messages",
+        "count(DISTINCT src_call) AS senders",
+        "count(*) AS beacons",
+        "count_if(is_single) AS single_beacons",
+        "min(altitude) AS altitude_min",
+    )
+    stations = aggregate(receptions, [*cell, "receiver"], "count(DISTINCT src_call, receiver_ts) AS heard")
+    best = aggregate(stations, cell, "count(*) AS receivers", *of_least(["-heard", "receiver"], "receiver", "heard"))
+    return traffic.join(best, cell).selectExpr(
+        *cell,
+        "messages",
+        "senders",
+        "receivers",
+        "beacons",
+        "single_beacons",
+        "receiver AS best_receiver",
+        "heard AS best_beacons",
+        "altitude_min",
+    )
+
+
+def outages(positions: DataFrame, statuses: DataFrame, as_of: datetime) -> DataFrame:
+    """The times in which a station sent nothing of its own for an hour or more, and what it relayed meanwhile.
+
+    No outage fits between the signs of life of one hour, so only each hour's first and last are put in order.
+    """
+    now = instant(as_of)
+    signs = union_all(feed.where(f"{FROM_STATION} AND ts < {now}").select("src_call", "ts") for feed in (positions, statuses))
+    hours = aggregate(signs, ["src_call", bucket("ts", MIN_OUTAGE)], "min(ts) AS first", "max(ts) AS ts_start")
+    next_sign = "lead(first) OVER (PARTITION BY src_call ORDER BY first)"
+    gaps = hours.selectExpr("src_call", "ts_start", f"coalesce({next_sign}, {now}) AS ts_end")
+    gaps = materialize(gaps.where(f"{elapsed('ts_start', 'ts_end')} >= {micros(MIN_OUTAGE)}"))
+
+    gap_days = gaps.selectExpr("*", f"explode(sequence({utc_date('ts_start')}, {utc_date('ts_end')})) AS day")
+    relayed = positions.where(FROM_AIRCRAFT).selectExpr("receiver AS src_call", "ts", f"{utc_date('ts')} AS day")
+    meanwhile = lookup(relayed, gap_days, ["src_call", "day"], "inner").where("ts > ts_start AND ts < ts_end")
+    counts = aggregate(meanwhile, ["src_call", "ts_start"], "count(*) AS receptions")
+    return gaps.join(counts, ["src_call", "ts_start"], "left").selectExpr(
+        *gaps.columns,
+        f"{elapsed('ts_start', 'ts_end')} / 1e6D AS duration_s",
+        f"ts_end = {now} AS is_open",
+        "coalesce(receptions, 0) AS receptions",
     )
 
 

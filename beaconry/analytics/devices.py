@@ -65,11 +65,23 @@ def audit(ddb: DataFrame, rules: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
+def address_blocks(ddb: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each registered device with the first listed address block that holds it, if any."""
+    return ddb.join(first_range(ddb, "address", blocks, "block"), "address", "left").selectExpr(
+        "address",
+        "address_type",
+        "block.row_no AS block_row_no",
+        "block.iso2 AS block_iso2",
+        "block.lower_limit",
+        "block.upper_limit",
+    )
+
+
 def audit_overview(audited: DataFrame) -> DataFrame:
     """The audit as it is shown to people, with all addresses that share a device's registration.
 
-    These lists grow with the square of a registration's holders. So they are added only on reading;
-    what is stored, and what other jobs use, is the count.
+    These lists grow with the square of a registration's holders. So other jobs use the audit
+    itself, which has just their count.
     """
     sharing = aggregate(
         audited.where("registration IS NOT NULL"),

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beaconry.analytics.airports import with_nearest_airport
 from beaconry.analytics.senders import days_to_expiry
 from beaconry.functions.beacons import FROM_STATION, HAS_LOCATION
 from beaconry.functions.labels import address_type_name, aircraft_type_name, flag, grade, model_category_name
@@ -22,12 +24,14 @@ OVERVIEW_PERIOD = 3 * DAY
 _CONSENTED = "NOT ddb_is_notrack AND NOT ddb_is_noident"
 _SIGNAL_GAUGES = ("noise", "senders_signal_quality", "good_senders_signal_quality")
 
+Selection = str | Collection[str] | None
 
-def only(rows: DataFrame, **selection: str | None) -> DataFrame:
-    """The rows with the selected value in each column; ``None`` selects all."""
-    for column, value in selection.items():
-        if value is not None:
-            rows = rows.where(F.col(column) == value)
+
+def only(rows: DataFrame, **selections: Selection) -> DataFrame:
+    """The rows with the selected value, or one of the selected values, in each column; ``None`` selects all."""
+    for column, selected in selections.items():
+        if selected is not None:
+            rows = rows.where(F.col(column).isin([selected] if isinstance(selected, str) else list(selected)))
     return rows
 
 
@@ -150,6 +154,26 @@ def receiver_overview(receivers: DataFrame, recent_statistics: DataFrame, as_of:
     )
 
 
+def stations_by_country(overview: DataFrame, nationalities: DataFrame) -> DataFrame:
+    """The lights of the stations that lie in a country, with its flag, numbered by name within each country."""
+    located = nationalities.where("iso2 IS NOT NULL").select("src_call", "iso2", "flag").join(overview, "src_call")
+    seq = "bigint(row_number() OVER (PARTITION BY iso2 ORDER BY src_call)) AS seq"
+    return located.selectExpr("src_call", "iso2", "flag", seq, *overview.drop("src_call").columns)
+
+
+def nearest_airports(senders: DataFrame, stations: DataFrame, airports: DataFrame) -> DataFrame:
+    """Everything that is known of the airport next to each sender and station; nothing for those without a place."""
+    sides = {"sender": senders, "receiver": stations}
+    places = union_all(rows.selectExpr(f"'{side}' AS side", "src_call", "lon", "lat") for side, rows in sides.items())
+    return with_nearest_airport(places, airports).selectExpr(
+        "side",
+        "src_call",
+        *(f"airport_{detail}" for detail in ("line_no", "name", "code", "iso2")),
+        f"{flag('airport_iso2')} AS airport_flag",
+        *(f"airport_{detail}" for detail in ("lon", "lat", "altitude", "style")),
+    )
+
+
 def receiver_annotations(statuses: DataFrame) -> DataFrame:
     """Server changes and reboots for station charts. A missing counter is no evidence of a reboot here."""
     order = ["ts", "receiver", "senders_messages"]

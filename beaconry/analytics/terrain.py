@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from beaconry.functions.beacons import HAS_LOCATION
 from beaconry.operators.raster import Raster
 
 
 def with_elevation(positions: DataFrame, terrain: Raster) -> DataFrame:
-    """Fill ``elevation`` where it is missing and the terrain is known. Everything else stays as it is."""
-    sampled = terrain.sample(positions, "IF(elevation IS NULL, location.lon, NULL)", "location.lat", "ground")
-    filled = "coalesce(elevation, ground) AS elevation"
-    return sampled.selectExpr(*(filled if column == "elevation" else column for column in positions.columns))
+    """Fill ``elevation`` where it is missing and the terrain is known. Other rows stay as they are, and unshuffled."""
+    is_open = f"elevation IS NULL AND {HAS_LOCATION}"
+    filled = terrain.sample(positions.where(is_open).drop("elevation"), "location.lon", "location.lat", "elevation")
+    return positions.where(f"NOT ({is_open})").unionByName(filled)

@@ -49,7 +49,11 @@ def _span(options: argparse.Namespace) -> Span:
 
 
 def _replay(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    ingest.ingest_archives(warehouse, follow_archives(warehouse.spark, options.folder)).awaitTermination()
+    if options.folder:
+        lines = follow_archives(warehouse.spark, options.folder)
+    else:
+        lines = follow_input(warehouse.spark, warehouse.data_dir, "beacon_log")
+    ingest.ingest_archives(warehouse, lines).awaitTermination()
 
 
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -93,7 +97,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--store", required=True, help="folder for the derived tables")
     parser.add_argument("--as-of", type=utc, default=datetime.now(UTC), help="time of the run (default: now)")
     parser.add_argument("--master", help="Spark master (default: as configured)")
-    parser.add_argument("--hourly", action="append", default=[], metavar="TABLE", help="split a new table by hour")
+    parser.add_argument("--hourly", action="append", default=[], metavar="TABLE", help="load a new table by hour")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, summary: str, run: Callable, ranged: bool = False) -> argparse.ArgumentParser:
@@ -113,7 +117,8 @@ def build_parser() -> argparse.ArgumentParser:
     command("registries", "reload the aircraft registries", lambda w, o: jobs.reload_registries(w))
     sub = command("ingest", "validate and store new beacons", lambda w, o: ingest.ingest_feeds(w, o.every))
     sub.add_argument("--every", **every)
-    command("replay", "parse and store archives of raw messages", _replay).add_argument("folder")
+    sub = command("replay", "parse and store archives of raw messages", _replay)
+    sub.add_argument("folder", nargs="?", help="text archives (default: beacon_log in the data folder)")
     command("uploads", "judge new uploads and store the accepted files", _uploads)
 
     sub = command("refresh", "bring job groups up to date", lambda w, o: schedule.refresh_groups(w, *o.groups))
@@ -127,6 +132,12 @@ def build_parser() -> argparse.ArgumentParser:
     command("receivers", "refresh the station overview", lambda w, o: jobs.update_receivers(w))
     sub = command("events", "detect the next interval's changes", lambda w, o: jobs.advance_change_logs(w, o.interval))
     sub.add_argument("--interval", **step)
+    sub = command(
+        "rollups",
+        "recompute the last buckets of rollups",
+        lambda w, o: jobs.refresh_rollups(w, [_ROLLUPS[name] for name in o.rollups]),
+    )
+    sub.add_argument("rollups", nargs="+", choices=_ROLLUPS)
     sub = command(
         "backfill",
         "recompute rollups for a past range",

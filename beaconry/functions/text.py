@@ -34,15 +34,6 @@ def captured(column: str, pattern: str, group: int = 1) -> str:
     return f"regexp_extract({column}, {_anchored(pattern)}, {group})"
 
 
-def all_captured(line: str, pattern: str, groups: int) -> str:
-    """An array of several groups of a pattern that must match a whole line; empty if it does not.
-
-    The pattern runs once, instead of once per group.
-    """
-    one_per_line = quote("".join(f"\n${group}" for group in range(1, groups + 1)))
-    return f"slice(split(regexp_replace({line}, {_anchored(pattern)}, {one_per_line}), '\\n'), 2, {groups})"
-
-
 def found(column: str, pattern: str, group: int = 1) -> str:
     """A group of the leftmost match of a pattern; null if there is none."""
     return f"nullif(regexp_extract({column}, {quote(pattern)}, {group}), '')"

@@ -139,11 +139,11 @@ class Span:
 ALWAYS = Span()
 
 
-def merge_spans(spans: Iterable[Span]) -> list[Span]:
-    """The same time as sorted spans that neither overlap nor touch."""
+def merge_spans(spans: Iterable[Span], bridging: timedelta = timedelta(0)) -> list[Span]:
+    """The same time as sorted spans that neither overlap nor touch, with gaps of up to ``bridging`` closed."""
     merged: list[Span] = []
     for span in sorted(span for span in spans if not span.is_empty):
-        if merged and span.start <= merged[-1].end:
+        if merged and span.start - merged[-1].end <= bridging:
             merged[-1] = Span(merged[-1].start, max(merged[-1].end, span.end))
         else:
             merged.append(span)

@@ -15,8 +15,8 @@ class Raster:
     """Tiles of square cells, prepared for many lookups.
 
     Tiles have ``rid``, the corner ``west`` and ``north``, ``cell_size``, ``width``, ``height`` and
-    their ``cells`` row by row. A raster of measured small size is broadcast, so that the points
-    are not shuffled at all; a larger one is joined one tile row at a time.
+    their ``cells`` row by row. The index of the tiles and their cells are each broadcast if measured
+    to be small. Larger cells are joined one tile row at a time, which shuffles the points once.
     """
 
     def __init__(self, tiles: DataFrame, broadcast_bytes: int = BROADCAST_BYTES):
@@ -44,8 +44,10 @@ class Raster:
             "posexplode(transform(sequence(1, size(cells), width), start -> slice(cells, start, width)))"
             " AS (cell_row, strip)",
         )
-        if (cell_bytes or 0) + index_bytes <= broadcast_bytes:
-            self._index, self._strips = F.broadcast(self._index), F.broadcast(self._strips)
+        if index_bytes <= broadcast_bytes:
+            self._index = F.broadcast(self._index)
+        if (cell_bytes or 0) <= broadcast_bytes:
+            self._strips = F.broadcast(self._strips)
 
     def _square(self, coordinate: str) -> str:
         return f"floor(greatest(-180D, least(180D, {coordinate})) / {self._side}D)"
@@ -67,7 +69,13 @@ class Raster:
         addressed = (
             lookup(placed, self._index, ["square_x", "square_y"])
             .selectExpr("* EXCEPT (tiles)", f"get(filter(tiles, tile -> {covers}), 0) AS tile")
-            .selectExpr("* EXCEPT (tile)", "tile.rid", f"int({row}) AS cell_row", f"int({column}) AS cell_column")
+            .selectExpr(
+                "* EXCEPT (tile)",
+                "tile.rid",
+                # Points without a tile match nothing, and must not all go to one task for that.
+                f"coalesce(int({row}), hash(point_x, point_y)) AS cell_row",
+                f"int({column}) AS cell_column",
+            )
         )
         return lookup(addressed, self._strips, ["rid", "cell_row"]).selectExpr(
             *points.columns, f"nullif(int(get(strip, cell_column)), {NO_DATA}) AS {name}"

@@ -74,10 +74,11 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
 def expand_copies(rows: DataFrame, chunk: int = 10_000) -> DataFrame:
     """Repeat each row ``copies`` times, numbered by ``copy`` from 1.
 
-    A row with very many copies is first cut into chunks, which are spread over the cluster.
+    Only the rare row with very many copies is shuffled: it is cut into chunks, which are spread over the cluster.
     """
-    chunks = rows.selectExpr("*", f"explode(sequence(0L, copies - 1, {chunk}L)) AS skipped")
-    return chunks.repartition(*chunks.columns).selectExpr(
+    few = rows.where(f"copies <= {chunk}").selectExpr("*", "0L AS skipped")
+    many = rows.where(f"copies > {chunk}").selectExpr("*", f"explode(sequence(0L, copies - 1, {chunk}L)) AS skipped")
+    return few.union(many.repartition(*many.columns)).selectExpr(
         "* EXCEPT (skipped)", f"explode(sequence(skipped + 1, least(skipped + {chunk}, copies))) AS copy"
     )
 
@@ -89,9 +90,3 @@ def computed_once(**columns: str) -> str:
     large for the JVM to compile. It does not look through a generator.
     """
     return f"inline(array(struct({', '.join(f'{value} AS {name}' for name, value in columns.items())})))"
-
-
-def spread_scan(rows: DataFrame, by: str) -> DataFrame:
-    """Shuffle a file scan by an expression if it has too few splits to keep the cluster busy."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if 2 * rows.rdd.getNumPartitions() > cores else rows.repartition(cores, F.expr(by))

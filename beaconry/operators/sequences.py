@@ -12,17 +12,14 @@ from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from beaconry.functions.time import DAY, HOUR, bucket, shifted
-from beaconry.operators.relational import aggregate, union_all
+from beaconry.operators.relational import aggregate, lookup, union_all
 
 # The length of a slice wherever it does not depend on the load.
 FIXED_SLICE = HOUR
-# A slice with more rows is cut into parts: enough to keep a cluster busy, but so few that their edges stay little.
+# A slice with more rows is cut into parts.
 SLICE_ROWS = 100_000
-_MOST_PARTS = 2_000
-_MOST_CROWDED_SLICES = 100_000
 
 
 class Sliced(NamedTuple):
@@ -46,14 +43,8 @@ _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def _crowded(slices: DataFrame, slice_rows: int) -> DataFrame:
-    """The slices whose ``load`` is too much for one task, with the number of ``parts`` that each needs.
-
-    The limit bounds the broadcast. A slice that misses it stays whole, with the same result; with
-    so many slices above it, it can hold only a tiny share of all rows.
-    """
-    heaviest = slices.where(f"load > {slice_rows}").orderBy(F.desc("load"), *slices.columns)
-    parts = f"least(ceil(load / {slice_rows}), {_MOST_PARTS}) AS parts"
-    return F.broadcast(heaviest.limit(_MOST_CROWDED_SLICES).selectExpr("*", parts))
+    """The slices whose ``load`` is too much for one task, with the number of ``parts`` that each needs."""
+    return slices.where(f"load > {slice_rows}").selectExpr("*", f"ceil(load / {slice_rows}) AS parts")
 
 
 def in_slices(
@@ -73,11 +64,8 @@ def in_slices(
     )
     step = "(busy_until - busy_from) DIV parts + 1"
     part = f"timestamp_micros(unix_micros({time}) - pmod(unix_micros({time}) - busy_from, {step}))"
-    return (
-        rows.selectExpr("*", day)
-        .join(_crowded(loads, slice_rows), [*keys, "slice_day"], "left")
-        .selectExpr(*rows.columns, f"greatest({part}, slice_day) AS slice")
-    )
+    counted = lookup(rows.selectExpr("*", day), _crowded(loads, slice_rows), [*keys, "slice_day"])
+    return counted.selectExpr(*rows.columns, f"greatest({part}, slice_day) AS slice")
 
 
 def with_context(
@@ -194,10 +182,11 @@ def asof_join(
         .selectExpr(*where, f"{name}.{time} AS {time}", name, "false AS is_probe")
     )
     crowded = _crowded(slices, slice_rows)
-    one_lane = "pmod(spark_partition_id(), coalesce(parts, 1)) AS lane"
+    probes = probes.selectExpr("*", "spark_partition_id() AS origin")
+    one_lane = "pmod(origin, coalesce(parts, 1)) AS lane"
     all_lanes = "explode(sequence(0, coalesce(parts, 1) - 1)) AS lane"
     timeline = union_all(
-        side.join(crowded, where, "left").selectExpr("*", lanes)
+        lookup(side, crowded, where).selectExpr("*", lanes)
         for side, lanes in [(probes, one_lane), (marks.unionByName(inherited), all_lanes)]
     )
     latest = f"last({name}, true) OVER {_window([*where, 'lane'], [time, 'is_probe'], _SO_FAR)}"

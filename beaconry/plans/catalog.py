@@ -20,21 +20,23 @@ from beaconry.analytics import (
     senders,
     status_rollups,
     takeoffs,
+    terrain,
 )
 from beaconry.functions.beacons import FROM_AIRCRAFT, STATION_PROTOCOL
 from beaconry.functions.time import DAY, FIVE_MINUTES, HOUR, MICROSECOND, QUARTER_HOUR, WEEK, Span
-from beaconry.operators.upsert import KEEP_STORED, REPLACE, raise_only, replace_if_greater, replace_only
+from beaconry.operators.raster import Raster
+from beaconry.operators.upsert import KEEP_STORED, REPLACE, OnConflict, raise_only, replace_only
+from beaconry.plans.inputs import BySendingTime, Feed, Raw
 from beaconry.plans.tables import (
-    BY_DAY,
-    BY_WEEK,
+    DAILY,
+    HOURLY,
     AsOf,
     ChangeLog,
     During,
-    Feed,
+    FilledIn,
     IfStored,
     Input,
     Load,
-    Raw,
     Rollup,
     Snapshot,
     Table,
@@ -66,6 +68,12 @@ FIRMWARE_EXPIRY = Load(lookups.firmware_expiry, (_LOOKUP_LINES,), name="flarm_ex
 HARDWARE_MODELS = Load(lookups.hardware_models, (_LOOKUP_LINES,), name="flarm_hardware")
 CURATED_EQUIPMENT = Load(lookups.station_equipment, (_LOOKUP_LINES,), name="receiver_setup")
 TERRAIN = Load(lambda tiles: tiles, (Raw("elevations"),), name="elevations")
+POSITIONS_WITH_ELEVATION = FilledIn(
+    lambda positions, tiles: terrain.with_elevation(positions, Raster(tiles)),
+    (POSITIONS, TERRAIN),
+    name=POSITIONS.name,
+    layout=POSITIONS.layout,
+)
 
 # Aircraft registries
 
@@ -74,8 +82,9 @@ OPENSKY = Load(registries.opensky, (Raw("opensky_import"),), name="opensky")
 WEGLIDE = Load(registries.weglide, (Raw("weglide_import"),), name="weglide")
 FLARMNET = Load(registries.flarmnet, (Raw("flarmnet_import"),), name="flarmnet")
 COMBINED_REGISTRY = Snapshot(registries.combined, (DDB, OPENSKY, WEGLIDE, FLARMNET), name="registration_joined")
-DEVICE_AUDIT = Snapshot(devices.audit, (DDB, REGISTRATION_RULES, ADDRESS_BLOCKS), name="ddb_joined", shared=True)
-DEVICE_OVERVIEW = View(devices.audit_overview, (DEVICE_AUDIT,))
+DEVICE_AUDIT = Snapshot(devices.audit, (DDB, REGISTRATION_RULES, ADDRESS_BLOCKS), name="device_audit", shared=True)
+DEVICE_OVERVIEW = Snapshot(devices.audit_overview, (DEVICE_AUDIT,), name="ddb_joined")
+DEVICE_BLOCKS = View(devices.address_blocks, (DDB, ADDRESS_BLOCKS))
 
 # Rollups
 
@@ -84,7 +93,7 @@ LOOKBACKS = {FIVE_MINUTES: HOUR, QUARTER_HOUR: 2 * HOUR, HOUR: 8 * HOUR, DAY: 8
 
 
 def _rollup(build: Callable[[DataFrame], DataFrame], source: Input, width: timedelta) -> Rollup:
-    layout = BY_DAY if width < HOUR else BY_WEEK
+    layout = {HOUR: Layout("ts", WEEK, HOUR), DAY: DAILY}.get(width, HOURLY)
     return Rollup(build, (source,), name=build.__name__, layout=layout, width=width, lookback=LOOKBACKS[width])
 
 
@@ -119,7 +128,7 @@ STATION_STATUS_CHANGES = ChangeLog(
     changes.station_status_changes,
     (STATUSES,),
     name="events_receiver_status",
-    layout=BY_WEEK,
+    layout=DAILY,
     reads=changes.STATUS_INPUT,
     on_conflict=replace_only("senders_messages"),
 )
@@ -127,7 +136,7 @@ STATION_MOVES = ChangeLog(
     changes.station_moves,
     (POSITIONS,),
     name="events_receiver_position",
-    layout=BY_WEEK,
+    layout=DAILY,
     reads=changes.MOVE_INPUT,
     on_conflict=KEEP_STORED,
 )
@@ -136,7 +145,7 @@ SENDER_RECONFIGURATIONS = ChangeLog(
     changes.sender_reconfigurations,
     (POSITIONS,),
     name="events_sender_position",
-    layout=BY_WEEK,
+    layout=DAILY,
     reads=changes.CONFIGURATION_INPUT,
     on_conflict=raise_only("event"),
 )
@@ -145,26 +154,27 @@ SENDER_RECONFIGURATIONS = ChangeLog(
 
 TAKEOFF_EVENTS = Upserted(
     takeoffs.detect,
-    (POSITIONS,),
+    (BySendingTime(POSITIONS),),
     name="events_takeoff",
-    layout=Layout("receiver_ts", WEEK),
+    layout=Layout("receiver_ts", WEEK, DAY),
     shared=True,
     keys=("src_call", "receiver_ts"),
     on_conflict=raise_only("event"),
-    overlap=FIVE_MINUTES,
+    margin=takeoffs.INFLUENCE,
 )
-# Delayed beacons bring events that lie hours back, hence the long overlap.
 MOVEMENTS = Upserted(
     takeoffs.at_airports,
     (TAKEOFF_EVENTS, AIRPORTS),
     name="takeoffs",
-    layout=Layout("receiver_ts", WEEK),
+    layout=Layout("receiver_ts", WEEK, DAY),
     shared=True,
     keys=("src_call", "receiver_ts"),
     on_conflict=replace_only("event"),
-    overlap=DAY,
+    margin=takeoffs.INFLUENCE,
+)
+LOGBOOK = Snapshot(
+    flights.logbook, (MOVEMENTS,), name="flight_logbook", layout=Layout("event_ts", WEEK, DAY), shared=True
 )
-LOGBOOK = Snapshot(flights.logbook, (MOVEMENTS,), name="flight_logbook", layout=Layout("event_ts", WEEK), shared=True)
 
 # Reception
 
@@ -172,10 +182,9 @@ CONFIRMATIONS = Upserted(
     confirmations.confirmations,
     (POSITIONS,),
     name="confirmations_1d",
-    layout=BY_WEEK,
+    layout=DAILY,
     keys=("ts", "receiver1", "receiver2", "altitude_delta"),
     on_conflict=replace_only("messages"),
-    overlap=HOUR,
     whole_days=True,
     margin=confirmations.ARRIVAL_SLACK + MICROSECOND,
 )
@@ -183,27 +192,30 @@ RECORDS = Upserted(
     ranking.records,
     (POSITIONS_5M,),
     name="records_1d",
-    layout=BY_WEEK,
+    layout=DAILY,
     shared=True,
     keys=("ts", "src_call", "receiver"),
-    on_conflict=replace_if_greater("distance_max"),
-    overlap=HOUR,
+    on_conflict=OnConflict(when=ranking.BEATS_RECORD),
     whole_days=True,
 )
-SENDER_QUALITIES = Snapshot(quality.sender_relative_qualities, (RECORDS,), name="sender_relative_qualities")
-RECEIVER_QUALITIES = Snapshot(quality.receiver_relative_qualities, (RECORDS,), name="receiver_relative_qualities")
+SENDER_QUALITIES = Snapshot(
+    quality.sender_relative_qualities, (RECORDS,), name="sender_relative_qualities", layout=DAILY, by_day=True
+)
+RECEIVER_QUALITIES = Snapshot(
+    quality.receiver_relative_qualities, (RECORDS,), name="receiver_relative_qualities", layout=DAILY, by_day=True
+)
 
 # Receivers
 
 RECEIVERS = Snapshot(receivers.latest, (SIGHTINGS, _OWN_POSITIONS, _HEARTBEATS), name="receivers", shared=True)
-_STATIONS = View(receivers.reporting, (RECEIVERS,))
-NATIONALITIES = Snapshot(receivers.nationalities, (_STATIONS, COUNTRIES), name="receiver_countries")
-RECEIVER_SITES = Snapshot(receivers.sites, (_STATIONS, NATIONALITIES, AIRPORTS), name="receiver_sites")
-RECEIVER_EQUIPMENT = View(receivers.equipment, (_STATIONS, RECEIVER_SETUP_1H, CURATED_EQUIPMENT))
+STATIONS = View(receivers.reporting, (RECEIVERS,))
+NATIONALITIES = Snapshot(receivers.nationalities, (STATIONS, COUNTRIES), name="receiver_countries")
+RECEIVER_SITES = Snapshot(receivers.sites, (STATIONS, NATIONALITIES, AIRPORTS), name="receiver_sites")
+RECEIVER_EQUIPMENT = View(receivers.equipment, (STATIONS, RECEIVER_SETUP_1H, CURATED_EQUIPMENT))
 RECEIVER_HEALTH = View(
     receivers.health,
     (
-        _STATIONS,
+        STATIONS,
         recent(STATISTICS_RECEIVER_15M, receivers.HEALTH_PERIOD),
         recent(STATUSES, receivers.HEALTH_PERIOD),
         AS_OF,
@@ -212,7 +224,7 @@ RECEIVER_HEALTH = View(
 RECEIVERS_JOINED = Snapshot(
     receivers.overview,
     (
-        _STATIONS,
+        STATIONS,
         RECEIVER_SITES,
         RECEIVER_EQUIPMENT,
         RECEIVER_HEALTH,
@@ -225,11 +237,10 @@ DAILY_SCORES = Upserted(
     ranking.daily_scores,
     (RECORDS, ONLINE_RECEIVER_1D, STATION_MOVES),
     name="rankings_1d",
-    layout=BY_WEEK,
+    layout=DAILY,
     shared=True,
     keys=("ts", "receiver"),
     on_conflict=REPLACE,
-    overlap=2 * DAY,
     whole_days=True,
 )
 LEAGUE_TABLE = Snapshot(ranking.league_table, (DAILY_SCORES, NATIONALITIES), name="receiver_ranking")

@@ -1,27 +1,30 @@
-"""The dashboards' tables, read from a warehouse. Every filter is optional; the default is everything."""
+"""The dashboards' tables, read from a warehouse without writing to it.
+
+Every filter is optional, and takes one value or a list of them. The default is everything.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from beaconry.analytics import reports
-from beaconry.analytics.reports import only
+from beaconry.analytics.reports import Selection, only
 from beaconry.functions.time import ALWAYS, DAY, Span
 from beaconry.plans import catalog
 from beaconry.plans.tables import recent
 from beaconry.plans.warehouse import Warehouse
 
 
-def airport_fleet(warehouse: Warehouse, country: str | None = None, airport: str | None = None) -> DataFrame:
+def airport_fleet(warehouse: Warehouse, country: Selection = None, airport: Selection = None) -> DataFrame:
     fleet = reports.airport_fleet(*warehouse.prepare(catalog.SENDER_DEVICES, catalog.SENDER_WHEREABOUTS))
     return only(fleet, airport_iso2=country, airport_name=airport)
 
 
-def ddb_consistency(warehouse: Warehouse, registration: str | None = None) -> DataFrame:
+def ddb_consistency(warehouse: Warehouse, registration: Selection = None) -> DataFrame:
     return only(reports.ddb_consistency(*warehouse.prepare(catalog.SENDER_DEVICES)), registration=registration)
 
 
-def registration_matrix(warehouse: Warehouse, registration: str | None = None) -> DataFrame:
+def registration_matrix(warehouse: Warehouse, registration: Selection = None) -> DataFrame:
     return only(reports.registration_matrix(*warehouse.prepare(catalog.SENDER_DEVICES)), registration=registration)
 
 
@@ -29,7 +32,7 @@ def visibility(warehouse: Warehouse) -> DataFrame:
     return reports.visibility(*warehouse.prepare(catalog.SENDER_DEVICES), warehouse.as_of)
 
 
-def registry_entries(warehouse: Warehouse, sender: str | None = None) -> DataFrame:
+def registry_entries(warehouse: Warehouse, sender: Selection = None) -> DataFrame:
     return only(reports.registry_entries(*warehouse.prepare(catalog.SENDER_IDENTITIES)), src_call=sender)
 
 
@@ -38,28 +41,40 @@ def selectors(warehouse: Warehouse) -> DataFrame:
     return reports.selectors(*warehouse.prepare(*sources))
 
 
-def receiver_overview(warehouse: Warehouse, station: str | None = None) -> DataFrame:
+def receiver_overview(warehouse: Warehouse, station: Selection = None) -> DataFrame:
     sources = (catalog.RECEIVERS, recent(catalog.STATISTICS_RECEIVER_15M, reports.OVERVIEW_PERIOD))
     return only(reports.receiver_overview(*warehouse.prepare(*sources), warehouse.as_of), src_call=station)
 
 
-def receiver_annotations(warehouse: Warehouse, station: str | None = None, span: Span = ALWAYS) -> DataFrame:
+def country_receivers(warehouse: Warehouse, country: Selection = None, station: Selection = None) -> DataFrame:
+    statistics = recent(catalog.STATISTICS_RECEIVER_15M, reports.OVERVIEW_PERIOD)
+    nationalities, *sources = warehouse.prepare(catalog.NATIONALITIES, catalog.RECEIVERS, statistics)
+    chosen = only(nationalities, iso2=country, src_call=station)
+    return reports.stations_by_country(reports.receiver_overview(*sources, warehouse.as_of), chosen)
+
+
+def nearest_airports(warehouse: Warehouse, name: Selection = None) -> DataFrame:
+    senders, stations, airports = warehouse.prepare(catalog.SENDERS, catalog.STATIONS, catalog.AIRPORTS)
+    return reports.nearest_airports(only(senders, src_call=name), only(stations, src_call=name), airports)
+
+
+def receiver_annotations(warehouse: Warehouse, station: Selection = None, span: Span = ALWAYS) -> DataFrame:
     return reports.receiver_annotations(only(warehouse.read(catalog.STATUSES, span), src_call=station))
 
 
-def latest_gauges(warehouse: Warehouse, station: str | None = None, span: Span = ALWAYS) -> DataFrame:
+def latest_gauges(warehouse: Warehouse, station: Selection = None, span: Span = ALWAYS) -> DataFrame:
     return reports.latest_gauges(only(warehouse.read(catalog.STATUSES, span), src_call=station))
 
 
-def quality_series(warehouse: Warehouse, station: str | None = None, span: Span = ALWAYS) -> DataFrame:
+def quality_series(warehouse: Warehouse, station: Selection = None, span: Span = ALWAYS) -> DataFrame:
     days = span.covering(DAY)
     sightings, statuses = warehouse.read(catalog.SIGHTINGS, days), warehouse.read(catalog.STATUSES, days)
     return only(reports.quality_series(sightings, statuses), receiver=station)
 
 
-def signal_readings(warehouse: Warehouse, station: str | None = None, span: Span = ALWAYS) -> DataFrame:
+def signal_readings(warehouse: Warehouse, station: Selection = None, span: Span = ALWAYS) -> DataFrame:
     return reports.signal_readings(only(warehouse.read(catalog.STATUSES, span), src_call=station))
 
 
-def tracks(warehouse: Warehouse, sender: str | None = None, span: Span = ALWAYS) -> DataFrame:
+def tracks(warehouse: Warehouse, sender: Selection = None, span: Span = ALWAYS) -> DataFrame:
     return reports.tracks(only(warehouse.read(catalog.POSITIONS, span), src_call=sender))

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 
 from beaconry.analytics import takeoffs
 from beaconry.analytics.terrain import with_elevation
-from beaconry.functions.time import ALWAYS, DAY, MICROSECOND, Span, from_micros, merge_spans
+from beaconry.functions.time import ALWAYS, DAY, Span, merge_spans
 from beaconry.operators.raster import Raster
 from beaconry.plans import catalog
-from beaconry.plans.tables import Rollup
-from beaconry.plans.warehouse import Warehouse
+from beaconry.plans.tables import Rollup, Table, Upserted
+from beaconry.plans.warehouse import Job, Warehouse
 from beaconry.sources.geography import with_timezones
 from beaconry.storage.table import StoredTable
 
@@ -54,8 +54,8 @@ def assign_timezones(warehouse: Warehouse) -> Written:
 
 def reload_registries(warehouse: Warehouse) -> Written:
     """Reload the four registries and their combined table, and the device audit if the store has one."""
-    audit = [catalog.DEVICE_AUDIT] if warehouse.stored(catalog.DEVICE_AUDIT).exists() else []
-    return warehouse.refresh(*REGISTRY_TABLES, *audit)
+    audits = [table for table in (catalog.DEVICE_AUDIT, catalog.DEVICE_OVERVIEW) if warehouse.stored(table).exists()]
+    return warehouse.refresh(*REGISTRY_TABLES, *audits)
 
 
 def advance_change_logs(warehouse: Warehouse, interval: timedelta | None = DAY) -> Written:
@@ -91,25 +91,31 @@ def update_takeoff_events(source: DataFrame, target: StoredTable, span: Span = A
 
 
 def update_movements(warehouse: Warehouse, span: Span = ALWAYS) -> Written:
-    """Detect take-offs and landings in the beacons that arrived within a span, and place them at airports."""
-    # Airports get their time zones only when those are loaded.
-    geography = [catalog.TIMEZONES, catalog.AIRPORTS] if warehouse.missing(catalog.TIMEZONES) else []
-    written = warehouse.refresh(catalog.TAKEOFF_EVENTS, *geography, span=span)
-    return written | warehouse.refresh(catalog.MOVEMENTS, span=_beacon_times(warehouse, span))
-
+    """Detect the take-offs and landings that the arrivals of a span have a say in, and place them at airports.
 
-def _beacon_times(warehouse: Warehouse, arrivals: Span) -> Span:
-    """When the beacons that arrived within a span were sent, which may be hours earlier."""
-    if arrivals == ALWAYS:
-        return ALWAYS
-    beacons = warehouse.read(catalog.POSITIONS, arrivals)
-    first, last = beacons.selectExpr("unix_micros(min(receiver_ts))", "unix_micros(max(receiver_ts))").first()
-    return arrivals if first is None else Span(from_micros(first), from_micros(last) + MICROSECOND)
+    Each is judged with all the beacons around it, so adjacent spans together give what one run gives.
+    """
+    return warehouse.run(_movement_jobs(warehouse, span))
 
 
 def update_logbook(warehouse: Warehouse, span: Span = ALWAYS) -> Written:
     """Take the beacons that arrived within a span all the way to the logbook."""
-    return update_movements(warehouse, span) | warehouse.refresh(catalog.LOGBOOK)
+    pairing = {catalog.LOGBOOK: partial(catalog.LOGBOOK.refresh, warehouse)}
+    return warehouse.run(_movement_jobs(warehouse, span) | pairing)
+
+
+def _movement_jobs(warehouse: Warehouse, arrivals: Span) -> dict[Table, Job]:
+    sent = catalog.TAKEOFF_EVENTS.affected(warehouse, [arrivals]) or [arrivals]
+
+    def refresh(table: Upserted) -> int:
+        return sum(table.refresh(warehouse, span) for span in sent)
+
+    jobs = {table: partial(refresh, table) for table in (catalog.TAKEOFF_EVENTS, catalog.MOVEMENTS)}
+    # Airports get their time zones only when those are loaded.
+    if warehouse.missing(catalog.TIMEZONES):
+        for table in (catalog.TIMEZONES, catalog.AIRPORTS):
+            jobs[table] = partial(table.refresh, warehouse, on_demand=True)
+    return jobs
 
 
 def update_senders(warehouse: Warehouse) -> Written:
@@ -139,10 +145,13 @@ def backfill(warehouse: Warehouse, rollups: Sequence[Rollup], span: Span, step:
 
 
 def fill_elevations(warehouse: Warehouse, span: Span = ALWAYS, step: timedelta | None = DAY) -> Written:
-    """Fill the missing terrain height of the stored positions within a span, saving after each step."""
+    """Fill the missing terrain height of the stored positions within a span, saving after each step.
+
+    An update rewrites whole hours, so steps are rounded up to those, and each hour is written once.
+    """
     positions = warehouse.stored(catalog.POSITIONS)
-    terrain = Raster(warehouse.read(catalog.TERRAIN))
-    occupied = merge_spans(span & period for period in positions.periods())
-    for piece in [span] if step is None else (piece for part in occupied for piece in part.steps(step)):
-        positions.update(piece, partial(with_elevation, terrain=terrain))
+    terrain, grain = Raster(warehouse.read(catalog.TERRAIN)), positions.layout.grain
+    occupied = merge_spans(span.covering(grain) & period for period in positions.periods())
+    for piece in [span] if step is None else (piece for part in occupied for piece in part.steps(step + -step % grain)):
+        positions.update(piece & span, partial(with_elevation, terrain=terrain))
     return {catalog.POSITIONS.name: None}

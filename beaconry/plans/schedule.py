@@ -6,13 +6,14 @@ from datetime import timedelta
 from functools import partial
 from typing import NamedTuple
 
-from beaconry.functions.time import ALWAYS, DAY, FIVE_MINUTES, HOUR, MINUTE, QUARTER_HOUR, utc
+from pyspark.sql import DataFrame
+
+from beaconry.functions.time import DAY, FIVE_MINUTES, HOUR, MINUTE, QUARTER_HOUR
 from beaconry.plans import catalog, jobs
+from beaconry.plans.concurrency import run_jobs
 from beaconry.plans.tables import Table
 from beaconry.plans.warehouse import Warehouse
 
-_LAST_RUN = "scheduled_as_of"
-
 
 class Group(NamedTuple):
     """Tables that are refreshed together, and how often that is worth doing."""
@@ -22,7 +23,8 @@ class Group(NamedTuple):
 
 
 GROUPS = {
-    "registries": Group(DAY, (*jobs.REGISTRY_TABLES, catalog.DEVICE_AUDIT)),
+    "registries": Group(DAY, (*jobs.REGISTRY_TABLES, catalog.DEVICE_AUDIT, catalog.DEVICE_OVERVIEW)),
+    "elevations": Group(10 * MINUTE, (catalog.POSITIONS_WITH_ELEVATION,)),
     "rollups_5m": Group(FIVE_MINUTES, (catalog.POSITIONS_5M,)),
     "rollups_15m": Group(
         QUARTER_HOUR, (catalog.STATISTICS_RECEIVER_15M, catalog.ORIGINAL_ADDRESS_15M, catalog.STATUSES_15M)
@@ -70,19 +72,23 @@ GROUPS = {
 def refresh_groups(warehouse: Warehouse, *groups: str) -> jobs.Written:
     """Refresh the named groups, by default all, for the warehouse's ``as_of``.
 
-    A table's first run covers the whole history and later runs what is new since. Each table notes
-    the run it has completed, so calling again with the same ``as_of`` does only what is left. Static
-    data is loaded where it is missing.
+    A table's first run covers the whole history, and later runs what has arrived since, however late.
+    Each table notes the run it has completed, so calling again does only what is left. Static data is
+    loaded where it is missing.
     """
-    work = {table: partial(table.refresh, warehouse) for table in warehouse.missing(*jobs.STATIC_TABLES)}
-    for table in (table for group in groups or GROUPS for table in GROUPS[group].tables):
-        last_run = warehouse.stored(table).progress().get(_LAST_RUN)
-        if last_run is None or utc(last_run) < warehouse.as_of:
-            work[table] = partial(_catch_up, warehouse, table, last_run)
-    return warehouse.run(work)
+    static = {table: partial(table.refresh, warehouse) for table in warehouse.missing(*jobs.STATIC_TABLES)}
+    return warehouse.catch_up(*(table for group in groups or GROUPS for table in GROUPS[group].tables), also=static)
 
 
-def _catch_up(warehouse: Warehouse, table: Table, last_run: str | None) -> int | None:
-    written = table.refresh(warehouse, ALWAYS if last_run is None else table.span_since(warehouse, utc(last_run)))
-    warehouse.stored(table).note({_LAST_RUN: warehouse.as_of.isoformat()})
-    return written
+def take_in(warehouse: Warehouse, delivery: int, positions: DataFrame, statuses: DataFrame) -> jobs.Written:
+    """Add new rows to the stored feeds as they are, and run the whole schedule.
+
+    Deliveries are numbered upwards. One that a feed already holds is not added again, so the call can be repeated.
+    """
+    appends = {
+        feed: partial(feed.deliver, warehouse, rows, {"last_taken_in": delivery})
+        for feed, rows in [(catalog.POSITIONS, positions), (catalog.STATUSES, statuses)]
+        if warehouse.stored(feed).progress().get("last_taken_in", delivery - 1) < delivery
+    }
+    run_jobs(warehouse.spark, appends)
+    return refresh_groups(warehouse)

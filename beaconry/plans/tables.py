@@ -1,12 +1,13 @@
 """The ways in which a derived table is maintained.
 
 A table is a function (``build``) of its ``inputs``. Until it has been stored, reading it computes
-it on the fly, like a view. What a refresh does depends on its kind.
+it on the fly, like a view. What a refresh does depends on its kind. To catch up, a table refreshes
+just the spans that are affected by what has arrived in its feeds since it last did so.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from typing import TYPE_CHECKING, Any, Protocol
@@ -18,24 +19,32 @@ from beaconry.functions.time import (
     ALWAYS,
     BEGINNING,
     DAY,
+    EPOCH,
     FOREVER,
+    HOUR,
     MICROSECOND,
     WEEK,
     Span,
     from_micros,
+    instant,
     merge_spans,
+    utc,
 )
 from beaconry.operators.relational import union_all
-from beaconry.operators.upsert import OnConflict
-from beaconry.sources.inputs import read_input
+from beaconry.operators.upsert import OnConflict, upsert
+from beaconry.plans.inputs import Feed, Mark, News, occupied_spans
 from beaconry.storage.scratch import materialize
 from beaconry.storage.table import Layout, Progress, StoredTable
 
 if TYPE_CHECKING:
     from beaconry.plans.warehouse import Warehouse
 
-BY_DAY = Layout("ts", DAY)
-BY_WEEK = Layout("ts", WEEK)
+HOURLY = Layout("ts", DAY, grain=HOUR)
+DAILY = Layout("ts", WEEK, grain=DAY)
+
+# Affected spans with no more than this between them are refreshed together.
+_QUIET_NIGHT = 12 * HOUR
+_LAST_RUN, _FEEDS_SEEN = "scheduled_as_of", "feeds_seen"
 
 
 class Input(Protocol):
@@ -46,26 +55,8 @@ class Input(Protocol):
     def read(self, warehouse: Warehouse, span: Span = ALWAYS) -> Any: ...
 
 
-@dataclass(frozen=True)
-class Raw:
-    """An input in the warehouse's data folder."""
-
-    name: str
-    inputs = ()
-
-    def read(self, warehouse: Warehouse, span: Span = ALWAYS) -> DataFrame:
-        return read_input(warehouse.spark, warehouse.data_dir, self.name)
-
-
-@dataclass(frozen=True)
-class Feed(Raw):
-    """A beacon feed. Once it has been ingested, it is read from the store instead of the data folder."""
-
-    layout = Layout("ts", DAY, order=("src_call", "ts"), presorted=True)
-
-    def read(self, warehouse: Warehouse, span: Span = ALWAYS) -> DataFrame:
-        stored = warehouse.stored(self)
-        return stored.read(span) if stored.exists() else super().read(warehouse).where(span.condition("ts"))
+def feeds_behind(source: Input) -> set[Feed]:
+    return {source} if isinstance(source, Feed) else set().union(*map(feeds_behind, source.inputs))
 
 
 @dataclass(frozen=True)
@@ -143,21 +134,58 @@ class Table(View):
         """Bring the stored table up to date for a span. Keyed tables return the number of rows written."""
         raise NotImplementedError
 
-    def span_since(self, warehouse: Warehouse, previous_run: datetime) -> Span:
-        """What a recurring run has to refresh."""
-        return ALWAYS
+    def affected(self, warehouse: Warehouse, arrivals: Sequence[Span]) -> list[Span]:
+        """What has to be refreshed for the feed rows whose ``ts`` lies within some spans."""
+        return [ALWAYS]
+
+    def last_caught_up(self, warehouse: Warehouse) -> datetime | None:
+        noted = warehouse.stored(self).progress().get(_LAST_RUN)
+        return noted and utc(noted)
+
+    def is_behind(self, warehouse: Warehouse, news: News) -> bool:
+        """Whether time has passed or rows have arrived since the table last caught up."""
+        last_run = self.last_caught_up(warehouse)
+        return last_run is None or last_run < warehouse.as_of or bool(self._arrivals(warehouse, news))
+
+    def catch_up(self, warehouse: Warehouse, news: News) -> int | None:
+        """Refresh everything the first time, and from then on what is new, however late it came."""
+        marks = {feed.name: news.mark(feed) for feed in feeds_behind(self)}
+        spans = [ALWAYS]
+        if last_run := self.last_caught_up(warehouse):
+            arrivals = merge_spans([Span(last_run, warehouse.as_of), *self._arrivals(warehouse, news)])
+            spans = merge_spans(self.affected(warehouse, arrivals), bridging=_QUIET_NIGHT)
+        written = [self.refresh(warehouse, span) for span in spans]
+        warehouse.stored(self).note({_LAST_RUN: warehouse.as_of.isoformat(), _FEEDS_SEEN: marks})
+        return None if None in written else sum(written)
+
+    def _arrivals(self, warehouse: Warehouse, news: News) -> list[Span]:
+        seen = warehouse.stored(self).progress().get(_FEEDS_SEEN, {})
+        return [span for feed in feeds_behind(self) for span in news.since(feed, Mark(*seen.get(feed.name, ())))]
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class Snapshot(Table):
-    """Recomputed and replaced whole."""
+    """Recomputed and replaced whole. If its days do not depend on each other, it catches up ``by_day``."""
+
+    by_day: bool = False
 
     def derive(self, warehouse: Warehouse, span: Span = ALWAYS) -> DataFrame:
-        rows = super().derive(warehouse)
+        rows = super().derive(warehouse, span.covering(DAY) if self.by_day else ALWAYS)
         return rows.where(span.condition(self.layout.time)) if self.layout else rows
 
-    def refresh(self, warehouse: Warehouse, span: Span = ALWAYS) -> None:
-        warehouse.stored(self).replace(self.derive(warehouse))
+    def affected(self, warehouse: Warehouse, arrivals: Sequence[Span]) -> list[Span]:
+        return [span.covering(DAY) for span in arrivals] if self.by_day else [ALWAYS]
+
+    def is_on_demand(self, warehouse: Warehouse) -> bool:
+        """Whether no job of its own looks after the table, so that those that need it have to refresh it."""
+        return warehouse.stored(self).progress().get("on_demand", False)
+
+    def refresh(self, warehouse: Warehouse, span: Span = ALWAYS, on_demand: bool = False) -> None:
+        stored, days = warehouse.stored(self), span.covering(DAY)
+        if self.by_day and stored.exists():
+            stored.replace_periods(self.derive(warehouse, days), [days])
+        else:
+            stored.replace(self.derive(warehouse), {"on_demand": on_demand})
 
 
 class EmptyLoad(ValueError):
@@ -168,11 +196,26 @@ class EmptyLoad(ValueError):
 class Load(Snapshot):
     """The valid rows of an external input. They replace the table whole, but never wipe it out."""
 
-    def refresh(self, warehouse: Warehouse, span: Span = ALWAYS) -> None:
-        stored, rows = warehouse.stored(self), self.derive(warehouse)
-        if stored.exists() and rows.isEmpty() and not stored.read().isEmpty():
+    def refresh(self, warehouse: Warehouse, span: Span = ALWAYS, on_demand: bool = False) -> None:
+        stored = warehouse.stored(self)
+        if stored.exists() and self.derive(warehouse).isEmpty() and not stored.read().isEmpty():
             raise EmptyLoad(f"the input of {self.name} has no valid row; the former table stays")
-        stored.replace(rows)
+        super().refresh(warehouse, span, on_demand)
+
+
+@dataclass(frozen=True, eq=False, kw_only=True)
+class FilledIn(Table):
+    """The stored feed that is its first input, with values that ``build`` adds to each row afterwards."""
+
+    def affected(self, warehouse: Warehouse, arrivals: Sequence[Span]) -> list[Span]:
+        return list(arrivals)
+
+    def is_behind(self, warehouse: Warehouse, news: News) -> bool:
+        return warehouse.stored(self).exists() and super().is_behind(warehouse, news)
+
+    def refresh(self, warehouse: Warehouse, span: Span = ALWAYS) -> None:
+        others = [source.read(warehouse) for source in self.inputs[1:]]
+        warehouse.stored(self).update(span, lambda rows: self.build(rows, *others))
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -180,8 +223,8 @@ class Rollup(Table):
     """Buckets of ``width``, of which a refresh replaces those that lie wholly within its span.
 
     It is always current when read: time for which no complete buckets are stored is computed on
-    the fly. A regular refresh covers from ``lookback`` to one bucket before the run; rows that
-    come later than that need a backfill.
+    the fly. Catching up takes in late rows of any age. The simpler regular refresh covers from
+    ``lookback`` to one bucket before the run, and leaves later rows to a backfill.
     """
 
     width: timedelta
@@ -190,10 +233,8 @@ class Rollup(Table):
     def regular_span(self, now: datetime) -> Span:
         return Span(now - self.lookback, now - self.width).inside(self.width)
 
-    def span_since(self, warehouse: Warehouse, previous_run: datetime) -> Span:
-        regular = self.regular_span(warehouse.as_of)
-        # After an outage, also close the gap to where the previous run stopped.
-        return Span(min(regular.start, self.regular_span(previous_run).end), regular.end)
+    def affected(self, warehouse: Warehouse, arrivals: Sequence[Span]) -> list[Span]:
+        return [span.covering(self.width) for span in arrivals]
 
     def derive(self, warehouse: Warehouse, span: Span = ALWAYS) -> DataFrame:
         return super().derive(warehouse, span.covering(self.width)).where(span.condition("ts"))
@@ -236,24 +277,28 @@ class Rollup(Table):
 class Upserted(Table):
     """Findings that are merged into the stored ones by key, so that spans may repeat and overlap.
 
-    With ``whole_days`` a span is widened to days, and the inputs are read with a ``margin``
-    around them. A recurring run starts ``overlap`` before the previous one.
+    With ``whole_days`` a span is widened to days. A feed row has a say in the findings that lie
+    within ``margin`` of it, by the time on which the table is split.
     """
 
     keys: tuple[str, ...]
     on_conflict: OnConflict
-    overlap: timedelta
     whole_days: bool = False
     margin: timedelta = timedelta(0)
 
     def derive(self, warehouse: Warehouse, span: Span = ALWAYS) -> DataFrame:
-        if not self.whole_days:
-            return super().derive(warehouse, span)
-        days = span.covering(DAY)
-        return super().derive(warehouse, days.widened(self.margin)).where(days.condition("ts"))
+        span = self._whole(span)
+        return super().derive(warehouse, span.widened(self.margin)).where(span.condition(self.layout.time))
+
+    def affected(self, warehouse: Warehouse, arrivals: Sequence[Span]) -> list[Span]:
+        if self.layout.time != "ts" and arrivals and ALWAYS not in arrivals:
+            (feed,) = feeds_behind(self)
+            rows = union_all(feed.read(warehouse, span) for span in merge_spans(arrivals, bridging=_QUIET_NIGHT))
+            arrivals = occupied_spans(rows, self.layout.time)
+        return merge_spans((self._whole(span.widened(self.margin)) for span in arrivals), bridging=_QUIET_NIGHT)
 
-    def span_since(self, warehouse: Warehouse, previous_run: datetime) -> Span:
-        return Span(previous_run - self.overlap)
+    def _whole(self, span: Span) -> Span:
+        return span.covering(DAY) if self.whole_days else span
 
     def refresh(self, warehouse: Warehouse, span: Span = ALWAYS) -> int:
         return warehouse.stored(self).upsert(self.derive(warehouse, span), self.keys, self.on_conflict)
@@ -264,14 +309,16 @@ class ChangeLog(Table):
     """Events that a detector finds by working through one feed in order.
 
     Beside the events, the detector's memory is stored together with how far it has come. That is
-    written last, so an interrupted run is simply done again.
+    written last, so an interrupted run is simply done again. The last memory of each hour is kept,
+    and a row that comes out of order has the detection redone from the memory before it.
     """
 
     reads: tuple[str, ...]
     on_conflict: OnConflict
+    keys = ("src_call", "ts")
 
     def memory(self, warehouse: Warehouse) -> StoredTable:
-        return warehouse.table(f"{self.name}_memory")
+        return warehouse.table(f"{self.name}_memory", Layout("until", HOUR, presorted=True))
 
     def derive(self, warehouse: Warehouse, span: Span = ALWAYS) -> DataFrame:
         return findings(super().derive(warehouse)).where(span.condition("ts"))
@@ -280,27 +327,67 @@ class ChangeLog(Table):
         return self.advance(warehouse, interval=None, until=span.end)
 
     def advance(self, warehouse: Warehouse, interval: timedelta | None = DAY, until: datetime = FOREVER) -> int:
-        """Work through the feed's next ``interval``, or all that is left if that is ``None``.
+        """Take in late rows, then work through the feed's next ``interval``, or all that is left if that is ``None``.
 
         The interval starts at the next row, however long the silence before it. Returns the rows written.
         """
         (feed,) = self.inputs
-        waiting = Span(self.memory(warehouse).progress().get("until", BEGINNING), until)
+        noted, mark = self.memory(warehouse).progress(), feed.mark(warehouse)
+        waiting, written = Span(noted.get("until", BEGINNING), until), 0
+        if "until" in noted and mark != (seen := Mark(*noted["mark"])):
+            earliest = min(feed.arrived_since(warehouse, seen), default=waiting).start
+            if earliest < waiting.start:
+                written = self._redo(warehouse, Span(earliest, waiting.start), {"mark": mark})
+
         first, last = feed.read(warehouse, waiting).selectExpr("unix_micros(min(ts))", "unix_micros(max(ts))").first()
         if first is None:
-            return 0 if warehouse.stored(self).exists() else self.absorb(warehouse, feed.read(warehouse, waiting), {})
-        # Progress never passes the newest row, so rows that arrive later are not skipped.
+            if not warehouse.stored(self).exists():
+                warehouse.stored(self).replace(self.derive(warehouse).limit(0))
+            return written
         end = from_micros(last) + MICROSECOND
         if interval is not None:
             end = min(end, from_micros(first) + interval)
-        return self.absorb(warehouse, feed.read(warehouse, Span(waiting.start, end)), {"until": end.isoformat()})
+        return written + self.absorb(warehouse, feed.read(warehouse, Span(waiting.start, end)), {"mark": mark}, end)
+
+    def absorb(self, warehouse: Warehouse, rows: DataFrame, progress: Progress, until: datetime = EPOCH) -> int:
+        """Take in feed rows that are later than all taken in before. Without ``until`` only the newest memory is kept."""
+        recalled = self._recall(warehouse, self.memory(warehouse).progress().get("until"))
+        detected = self._detect(rows, recalled)
+        written = warehouse.stored(self).upsert(findings(detected), self.keys, self.on_conflict, cheap_to_reread=True)
+        self._remember(warehouse, next_memory(detected, recalled), Span(until, until), progress)
+        return written
 
-    def absorb(self, warehouse: Warehouse, rows: DataFrame, progress: Progress) -> int:
-        """Take in feed rows that are later than all taken in before."""
-        memory = self.memory(warehouse)
+    def _redo(self, warehouse: Warehouse, span: Span, progress: Progress) -> int:
+        """Detect again from the last memory before a span to its end, and exchange the events in one step."""
+        (feed,) = self.inputs
+        earlier = self.memory(warehouse).read(Span(end=span.start + MICROSECOND))
+        (latest,) = earlier.selectExpr("unix_micros(max(until))").first()
+        redone = Span(BEGINNING if latest is None else from_micros(latest), span.end)
+        recalled = None if latest is None else self._recall(warehouse, redone.start)
+        detected = self._detect(feed.read(warehouse, redone), recalled)
+        events, periods = findings(detected), [redone]
+        if recalled is not None:
+            # The events of remembered rows are put back as they were then, before later rows had their say.
+            events = upsert(recalled.where("event IS NOT NULL"), events, self.keys, self.on_conflict).drop("written")
+            periods += self.layout.periods_of(recalled)
+
+        def exchange(stored: DataFrame, new: DataFrame) -> DataFrame:
+            others = stored.where(f"NOT {redone.condition('ts')}")
+            return new.unionByName(others if recalled is None else others.join(recalled, list(self.keys), "anti"))
+
+        warehouse.stored(self).revise(periods, events, exchange)
+        self._remember(warehouse, next_memory(detected, recalled), span, progress)
+        return events.count()
+
+    def _detect(self, rows: DataFrame, recalled: DataFrame | None) -> DataFrame:
         # Few of the rows are left over, and they should not end up in as many files as there were tasks.
-        detected = materialize(self.build(rows, memory.read() if memory.exists() else None).hint("rebalance"))
-        events = warehouse.stored(self)
-        written = events.upsert(findings(detected), ("src_call", "ts"), self.on_conflict, cheap_to_reread=True)
-        memory.replace(next_memory(detected), progress)
-        return written
+        return materialize(self.build(rows, None if recalled is None else recalled.drop("event")).hint("rebalance"))
+
+    def _recall(self, warehouse: Warehouse, until: datetime | str | None) -> DataFrame | None:
+        return until and self.memory(warehouse).read(Span(until, utc(until) + MICROSECOND)).drop("until")
+
+    def _remember(self, warehouse: Warehouse, memory: DataFrame, span: Span, progress: Progress) -> None:
+        """Store the memory at the end of a span, instead of all from the hour of its start on."""
+        rows = memory.selectExpr("*", f"{instant(span.end)} AS until")
+        progress = {**progress, "until": span.end.isoformat()}
+        self.memory(warehouse).replace_periods(rows, [Span(span.start).covering(HOUR)], progress)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
+from copy import copy
 from datetime import UTC, datetime, timedelta
 from functools import partial
 from typing import Any
@@ -14,19 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from beaconry.functions.time import ALWAYS, Span, utc
 from beaconry.operators.relational import union_all
 from beaconry.plans.concurrency import run_jobs
-from beaconry.plans.tables import Feed, Input, Table
+from beaconry.plans.inputs import Feed, News
+from beaconry.plans.tables import Input, Rollup, Snapshot, Table
 from beaconry.storage.files import Folder
+from beaconry.storage.scratch import scratch_folder
 from beaconry.storage.table import Layout, StoredTable
 
 log = logging.getLogger(__name__)
 
+Job = Callable[[], Any]
+
 
 class Warehouse:
     """Reads raw inputs from ``data_dir`` and keeps one folder per table under ``store``.
 
     ``as_of`` is the time of the run, by default now; use a new instance for each run. ``periods``
-    overrides by table name how finely a new table is split. A busy network splits its feeds and
-    five-minute rollup by the hour, so that an update rewrites an hour instead of a day.
+    overrides by table name how much time a folder of a new table holds at most.
     """
 
     def __init__(
@@ -44,9 +48,11 @@ class Warehouse:
         self.periods = dict(periods or {})
         # Within this run, even the open buckets of these spans are as current as they can be.
         self.refreshed: dict[Table, list[Span]] = defaultdict(list)
+        self._elsewhere: dict[str, str] = {}
 
     def table(self, name: str, layout: Layout | None = None) -> StoredTable:
-        return StoredTable(self.spark, f"{self.store}/{name}", layout, self.periods.get(name))
+        path = self._elsewhere.get(name, f"{self.store}/{name}")
+        return StoredTable(self.spark, path, layout, self.periods.get(name))
 
     def stored(self, table: Table | Feed) -> StoredTable:
         return self.table(table.name, table.layout)
@@ -60,9 +66,18 @@ class Warehouse:
         return source.read(self, span)
 
     def prepare(self, *sources: Input) -> list[DataFrame]:
-        """Like :meth:`read` for several tables, after storing the shared tables that they lack."""
-        self.run({}, needed=sources)
-        return [self.read(source) for source in sources]
+        """Like :meth:`read` for several tables. Shared ones that the store lacks are computed once, in scratch space."""
+        reader = copy(self)
+        reader._elsewhere = {}
+
+        def stand_in(table: Table) -> Job | None:
+            if not table.shared or self.stored(table).exists():
+                return None
+            reader._elsewhere[table.name] = scratch_folder(self.spark)
+            return partial(table.refresh, reader)
+
+        reader._run_with_upstream({}, sources, stand_in)
+        return [reader.read(source) for source in sources]
 
     def refresh(self, *tables: Table, span: Span = ALWAYS) -> dict[str, Any]:
         """Refresh tables for a span, each after those it depends on. Returns the rows written by table."""
@@ -71,24 +86,50 @@ class Warehouse:
     def missing(self, *tables: Table) -> list[Table]:
         return [table for table in tables if not self.stored(table).exists()]
 
-    def run(self, jobs: Mapping[Table, Callable[[], Any]], needed: Iterable[Input] = ()) -> dict[str, Any]:
-        """Run one job per table in dependency order. Missing shared tables upstream are built first, whole.
+    def catch_up(self, *tables: Table, also: Mapping[Table, Job] | None = None) -> dict[str, Any]:
+        """Let those of the tables that are behind take in what is new, along with other jobs."""
+        news = News(self)
+        jobs = {table: partial(table.catch_up, self, news) for table in tables if table.is_behind(self, news)}
+        return self.run({**(also or {}), **jobs}, news)
 
-        Tables that a stream maintains are left to it.
+    def run(self, jobs: Mapping[Table, Job], news: News | None = None) -> dict[str, Any]:
+        """Run one job per table in dependency order, after bringing what they read up to date.
+
+        Shared tables that are missing are built. Stored ones catch up if they can do so in part, and are
+        rebuilt if no job of their own looks after them. Tables that a stream maintains are left to it.
         """
+        news = news or News(self)
+
+        def upkeep(table: Table) -> Job | None:
+            stored = self.stored(table)
+            if stored.owner() or not (table.shared or stored.exists()):
+                return None
+            if isinstance(table, Snapshot):
+                is_due = not stored.exists() or table.is_on_demand(self)
+                return partial(table.refresh, self, on_demand=True) if is_due else None
+            # A rollup that has only been refreshed range by range is left to those who choose the ranges.
+            if isinstance(table, Rollup) and not table.last_caught_up(self):
+                return None
+            return partial(table.catch_up, self, news) if table.is_behind(self, news) else None
+
         jobs = {table: job for table, job in jobs.items() if self.stored(table).owner() is None}
+        return self._run_with_upstream(jobs, list(jobs), upkeep)
+
+    def _run_with_upstream(
+        self, jobs: dict[Table, Job], sources: Iterable[Input], job_for: Callable[[Table], Job | None]
+    ) -> dict[str, Any]:
         upstream: dict[Input, set[Table]] = {}
 
         def jobs_behind(source: Input) -> set[Table]:
             """The jobs that must be done before a source can be read."""
             if source not in upstream:
+                if isinstance(source, Table) and source not in jobs and (job := job_for(source)):
+                    jobs[source] = job
                 is_read_as_stored = isinstance(source, Table) and source not in jobs and self.stored(source).exists()
-                if isinstance(source, Table) and source.shared and not is_read_as_stored:
-                    jobs.setdefault(source, partial(source.refresh, self))
                 upstream[source] = set() if is_read_as_stored else set().union(*map(jobs_behind, source.inputs))
             return {source} if source in jobs else upstream[source]
 
-        for source in [*jobs, *needed]:
+        for source in sources:
             jobs_behind(source)
         results = run_jobs(self.spark, {table: partial(_logged, table, job) for table, job in jobs.items()}, upstream)
         return {table.name: result for table, result in results.items()}
@@ -101,7 +142,7 @@ class Warehouse:
         )
 
 
-def _logged(table: Table, job: Callable[[], Any]) -> Any:
+def _logged(table: Table, job: Job) -> Any:
     try:
         written = job()
     except Exception as error:

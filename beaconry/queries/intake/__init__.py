@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beaconry.analytics import receptions
 from beaconry.plans import catalog, uploads
 from beaconry.queries.sandbox import sandbox, stored
+from beaconry.sources import aprs
+from beaconry.sources.inputs import follow_input, read_input
+from beaconry.storage.scratch import materialize
 from beaconry.streaming import ingest
 
 
@@ -16,6 +20,42 @@ def store_beacons(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.intake(warehouse)
 
 
+def replay_beacon_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the archived feed into the store, and tell for each line which table it went to and with what header."""
+    warehouse = sandbox(spark, data_dir)
+    ingest.ingest_archives(warehouse, follow_input(spark, data_dir, "beacon_log")).awaitTermination()
+    return ingest.replay_journal(warehouse).read()
+
+
+def parse_position_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each archived position message itself says: place, motion, device settings and radio figures."""
+    positions = aprs.positions(_archived(spark, data_dir))
+    decoded = positions.drop("ts", *aprs.HEADER, *receptions.GEOMETRY, "elevation", "plausibility")
+    leading = ("line_no", "symbol_table", "symbol_code")
+    return decoded.select(*leading, "location.*", *decoded.drop(*leading, "location").columns)
+
+
+def parse_status_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each archived status message says: software, computer gauges and radio statistics."""
+    return aprs.statuses(_archived(spark, data_dir)).drop("ts", *aprs.HEADER)
+
+
+def parse_server_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived comment lines of the servers, decoded where they are keep-alives."""
+    return aprs.server_comments(_archived(spark, data_dir))
+
+
+def enrich_replayed_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance, bearing, normalized quality and plausibility of each archived position."""
+    positions = materialize(aprs.positions(_archived(spark, data_dir)))
+    enriched = receptions.enriched(positions, receptions.station_places(positions))
+    return enriched.select("line_no", "station_line_no", *receptions.GEOMETRY, "plausibility")
+
+
+def _archived(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aprs.messages(read_input(spark, data_dir, "beacon_log"))
+
+
 def upload_admission(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each upload is accepted, or why not."""
     return uploads.judge_uploads(sandbox(spark, data_dir)).read().select("upload_id", "receiver", "verdict")

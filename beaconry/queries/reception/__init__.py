@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from beaconry.analytics import confirmations, coverage, models, quality
 from beaconry.functions.time import ALWAYS, Span
 from beaconry.plans import catalog
-from beaconry.queries.sandbox import sandbox, stored, viewed
+from beaconry.queries.sandbox import DEFAULT_AS_OF, sandbox, stored, viewed
 
 DEFAULT_TRAIN_UNTIL = datetime(2025, 5, 1, tzinfo=UTC)
 
@@ -77,3 +77,13 @@ def reception_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 def plausibility_model(spark: SparkSession, data_dir: str, train_until: datetime = DEFAULT_TRAIN_UNTIL) -> DataFrame:
     """How doubtful each reception is, learned from the feed's own flags before ``train_until``."""
     return models.reception_doubts(viewed(spark, data_dir, catalog.POSITIONS), train_until)
+
+
+def coverage_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the network hears aircraft, how low, and where that hangs on a single station."""
+    return coverage.coverage_map(viewed(spark, data_dir, catalog.POSITIONS))
+
+
+def receiver_outages(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Every time that a station fell silent for an hour or more, and how many beacons it still relayed."""
+    return coverage.outages(*sandbox(spark, data_dir).prepare(catalog.POSITIONS, catalog.STATUSES), as_of)

@@ -45,6 +45,21 @@ def report_receiver_overview(spark: SparkSession, data_dir: str, as_of: datetime
     return dashboards.receiver_overview(sandbox(spark, data_dir, as_of))
 
 
+def report_country_receivers(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The stations of each country in order, with its flag and their short-term lights."""
+    return dashboards.country_receivers(sandbox(spark, data_dir, as_of))
+
+
+def nearest_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code, country, place, altitude and kind of the airport next to every sender and station."""
+    return dashboards.nearest_airports(sandbox(spark, data_dir))
+
+
+def report_signal_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The noise and signal figures of every station, heartbeat by heartbeat."""
+    return dashboards.signal_readings(sandbox(spark, data_dir))
+
+
 def report_receiver_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every server change and reboot in the raw heartbeats."""
     return dashboards.receiver_annotations(sandbox(spark, data_dir))

@@ -23,9 +23,12 @@ def duplicate_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ddb_joined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registered device, checked against registration patterns, address blocks and its type."""
-    warehouse = sandbox(spark, data_dir)
-    warehouse.refresh(catalog.DEVICE_AUDIT)
-    return warehouse.read(catalog.DEVICE_OVERVIEW)
+    return stored(spark, data_dir, catalog.DEVICE_OVERVIEW)
+
+
+def device_address_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The national address block that each registered device lies in, with its limits."""
+    return viewed(spark, data_dir, catalog.DEVICE_BLOCKS)
 
 
 def sender_identity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,14 @@ SELECT src_call,
        if(regexp_full_match(iso2, '[A-Z][A-Z]'),
           chr(127397 + ascii(iso2)) || chr(127397 + ascii(iso2[2])), '') AS flag,
        h.manufacturer AS hardware_manufacturer, h.model AS hardware_model,
-       ['FLARM:STEALTH', 'FLARM:NOTRACK', 'DDB:UNKNOWN', 'DDB:NOIDENT', 'DDB:NOTRACK', 'REG:NOIDENT',
-           'OK'][list_position([
-           s.is_stealth, s.is_notrack, d.address IS NULL, d.is_noident, d.is_notrack,
-           regexp_full_match(d.registration, '(?s)[DF]-[Xx].{3}') OR starts_with(d.registration, 'X-')
-               OR (d.registration IS NULL AND d.model_type BETWEEN 1 AND 4),
-           true
-       ], true)] AS privacy
+       CASE WHEN s.is_stealth THEN 'FLARM:STEALTH'
+            WHEN s.is_notrack THEN 'FLARM:NOTRACK'
+            WHEN d.address IS NULL THEN 'DDB:UNKNOWN'
+            WHEN d.is_noident THEN 'DDB:NOIDENT'
+            WHEN d.is_notrack THEN 'DDB:NOTRACK'
+            WHEN regexp_full_match(d.registration, '(?s)[DF]-[Xx].{3}') OR starts_with(d.registration, 'X-')
+                OR (d.registration IS NULL AND d.model_type BETWEEN 1 AND 4) THEN 'REG:NOIDENT'
+            ELSE 'OK' END AS privacy
 FROM senders_latest s
 LEFT JOIN load_ddb d ON d.address = s.address
 LEFT JOIN ddb_joined j ON j.address = s.address

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from beaconry.functions.beacons import COORDINATES
 from beaconry.functions.time import ALWAYS, Span
-from beaconry.operators.relational import spread_scan
+from beaconry.operators.relational import union_all
 from beaconry.plans import catalog, jobs, schedule
+from beaconry.plans.tables import Table
+from beaconry.plans.warehouse import Warehouse
 from beaconry.queries.sandbox import DEFAULT_AS_OF, sandbox
+from beaconry.sources.inputs import read_input
+from beaconry.storage.scratch import scratch_folder
 
 MAIN_TABLES = (
     catalog.POSITIONS_5M,
@@ -28,6 +32,21 @@ MAIN_TABLES = (
     catalog.RECEIVERS_JOINED,
 )
 
+# Two minutes into a bucket, so that the second delivery has to continue a bucket, an hour and a day.
+DEFAULT_CUT = datetime(2025, 5, 9, 12, 2, tzinfo=UTC)
+# The column that is added up to sum up each table of a running service.
+TOTALLED_COLUMNS = {
+    catalog.POSITIONS_WITH_ELEVATION: "elevation",
+    catalog.POSITIONS_5M: "messages",
+    catalog.DUPLICATES: "messages",
+    **dict.fromkeys(jobs.CHANGE_LOGS, "event"),
+    catalog.RECORDS: "distance_min",
+    catalog.DAILY_SCORES: "distance_max",
+    catalog.LEAGUE_TABLE: "points",
+    catalog.SENDERS_JOINED: "records_distance_max",
+    catalog.RECEIVERS_JOINED: "range_m",
+}
+
 
 def scheduled_refresh(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Run the job groups of the main tables against an empty store, and count the rows of those tables."""
@@ -37,12 +56,30 @@ def scheduled_refresh(spark: SparkSession, data_dir: str, as_of: datetime = DEFA
     return warehouse.row_counts(*MAIN_TABLES)
 
 
+def incremental_refresh(
+    spark: SparkSession, data_dir: str, cut: datetime = DEFAULT_CUT, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Run the service on the beacons before a cut and then on the others, and sum up the tables it ends with."""
+    store = scratch_folder(spark)
+    feeds = [read_input(spark, data_dir, feed.name) for feed in (catalog.POSITIONS, catalog.STATUSES)]
+    for number, (arrivals, now) in enumerate([(Span(end=cut), cut), (Span(cut), as_of)]):
+        warehouse = Warehouse(spark, data_dir, store, now)
+        schedule.take_in(warehouse, number, *(rows.where(arrivals.condition("ts")) for rows in feeds))
+
+    def summary(table: Table, column: str) -> DataFrame:
+        name = "fill_elevations" if table is catalog.POSITIONS_WITH_ELEVATION else table.name
+        figures = ("count(*) AS row_count", f"coalesce(double(sum({column})), 0) AS total")
+        return warehouse.stored(table).read().selectExpr(f"'{name}' AS table_name", *figures)
+
+    return union_all(summary(table, column) for table, column in TOTALLED_COLUMNS.items())
+
+
 def fill_elevations(
     spark: SparkSession, data_dir: str, span: Span = ALWAYS, step: timedelta | None = None
 ) -> DataFrame:
     """Fill the missing terrain height in a stored copy of the positions, by default all in one step."""
     warehouse = sandbox(spark, data_dir)
     positions = warehouse.stored(catalog.POSITIONS)
-    positions.replace(spread_scan(warehouse.read(catalog.POSITIONS), positions.layout.label))
+    positions.replace(positions.layout.gathered(warehouse.read(catalog.POSITIONS)))
     jobs.fill_elevations(warehouse, span, step)
     return positions.read().selectExpr("ts", "src_call", "receiver", *COORDINATES, "elevation")

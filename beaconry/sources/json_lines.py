@@ -13,11 +13,12 @@ _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
 def with_record(lines: DataFrame, fields: str) -> DataFrame:
     """Add ``record``: the declared fields of the object in ``raw``, or null unless that is one well-formed object.
 
-    Fields should be strings or variants. Those take any value, so that one odd field does not spoil the record.
+    Fields should be strings, which take any value, so that one odd field does not spoil the record.
     """
     schema = f"record struct<{fields}>, complete boolean, broken string"
-    # Spark stops reading after the first value. Inside an envelope, trailing text is an error too.
+    # Spark stops reading after the first value. But no trailing text fits both into an object and after
+    # the only element of an array.
     wrapped = """concat('{"record":', raw, ',"complete":true}')"""
     parsed = lines.selectExpr("*", computed_once(envelope=f"from_json({wrapped}, {quote(schema)}, {_STRICT})"))
-    is_sound = "envelope.complete AND envelope.broken IS NULL"
+    is_sound = "envelope.complete AND envelope.broken IS NULL AND json_array_length(concat('[', raw, ']')) = 1"
     return parsed.selectExpr(*lines.columns, f"IF({is_sound}, envelope.record, NULL) AS record")

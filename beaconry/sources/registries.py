@@ -69,9 +69,9 @@ def weglide(download: DataFrame) -> DataFrame:
             f"{address_from_hex('string(record.id)')} AS address",
             "nullif(record.name, '') AS registration",
             "nullif(record.competition_id, '') AS cn",
-            "nullif(try_variant_get(record.aircraft, '$.name', 'string'), '') AS model",
+            "nullif(get_json_object(raw, '$.aircraft.name'), '') AS model",
             f"{valid_until} AS valid_until",
-            "nullif(try_variant_get(record.user, '$.name', 'string'), '') AS pilot",
+            "nullif(get_json_object(raw, '$.user.name'), '') AS pilot",
         )
     )
 

@@ -38,8 +38,8 @@ AIRPORT_FIELDS = (
     "name", "code", "country", "lat", "lon", "elev", "style", "rwdir", "rwlen", "rwwidth", "freq", "description",
 )
 
-# A JSON record of the flight platform.
-WEGLIDE_RECORD = "id variant, name string, competition_id string, aircraft variant, until string, user variant"
+# The plain fields of a JSON record of the flight platform. The id is a variant so that its type can be told.
+WEGLIDE_RECORD = "id variant, name string, competition_id string, until string"
 
 
 def all_text(fields: tuple[str, ...]) -> str:
@@ -56,6 +56,7 @@ SCHEMAS = {
     "weglide_import": NUMBERED_LINES,
     "flarmnet_import": NUMBERED_LINES,
     "access_log": NUMBERED_LINES,
+    "beacon_log": "line_no bigint, ts timestamp, raw string",
     "openaip_import": f"line_no bigint, file_name string, {all_text(AIRPORT_FIELDS)}",
     "resource_rows": "row_no bigint, file_name string, cells array<string>",
     "boundaries": f"gid bigint, layer string, code string, geom array<array<array<{POINT}>>>",

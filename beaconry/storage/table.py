@@ -4,16 +4,19 @@ Spark's own overwrite deletes first and writes afterwards. Here every write goes
 and a small version file then names the folders that make up the table. Publishing that file is
 the only step that changes what readers see, and it saves the job's progress along with the rows.
 A job that dies earlier leaves the former version intact. Jobs may work on different periods of a
-table at once; one whose periods changed under it fails and has to be run again.
+table at once, and rows may be appended at any time; a job whose rows were rewritten under it fails
+and has to be run again.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
 from functools import cached_property
+from itertools import filterfalse
 from typing import Any
 from uuid import uuid4
 
@@ -21,7 +24,19 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from beaconry.functions.time import ALWAYS, DAY, HOUR, Span, bucket, merge_spans, utc, utc_date, within
+from beaconry.functions.time import (
+    ALWAYS,
+    DAY,
+    HOUR,
+    Span,
+    bucket,
+    from_micros,
+    instant,
+    merge_spans,
+    utc,
+    utc_date,
+    within,
+)
 from beaconry.operators.upsert import OnConflict, upsert
 from beaconry.storage.files import Folder
 from beaconry.storage.scratch import materialize
@@ -46,54 +61,75 @@ def prefer_plain_timestamps(spark: SparkSession) -> None:
 class Layout:
     """How a table is split by time, so that reads and updates touch only the periods they need.
 
-    ``period`` is a whole number of hours. ``order`` sorts the rows of each file. Rows that are
-    written roughly in time order set ``presorted`` and save the shuffle that gathers each period.
+    A ``period`` that is written in one go becomes one folder, which keeps a bulk load to few files.
+    Updates work on the finer ``grain``: each one that they touch gets a folder of its own, which
+    stands in for that part of its period. Both are whole numbers of hours.
+
+    ``order`` sorts the rows of each grain. Rows that are written roughly in time order set
+    ``presorted`` and save the shuffle that gathers each period.
     """
 
     time: str = "ts"
     period: timedelta = DAY
+    grain: timedelta | None = None
     order: tuple[str, ...] = ()
     presorted: bool = False
 
     def __post_init__(self) -> None:
-        if self.period < HOUR or self.period % HOUR:
-            raise ValueError("a period is a whole number of hours")
+        object.__setattr__(self, "grain", min(self.grain or self.period, self.period))
+        if self.grain < HOUR or self.grain % HOUR or self.period % self.grain:
+            raise ValueError("a grain is a whole number of hours, and a period a whole number of grains")
 
-    @property
-    def label(self) -> str:
-        """The name of a row's period: its first day, and its first hour where that matters."""
-        start = bucket(self.time, self.period)
-        if self.period % DAY:
-            return f"concat({utc_date(start)}, 'T', lpad(pmod(unix_seconds({start}), 86400) DIV 3600, 2, '0'))"
-        return utc_date(start)
+    def label(self, width: timedelta) -> str:
+        """The name of a row's period or grain: its first day, its first hour where that matters, and a grain's hours."""
+        start = bucket(self.time, width)
+        hour = f"'T' || lpad(pmod(unix_seconds({start}), 86400) DIV 3600, 2, '0')" if width % DAY else "''"
+        return f"concat({utc_date(start)}, {hour}, '{'' if width == self.period else f'_{width // HOUR}'}')"
 
     def periods_of(self, rows: DataFrame) -> list[Span]:
-        """The periods that some of the rows fall in; the calendar bounds their number."""
-        labels = rows.selectExpr(f"{self.label} AS label").distinct().selectExpr("string(label)").collect()
-        return merge_spans(Span(utc(label), utc(label) + self.period) for (label,) in labels)
+        """The grains that some of the rows fall in; the calendar bounds their number."""
+        starts = rows.selectExpr(f"unix_micros({bucket(self.time, self.grain)})").distinct().collect()
+        return merge_spans(Span(from_micros(start), from_micros(start) + self.grain) for (start,) in starts)
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Shuffle the rows of each period together. Unlike a repartition, this spreads a large period."""
-        return rows.selectExpr("*", f"{self.label} AS period").hint("rebalance", "period").drop("period")
+        return rows.selectExpr("*", f"{self.label(self.period)} AS period").hint("rebalance", "period").drop("period")
 
 
 @dataclass
 class _Version:
+    """``patched`` names the grains whose rows no longer count in the folders of their period."""
+
     number: int = 0
     schema: dict | None = None
     time: str | None = None
     period_hours: int | None = None
     parts: Parts = field(default_factory=dict)
     progress: dict = field(default_factory=dict)
+    patched: list[str] = field(default_factory=list)
 
     def period(self, label: str) -> Span:
-        return ALWAYS if label == _UNSPLIT else Span(utc(label), utc(label) + self.period_hours * HOUR)
+        if label == _UNSPLIT:
+            return ALWAYS
+        start, _, hours = label.partition("_")
+        return Span(start, utc(start) + int(hours or self.period_hours) * HOUR)
+
+    def labels_in(self, labels: Iterable[str], spans: Sequence[Span]) -> list[str]:
+        return [label for label in labels if any(not (self.period(label) & span).is_empty for span in spans)]
 
     def parts_in(self, spans: Sequence[Span]) -> Parts:
-        def is_touched(label: str) -> bool:
-            return any(not (self.period(label) & span).is_empty for span in spans)
+        return {label: self.parts[label] for label in self.labels_in(self.parts, spans)}
+
+    def paths_in(self, spans: Sequence[Span]) -> set[str]:
+        return {path for paths in self.parts_in(spans).values() for path in paths}
+
+    def outlasting(self, replaced: Sequence[Span]) -> list[str]:
+        """The labels of the parts that reach beyond some spans."""
+        return [label for label in self.parts if self.period(label).without(replaced)]
 
-        return {label: paths for label, paths in self.parts.items() if is_touched(label)}
+
+def _is_grain(label: str) -> bool:
+    return "_" in label
 
 
 class ConflictingWrite(RuntimeError):
@@ -152,20 +188,20 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Replace the whole table."""
-        self._publish(self._latest(), rows.schema, self._write(rows), [ALWAYS], progress)
+        self._commit(self._latest(), rows, [ALWAYS], progress)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Add rows, each to its own period."""
-        self._publish(self._latest(), rows.schema, self._write(rows), [], progress)
+        self._commit(self._latest(), rows, [], progress)
 
     def replace_periods(self, rows: DataFrame, spans: Sequence[Span], progress: Progress | None = None) -> None:
         """Replace the stored rows within some spans by the given rows within them."""
         self._exchange(self._latest(), rows, spans, progress)
 
     def update(self, span: Span, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the stored rows within a span by what ``change`` makes of them."""
+        """Replace the stored rows within a span by what ``change`` makes of each. Rows appended meanwhile stay."""
         version = self._latest()
-        self._exchange(version, change(self._rows(version, [span])), [span], None)
+        self._exchange(version, change(self._rows(version, [span])), [span], None, beside_appends=True)
 
     def revise(
         self,
@@ -174,11 +210,11 @@ class StoredTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         progress: Progress | None = None,
     ) -> None:
-        """Rewrite whole periods as ``combine(stored, rows)``, or as ``rows`` if they held nothing."""
-        version = self._latest()
+        """Rewrite whole grains as ``combine(stored, rows)``, or as ``rows`` if they held nothing."""
+        version, periods = self._latest(), self._whole_grains(periods)
         if version.parts_in(periods):
-            rows = combine(self._rows(version, [span.covering(self.layout.period) for span in periods]), rows)
-        self._publish(version, rows.schema, self._write(rows), periods, progress)
+            rows = combine(self._rows(version, periods), rows)
+        self._commit(version, rows, periods, progress)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], on_conflict: OnConflict, cheap_to_reread: bool = False
@@ -192,7 +228,7 @@ class StoredTable:
             merged = upsert(self._rows(version, periods), rows, keys, on_conflict)
         tally = Observation()
         count = F.expr("count_if(written) AS n")
-        parts = self._write(merged, lambda final: final.observe(tally, count).drop("written"))
+        parts = self._write(version, merged, periods, lambda final: final.observe(tally, count).drop("written"))
         self._publish(version, rows.schema, parts, periods, None)
         return tally.get["n"] if parts else 0
 
@@ -202,17 +238,18 @@ class StoredTable:
         self._publish(version, StructType.fromJson(version.schema), {}, [], progress)
 
     def compact(self, span: Span = ALWAYS) -> None:
-        """Rewrite the periods within a span that consist of several appends into few, sorted files."""
-        version = self._latest()
-        periods = [version.period(label) for label, paths in version.parts_in([span]).items() if len(paths) > 1]
-        if periods:
+        """Rewrite the periods within a span that consist of several folders into few, sorted files."""
+        version, folders = self._latest(), Counter()
+        for label, paths in version.parts_in([span.covering(self.layout.period)]).items():
+            folders[version.period(label).covering(self.layout.period)] += len(paths)
+        if periods := [period for period, count in folders.items() if count > 1]:
             rows = self._rows(version, periods)
             rows = self.layout.gathered(rows) if self.layout.presorted else rows
-            self._publish(version, rows.schema, self._write(rows), periods, None)
+            self._commit(version, rows, periods, None, beside_appends=True)
 
     def obsolete_paths(self) -> list[str]:
         """What the current version does not need, for housekeeping once no job uses the table."""
-        current = {path for paths in self._latest().parts.values() for path in paths}
+        current = self._latest().paths_in([ALWAYS])
         writes_in_use = {path.split("/")[0] for path in current}
         obsolete = [f"versions/{name}" for name in self.folder.names("versions/*.json")[:-1]]
         for write in self.folder.names("data-*"):
@@ -227,43 +264,86 @@ class StoredTable:
     def _rows(self, version: _Version, spans: Sequence[Span]) -> DataFrame:
         if version.schema is None:
             raise FileNotFoundError(f"no table has been written at {self.folder.path}")
-        paths = [self.folder / path for part in version.parts_in(spans).values() for path in part]
-        rows = self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+        reader, parts = self.spark.read.schema(StructType.fromJson(version.schema)), version.parts_in(spans)
+
+        def scan(labels: Iterable[str]) -> DataFrame:
+            return reader.parquet(*(self.folder / path for label in labels for path in parts[label]))
+
+        if patches := [version.period(label) for label in version.labels_in(version.patched, spans)]:
+            grain = bucket(version.time, patches[0].end - patches[0].start)
+            unpatched = f"{grain} NOT IN ({', '.join(instant(patch.start) for patch in patches)})"
+            rows = scan(filterfalse(_is_grain, parts)).where(unpatched).union(scan(filter(_is_grain, parts)))
+        else:
+            rows = scan(parts)
         return rows if version.time is None or ALWAYS in spans else rows.where(within(version.time, spans))
 
-    def _exchange(self, version: _Version, rows: DataFrame, spans: Sequence[Span], progress: Progress | None) -> None:
-        rows = rows.where(within(self.layout.time, spans))
-        around = [rest for label in version.parts_in(spans) for rest in version.period(label).without(spans)]
-        if around:
-            rows = rows.unionByName(self._rows(version, around))
-        self._publish(version, rows.schema, self._write(rows), spans, progress)
+    def _whole_grains(self, spans: Iterable[Span]) -> list[Span]:
+        return merge_spans(span.covering(self.layout.grain) for span in spans if not span.is_empty)
+
+    def _exchange(
+        self, seen: _Version, rows: DataFrame, spans: Sequence[Span], progress: Progress | None, **options: bool
+    ) -> None:
+        rows, grains = rows.where(within(self.layout.time, spans)), self._whole_grains(spans)
+        around = [rest for grain in grains for rest in grain.without(spans)]
+        if seen.parts_in(around):
+            rows = rows.unionByName(self._rows(seen, around))
+        self._commit(seen, rows, grains, progress, **options)
+
+    def _commit(
+        self, seen: _Version, rows: DataFrame, replaced: Sequence[Span], progress: Progress | None, **options: bool
+    ) -> None:
+        self._publish(seen, rows.schema, self._write(seen, rows, replaced), replaced, progress, **options)
 
-    def _write(self, rows: DataFrame, last_step: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Parts:
+    def _write(
+        self,
+        seen: _Version,
+        rows: DataFrame,
+        replaced: Sequence[Span],
+        last_step: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> Parts:
         """Write to a new folder. ``last_step`` runs in the writing tasks, so once per row despite retries."""
         prefer_plain_timestamps(rows.sparkSession)
-        name = f"data-{uuid4().hex}"
-        if self.layout is None:
+        name, layout = f"data-{uuid4().hex}", self.layout
+        if layout is None:
             last_step(rows).write.parquet(self.folder / name)
             return {_UNSPLIT: [name]}
-        rows = last_step(rows if self.layout.presorted else self.layout.gathered(rows))
-        rows = rows.selectExpr("*", f"{self.layout.label} AS period")
-        rows = rows.sortWithinPartitions("period", *(self.layout.order or [self.layout.time]))
-        rows.write.partitionBy("period").parquet(self.folder / name)
+        begun = within(layout.time, (seen.period(label).covering(layout.period) for label in seen.outlasting(replaced)))
+        rows = last_step(rows if layout.presorted else layout.gathered(rows))
+        rows = rows.selectExpr("*", f"IF({begun}, {layout.label(layout.grain)}, {layout.label(layout.period)}) AS period")
+        order = [F.expr(bucket(layout.time, layout.grain)), *layout.order] if layout.order else [layout.time]
+        rows.sortWithinPartitions("period", *order).write.partitionBy("period").parquet(self.folder / name)
         return {part.removeprefix("period="): [f"{name}/{part}"] for part in self.folder.names(f"{name}/period=*")}
 
     def _publish(
-        self, seen: _Version, schema: StructType, written: Parts, replaced: Sequence[Span], progress: Progress | None
+        self,
+        seen: _Version,
+        schema: StructType,
+        written: Parts,
+        replaced: Sequence[Span],
+        progress: Progress | None,
+        beside_appends: bool = False,
     ) -> None:
-        """Make the ``written`` parts current instead of the ``replaced`` periods, as the job has ``seen`` them."""
+        """Make the ``written`` parts current instead of the ``replaced`` grains, as the job has ``seen`` them."""
         base = self._latest()
-        dropped = base.parts_in(replaced)
-        if dropped != seen.parts_in(replaced):
+        before, now = seen.paths_in(replaced), base.paths_in(replaced)
+        rewritten = before - now or seen.labels_in(seen.patched, replaced) != base.labels_in(base.patched, replaced)
+        if rewritten or (now - before and not beside_appends):
             raise ConflictingWrite(f"another job has changed the same periods of {self.folder.path}")
-        parts = {label: paths for label, paths in base.parts.items() if label not in dropped}
+        outlasting = set(base.outlasting(replaced))
         split = (self.layout.time, self.layout.period // HOUR) if self.layout else (None, None)
-        if parts and split != (base.time, base.period_hours):
+        if outlasting and split != (base.time, base.period_hours):
             raise ValueError(f"{self.folder.path} is split differently; replace it whole to change its layout")
-        for label, paths in written.items():
-            parts[label] = parts.get(label, []) + paths
-        version = _Version(base.number + 1, schema.jsonValue(), *split, parts, {**base.progress, **(progress or {})})
+
+        parts = {}
+        for label in sorted({*base.parts, *written}):
+            kept = [path for path in base.parts.get(label, ()) if label in outlasting or path not in before]
+            if paths := kept + written.get(label, []):
+                parts[label] = paths
+        periods = merge_spans(base.period(label) for label in outlasting if not _is_grain(label))
+        patched = set(base.labels_in(base.patched, periods))
+        for label in filterfalse(_is_grain, outlasting & seen.parts_in(replaced).keys()):
+            grains = (grain for span in replaced for grain in (span & base.period(label)).steps(self.layout.grain))
+            patched |= {f"{grain.start.isoformat()}_{self.layout.grain // HOUR}" for grain in grains}
+        progress = {**base.progress, **(progress or {})}
+        version = _Version(base.number + 1, schema.jsonValue(), *split, parts, progress, sorted(patched))
         self.folder.publish_text(f"versions/{version.number:012d}.json", json.dumps(asdict(version)))

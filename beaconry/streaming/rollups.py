@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from beaconry.analytics import position_rollups, ranking, status_rollups
-from beaconry.functions.time import ALWAYS, DAY, Span
-from beaconry.operators.upsert import OnConflict
+from beaconry.functions.time import ALWAYS, Span
 from beaconry.plans import catalog
-from beaconry.plans.tables import BY_WEEK, Rollup, Table
+from beaconry.plans.tables import DAILY, Rollup, Table
 from beaconry.plans.warehouse import Warehouse
 from beaconry.sources import access_log
 from beaconry.storage.table import StoredTable
@@ -50,18 +49,17 @@ def coarser(rollup: Rollup) -> Follower:
 
 
 def records() -> Follower:
-    """Follow with the daily records. At equal distance the new row wins, as its bucket may have grown."""
+    """Follow with the daily records. Only the changed buckets can beat a stored one, so only those are read."""
 
     def update(table: StoredTable, buckets: StoredTable, changed: list[Span]) -> None:
-        best = ranking.records(buckets.read_periods([span.covering(DAY) for span in changed]))
-        table.upsert(best, catalog.RECORDS.keys, OnConflict(when="new.distance_max >= old.distance_max"))
+        table.upsert(ranking.records(buckets.read_periods(changed)), catalog.RECORDS.keys, catalog.RECORDS.on_conflict)
 
     return Follower(catalog.RECORDS, update)
 
 
 def follow_availability(warehouse: Warehouse, statuses: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each station's daily availability and delay current."""
-    tallies, days = warehouse.table("uptime_tallies", BY_WEEK), warehouse.stored(catalog.ONLINE_RECEIVER_1D)
+    tallies, days = warehouse.table("uptime_tallies", DAILY), warehouse.stored(catalog.ONLINE_RECEIVER_1D)
 
     def handle(batch: Batch) -> None:
         changed = batch.merge_into(
@@ -74,7 +72,7 @@ def follow_availability(warehouse: Warehouse, statuses: DataFrame, every: str |
 
 
 def view_counts(warehouse: Warehouse) -> StoredTable:
-    return warehouse.table("access_label_counts", BY_WEEK)
+    return warehouse.table("access_label_counts", DAILY)
 
 
 def follow_access_log(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -89,5 +87,5 @@ def follow_access_log(warehouse: Warehouse, lines: DataFrame, every: str | None
 def _recompute(
     build: Callable[[DataFrame], DataFrame], target: StoredTable, source: StoredTable, changed: list[Span]
 ) -> None:
-    periods = [span.covering(target.layout.period) for span in changed]
+    periods = [span.covering(target.layout.grain) for span in changed]
     target.replace_periods(build(source.read_periods(periods)), periods)

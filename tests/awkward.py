@@ -158,6 +158,8 @@ def awkward_inputs() -> dict[str, list[dict]]:
             [
                 ('{"id": 123456, "name": "number"}',),
                 ('{"id": "AAAAA1"} trailing',),
+                ('{"id":"AAAAA3","name":"D-1234"},"until":null',),
+                ('{"id":"AAAAA4","user":{"id":1,"id":2,"name":"twice"}}',),
                 ("{'id': 'AAAAA1'}",),
                 ('[{"id": "AAAAA1"}]',),
                 (' {"id": "aaaaa1", "name": "ZZ-ABCD", "aircraft": "text", "until": "2025-02-30T00:00:00Z"} ',),
@@ -173,6 +175,7 @@ def awkward_inputs() -> dict[str, list[dict]]:
                 ('{"time_local":"01/may/2025:00:00:00 +0000","http_referer":"var-sel_airport=Bad%20T-1ö"}',),
                 ('{"time_local":"01/May/2025:00:30:00 +0545","http_referer":"var-sel_country=ZZ"}',),
                 ('{"time_local":"01/May/2025:00:30:00 +0000"}{"time_local":"-"}',),
+                ('{"time_local":"01/May/2025:00:30:00 +0000","http_referer":"var-sel_country=ZY"},"x":1',),
                 ("[]",),
             ],
         ),

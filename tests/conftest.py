@@ -1,10 +1,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from beaconry.plans.warehouse import Warehouse
 from beaconry.session import open_session
 from beaconry.storage.files import Folder
 
@@ -23,6 +26,17 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture
+def data_dir(tmp_path) -> Path:
+    return tmp_path / "in"
+
+
+@pytest.fixture
+def run_at(spark, data_dir, tmp_path) -> Callable[..., Warehouse]:
+    """Opens the same store for one run after another."""
+    return partial(Warehouse, spark, data_dir, tmp_path / "store")
+
+
 @pytest.fixture
 def fail_once(monkeypatch) -> Callable[[str], None]:
     """Make the next write to a table die after its files are written, just before they would be published."""

@@ -25,9 +25,14 @@ from beaconry.queries.plain_sql import plain_sql
 from beaconry.sources.schemas import SCHEMAS
 
 NOON = datetime(2025, 5, 5, 12, tzinfo=UTC)
+# An airport and a terrain tile where beacons are sent from by default.
+FIELD = {"line_no": 1, "file_name": "f", "name": "Field", "lat": "4800.000N", "lon": "01000.000E", "elev": "300m"}
+TILE = {"rid": 1, "west": 9.5, "north": 48.5, "cell_size": 1.0, "width": 1, "height": 1, "cells": [432]}
 
 
 def sample_data(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -62,6 +67,15 @@ def beacon(ts: datetime, lon: float | None = 10.0, lat: float | None = 48.0, **f
     } | fields
 
 
+def takeoff(start: datetime, **fields) -> list[dict]:
+    """Five beacons, ten seconds apart, of which the third is airborne."""
+    return [beacon(start + timedelta(seconds=10 * n), speed=speed, **fields) for n, speed in enumerate([5, 20, 50, 55, 60])]
+
+
+def landing(start: datetime, **fields) -> list[dict]:
+    return [beacon(start + timedelta(seconds=10 * n), speed=speed, **fields) for n, speed in enumerate([60, 50, 15, 10, 5])]
+
+
 def station_beacon(ts: datetime, src_call: str = "Alpha", **fields) -> dict:
     return beacon(ts, **{"src_call": src_call, "dst_call": "OGNSDR", "receiver": "GLIDERN1", "address": None} | fields)
 
@@ -111,6 +125,11 @@ def write_inputs(data_dir: Path, **inputs: Iterable[Mapping] | pa.Table) -> str:
     return str(data_dir)
 
 
+def rows_on_disk(store: str | Path, name: str) -> int:
+    """How many rows have ever been written to a table."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(store, name).rglob("*.parquet"))
+
+
 def sample_table(name: str, scale: str = "sf0.001") -> pa.Table:
     return pq.read_table(f"{sample_data(scale)}/{name}.parquet")
 

@@ -16,18 +16,7 @@ from beaconry.plans.tables import EmptyLoad
 from beaconry.plans.warehouse import Warehouse
 from beaconry.sources.schemas import SCHEMAS
 from tests.awkward import mixed
-from tests.support import assert_matches_sql, at, beacon, deliver, heartbeat, in_portions, tuples, write_inputs
-
-
-@pytest.fixture
-def data_dir(tmp_path):
-    return tmp_path / "in"
-
-
-@pytest.fixture
-def run_at(spark, data_dir, tmp_path):
-    """Opens the same store for one run after another."""
-    return partial(Warehouse, spark, data_dir, tmp_path / "store")
+from tests.support import TILE, assert_matches_sql, at, beacon, deliver, heartbeat, in_portions, tuples, write_inputs
 
 
 def write_all_but(data_dir, *left_out):
@@ -168,9 +157,8 @@ def test_terrain_is_loaded_only_once(run_at, data_dir):
 
 
 def test_elevations_are_filled_only_within_the_range(run_at, data_dir):
-    tile = {"rid": 1, "west": 9.5, "north": 48.5, "cell_size": 1.0, "width": 1, "height": 1, "cells": [432]}
     rows = [beacon(at(hours=hour)) for hour in (0, 1, 30, 31)] + [beacon(at(hours=2), elevation=7)]
-    write_inputs(data_dir, positions=rows, elevations=[tile])
+    write_inputs(data_dir, positions=rows, elevations=[TILE])
     positions = run_at().stored(catalog.POSITIONS)
     positions.replace(run_at().read(catalog.POSITIONS))
     others = tuples(positions.read().drop("elevation"))

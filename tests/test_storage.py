@@ -9,7 +9,7 @@ import pytest
 
 from beaconry.functions.time import DAY, HOUR, Span
 from beaconry.operators.upsert import KEEP_STORED, REPLACE, raise_only, replace_if_greater, replace_only
-from beaconry.storage.scratch import scratch_folder, shared_folder
+from beaconry.storage.scratch import scratch_folder, shared_folder, stage, staging_area
 from beaconry.storage.table import ConflictingWrite, Layout, StoredTable
 from tests.support import at, table, tuples
 
@@ -104,10 +104,50 @@ def test_a_table_can_be_split_by_hour_but_not_both_ways(spark, stored):
     assert len(stored.read(Span(LATE, LATE + HOUR)).inputFiles()) == 1
 
 
+def test_an_hour_stands_in_for_its_part_of_a_day(spark, stored):
+    by_hour = StoredTable(spark, stored.folder.path, Layout("ts", DAY, grain=HOUR))
+    loaded = set(by_hour.read().inputFiles())
+    by_hour.replace_periods(table(spark, SCHEMA, []), [Span(EARLY, EARLY + HOUR)])
+    by_hour.append(table(spark, SCHEMA, [(EARLY, 1, "appended"), (LATE, 1, "appended")]))
+    by_hour.upsert(table(spark, SCHEMA, [(TOMORROW, 9, "new")]), ["ts"], REPLACE)
+    expected = [(EARLY, "appended"), (LATE, "appended"), (LATE, "old"), (TOMORROW, "new")]
+    assert tuples(stored.read(), "ts", "note") == expected
+    assert loaded < set(by_hour.read().inputFiles())
+    by_hour.compact()
+    assert tuples(stored.read(), "ts", "note") == expected
+    assert len(by_hour.read().inputFiles()) == 2
+
+
+def test_an_update_survives_an_append_but_not_another_update(spark, stored):
+    by_hour, hour = StoredTable(spark, stored.folder.path, Layout("ts", DAY, grain=HOUR)), Span(EARLY, EARLY + HOUR)
+
+    def raise_scores_while(other_job):
+        def change(rows):
+            other_job()
+            return rows.selectExpr("ts", "score + 1 AS score", "note")
+
+        by_hour.update(hour, change)
+
+    for _ in range(2):
+        raise_scores_while(lambda: by_hour.append(table(spark, SCHEMA, [(EARLY, 0, "meanwhile")])))
+    with pytest.raises(ConflictingWrite):
+        raise_scores_while(lambda: by_hour.update(hour, lambda rows: rows))
+    assert tuples(by_hour.read(), "ts", "score") == [(EARLY, 0), (EARLY, 1), (EARLY, 7), (LATE, 5), (TOMORROW, 5)]
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark).startswith(shared_folder(spark).rstrip("/") + "/")
 
 
+def test_a_staging_area_removes_just_its_own_tables(spark):
+    lasting = stage(spark.range(3))
+    with staging_area(spark) as keep:
+        (passing,) = keep(lasting.coalesce(1)).inputFiles()
+        assert Path.from_uri(passing).exists()
+    assert not Path.from_uri(passing).exists()
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -2,22 +2,36 @@
 
 from __future__ import annotations
 
+import re
 from functools import partial
 
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from beaconry.functions.time import HOUR
+from beaconry.functions.time import Span
 from beaconry.plans import catalog
 from beaconry.plans.warehouse import Warehouse
 from beaconry.sources.inputs import follow_input
-from beaconry.storage.table import ConflictingWrite
+from beaconry.storage.table import ConflictingWrite, StoredTable
 from beaconry.streaming import ingest, rollups
 from beaconry.streaming.changes import follow_changes
 from beaconry.streaming.logbook import follow_logbook
 from tests.awkward import mixed
-from tests.support import assert_matches_sql, at, beacon, deliver, heartbeat, in_portions, tuples, write_inputs
+from tests.support import (
+    FIELD,
+    assert_matches_sql,
+    at,
+    beacon,
+    deliver,
+    heartbeat,
+    in_portions,
+    landing,
+    rows_on_disk,
+    takeoff,
+    tuples,
+    write_inputs,
+)
 
 
 @pytest.fixture
@@ -56,13 +70,15 @@ def test_rollups_take_in_late_rows_exactly_once(warehouse, feed):
         assert_matches_sql(warehouse.read(table), table.name, warehouse.data_dir)
 
 
-def test_a_batch_rewrites_only_its_own_hours(warehouse, feed):
-    warehouse.periods["positions_5m"] = HOUR
-    feed(rollups.follow_positions, "positions", [[beacon(at(0)), beacon(at(hours=1))]])
-    before = set(warehouse.read(catalog.POSITIONS_5M).inputFiles())
-    feed(rollups.follow_positions, "positions", [[beacon(at(1))], []])
-    assert len(before & set(warehouse.read(catalog.POSITIONS_5M).inputFiles())) == 1
-    assert tuples(warehouse.read(catalog.POSITIONS_5M), "ts", "messages") == [(at(0), 2), (at(hours=1), 1)]
+def test_a_batch_rewrites_only_its_own_hour_and_daily_rows_of_its_own_day(warehouse, feed):
+    job = partial(rollups.follow_positions, followers=[rollups.coarser(catalog.STATISTICS_SENDER_15M), rollups.records()])
+    tables = ("positions_5m", "statistics_sender_15m", "records_1d")
+    feed(job, "positions", [[beacon(at(hours=hour)) for hour in range(-36, 12)]])
+    assert [rows_on_disk(warehouse.store, name) for name in tables] == [48, 48, 2]
+    feed(job, "positions", [[beacon(at(1))], []])
+    assert [rows_on_disk(warehouse.store, name) for name in tables] == [49, 49, 3]
+    buckets = warehouse.read(catalog.POSITIONS_5M, Span(at(0), at(hours=2)))
+    assert tuples(buckets, "ts", "messages") == [(at(0), 2), (at(hours=1), 1)]
 
 
 def test_streams_and_batch_jobs_keep_off_each_others_tables(warehouse, feed):
@@ -119,14 +135,38 @@ def test_the_logbook_is_right_in_any_order_of_delivery(warehouse, feed, tmp_path
 
 
 def test_a_late_beacon_from_the_hour_before_disproves_a_takeoff(warehouse, feed, tmp_path):
-    field = {"line_no": 1, "file_name": "f", "name": "Field", "lat": "4800.000N", "lon": "01000.000E", "elev": "300m"}
-    deliver(tmp_path / "in", "openaip_import", [field])
+    deliver(tmp_path / "in", "openaip_import", [FIELD])
     feed(follow_logbook, "positions", [[beacon(at(5), speed=25), beacon(at(15), speed=50)]])
     assert tuples(warehouse.read(catalog.LOGBOOK), "check_state") == [("WARNING: NOT LANDED YET",)]
     feed(follow_logbook, "positions", [[beacon(at(days=9), receiver_ts=at(-5), speed=50)], []])
     assert warehouse.read(catalog.LOGBOOK).count() == 0
 
 
+def test_a_logbook_batch_opens_only_the_weeks_that_it_affects(warehouse, feed, tmp_path, monkeypatch):
+    deliver(tmp_path / "in", "openaip_import", [FIELD])
+    history = [*takeoff(at(days=-60)), *landing(at(days=-60, hours=1)), *takeoff(at(days=-30))]
+    feed(follow_logbook, "positions", [[*history, *takeoff(at(days=-15), src_call="FLR000002")]])
+    opened, read_periods = set(), StoredTable._rows
+
+    def watched(table: StoredTable, *arguments):
+        rows = read_periods(table, *arguments)
+        opened.update(re.findall(r"period=([0-9-]+)", " ".join(rows.inputFiles())))
+        return rows
+
+    monkeypatch.setattr(StoredTable, "_rows", watched)
+    feed(follow_logbook, "positions", [landing(at(0))])
+    assert opened == {"2025-04-03", "2025-05-05"}, "the week of the open flight, and the day of its landing"
+    assert_matches_sql(warehouse.read(catalog.LOGBOOK), "flight_logbook", warehouse.data_dir)
+
+
+def test_a_batch_of_one_day_is_written_by_several_tasks(warehouse, tmp_path):
+    write_inputs(tmp_path / "in")
+    for minute in range(4):
+        deliver(tmp_path / "in", "positions", [beacon(at(minutes=minute))])
+    ingest.ingest_feeds(warehouse)
+    assert len(warehouse.read(catalog.POSITIONS).inputFiles()) > 1
+
+
 def test_ingest_resumes_without_losing_or_doubling_rows(warehouse, tmp_path, fail_once):
     write_inputs(tmp_path / "in", positions=[beacon(at(0))] * 2, statuses=[heartbeat(at(0), src_call="9 😀 chars")])
     ingest.ingest_feeds(warehouse)
