@@ -3,8 +3,8 @@
 1. Equal sets are merged, and sets with too many tokens that no other set holds are put aside.
 2. The rest are dealt by MinHash into cells of bounded size, and each cell is split into groups of linked sets.
 3. Each group's token union is stored. Together they are the matrix that tells which groups hold a token.
-4. A set's rarest tokens name the groups worth a look. Its overlap with a group's union bounds its similarity
-   to all members, and only groups that pass this bound are opened.
+4. Groups that meet in their rarest tokens are worth a look. A set's overlap with a group's union bounds its
+   similarity to all members, and only groups that pass this bound are opened.
 
 One link joins two groups for good, so groups known to be joined are never compared. That keeps the
 work on a huge family of near copies linear. Shingles and sets are compared by their 64-bit hashes.
@@ -160,28 +160,30 @@ def _groups(texts: DataFrame, sets: DataFrame, width: int, threshold: Fraction,
 
 def _group_links(groups: DataFrame, threshold: Fraction, keep: Stage) -> DataFrame:
     """Enough pairs of groups, as ``a`` and ``b``, to connect all those that hold linked sets."""
-    outlines = groups.selectExpr(
-        "group_id", "tokens", "size(sizes) AS n_sets", "array_min(sizes) AS smallest", "array_max(sizes) AS largest"
+    matrix = groups.selectExpr("explode(tokens) AS token", "group_id")
+    columns = aggregate(matrix, ["token"], "count(*) AS n_groups").where("n_groups > 1")
+    shared = aggregate(
+        lookup(matrix, columns, ["token"], "inner"), ["group_id"], "collect_list(struct(token, n_groups)) AS shared"
+    )
+    counted = groups.select("group_id", F.struct(*TokenGroup._fields).alias("group")).join(shared, "group_id")
+    schema = f"group_id long, group struct<{GROUP_FIELDS}>, for_larger array<long>, for_any array<long>"
+    groups = keep(map_batches(counted, partial(_with_rarest_tokens, threshold), schema)).selectExpr(
+        "*", "array_min(group.sizes) AS smallest", "array_max(group.sizes) AS largest"
     )
-    matrix = outlines.selectExpr("explode(tokens) AS token", "group_id", "n_sets")
-    biggest = "max_by(group_id, shiftleft(bigint(n_sets), 48) + shiftrightunsigned(group_id, 16)) AS hub"
-    columns = aggregate(matrix, ["token"], "count(*) AS n_groups", biggest).where("n_groups > 1")
-    shared = keep(lookup(matrix.drop("n_sets"), columns, ["token"], "inner"))
-    rows = aggregate(shared, ["group_id"], "collect_list(struct(token, n_groups, hub)) AS shared")
-    asking = groups.select("group_id", F.struct(*TokenGroup._fields).alias("group")).join(rows, "group_id")
-    probes = keep(map_batches(asking, partial(_probe, threshold), "group_id long, hub long, tokens array<long>"))
 
     # First each group tries the biggest one near it. Those that join the same hub need not meet.
-    spokes = keep(_linked(probes.selectExpr("group_id AS a", "hub AS b").where("a <> b"), groups, threshold))
-    families = outlines.join(spokes.toDF("group_id", "hub"), "group_id", "left").selectExpr(
-        "group_id", "coalesce(hub, group_id) AS family", "smallest", "largest"
+    weighed = groups.selectExpr("explode(for_larger) AS token", "group_id", "struct(size(group.sizes), group_id) AS hub")
+    hubs = lookup(weighed.drop("hub"), aggregate(weighed, ["token"], "max(hub) AS hub"), ["token"], "inner")
+    nearest = aggregate(hubs, ["group_id AS a"], "max(hub).group_id AS b").where("a <> b")
+    spokes = keep(_linked(nearest, groups, threshold))
+    families = groups.join(spokes.toDF("group_id", "hub"), "group_id", "left").selectExpr(
+        "*", "coalesce(hub, group_id) AS family"
     )
-    queries = probes.join(families, "group_id").selectExpr(
-        "group_id AS a", "family AS own_family", "smallest AS low", "largest AS high", "explode(tokens) AS token"
+
+    queries = families.selectExpr(
+        "explode(for_larger) AS token", "group_id AS a", "family AS own_family", "smallest AS low", "largest AS high"
     )
-    queries = keep(queries)
-    asked = lookup(shared.select("token", "group_id"), queries.select("token").distinct(), ["token"], "inner")
-    holders = keep(asked.join(families, "group_id").withColumnRenamed("group_id", "b"))
+    holders = families.selectExpr("explode(for_any) AS token", "group_id AS b", "family", "smallest", "largest")
     by_family = aggregate(holders, ["token", "family"], "min(smallest) AS smallest", "max(largest) AS largest")
     sizes_fit = f"largest >= low AND smallest * {threshold.numerator} <= high * {threshold.denominator}"
     strangers = lookup(queries, by_family, ["token"], "inner").where(f"family <> own_family AND {sizes_fit}")
@@ -189,26 +191,26 @@ def _group_links(groups: DataFrame, threshold: Fraction, keep: Stage) -> DataFra
     return spokes.union(keep(_linked(pairs.select("a", "b").distinct(), groups, threshold)))
 
 
-def _probe(threshold: Fraction, batches: Batches) -> Iterator[zip]:
+def _with_rarest_tokens(threshold: Fraction, batches: Batches) -> Iterator[list]:
+    """The groups that may have a partner, with the tokens through which an equal or larger one is found, and any."""
     for batch in batches:
-        rows = []
-        for group_id, stored, shared in zip(*batch.columns):
+        for_larger, for_any = [], []
+        for stored, shared in zip(batch["group"], batch["shared"]):
             group = TokenGroup.from_arrow(stored)
-            tokens, counts, hubs = (column.to_numpy() for column in shared.values.flatten())
-            n_groups, hub = np.ones((2, len(group.tokens)), np.int64)
-            places = np.searchsorted(group.tokens, tokens)
-            n_groups[places], hub[places] = counts, hubs
-            if (chosen := group.probes(n_groups, threshold)).any():
-                rows.append((group_id.as_py(), hub[np.argmax(n_groups * chosen)], group.tokens[chosen]))
-        if rows:
-            yield zip(*rows)
+            tokens, counts = (column.to_numpy() for column in shared.values.flatten())
+            n_groups = np.ones(len(group.tokens), np.int64)
+            n_groups[np.searchsorted(group.tokens, tokens)] = counts
+            for_any.append(group.rarest(n_groups, threshold))
+            if len(for_any[-1]):
+                for_larger.append(group.rarest(n_groups, 2 * threshold / (1 + threshold)))
+        open_groups = batch.select(["group_id", "group"]).filter(pa.array([len(tokens) > 0 for tokens in for_any]))
+        yield *open_groups.columns, for_larger, list(filter(len, for_any))
 
 
 def _linked(pairs: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
     """Those pairs of groups ``a`` and ``b`` between which there is a link."""
     for side in ("b", "a"):
-        stored = groups.select(F.col("group_id").alias(side), F.struct(*TokenGroup._fields).alias(f"group_{side}"))
-        pairs = lookup(pairs, stored, [side], "inner")
+        pairs = lookup(pairs, groups.selectExpr(f"group_id AS {side}", f"group AS group_{side}"), [side], "inner")
 
     def check(batches: Batches) -> Iterator[list]:
         for batch in batches:

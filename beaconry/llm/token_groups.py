@@ -93,18 +93,17 @@ class TokenGroup(NamedTuple):
                 free = free[~linked]
             yield part
 
-    def probes(self, n_groups: np.ndarray, threshold: Fraction) -> np.ndarray:
-        """A mask of tokens of which any other group holds one if it has an equal or larger partner for a member.
+    def rarest(self, n_groups: np.ndarray, shared_share: Fraction) -> np.ndarray:
+        """The tokens among which lies the rarest one that a member has in common with any outside partner.
 
-        ``n_groups`` tells how many groups hold each token. A partner lacks only so many of a member's tokens,
-        so one more than that, the rarest, cannot all be missing.
+        ``n_groups`` tells how many groups hold each token. A partner that holds ``shared_share`` of a member's
+        tokens lacks only so many, so one more than that cannot all be missing.
         """
         chosen = np.zeros(len(self.tokens), bool)
-        shared_share = 2 * threshold / (1 + threshold)
         for places in np.split(self.members, self.starts[1:]):
             may_lack = len(places) - ceil(len(places) * shared_share)
             chosen[places[np.argsort(n_groups[places], kind="stable")[: may_lack + 1]]] = True
-        return chosen & (n_groups > 1)
+        return self.tokens[chosen & (n_groups > 1)]
 
     def links_with(self, other: TokenGroup, threshold: Fraction) -> bool:
         """Bound each member's similarity by its overlap with the other's union, and open that group only if it may do."""
