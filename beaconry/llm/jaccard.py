@@ -117,14 +117,19 @@ def _sociable(texts: DataFrame, sets: DataFrame, width: int, threshold: Fraction
             tokens, owners = sole_owners(tokens[watched], owners[watched])
             yield np.vstack([shard_of(tokens, shards), tokens, owners])
 
-    def count_private(batches: Batches) -> Iterator[tuple]:
+    def count_private(batches: Batches) -> Iterator[np.ndarray]:
         for _, (_, tokens, owners) in arrivals(batches):
             _, owners = sole_owners(tokens, owners)
             owners, places = distinct(owners[None, owners != SEVERAL])
-            yield owners[0], np.bincount(places)
+            yield np.vstack([shard_of(owners, shards), owners, np.bincount(places)])
 
-    tallies = map_batches(gather(send(texts.select("text"), emit, shards)), count_private, "set_id long, n long")
-    private = aggregate(tallies, ["set_id"], "sum(n) AS private")
+    def add_up(batches: Batches) -> Iterator[tuple]:
+        for _, (_, owners, counts) in arrivals(batches):
+            (owners,), places = distinct(owners[None])
+            yield owners, per_key(np.add, places, counts)
+
+    by_token = gather(send(texts.select("text"), emit, shards))
+    private = map_batches(gather(send(by_token, count_private, shards)), add_up, "set_id long, private long")
     return sets.join(private, "set_id", "left").where(
         f"(size - coalesce(private, 0)) * {threshold.denominator} >= size * {threshold.numerator}"
     )
