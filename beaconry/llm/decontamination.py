@@ -20,7 +20,7 @@ from beaconry.llm.documents import attach, bind, document_key, keyed_texts, wind
 from beaconry.operators.relational import aggregate, free_name
 from beaconry.storage.scratch import stage, staging_area
 
-# The shingles of a test set are broadcast up to this many bytes, and shuffled beyond.
+# The shingles of a test set, and the keys of the documents that match it, are broadcast up to this many bytes.
 BROADCAST_BYTES = 64 << 20
 ROW_OVERHEAD_BYTES = 64
 MAX_VOTES = 8
@@ -49,7 +49,7 @@ def drop_contaminated(
     """The rows in which :func:`find_contamination` finds no leak, with their own columns only."""
     key = free_name("key", docs)
     leaking = _leaks(docs, benchmark, width, threshold, miss_rate).select(F.col("doc").alias(key))
-    return docs.join(leaking, document_key() == F.col(key), "anti")
+    return docs.join(_broadcast_if_few(leaking), document_key() == F.col(key), "anti")
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, width: int, threshold: float, miss_rate: float) -> DataFrame:
@@ -64,7 +64,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, width: int, threshold: float,
         plans = {size_class: tune(ceil(threshold * 2**size_class), miss_rate) for size_class, _ in partitions}
         candidates = keep(_candidates(texts, items, width, plans or {0: (0, 1)}))
 
-        suspects = texts.join(candidates.select("doc").distinct(), "doc")
+        suspects = texts.join(_broadcast_if_few(candidates.select("doc")), "doc", "semi")
         shingles = suspects.select("doc", F.explode(F.array_distinct(_shingles(width))).alias("shingle"))
         shared = aggregate(shingles.join(items, "shingle"), ["doc", "item", "size"], "count(DISTINCT shingle) AS shared")
         leaks = shared.join(candidates, ["doc", "item"], "semi").where(F.col("shared") / F.col("size") >= threshold)
@@ -73,6 +73,11 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, width: int, threshold: float,
         return stage(aggregate(leaks, ["doc"], listed))
 
 
+def _broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Leaks are usually so rare that the texts need not be shuffled to meet them."""
+    return F.broadcast(keys) if keys.count() * ROW_OVERHEAD_BYTES <= BROADCAST_BYTES else keys
+
+
 def tune(shared: int, miss_rate: float) -> tuple[int, int]:
     """The search for items that share at least so many shingles with a document, as (detail, votes).
 
