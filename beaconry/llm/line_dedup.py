@@ -45,6 +45,29 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8) -> Data
     Lines without words always stay, so null and empty texts come back as they are. Lines of any
     length are compared whole. Repeated rows are one document, and each keeps the same lines.
     """
+
+    def results(found: Column) -> dict[str, Column]:
+        counts = {f"n_{kind}_lines": F.coalesce(found[kind], F.lit(0)) for kind in ("exact", "near")}
+        return {"text": _remaining_text(found), **counts}
+
+    return attach(docs, _removals(docs, max_edits, min_words), results)
+
+
+def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8) -> DataFrame:
+    """The rows with the ``text`` that :func:`dedup_lines` leaves them, and their own columns only."""
+    return attach(docs, _removals(docs, max_edits, min_words), lambda found: {"text": _remaining_text(found)})
+
+
+def _remaining_text(removal: Column) -> Column:
+    def remaining(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removal["numbers"])
+        return F.concat_ws("\n", F.transform(kept, lambda number: lines[number]))
+
+    return F.when(removal.isNull(), F.col("text")).otherwise(bind(F.split("text", "\n"), remaining))
+
+
+def _removals(docs: DataFrame, max_edits: int, min_words: int) -> DataFrame:
+    """For each ``doc`` that loses lines, their ``numbers`` and how many are ``exact`` and ``near`` repeats."""
     if not 0 <= max_edits < min_words:
         raise ValueError("max_edits must be less than min_words, and not negative")
     texts = keyed_texts(docs)
@@ -58,24 +81,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8) -> Data
         exact = lookup(lines, originals, ["digest"], "inner").where("struct(doc, number) <> original")
         near = _near_repeats(texts, firsts, max_edits, keep)
         repeats = exact.selectExpr("doc", "number", "true AS exact").union(near.selectExpr("doc", "number", "false"))
-        removals = stage(
-            aggregate(
-                repeats, ["doc"], "collect_list(number) AS numbers", "count_if(exact) AS exact", "count_if(!exact) AS near"
-            )
-        )
-
-    def results(found: Column) -> dict[str, Column]:
-        def remaining(lines: Column) -> Column:
-            kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), found["numbers"])
-            return F.concat_ws("\n", F.transform(kept, lambda number: lines[number]))
-
-        return {
-            "text": F.when(found.isNull(), F.col("text")).otherwise(bind(F.split("text", "\n"), remaining)),
-            "n_exact_lines": F.coalesce(found["exact"], F.lit(0)),
-            "n_near_lines": F.coalesce(found["near"], F.lit(0)),
-        }
-
-    return attach(docs, removals, results)
+        measures = ("collect_list(number) AS numbers", "count_if(exact) AS exact", "count_if(NOT exact) AS near")
+        return stage(aggregate(repeats, ["doc"], *measures))
 
 
 def _near_repeats(texts: DataFrame, firsts: DataFrame, max_edits: int, keep: Stage) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-@pytest.fixture
+@pytest.fixture(scope="package")
 def spark(spark: SparkSession) -> Iterator[SparkSession]:
     """The shared session with few shuffle partitions, since these jobs have many stages and these tests few rows."""
     before = spark.conf.get("spark.sql.shuffle.partitions")

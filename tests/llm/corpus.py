@@ -79,3 +79,7 @@ def collected(result: DataFrame, rows: Rows) -> list:
     assert len(set(result.columns)) == len(result.columns)
     assert all(row[name] == name for row in found for name in BYSTANDERS)
     return found
+
+
+def plan_of(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()

@@ -78,7 +78,7 @@ def test_against_the_textbook(spark, tmp_path, order):
         return doc_id, len(ngrams), sum(map(bool, counts)), unigram_score, score
 
     def in_order(results) -> list:
-        return [value for row in sorted((str(doc_id), *rest) for doc_id, *rest in results) for value in row]
+        return [value for row in sorted((-1 if doc_id is None else doc_id, *rest) for doc_id, *rest in results) for value in row]
 
     found = model.score(documents(spark, rows, [*BYSTANDERS, "score"])).collect()
     assert in_order(found) == pytest.approx(in_order(expected(*row) for row in rows), rel=1e-9)
