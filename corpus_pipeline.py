@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from beaconry.llm.decontamination import drop_contaminated
 from beaconry.llm.documents import WORD
 from beaconry.llm.jaccard import drop_near_duplicates
-from beaconry.llm.line_dedup import dedup_lines
+from beaconry.llm.line_dedup import drop_repeated_lines
 from beaconry.llm.packing import pack_documents
 from beaconry.llm.quality import drop_low_quality
 from beaconry.llm.queries import PACKING_TOKENIZER, read_table
@@ -30,10 +30,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` follows the new text. Repeated rows both stay, for the next stage to merge.
     """
-    wrapped = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    cleaned = dedup_lines(wrapped).select(F.inline(F.array(F.col("row").withField("text", F.col("text")))))
-    cleaned = cleaned.where(F.col("text").rlike(WORD))
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*map(F.col, docs.columns))
+    cleaned = drop_repeated_lines(docs).where(F.col("text").rlike(WORD))
+    return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
