@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import tempfile
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from beaconry.storage.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+FRUGAL_SETTINGS = {
+    # Free the shuffle files of a write as it ends, rather than at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # An Arrow batch is held outside the heap, and once more by the Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
 
 # Small row groups, measured from the first row on, keep readers and writers of very wide rows within their memory.
 STAGING_OPTIONS = {
@@ -26,6 +34,9 @@ STAGING_OPTIONS = {
 
 Stage = Callable[[DataFrame], DataFrame]
 
+_settings_lock = Lock()
+_former_settings: dict[SparkSession, list[dict[str, str]]] = defaultdict(list)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -59,7 +70,7 @@ def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Like :func:`materialize`, but as a Parquet table: compressed, read by column, and of a size the planner knows."""
     spark = rows.sparkSession
     path = f"{folder or scratch_folder(spark)}/{uuid4().hex}"
-    with releasing_shuffles(spark):
+    with frugal(spark):
         rows.write.options(**STAGING_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -72,11 +83,18 @@ def staging_area(spark: SparkSession) -> Iterator[Stage]:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each write as it ends, rather than at some later garbage collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+def frugal(spark: SparkSession) -> Iterator[None]:
+    """Apply ``FRUGAL_SETTINGS`` to a session until the last thread has left such a block."""
+    with _settings_lock:
+        _former_settings[spark].append({key: spark.conf.get(key) for key in FRUGAL_SETTINGS})
+        _configure(spark, FRUGAL_SETTINGS)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        with _settings_lock:
+            _configure(spark, _former_settings[spark].pop())
+
+
+def _configure(spark: SparkSession, settings: dict[str, str]) -> None:
+    for key, value in settings.items():
+        spark.conf.set(key, value)

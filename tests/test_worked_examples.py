@@ -24,19 +24,19 @@ def by_key(rows, key: str, *columns: str) -> dict:
 
 
 def test_a_ranking_across_more_than_31_days(spark, data_dir):
-    """Alpha and Bravo hear 31 km every day, but Bravo moves on day 1. Carol hears 310 km on day 0 only."""
+    """Alpha and Bravo hear 31 km every day, but Bravo moves on day 1. Carol hears 155 km on day 0 only."""
     days = [at(days=day - 33) for day in range(33)]
     stations = [(day, name, 10.0) for day in days for name in ("Alpha", "Bravo")] + [(days[0], "Carol", 20.0)]
-    positions = [beacon(day, receiver=name, distance=310_000.0 if name == "Carol" else 31_000.0) for day, name, _ in stations]
+    positions = [beacon(day, receiver=name, distance=155_000.0 if name == "Carol" else 31_000.0) for day, name, _ in stations]
     positions += [station_beacon(day, name, lon=lon + (name == "Bravo" and day > days[0]) / 2) for day, name, lon in stations]
     statuses = [heartbeat(day, src_call=name) for day, name, _ in stations]
     write_inputs(data_dir, positions=positions, statuses=statuses, boundaries=[country(1, "AA", 9), country(2, "BB", 19)])
 
     ranking = tuples(receivers.receiver_ranking(spark, data_dir), "ts", "ranking_global", "receiver", "ranking_country", "points")
     table_of = {number: [row[1:] for row in ranking if row[0].date() == day.date()] for number, day in enumerate(days)}
-    assert table_of[0] == [(1, "Carol", 1, 310_000), (2, "Alpha", 1, 31_000), (3, "Bravo", 2, 31_000)]
-    assert table_of[1] == [(1, "Carol", 1, 155_000), (2, "Alpha", 1, 31_000), (3, "Bravo", 2, 15_500)]
-    assert table_of[30] == [(1, "Alpha", 1, 31_000), (2, "Bravo", 2, 30_000), (3, "Carol", 1, 10_000)]
+    assert table_of[0] == [(1, "Carol", 1, 155_000), (2, "Alpha", 1, 31_000), (3, "Bravo", 2, 31_000)]
+    assert table_of[1] == [(1, "Carol", 1, 77_500), (2, "Alpha", 1, 31_000), (3, "Bravo", 2, 15_500)]
+    assert table_of[30] == [(1, "Alpha", 1, 31_000), (2, "Bravo", 2, 30_000), (3, "Carol", 1, 5_000)]
     assert table_of[31] == [(1, "Alpha", 1, 31_000), (2, "Bravo", 2, 30_000)]
     assert table_of[32] == [(1, "Alpha", 1, 31_000), (2, "Bravo", 2, 31_000)]
 
