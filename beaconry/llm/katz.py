@@ -40,7 +40,7 @@ from beaconry.llm.shard_tables import Askers, answers, ask
 from beaconry.llm.tasks import Batches, map_batches
 from beaconry.llm.word_blocks import BEGIN, NO_WORD, document_ids, document_lengths
 from beaconry.storage.files import Folder
-from beaconry.storage.scratch import STAGING_OPTIONS, Stage, releasing_shuffles, stage, staging_area
+from beaconry.storage.scratch import STAGING_OPTIONS, Stage, frugal, stage, staging_area
 
 SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 SUMMARY_FILE = "model.json"
@@ -259,7 +259,7 @@ def _shortened(keys: np.ndarray) -> np.ndarray:
 
 
 def _store(table: DataFrame, folder: str, name: str) -> DataFrame:
-    with releasing_shuffles(table.sparkSession):
+    with frugal(table.sparkSession):
         table.write.options(**STAGING_OPTIONS).parquet(f"{folder}/{name}")
     return _read(table.sparkSession, folder, name)
 

@@ -13,7 +13,7 @@ from beaconry.llm.tasks import Batches, map_batches, text_batches
 from beaconry.llm.tokenizing import Tokenizer
 from beaconry.operators.relational import aggregate
 from beaconry.storage.files import Folder
-from beaconry.storage.scratch import releasing_shuffles, staging_area
+from beaconry.storage.scratch import frugal, staging_area
 
 CACHE_SCHEMA = "digest binary, n_tokens bigint"
 
@@ -40,7 +40,7 @@ def count_tokens(
         if not misses.isEmpty():
             # Fetching by document rather than by digest keeps a text's many copies out of one task.
             wanted = texts.join(misses, "doc").select("digest", normalise(F.col("text")).alias("text"))
-            with releasing_shuffles(spark):
+            with frugal(spark):
                 map_batches(wanted, partial(_count, tokenizer), CACHE_SCHEMA).write.mode("append").parquet(path)
     return attach(docs, _stored_counts(spark, path), lambda found: {"n_tokens": found["n_tokens"]}, key=digest)
 
