@@ -40,6 +40,11 @@ def attach(
     return lookup(keyed, results, [key_name]).withColumns(columns(F.col(found))).drop(key_name, found)
 
 
+def hashed(results: DataFrame) -> DataFrame:
+    """Mark results that grow with the corpus for a hash join: it never broadcasts them, and spares the texts a sort."""
+    return results.hint("shuffle_hash")
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, even where the body uses it for each element of an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

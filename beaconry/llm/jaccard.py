@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beaconry.llm.bundles import arrivals, distinct, gather, per_key, send, shard_count, shard_of
-from beaconry.llm.documents import KEY_TYPE, attach, document_key, keyed_texts
+from beaconry.llm.documents import KEY_TYPE, attach, document_key, hashed, keyed_texts
 from beaconry.llm.tasks import Batches, map_batches, text_batches
 from beaconry.llm.token_groups import GROUP_FIELDS, TokenGroup, set_ids, shingle_sets
 from beaconry.operators.components import connected_components
@@ -139,9 +139,7 @@ def _groups(texts: DataFrame, sets: DataFrame, width: int, threshold: Fraction,
     """One row per group: its ``group_id``, the ``set_ids`` of its members and the fields of a :class:`TokenGroup`."""
     n_cells = aggregate(sets, ["minhash"], f"ceil(greatest(sum(size) / {CELL_TOKENS}, count(*) / {CELL_SETS})) AS n")
     cells = lookup(sets, n_cells, ["minhash"], "inner").selectExpr("doc", "xxhash64(minhash, pmod(set_id, n)) AS cell")
-    # The cells grow with the corpus, so they are never broadcast. A hash join at least spares the texts a sort.
-    placed = texts.join(cells.hint("shuffle_hash"), "doc").select("cell", "text")
-    by_cell = placed.repartition("cell").sortWithinPartitions("cell")
+    by_cell = texts.join(hashed(cells), "doc").select("cell", "text").repartition("cell").sortWithinPartitions("cell")
 
     def members(batches: Batches) -> Iterator[tuple]:
         for batch in text_batches(batches):

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beaconry.llm.bundles import RECORDS_PER_SHARD, arrivals, distinct, gather, per_key, send, shard_count, shard_of
-from beaconry.llm.documents import KEY_TYPE, attach, bind, keyed_texts
+from beaconry.llm.documents import KEY_TYPE, attach, bind, hashed, keyed_texts
 from beaconry.llm.hashing import ODD, hash_columns, hash_words
 from beaconry.llm.tasks import Batches, map_batches, text_batches
 from beaconry.operators.relational import aggregate, lookup, of_least
@@ -82,7 +82,7 @@ def _removals(docs: DataFrame, max_edits: int, min_words: int) -> DataFrame:
         near = _near_repeats(texts, firsts, max_edits, keep)
         repeats = exact.selectExpr("doc", "number", "true AS exact").union(near.selectExpr("doc", "number", "false"))
         measures = ("collect_list(number) AS numbers", "count_if(exact) AS exact", "count_if(NOT exact) AS near")
-        return stage(aggregate(repeats, ["doc"], *measures))
+        return hashed(stage(aggregate(repeats, ["doc"], *measures)))
 
 
 def _near_repeats(texts: DataFrame, firsts: DataFrame, max_edits: int, keep: Stage) -> DataFrame:
@@ -95,7 +95,7 @@ def _near_repeats(texts: DataFrame, firsts: DataFrame, max_edits: int, keep: Sta
     def picked(lines: Column) -> Column:
         return F.transform("wanted", lambda entry: entry.withField("text", lines[entry["number"]]))
 
-    suspects = keep(texts.join(wanted, "doc").select("doc", F.inline(bind(F.split("text", "\n"), picked))))
+    suspects = keep(texts.join(hashed(wanted), "doc").select("doc", F.inline(bind(F.split("text", "\n"), picked))))
     n_variants = suspects.selectExpr(f"bigint(sum(pow(octet_length(text) + 2, {max_edits})))").first()[0] or 0
     pairs = _equal_key_pairs(suspects.select("rank", "text"), partial(_variant_keys, max_edits), n_variants).distinct()
     partners = suspects.selectExpr("rank AS earlier", "text AS partner")

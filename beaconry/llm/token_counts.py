@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beaconry.llm.documents import attach, keyed_texts, text
+from beaconry.llm.documents import attach, hashed, keyed_texts, text
 from beaconry.llm.tasks import Batches, map_batches, text_batches
 from beaconry.llm.tokenizing import Tokenizer
 from beaconry.operators.relational import aggregate
@@ -39,7 +39,7 @@ def count_tokens(
         misses = keep(distinct.join(_stored_counts(spark, path), "digest", "anti"))
         if not misses.isEmpty():
             # Fetching by document rather than by digest keeps a text's many copies out of one task.
-            wanted = texts.join(misses, "doc").select("digest", normalise(F.col("text")).alias("text"))
+            wanted = texts.join(hashed(misses), "doc").select("digest", normalise(F.col("text")).alias("text"))
             with frugal(spark):
                 map_batches(wanted, partial(_count, tokenizer), CACHE_SCHEMA).write.mode("append").parquet(path)
     return attach(docs, _stored_counts(spark, path), lambda found: {"n_tokens": found["n_tokens"]}, key=digest)
