@@ -12,6 +12,7 @@ In the end the anchor is the window itself, and nothing is left to crowd it.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
@@ -68,8 +69,10 @@ def _repeated_spans(
     schema = f"doc {dict(texts.dtypes)['doc']}, start long, size int, anchor long, digest binary, periodic boolean"
     with staging_area(texts.sparkSession) as briefly:
         segments = briefly(map_batches(texts, partial(_segments, length, anchor_lengths[0]), schema))
+        echoes, segments = segments.where("digest IS NULL"), segments.where("digest IS NOT NULL")
         recurring = aggregate(segments, ["anchor"], "count(*) > 1 OR any(periodic) AS recurs").where("recurs")
         segments = keep(lookup(segments, recurring.select("anchor"), ["anchor"], "inner"))
+        echoes = keep(echoes.selectExpr("doc", "start", "start + size AS end"))
 
     measures = ["count(*) AS copies", *of_least(["doc", "start", "size", "periodic"])]
     kinds = keep(aggregate(segments, ["anchor", "digest"], *measures))
@@ -93,11 +96,14 @@ def _repeated_spans(
     whole = kinds.where("copies > 1").selectExpr("digest", "0L AS first", "size AS last")
     partly = within.toDF("digest", "first", "last").join(whole, "digest", "anti")
     placed = lookup(segments, whole.union(partly), ["digest"], "inner")
-    return placed.selectExpr("doc", "start + first AS start", "start + last AS end")
+    return placed.selectExpr("doc", "start + first AS start", "start + last AS end").union(echoes)
 
 
 def _segments(length: int, anchor_length: int, batches: Batches) -> Iterator[tuple]:
-    """Cut texts into segments. One is ``periodic`` if its anchor occurs twice in it, so that it may repeat itself."""
+    """Cut texts into segments. One is ``periodic`` if its anchor occurs twice in it, so that it may repeat itself.
+
+    A run of echoes is known to be repeated and tells other texts nothing new. It becomes one row without ``digest``.
+    """
     choices = length - anchor_length + 1
     for batch in batches:
         data, offsets = text_bytes(batch["text"])
@@ -121,8 +127,24 @@ def _segments(length: int, anchor_length: int, batches: Batches) -> Iterator[tup
             inside = begin + firsts + sizes <= offsets[rows + 1]
             firsts, sizes, rows = firsts[inside], sizes[inside], rows[inside]
             digests = [xxhash.xxh3_128_digest(chunk[at : at + n]) for at, n in zip(firsts.tolist(), sizes.tolist())]
+
+            echoes = _echoes(rows, digests)
+            heads = np.flatnonzero(~echoes | run_starts(echoes))
+            sizes = np.maximum.reduceat(firsts + sizes, heads) - firsts[heads]
+            firsts, rows, periodic = firsts[heads], rows[heads], periodic[inside][heads]
+            digests = [None if echo else digests[head] for head, echo in zip(heads.tolist(), echoes[heads].tolist())]
             starts = begin + firsts - offsets[rows]
-            yield batch["doc"].take(rows), starts, sizes, anchors[firsts].view(np.int64), digests, periodic[inside]
+            yield batch["doc"].take(rows), starts, sizes, anchors[firsts].view(np.int64), digests, periodic
+
+
+def _echoes(rows: np.ndarray, digests: list[bytes]) -> np.ndarray:
+    """A mask of the segments that their own text has already had twice."""
+    echoes, seen = np.zeros(len(rows), bool), Counter()
+    if len(set(digests)) < len(digests):
+        for place, segment in enumerate(zip(rows.tolist(), digests)):
+            seen[segment] += 1
+            echoes[place] = seen[segment] > 2
+    return echoes
 
 
 def _sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
