@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beaconry.llm import bwt
-from beaconry.llm.documents import attach, bind, keyed_texts, text
+from beaconry.llm.documents import attach, bind, hashed, keyed_texts, text
 from beaconry.llm.hashing import ODD, text_bytes
 from beaconry.llm.tasks import Batches, map_batches, ranges, run_starts
 from beaconry.operators.relational import aggregate, lookup, of_least
@@ -59,7 +59,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, shard_bytes: int = SH
         kept = bind(text().cast("binary"), lambda content: bind(spans, partial(_between, content)))
         return {"repeats": spans, "kept": kept}
 
-    return attach(docs, repeats, results)
+    return attach(docs, hashed(repeats), results)
 
 
 def _repeated_spans(
@@ -86,7 +86,7 @@ def _repeated_spans(
     def picked(content: Column) -> Column:
         return F.transform("wanted", lambda at: at.withField("text", F.substr(content, at["start"] + 1, at["size"])))
 
-    pieces = keep(texts.join(wanted, "doc").select(F.inline(bind(F.col("text"), picked))).drop("start", "size"))
+    pieces = keep(texts.join(hashed(wanted), "doc").select(F.inline(bind(F.col("text"), picked))).drop("start", "size"))
     by_anchor = pieces.where("NOT crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor")
     within = map_batches(by_anchor, partial(_search_shards, length), "doc binary, start long, end long")
     crowded = pieces.where("crowded").selectExpr("digest AS doc", "text")
