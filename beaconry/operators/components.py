@@ -2,21 +2,26 @@
 
 The graph is shrunk by randomised contraction (Boegeholz, Brand and Todor, "In-database connected
 component analysis", 2020) until no edge is left, which takes a logarithmic number of passes even
-on long chains. A node's edges are combined before each shuffle, so hubs need no special care.
+on long chains. Each batch of edges is solved on its own before the shuffle, which saves most of
+those passes and lets a hub send one row per batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from beaconry.operators.relational import aggregate, lookup
-from beaconry.storage.scratch import materialize
+from beaconry.storage.scratch import materialize, stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give every ``node`` that has an edge to another node a ``component``: the same one of its nodes.
+    """Give every ``node`` that has an edge to another node a ``component``: the same, arbitrary one of its nodes.
 
-    Edges are the columns ``a`` and ``b``, of one orderable type, in any direction.
+    Edges are the columns ``a`` and ``b``, both numbers or both texts, in any direction.
     """
     contractions = []
     edges = _simplified(edges)
@@ -43,7 +48,25 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
-    drawn = f"least(struct(xxhash64({seed}, a) AS lot, a AS id), struct(xxhash64({seed}, b) AS lot, b AS id))"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{drawn} AS drawn")
-    return materialize(aggregate(offers, ["node"], "min(drawn).id AS leader"))
+    """For each node, the one with the lowest hash that the edges of some batch connect it with."""
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
+            lots = np.empty(len(ends.dictionary), np.int64)
+            lots[ends.indices.to_numpy()] = np.concatenate([batch["lot_a"], batch["lot_b"]])
+            order = np.argsort(lots)
+            a, b = np.argsort(order)[ends.indices.to_numpy()].reshape(2, -1)
+            root = np.arange(len(order))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root[root] != root).any():
+                    root = root[root]
+            nodes = ends.dictionary.take(order)
+            yield pa.record_batch([nodes, lots[order][root], nodes.take(root)], names=["node", "lot", "id"])
+
+    node_type = edges.schema["a"].dataType.simpleString()
+    drawn = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS lot_a", f"xxhash64({seed}, b) AS lot_b")
+    offers = drawn.mapInArrow(solve, f"node {node_type}, lot bigint, id {node_type}")
+    # A checkpoint would inherit the planner's size estimate, which each pass cubes until planning takes hours.
+    return stage(aggregate(offers, ["node"], "min(struct(lot, id)).id AS leader"))

@@ -187,6 +187,8 @@ CONFIRMATIONS = Upserted(
     on_conflict=replace_only("messages"),
     whole_days=True,
     margin=confirmations.ARRIVAL_SLACK + MICROSECOND,
+    # A later reception can become the anchor of its beacon, and take a pair's only count away.
+    retractable=True,
 )
 RECORDS = Upserted(
     ranking.records,

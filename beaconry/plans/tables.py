@@ -278,13 +278,15 @@ class Upserted(Table):
     """Findings that are merged into the stored ones by key, so that spans may repeat and overlap.
 
     With ``whole_days`` a span is widened to days. A feed row has a say in the findings that lie
-    within ``margin`` of it, by the time on which the table is split.
+    within ``margin`` of it, by the time on which the table is split. ``retractable`` findings are
+    dropped when their day is refreshed and no longer has them.
     """
 
     keys: tuple[str, ...]
     on_conflict: OnConflict
     whole_days: bool = False
     margin: timedelta = timedelta(0)
+    retractable: bool = False
 
     def derive(self, warehouse: Warehouse, span: Span = ALWAYS) -> DataFrame:
         span = self._whole(span)
@@ -301,7 +303,8 @@ class Upserted(Table):
         return span.covering(DAY) if self.whole_days else span
 
     def refresh(self, warehouse: Warehouse, span: Span = ALWAYS) -> int:
-        return warehouse.stored(self).upsert(self.derive(warehouse, span), self.keys, self.on_conflict)
+        rows = self.derive(warehouse, span)
+        return warehouse.stored(self).upsert(rows, self.keys, self.on_conflict, exhaustive=self.retractable)
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)

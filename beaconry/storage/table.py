@@ -217,15 +217,24 @@ class StoredTable:
         self._commit(version, rows, periods, progress)
 
     def upsert(
-        self, rows: DataFrame, keys: Sequence[str], on_conflict: OnConflict, cheap_to_reread: bool = False
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        on_conflict: OnConflict,
+        cheap_to_reread: bool = False,
+        exhaustive: bool = False,
     ) -> int:
-        """Merge rows by a key that includes the time column. Returns how many were added or changed."""
+        """Merge rows by a key that includes the time column. Returns how many were added or changed.
+
+        ``exhaustive`` rows hold all keys of their grains, so stored rows with other keys are dropped.
+        """
         version = self._latest()
         periods, merged = [], rows.selectExpr("*", "true AS written")
         if version.parts:
             rows = rows if cheap_to_reread else materialize(rows)
             periods = self.layout.periods_of(rows)
-            merged = upsert(self._rows(version, periods), rows, keys, on_conflict)
+            stored = self._rows(version, periods)
+            merged = upsert(stored.join(rows, list(keys), "semi") if exhaustive else stored, rows, keys, on_conflict)
         tally = Observation()
         count = F.expr("count_if(written) AS n")
         parts = self._write(version, merged, periods, lambda final: final.observe(tally, count).drop("written"))
