@@ -48,7 +48,11 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     continues[offsets] = False
     starts = np.flatnonzero(inside & ~continues[:-1])
     lengths = np.flatnonzero(inside & ~continues[1:]) + 1 - starts
+    return hash_spans(data, starts, lengths), np.searchsorted(starts, offsets)
 
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The hashes of some non-empty runs of bytes."""
     eight_bytes_at = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
     hashes = lengths.view(np.uint64) * ODD
     unfinished = np.arange(len(starts))
@@ -59,4 +63,4 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         unfinished = unfinished[left > 8]
     for word in unfinished:
         hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
-    return hashes, np.searchsorted(starts, offsets)
+    return hashes

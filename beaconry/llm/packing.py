@@ -118,9 +118,9 @@ def _pack(tokenizer: Tokenizer, capacity: int, end_id: int, max_padding: int, ba
     def windows() -> Iterator[list[Piece]]:
         packer = SumOfSquares(capacity)
         for batch in text_batches(batches):
-            encode = tokenizer.encoder()
-            for doc_id, content in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = np.append(encode(content), np.uint32(end_id)).astype("<u4", copy=False)
+            all_ids, offsets = tokenizer.encoder()(batch["text"])
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), np.split(all_ids, offsets[1:-1])):
+                ids = np.append(ids, np.uint32(end_id)).astype("<u4", copy=False)
                 yield from packer.add(Piece(doc_id, 0, len(ids), ids))
                 if packer.levels.sum() * capacity >= OPEN_TOKENS:
                     yield from packer.close(max_padding)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from functools import partial
 
+import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +54,6 @@ def _stored_counts(spark: SparkSession, path: str) -> DataFrame:
 
 def _count(tokenizer: Tokenizer, batches: Batches) -> Iterator[tuple]:
     for batch in text_batches(batches):
-        encode = tokenizer.encoder()
-        texts = dict(zip(batch["digest"].to_pylist(), batch["text"].to_pylist()))
-        yield list(texts), [len(encode(content)) for content in texts.values()]
+        digests = pc.unique(batch["digest"])
+        _, offsets = tokenizer.encoder()(batch["text"].take(pc.index_in(digests, batch["digest"])))
+        yield digests, np.diff(offsets)

@@ -5,35 +5,38 @@ from __future__ import annotations
 import json
 import os
 import re
-from array import array
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import lru_cache
 from hashlib import sha256
 from importlib.metadata import version
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 import tokenizers
 
+from beaconry.llm.hashing import hash_spans, text_bytes
+from beaconry.llm.tasks import ranges
+
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
-CACHED_WORDS = 500_000
-LONGEST_CACHED_WORD = 64
+# A process forgets its words when their ids are this many, which takes some 60 MB.
+CACHED_IDS = 8_000_000
 
 # How byte-level BPE cuts a text before merging.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Unicode's White_Space characters. That cut always falls between a word and the white space after it.
-WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-SPACED_WORD = re.compile(f"[{WHITE_SPACE}]*+[^{WHITE_SPACE}]++|[{WHITE_SPACE}]++")
-# Up to here, all versions of Unicode agree on what is a letter or a digit.
-LAST_LATIN_LETTER = "\u024f"
+# Words that are long, or go beyond the Latin letters, on which all versions of Unicode agree.
+UNUSUAL_WORD = "(?s)^.{64}|[^\\x00-\u024f]"
 # SentencePiece writes a space as this mark.
 SPACE_MARK = "\u2581"
-MARKED_WORD = re.compile(f"[ {SPACE_MARK}]++[^ {SPACE_MARK}]*+")
 
-Encode = Callable[[str], np.ndarray]
+# From a batch of texts to all their ids, and the offsets between those of each text.
+Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -57,7 +60,7 @@ class Tokenizer:
         return sha256(f"{self.library} {version(self.library)}\n".encode() + self.content).hexdigest()
 
     def encoder(self) -> Encode:
-        """From a text to its 32-bit ids, with no tokens added, truncation or padding. It is loaded once per process."""
+        """Gives 32-bit ids, with no tokens added, truncation or padding. It is loaded once per process."""
         return _load(self)
 
 
@@ -66,22 +69,56 @@ def _load(tokenizer: Tokenizer) -> Encode:
     return (_load_pieces if tokenizer.library == "sentencepiece" else _load_json)(tokenizer.content)
 
 
-class _WordCache(dict):
-    """Encodes each word once. That gives the ids of the whole text wherever no token reaches across words."""
+def _one_by_one(encode: Callable[[str], list[int]], texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    offsets = [0]
 
-    def __init__(self, encode_word: Callable[[str], list[int]]):
-        self._encode_word = encode_word
+    def counted(text: str) -> list[int]:
+        offsets.append(offsets[-1] + len(ids := encode(text)))
+        return ids
+
+    return np.fromiter(chain.from_iterable(map(counted, texts)), np.uint32), np.array(offsets)
 
-    def encode(self, words: list[str]) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.uint32)
 
-    def __missing__(self, word: str) -> bytes:
-        packed = array("I", self._encode_word(word)).tobytes()
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        if len(word) <= LONGEST_CACHED_WORD:
-            self[word] = packed
-        return packed
+class _WordCache:
+    """Encodes each word once. That gives the ids of the whole text if no token reaches from a word into the next space."""
+
+    def __init__(self, encode_word: Callable[[str], list[int]]):
+        self._encode_word = encode_word
+        self._forget()
+
+    def _forget(self) -> None:
+        self._hashes, self._ids = np.empty(0, np.uint64), np.empty(0, np.uint32)
+        self._firsts, self._counts = np.empty((2, 0), np.int32)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = text_bytes(texts)
+        # A word ends at a space after visible ASCII or a two-byte letter. Other characters may be white space too.
+        solid = (data > 0x20) & (data < 0x7F)
+        solid[1:] |= (data[:-1] >= 0xC3) & (data[:-1] < 0xE0)
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[1:-1] = solid[:-1] & (data[1:] == 0x20)
+        cuts[offsets] = True
+        edges = np.flatnonzero(cuts)
+
+        places, hashes = pd.factorize(hash_spans(data, edges[:-1], np.diff(edges)), sort=True)
+        examples = np.empty(len(hashes), np.int64)
+        examples[places] = np.arange(len(places))
+        self._learn(hashes, data.tobytes(), edges[examples], edges[examples + 1])
+        known = np.searchsorted(self._hashes, hashes)
+        firsts, counts = self._firsts[known][places], self._counts[known][places]
+        return self._ids[ranges(firsts, counts)], np.append(0, np.cumsum(counts))[np.searchsorted(edges, offsets)]
+
+    def _learn(self, hashes: np.ndarray, data: bytes, starts: np.ndarray, stops: np.ndarray) -> None:
+        if len(self._ids) > CACHED_IDS:
+            self._forget()
+        slots = np.searchsorted(self._hashes, hashes)
+        new = slots == np.searchsorted(self._hashes, hashes, "right")
+        words = [data[start:stop].decode() for start, stop in zip(starts[new].tolist(), stops[new].tolist())]
+        ids, offsets = _one_by_one(self._encode_word, words)
+        self._hashes = np.insert(self._hashes, slots[new], hashes[new])
+        self._firsts = np.insert(self._firsts, slots[new], offsets[:-1] + len(self._ids))
+        self._counts = np.insert(self._counts, slots[new], np.diff(offsets))
+        self._ids = np.append(self._ids, ids)
 
 
 def _load_pieces(content: bytes) -> Encode:
@@ -90,11 +127,11 @@ def _load_pieces(content: bytes) -> Encode:
     only_marks_spaces = processor.normalize(probe) == f" {probe}".replace(" ", SPACE_MARK)
     pieces = processor.id_to_piece(list(range(len(processor))))
     if not only_marks_spaces or any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in pieces):
-        return lambda text: np.array(processor.encode(text), np.uint32)
+        return lambda texts: _one_by_one(processor.encode, texts.to_pylist())
 
     # The library puts a space before whatever it is given, so a word goes in without its own first one.
     cache = _WordCache(lambda word: processor.encode(word[1:]) or [processor.piece_to_id(SPACE_MARK)])
-    return lambda text: cache.encode(MARKED_WORD.findall(text and f" {text}"))
+    return lambda texts: cache.encode(pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " ")))
 
 
 def _load_json(content: bytes) -> Encode:
@@ -106,14 +143,13 @@ def _load_json(content: bytes) -> Encode:
         return library.encode(text, add_special_tokens=False).ids
 
     if not (ranks := _merge_ranks(json.loads(content))):
-        return lambda text: np.array(by_library(text), np.uint32)
+        return lambda texts: _one_by_one(by_library, texts.to_pylist())
 
     # Plain Latin words are merged by rank instead, with the same outcome and several times faster.
     by_rank = tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
     specials = [re.escape(token.content) for token in library.get_added_tokens_decoder().values()]
-    unusual = re.compile("|".join([f"(?s)^.{{{LONGEST_CACHED_WORD}}}", f"[^\0-{LAST_LATIN_LETTER}]", *specials]))
-    cache = _WordCache(lambda word: by_library(word) if unusual.search(word) else by_rank.encode_ordinary(word))
-    return lambda text: cache.encode(SPACED_WORD.findall(text))
+    unusual = re.compile("|".join([UNUSUAL_WORD, *specials]))
+    return _WordCache(lambda word: by_library(word) if unusual.search(word) else by_rank.encode_ordinary(word)).encode
 
 
 def _merge_ranks(spec: dict) -> dict[bytes, int] | None:

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
@@ -35,9 +36,10 @@ def library(name: str):
 
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, COUNTING_TOKENIZER, "word_bpe_49k.json"])
 @settings(deadline=None, max_examples=400)
-@given(parts=st.lists(st.sampled_from(AWKWARD_PARTS) | st.text(max_size=4), max_size=20))
-def test_word_by_word_gives_the_ids_of_the_whole_text(name, parts):
-    assert loaded(name).encoder()("".join(parts)).tolist() == library(name)("".join(parts))
+@given(texts=st.lists(st.lists(st.sampled_from(AWKWARD_PARTS) | st.text(max_size=4)).map("".join), min_size=1))
+def test_word_by_word_gives_the_ids_of_the_whole_text(name, texts):
+    ids, offsets = loaded(name).encoder()(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(library(name), texts))
 
 
 def test_counts_are_cached_by_text_and_tokenizer(spark, tmp_path):
