@@ -9,7 +9,7 @@ from math import inf
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beaconry.llm.documents import WORD, bind, text, windows
+from beaconry.llm.documents import WORD, bind, text
 from beaconry.operators.relational import free_name
 
 SYMBOL = r"[#*$%&|<>]"
@@ -70,7 +70,7 @@ def judge_quality(
 
     Words are runs of anything but ASCII white space. ``n_lines`` counts the lines with a word, and
     ``n_dup_lines`` those of them that equal an earlier one. ``n_repeat_words`` counts the words covered
-    by a five-word window that the text holds more than once.
+    by a five-word window that the text holds more than once, going by 64-bit hashes.
 
     Every row is judged on its own, whatever its id and length. A null or empty text has all counts
     zero, and a ratio without a denominator breaks no rule.
@@ -102,19 +102,25 @@ def _verdict(thresholds: Sequence[Threshold], stop_words: Sequence[str]) -> Colu
 
 
 def _counts(words: Column, lines: Column, stop_words: Sequence[str]) -> Column:
-    phrases = windows(words, REPEAT_WINDOW, lambda window: F.concat_ws(" ", window))
+    phrases = bind(F.transform(words, lambda word: F.xxhash64(word)), _window_hashes)
+    spellings = sorted({spell(word) for word in stop_words for spell in (str.lower, str.capitalize, str.upper)})
     return F.struct(
         F.size(words).alias("n_words"),
         F.length(F.concat_ws("", words)).alias("word_chars"),
         F.regexp_count(text(), F.lit(SYMBOL)).alias("n_symbols"),
         F.regexp_count(text(), F.lit(r"\p{Lu}")).alias("n_capitals"),
-        F.size(F.filter(words, lambda word: F.lower(word).isin(*stop_words))).alias("n_stop_words"),
+        F.size(F.filter(words, lambda word: word.isin(spellings))).alias("n_stop_words"),
         bind(phrases, _words_in_repeats).alias("n_repeat_words"),
         F.size(lines).alias("n_lines"),
         (F.size(lines) - F.size(F.array_distinct(lines))).alias("n_dup_lines"),
     )
 
 
+def _window_hashes(hashes: Column) -> Column:
+    firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - REPEAT_WINDOW + 1, F.lit(0)))
+    return F.transform(firsts, lambda first, at: F.xxhash64(first, *(hashes[at + n] for n in range(1, REPEAT_WINDOW))))
+
+
 def _words_in_repeats(phrases: Column) -> Column:
     """Sorting brings equal windows together, so that a long text does not cost the square of its length."""
 
