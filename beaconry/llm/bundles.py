@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beaconry.llm.hashing import hash_columns
+from beaconry.llm.hashing import fold_columns, hash_columns
 from beaconry.llm.tasks import Batches, map_batches, runs
 from beaconry.operators.relational import union_all
 
@@ -34,12 +34,12 @@ def shard_count(spark: SparkSession, records: int) -> int:
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each column. Columns in the order of ``shard_of(keys, 2 ** 32)`` are in order for any number."""
-    return ((hash_columns(keys, seed=2) >> 32) * shards >> 32).view(np.int64)
+    return ((hash_columns(keys) >> 32) * shards >> 32).view(np.int64)
 
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct columns in order of appearance, and for each column its place among them."""
-    places, hashes = pd.factorize(hash_columns(keys))
+    places, hashes = pd.factorize(fold_columns(keys))
     examples = np.empty(len(hashes), np.int64)
     examples[places] = np.arange(len(places))
     return keys.take(examples, axis=1), places

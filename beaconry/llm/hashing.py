@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +23,17 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def hash_columns(rows: Iterable[np.ndarray], seed: int = 1) -> np.ndarray:
-    """One hash for each column of some rows of 64-bit numbers."""
-    hashes = np.uint64(seed * ODD % 2**64)
-    for row in rows:
-        hashes = mix(hashes + row.view(np.uint64))
-    return hashes
+def fold_columns(rows: Sequence[np.ndarray]) -> np.ndarray:
+    """One number for each column of some rows of ids or hashes. It tells columns apart, but is not scrambled."""
+    folded = rows[0].view(np.uint64) * ODD
+    for row in rows[1:]:
+        folded += row.view(np.uint64)
+        folded *= ODD
+    return folded
+
+
+def hash_columns(rows: Sequence[np.ndarray], seed: int = 0) -> np.ndarray:
+    return mix(fold_columns(rows) + seed)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

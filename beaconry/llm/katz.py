@@ -16,9 +16,9 @@ A key has ``order`` numbers. Shorter n-grams lack words at the front, and contex
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass
-from functools import partial
+from itertools import accumulate, islice
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +45,9 @@ from beaconry.storage.scratch import STAGING_OPTIONS, Stage, frugal, stage, stag
 SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 SUMMARY_FILE = "model.json"
 
+# The distinct keys of one length in a block, and the place of each token's key among them.
+Level = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class KatzModel:
@@ -101,12 +104,18 @@ class KatzModel:
                 hashed, vocabulary = word_blocks.hashed_blocks(docs, briefly), _read(spark, self.folder, "vocabulary")
                 blocks = word_blocks.numbered_blocks(hashed, vocabulary, self.shards, briefly, keep)
 
-            def replies(table: str, n_values: int, keys_of: Callable) -> DataFrame:
-                stored = _read(spark, self.folder, table)
-                return keep(ask(stored, self.shards, n_values, blocks, lambda *block: keys_of(self.order, *block)[0]))
+            def replies(table: str, n_values: int, keys_of: Callable[..., np.ndarray]) -> DataFrame:
+                return keep(ask(_read(spark, self.folder, table), self.shards, n_values, blocks, keys_of))
+
+            def ngrams_of(*block: np.ndarray) -> np.ndarray:
+                return np.hstack([keys for keys, _ in _ngrams(self.order, *block)])
+
+            def contexts_of(documents: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+                levels = _contexts(self.order, documents, _ngrams(self.order, documents, tokens))
+                return np.hstack([keys for keys, _ in levels])
 
             parts = [blocks.rows.select("destination", part) for part in ("documents", "tokens")]
-            answered = gather(*parts, replies("ngrams", 1, _ngrams), replies("contexts", 2, _contexts))
+            answered = gather(*parts, replies("ngrams", 1, ngrams_of), replies("contexts", 2, contexts_of))
             return stage(map_batches(answered, self._score_blocks, SCORE_SCHEMA))
 
     def _score_blocks(self, batches: Batches) -> Iterator[tuple]:
@@ -114,8 +123,9 @@ class KatzModel:
             yield self._score_block(*block)
 
     def _score_block(self, documents: np.ndarray, tokens: np.ndarray, *replies: np.ndarray) -> tuple:
-        ngrams, ngram_at = _ngrams(self.order, documents, tokens)
-        contexts, context_at = _contexts(self.order, documents, tokens)
+        levels = list(_ngrams(self.order, documents, tokens))
+        ngrams, ngram_at = _joined(levels)
+        contexts, context_at = _joined(_contexts(self.order, documents, levels))
         (counts,) = answers(replies[0], ngrams, self.shards)
         totals, log_alphas = answers(replies[1], contexts, self.shards)
         log_counts = np.log10(np.where(counts > 0, counts - self._saved(ngrams, counts), 1))
@@ -202,7 +212,7 @@ def good_turing_savings(tally: Mapping[int, int], max_discounted: int) -> list[f
 def _count(blocks: Askers, order: int, shards: int) -> DataFrame:
     def emit(batches: Batches) -> Iterator[np.ndarray]:
         for _, *block in contents(batches):
-            keys, places = _ngrams(order, *block)
+            keys, places = _joined(_ngrams(order, *block))
             yield np.vstack([shard_of(keys, shards), keys, np.bincount(np.concatenate(places))])
 
     def add_up(batches: Batches) -> Iterator[tuple]:
@@ -226,29 +236,38 @@ def _counts_of_counts(ngrams: DataFrame, order: int, max_discounted: int) -> lis
     return [{seen: total for n, seen, total in rows if n == length} for length in range(order + 1)]
 
 
-def _block_keys(
-    shape: Callable[[np.ndarray], np.ndarray], order: int, documents: np.ndarray, tokens: np.ndarray
-) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The distinct keys of a block, and for each length of n-gram the place of each token's key among them."""
+def _ngrams(order: int, documents: np.ndarray, tokens: np.ndarray) -> Iterator[Level]:
+    """The n-grams of a block, from the shortest to the longest."""
     lengths = document_lengths(documents)
-    ngrams, words = np.full((order, tokens.shape[1]), NO_WORD), tokens[0]
-    keys, places = [], []
-    for row in reversed(range(order)):
-        ngrams[row] = words
-        found, at = distinct(shape(ngrams))
-        places.append(at + sum(part.shape[1] for part in keys))
-        keys.append(found)
-        words = np.roll(words, 1)
-        words[np.cumsum(lengths) - lengths] = BEGIN
-    return np.hstack(keys), places
+    words = tokens
+    for n in range(1, order + 1):
+        keys, places = distinct(words)
+        yield np.pad(keys, [(order - n, 0), (0, 0)], constant_values=NO_WORD), places
+        if n < order:
+            words = np.vstack([np.roll(words[0], 1), words])
+            words[0, np.cumsum(lengths) - lengths] = BEGIN
 
 
-def _as_context(ngrams: np.ndarray) -> np.ndarray:
-    return np.vstack([ngrams[:-1], np.full(ngrams.shape[1], NO_WORD)])
+def _contexts(order: int, documents: np.ndarray, ngrams: Iterable[Level]) -> Iterator[Level]:
+    """Likewise its contexts. A token's context is the next shorter n-gram of the token before, or the start of a text."""
+    lengths = document_lengths(documents)
+    yield np.full((order, 1), NO_WORD), np.zeros(lengths.sum(), np.int64)
+    for keys, places in islice(ngrams, order - 1):
+        before = np.roll(places, 1)
+        before[np.cumsum(lengths) - lengths] = keys.shape[1]
+        opening = np.where(keys[:, :1] == NO_WORD, NO_WORD, BEGIN)
+        yield np.roll(np.hstack([keys, opening]), -1, axis=0), before
+
+
+def _joined(levels: Iterable[Level]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The keys of all levels side by side, and for each level its places among those."""
+    keys, places = zip(*levels)
+    skipped = accumulate((part.shape[1] for part in keys), initial=0)
+    return np.hstack(keys), [at + offset for at, offset in zip(places, skipped)]
 
 
-_ngrams = partial(_block_keys, np.asarray)
-_contexts = partial(_block_keys, _as_context)
+def _as_context(ngrams: np.ndarray) -> np.ndarray:
+    return np.vstack([ngrams[:-1], np.full(ngrams.shape[1], NO_WORD)])
 
 
 def _shortened(keys: np.ndarray) -> np.ndarray:

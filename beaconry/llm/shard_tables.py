@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from beaconry.llm.bundles import RECORDS_PER_SHARD, arrivals, contents, gather, send, shard_of
-from beaconry.llm.hashing import hash_columns
+from beaconry.llm.hashing import fold_columns
 from beaconry.llm.tasks import Batches
 
 
@@ -46,7 +46,7 @@ def ask(table: DataFrame, shards: int, n_values: int, askers: Askers, keys_of: C
                 continue
             values = np.zeros((n_values, asked.shape[1]), np.int64)
             if stored is not None:
-                places = pd.Index(hash_columns(stored[:-n_values])).get_indexer(hash_columns(asked[2:]))
+                places = pd.Index(fold_columns(stored[:-n_values])).get_indexer(fold_columns(asked[2:]))
                 values = stored[-n_values:].take(places, axis=1) * (places >= 0)
             yield np.vstack([asked[1], asked[0], values])
 
