@@ -45,7 +45,12 @@ def first_pattern(values: DataFrame, column: str, rules: DataFrame, name: str) -
         f" OR contains(regexp_replace(regex, {quote(_SIMPLE_GROUP)}, ''), '|'))"
     )
     literal_start = rf"replace(regexp_extract(regex, {quote(_LITERAL_START)}, 0), '\\')"
-    filed = rules.selectExpr(f"struct(*) AS {name}", f"IF({may_branch}, '', {literal_start}) AS start")
+    # An expression may end within a quotation, which then has to be closed before the anchor.
+    wholes = [f"concat({quote(r'\A(?:')}, regex, {quote(ending)})" for ending in (r")\z", r"\E)\z")]
+    whole = " ".join(f"WHEN {_is_valid(pattern)} THEN {pattern}" for pattern in wholes)
+    filed = rules.where(_is_valid("regex")).selectExpr(
+        f"struct(*) AS {name}", f"IF({may_branch}, '', {literal_start}) AS start", f"CASE {whole} END AS whole"
+    )
     starts = ", ".join(f"left({column}, {length})" for length in range(_PREFIX_LENGTH + 1))
     hits = (
         values.where(f"{column} IS NOT NULL")
@@ -53,7 +58,11 @@ def first_pattern(values: DataFrame, column: str, rules: DataFrame, name: str) -
         .distinct()
         .selectExpr(column, f"explode(array_distinct(array({starts}))) AS start")
         .join(filed, "start")
-        # Spark's own rlike fails the job on an invalid expression.
-        .where(f"try_reflect('java.util.regex.Pattern', 'matches', {name}.regex, {column}) = 'true'")
+        .where(f"rlike({column}, whole)")
     )
     return aggregate(hits, [column], f"min({name}) AS {name}")
+
+
+def _is_valid(pattern: str) -> str:
+    """Spark's own ``rlike`` fails the job on an invalid expression, so each rule is tried once beforehand."""
+    return f"try_reflect('java.util.regex.Pattern', 'matches', {pattern}, '') IS NOT NULL"
