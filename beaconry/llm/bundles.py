@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import count, groupby
 
 import numpy as np
 import pandas as pd
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,10 +56,10 @@ def per_key(combine: np.ufunc, places: np.ndarray, values: np.ndarray) -> np.nda
 
 
 def send(rows: DataFrame, emit: Callable[[Batches], Iterable[np.ndarray]], destinations: int) -> DataFrame:
-    """Bundle the matrices that ``emit`` makes of the rows. Records of one matrix for one destination keep their order."""
-    spans = [1]
-    while spans[0] * FAN_OUT < destinations:
-        spans.insert(0, spans[0] * FAN_OUT)
+    """Bundle the matrices that ``emit`` makes of the rows. One matrix's records arrive in their order."""
+    hops = next(hops for hops in count(1) if FAN_OUT**hops >= destinations)
+    fan_out = next(fan_out for fan_out in count(1) if fan_out**hops >= destinations)
+    spans = [fan_out**later for later in reversed(range(hops))]
     bundles = map_batches(rows, partial(_scatter, emit, spans[0]), BUNDLE_SCHEMA)
     for span in spans[1:]:
         bundles = map_batches(gather(bundles), partial(_scatter, _relayed, span), BUNDLE_SCHEMA)
@@ -112,13 +113,13 @@ def _relayed(batches: Batches) -> Iterator[np.ndarray]:
 
 
 def _scatter(emit: Callable[[Batches], Iterable[np.ndarray]], span: int, batches: Batches) -> Iterator[zip]:
-    """One bundle for each ``span`` of neighbouring destinations, addressed to one of them that the content draws."""
+    """One bundle for each ``span`` of neighbouring destinations, addressed to one that the task always chooses."""
+    lot = TaskContext.get().partitionId() % span
     for matrix in emit(batches):
         if not matrix.size:
             continue
         stretches = matrix[0] // span
         order = np.argsort((stretches - stretches.min()).astype(np.uint16), kind="stable")
-        lot = int(matrix.sum()) % span
         bundles = [
             (stretches[order[start]] * span + lot, pack(matrix.take(order[start:stop], axis=1)))
             for start, stop in runs(stretches[order])

@@ -66,7 +66,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, width: int, threshold: float,
 
         suspects = texts.join(_broadcast_if_few(candidates.select("doc")), "doc", "semi")
         shingles = suspects.select("doc", F.explode(F.array_distinct(_shingles(width))).alias("shingle"))
-        shared = aggregate(shingles.join(items, "shingle"), ["doc", "item", "size"], "count(DISTINCT shingle) AS shared")
+        common = shingles.join(items, "shingle")
+        shared = aggregate(common, ["doc", "item", "size"], "count(DISTINCT shingle) AS shared")
         leaks = shared.join(candidates, ["doc", "item"], "semi").where(F.col("shared") / F.col("size") >= threshold)
         best_first = "sort_array(collect_list(struct(-shared / size AS rank, item.id)))"
         listed = f"transform({best_first}, leak -> struct(leak.id AS item_id, -leak.rank AS containment)) AS leaks"
@@ -108,16 +109,17 @@ def _item_shingles(benchmark: DataFrame, width: int) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, items: DataFrame, width: int, plans: dict[int, tuple[int, int]]) -> DataFrame:
-    """The pairs of ``doc`` and ``item`` for which enough minima of the document's signature are shingles of the item."""
+    """The pairs of ``doc`` and ``item`` for which enough of the document's minima are shingles of the item."""
 
     def beside_predecessors(hashes: Column) -> Column:
-        return F.arrays_zip(hashes.alias("hash"), F.array_prepend(hashes, F.bitwise_not(F.get(hashes, 0))).alias("below"))
+        below = F.array_prepend(hashes, F.bitwise_not(F.get(hashes, 0)))
+        entries = F.arrays_zip(hashes.alias("hash"), below.alias("below"))
+        return F.struct(F.length(F.bin(F.size(hashes))).alias("doc_class"), entries.alias("entries"))
 
     def least_in_bin(detail: int | str) -> str:
         return f"shiftrightunsigned(step, 64 - least(greatest(doc_class + {detail}, 1), 64)) <> 0"
 
-    ordered = bind(F.sort_array(_shingles(width, F.xxhash64)), beside_predecessors)
-    sized = bind(ordered, lambda entries: F.struct(F.length(F.bin(F.size(entries))).alias("doc_class"), entries.alias("entries")))
+    sized = bind(F.sort_array(_shingles(width, F.xxhash64)), beside_predecessors)
     hashes = texts.select("doc", F.inline(F.array(sized))).selectExpr("doc", "doc_class", "inline(entries)")
     finest = max(detail for detail, _ in plans.values())
     signatures = hashes.selectExpr("doc", "doc_class", "hash", "hash ^ below AS step").where(least_in_bin(finest))

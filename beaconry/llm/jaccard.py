@@ -177,7 +177,8 @@ def _group_links(groups: DataFrame, threshold: Fraction, keep: Stage) -> DataFra
     )
 
     # First each group tries the biggest one near it. Those that join the same hub need not meet.
-    weighed = groups.selectExpr("explode(for_larger) AS token", "group_id", "struct(size(group.sizes), group_id) AS hub")
+    weight = "struct(size(group.sizes), group_id) AS hub"
+    weighed = groups.selectExpr("explode(for_larger) AS token", "group_id", weight)
     hubs = lookup(weighed.drop("hub"), aggregate(weighed, ["token"], "max(hub) AS hub"), ["token"], "inner")
     nearest = aggregate(hubs, ["group_id AS a"], "max(hub).group_id AS b").where("a <> b")
     spokes = keep(_linked(nearest, groups, threshold))

@@ -249,7 +249,7 @@ def _ngrams(order: int, documents: np.ndarray, tokens: np.ndarray) -> Iterator[L
 
 
 def _contexts(order: int, documents: np.ndarray, ngrams: Iterable[Level]) -> Iterator[Level]:
-    """Likewise its contexts. A token's context is the next shorter n-gram of the token before, or the start of a text."""
+    """Likewise its contexts: each is the next shorter n-gram of the token before, or the start of a text."""
     lengths = document_lengths(documents)
     yield np.full((order, 1), NO_WORD), np.zeros(lengths.sum(), np.int64)
     for keys, places in islice(ngrams, order - 1):

@@ -99,7 +99,7 @@ def _near_repeats(texts: DataFrame, firsts: DataFrame, max_edits: int, keep: Sta
     n_variants = suspects.selectExpr(f"bigint(sum(pow(octet_length(text) + 2, {max_edits})))").first()[0] or 0
     pairs = _equal_key_pairs(suspects.select("rank", "text"), partial(_variant_keys, max_edits), n_variants).distinct()
     partners = suspects.selectExpr("rank AS earlier", "text AS partner")
-    both = lookup(pairs, partners, ["earlier"], "inner").join(suspects, "rank").select("doc", "number", "text", "partner")
+    both = lookup(pairs, partners, ["earlier"], "inner").join(suspects, "rank").drop("rank", "earlier")
     return map_batches(both, partial(_verify, max_edits), f"doc {KEY_TYPE}, number int").distinct()
 
 
@@ -136,7 +136,7 @@ def _describe_lines(max_edits: int, min_words: int, batches: Batches) -> Iterato
         worded = np.flatnonzero(np.diff(offsets))
         starts, lengths = offsets[worded], np.diff(offsets)[worded]
         rows = pc.list_parent_indices(lines).to_numpy()[worded]
-        digests = [xxhash.xxh3_128_digest(words[start : start + n]) for start, n in zip(starts.tolist(), lengths.tolist())]
+        digests = [xxhash.xxh3_128_digest(words[at : at + n]) for at, n in zip(starts.tolist(), lengths.tolist())]
 
         long = lengths >= min_words
         stretches = _stretches(words, starts[long], lengths[long], max_edits)
@@ -146,7 +146,7 @@ def _describe_lines(max_edits: int, min_words: int, batches: Batches) -> Iterato
 
 
 def _stretch_plan(edits: int) -> list[tuple[int, int, int]]:
-    """A partner that is ``shorter`` and cut into edits + 1 parts has one ``part`` intact, at one of these ``shift``s."""
+    """A partner that is ``shorter`` and cut into edits + 1 parts has one ``part`` intact, at some ``shift``."""
     return [
         (shorter, part, shift)
         for shorter in range(edits + 1)

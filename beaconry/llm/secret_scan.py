@@ -58,7 +58,7 @@ RULES = GENERIC_RULES + FORMAT_RULES
 
 
 def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFrame | None = None) -> DataFrame:
-    """Add ``secrets``: the ``kind``, ``start`` and ``end`` of every finding, by start and then in the order of the rules.
+    """Add ``secrets``: the ``kind``, ``start`` and ``end`` of every finding, ordered by start and then by rule.
 
     Offsets count code points from 0, and the end is exclusive. Null and empty texts have no findings,
     texts of any length are read whole, and repeated rows each get their text's findings once.

@@ -34,6 +34,8 @@ SEGMENT_WINDOWS = 1024
 # Texts are hashed this many windows at a time, which fit the processor's cache.
 CHUNK_WINDOWS = 1 << 16
 
+_RECURS = "count(*) > 1 OR any(periodic) AS recurs"
+
 
 def remove_repeats(docs: DataFrame, min_length: int = 400, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Add ``repeats``, the ``start`` and ``end`` of each maximal run of repeated bytes, and ``kept``, the other bytes.
@@ -70,13 +72,13 @@ def _repeated_spans(
     with staging_area(texts.sparkSession) as briefly:
         segments = briefly(map_batches(texts, partial(_segments, length, anchor_lengths[0]), schema))
         echoes, segments = segments.where("digest IS NULL"), segments.where("digest IS NOT NULL")
-        recurring = aggregate(segments, ["anchor"], "count(*) > 1 OR any(periodic) AS recurs").where("recurs")
+        recurring = aggregate(segments, ["anchor"], _RECURS).where("recurs")
         segments = keep(lookup(segments, recurring.select("anchor"), ["anchor"], "inner"))
         echoes = keep(echoes.selectExpr("doc", "start", "start + size AS end"))
 
     measures = ["count(*) AS copies", *of_least(["doc", "start", "size", "periodic"])]
     kinds = keep(aggregate(segments, ["anchor", "digest"], *measures))
-    loads = aggregate(kinds, ["anchor"], "count(*) > 1 OR any(periodic) AS recurs", f"sum(size) > {shard_bytes} AS crowded")
+    loads = aggregate(kinds, ["anchor"], _RECURS, f"sum(size) > {shard_bytes} AS crowded")
     wanted = aggregate(
         lookup(kinds, loads.where("recurs"), ["anchor"], "inner"),
         ["doc"],
@@ -158,7 +160,7 @@ def _sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
 
 def _search_shards(length: int, batches: Batches) -> Iterator[tuple]:
     """Fill shards with the segments of whole anchors, which come in order, and search each."""
-    rows = (row for batch in batches for row in zip(*(batch[name].to_pylist() for name in ("anchor", "digest", "text"))))
+    rows = (row for batch in batches for row in zip(*batch.select(["anchor", "digest", "text"]).to_pydict().values()))
     shard, size = {}, 0
     for _, segments in groupby(rows, key=lambda row: row[0]):
         added = {digest: content for _, digest, content in segments}
@@ -192,7 +194,7 @@ def _merged(spans: Column) -> Column:
 
 
 def _between(content: Column, spans: Column) -> Column:
-    """The bytes outside some spans. Casts between bytes and text leave them as they are, and only text can be joined."""
+    """The bytes outside some spans. Only text can be joined, and casts to and from it change no byte."""
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(content).cast("long"))
     gaps = F.zip_with(starts, ends, lambda start, end: F.substr(content, start + 1, end - start).cast("string"))
     return F.concat_ws("", gaps).cast("binary")

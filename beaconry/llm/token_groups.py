@@ -20,7 +20,7 @@ GROUP_FIELDS = "tokens array<long>, members array<int>, sizes array<long>"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """For each text, the sorted hashes of its distinct runs of ``width`` words, or of all its words if they are fewer."""
+    """The sorted hashes of each text's distinct runs of ``width`` words, or of all its words if they are fewer."""
     words, offsets = hash_words(pc.ascii_lower(texts))
     n_words = np.diff(offsets)
     padding = np.where(n_words > 0, np.maximum(width - n_words, 0), 0)
@@ -87,7 +87,7 @@ class TokenGroup(NamedTuple):
                     break
                 held = np.zeros(len(self.tokens), bool)
                 held[self.member(number)] = True
-                rest = self._replace(members=self.members[ranges(starts[free], self.sizes[free])], sizes=self.sizes[free])
+                rest = TokenGroup(self.tokens, self.members[ranges(starts[free], self.sizes[free])], self.sizes[free])
                 linked = similar(rest.overlaps(held), self.sizes[number], rest.sizes, threshold)
                 part.extend(free[linked])
                 free = free[~linked]
@@ -106,7 +106,7 @@ class TokenGroup(NamedTuple):
         return self.tokens[chosen & (n_groups > 1)]
 
     def links_with(self, other: TokenGroup, threshold: Fraction) -> bool:
-        """Bound each member's similarity by its overlap with the other's union, and open that group only if it may do."""
+        """The other group is opened only for the members whose overlap with its union would allow a link."""
         bounds = self.overlaps(self.holding(other.tokens))
         for query in np.flatnonzero(similar(bounds, self.sizes, np.maximum(bounds, other.sizes.min()), threshold)):
             overlaps = other.overlaps(other.holding(self.tokens[self.member(query)]))

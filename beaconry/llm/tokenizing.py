@@ -80,7 +80,7 @@ def _one_by_one(encode: Callable[[str], list[int]], texts: list[str]) -> tuple[n
 
 
 class _WordCache:
-    """Encodes each word once. That gives the ids of the whole text if no token reaches from a word into the next space."""
+    """Encodes each word once, for tokenizers in which no token reaches from a word into the space after it."""
 
     def __init__(self, encode_word: Callable[[str], list[int]]):
         self._encode_word = encode_word

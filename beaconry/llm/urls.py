@@ -14,6 +14,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beaconry.llm.documents import hashed
 from beaconry.operators.relational import free_name
 from beaconry.storage.scratch import stage
 
@@ -86,7 +87,7 @@ def filter_urls(
     all_set = reduce(and_, (F.col(mark)["words"][word].bitwiseAND(bit) != 0 for word, bit in enumerate(bits)))
     possible = F.col(key).isNotNull() & F.coalesce(all_set, F.lit(False))
     cleared = probed.where(~possible).drop(mark).withColumn("listed", F.lit(False))
-    checked = probed.where(possible).drop(mark).join(listed.withColumn(mark, F.lit(1)).hint("shuffle_hash"), key, "left")
+    checked = probed.where(possible).drop(mark).join(hashed(listed.withColumn(mark, F.lit(1))), key, "left")
     flagged = cleared.unionByName(checked.withColumn("listed", F.col(mark).isNotNull()).drop(mark)).drop(key)
 
     longest_first = sorted(rules, key=lambda rule: -len(rule.name))
