@@ -180,7 +180,8 @@ def outages(positions: DataFrame, statuses: DataFrame, as_of: datetime) -> DataF
     No outage fits between the signs of life of one hour, so only each hour's first and last are put in order.
     """
     now = instant(as_of)
-    signs = union_all(feed.where(f"{FROM_STATION} AND ts < {now}").select("src_call", "ts") for feed in (positions, statuses))
+    is_sign = f"{FROM_STATION} AND ts < {now}"
+    signs = union_all(feed.where(is_sign).select("src_call", "ts") for feed in (positions, statuses))
     hours = aggregate(signs, ["src_call", bucket("ts", MIN_OUTAGE)], "min(ts) AS first", "max(ts) AS ts_start")
     next_sign = "lead(first) OVER (PARTITION BY src_call ORDER BY first)"
     gaps = hours.selectExpr("src_call", "ts_start", f"coalesce({next_sign}, {now}) AS ts_end")

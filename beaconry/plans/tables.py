@@ -353,7 +353,7 @@ class ChangeLog(Table):
         return written + self.absorb(warehouse, feed.read(warehouse, Span(waiting.start, end)), {"mark": mark}, end)
 
     def absorb(self, warehouse: Warehouse, rows: DataFrame, progress: Progress, until: datetime = EPOCH) -> int:
-        """Take in feed rows that are later than all taken in before. Without ``until`` only the newest memory is kept."""
+        """Take in feed rows that are later than all before. Without ``until`` only the newest memory is kept."""
         recalled = self._recall(warehouse, self.memory(warehouse).progress().get("until"))
         detected = self._detect(rows, recalled)
         written = warehouse.stored(self).upsert(findings(detected), self.keys, self.on_conflict, cheap_to_reread=True)

@@ -66,7 +66,7 @@ class Warehouse:
         return source.read(self, span)
 
     def prepare(self, *sources: Input) -> list[DataFrame]:
-        """Like :meth:`read` for several tables. Shared ones that the store lacks are computed once, in scratch space."""
+        """Like :meth:`read` for several tables. Shared ones that the store lacks are built in scratch space."""
         reader = copy(self)
         reader._elsewhere = {}
 

@@ -81,7 +81,7 @@ class Layout:
             raise ValueError("a grain is a whole number of hours, and a period a whole number of grains")
 
     def label(self, width: timedelta) -> str:
-        """The name of a row's period or grain: its first day, its first hour where that matters, and a grain's hours."""
+        """Names a row's period or grain by its first day, its first hour where that matters, and a grain's hours."""
         start = bucket(self.time, width)
         hour = f"'T' || lpad(pmod(unix_seconds({start}), 86400) DIV 3600, 2, '0')" if width % DAY else "''"
         return f"concat({utc_date(start)}, {hour}, '{'' if width == self.period else f'_{width // HOUR}'}')"
@@ -318,7 +318,8 @@ class StoredTable:
             return {_UNSPLIT: [name]}
         begun = within(layout.time, (seen.period(label).covering(layout.period) for label in seen.outlasting(replaced)))
         rows = last_step(rows if layout.presorted else layout.gathered(rows))
-        rows = rows.selectExpr("*", f"IF({begun}, {layout.label(layout.grain)}, {layout.label(layout.period)}) AS period")
+        label = f"IF({begun}, {layout.label(layout.grain)}, {layout.label(layout.period)})"
+        rows = rows.selectExpr("*", f"{label} AS period")
         order = [F.expr(bucket(layout.time, layout.grain)), *layout.order] if layout.order else [layout.time]
         rows.sortWithinPartitions("period", *order).write.partitionBy("period").parquet(self.folder / name)
         return {part.removeprefix("period="): [f"{name}/{part}"] for part in self.folder.names(f"{name}/period=*")}

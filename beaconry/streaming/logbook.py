@@ -76,7 +76,8 @@ def _detect_again(points: StoredTable, touched: DataFrame, spans: list[Span]) ->
 
 def _exchanged(parts: DataFrame, part_of_row: str, stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Fresh rows instead of the stored ones of some parts of the senders' time."""
-    return fresh.unionByName(stored.selectExpr("*", part_of_row).join(parts, parts.columns, "anti").select(fresh.columns))
+    others = stored.selectExpr("*", part_of_row).join(parts, parts.columns, "anti")
+    return fresh.unionByName(others.select(fresh.columns))
 
 
 def _day(time: str) -> str:
@@ -90,7 +91,7 @@ def _differing_days(before: DataFrame, after: DataFrame, time: str) -> DataFrame
 def _pair_again(
     logbook: StoredTable, calendar: StoredTable, movements: StoredTable, changed: DataFrame, current: DataFrame
 ) -> None:
-    """Redo the entries of the senders' ``changed`` days, whose movements are ``current``, and of the day before each."""
+    """Redo the senders' ``changed`` days, whose movements are ``current``, and the flying day before each."""
     changed = materialize(changed)
     current = current.selectExpr("*", _day("receiver_ts")).join(changed, _SENDER_DAY, "semi")
     flying_days = _update_calendar(calendar, changed, current)
