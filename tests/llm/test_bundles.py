@@ -41,7 +41,8 @@ def test_many_destinations_are_reached_in_order_through_relays(spark):
         for destination, (_, sources, numbers) in bundles.arrivals(batches):
             yield [destination], [numbers[np.argsort(sources, kind="stable")]]
 
-    arrived = map_batches(bundles.gather(bundles.send(spark.range(2), emit, destinations)), report, "n long, got array<long>")
+    sent = bundles.send(spark.range(2), emit, destinations)
+    arrived = map_batches(bundles.gather(sent), report, "n long, got array<long>")
     assert dict(arrived.collect()) == {n: [n, n + destinations] * 2 for n in range(destinations)}
 
 

@@ -50,7 +50,8 @@ def test_against_brute_force(spark, monkeypatch, width, percent, cell_sets):
     rows = families()
     result = jaccard.near_duplicates(documents(spark, rows, [*BYSTANDERS, "component_id"]), width, percent / 100)
     found = {
-        (row.doc_id, row.text): (row.n_shingles, row.component_id, row.component_size) for row in collected(result, rows)
+        (row.doc_id, row.text): (row.n_shingles, row.component_id, row.component_size)
+        for row in collected(result, rows)
     }
     assert found == brute_force(rows, width, percent)
 

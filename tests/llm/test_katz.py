@@ -22,7 +22,8 @@ def ngrams_of(text: str | None, order: int) -> list[tuple[str, ...]]:
 
 class Textbook:
     def __init__(self, rows: Rows, order: int):
-        counts = Counter(ngram[start:] for _, text in rows for ngram in ngrams_of(text, order) for start in range(order))
+        longest = (ngram for _, text in rows for ngram in ngrams_of(text, order))
+        counts = Counter(ngram[start:] for ngram in longest for start in range(order))
         self.after = defaultdict(dict)
         for ngram, count in counts.items():
             self.after[ngram[:-1]][ngram[-1]] = count
@@ -64,7 +65,8 @@ def test_against_the_textbook(spark, tmp_path, order):
     textbook = Textbook(training, order)
     words = textbook.after[()]
     for context in [("w1", "w2"), ("w1", NEVER_SEEN), (BEGIN, BEGIN), (BEGIN, "always")]:
-        assert sum(textbook.probability(context[3 - order :], word) for word in [*words, NEVER_SEEN]) == pytest.approx(1)
+        total = sum(textbook.probability(context[3 - order :], word) for word in [*words, NEVER_SEEN])
+        assert total == pytest.approx(1)
 
     KatzModel.fit(documents(spark, training), str(tmp_path), order)
     model = KatzModel.load(spark, str(tmp_path))
@@ -78,7 +80,8 @@ def test_against_the_textbook(spark, tmp_path, order):
         return doc_id, len(ngrams), sum(map(bool, counts)), unigram_score, score
 
     def in_order(results) -> list:
-        return [value for row in sorted((-1 if doc_id is None else doc_id, *rest) for doc_id, *rest in results) for value in row]
+        ordered = sorted((-1 if doc_id is None else doc_id, *rest) for doc_id, *rest in results)
+        return [value for row in ordered for value in row]
 
     found = model.score(documents(spark, rows, [*BYSTANDERS, "score"])).collect()
     assert in_order(found) == pytest.approx(in_order(expected(*row) for row in rows), rel=1e-9)

@@ -24,7 +24,8 @@ def test_counts(spark):
     jumbles = ["".join(dice.choices(["a ", "b ", "a\n", "\n", "#😀\t"], k=dice.randrange(70))) for _ in range(150)]
     rows = [*enumerate([*jumbles, "x " * 5, "x " * 6, "again and " * 20_000]), *odd_rows()]
     for row in collected(judge_quality(documents(spark, rows, [*BYSTANDERS, "kept", "n_words"])), rows):
-        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == plain_counts(row.text)
+        counts = (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words)
+        assert counts == plain_counts(row.text)
         assert row.kept == (not row.failed)
 
 

@@ -43,7 +43,8 @@ def texts() -> dict[int, str]:
 @pytest.fixture(scope="module")
 def reports(spark) -> dict:
     """The rows of each report, run side by side because each alone leaves most cores idle."""
-    return run_jobs(spark, {report: lambda report=report: report(spark, sample_data(SCALE)).collect() for report in REPORTS})
+    folder = sample_data(SCALE)
+    return run_jobs(spark, {report: lambda report=report: report(spark, folder).collect() for report in REPORTS})
 
 
 def by_document(rows, n_columns: int) -> dict:
@@ -63,9 +64,10 @@ def test_quality(reports, texts):
 def test_secrets(reports, texts):
     def expected(spans: list) -> tuple:
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
-        return *(listed.count(kind) for kind in ("assign", "access", "hex")), sha256(listed.encode()).hexdigest(), listed
+        return *map(listed.count, ("assign", "access", "hex")), sha256(listed.encode()).hexdigest(), listed
 
-    assert by_document(reports[queries.secret_report], 5) == {n: expected(plain_scan(text)) for n, text in texts.items()}
+    found = by_document(reports[queries.secret_report], 5)
+    assert found == {n: expected(plain_scan(text)) for n, text in texts.items()}
 
 
 def test_repeats(reports, texts):
@@ -142,3 +144,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert Counter(map(tuple, packed)) == Counter(
         (doc_id, len(library(queries.PACKING_TOKENIZER)(text)) + 1) for doc_id, text in survivors
     )
+
+
+def test_the_pipeline_on_an_empty_table(spark, tmp_path):
+    documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    documents(spark, [], []).toDF("item_id", "text").write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

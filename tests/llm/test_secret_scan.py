@@ -38,10 +38,13 @@ def holds(query: Query | str, text: str) -> bool:
 
 def test_generic_rules(spark):
     dice = random.Random(3)
-    parts = ["token", "PassWord", "api_key", "APIKEY", "to\u212aen", "=", " : ", '"', "AKIA", "X7" * 4, "0f" * 6, "😀", "\n"]
+    parts = ["token", "PassWord", "api_key", "APIKEY", "to\u212aen", "=", " : ", '"']
+    parts += ["AKIA", "X7" * 4, "0f" * 6, "😀", "\n"]
     texts = ["".join(dice.choices(parts, k=dice.randrange(60))) for _ in range(200)]
-    texts += ["secret=token: abcdefgh", "AKIA" + "Z" * 15, "é AKIA" + "Z" * 16, "a" * 23, f"é passwd='{'a' * 24}'\n" * 3000]
-    rows = [*enumerate(texts), (None, "token=nullid"), *[(-7, "secret:twice1")] * 2, (-7, " secret:other1"), *odd_rows()]
+    texts += ["secret=token: abcdefgh", "AKIA" + "Z" * 15, "é AKIA" + "Z" * 16, "a" * 23]
+    texts += [f"é passwd='{'a' * 24}'\n" * 3000]
+    rows = [*enumerate(texts), (None, "token=nullid"), *[(-7, "secret:twice1")] * 2, (-7, " secret:other1")]
+    rows += odd_rows()
     for row in collected(scan_secrets(documents(spark, rows, [*BYSTANDERS, "secrets"]), GENERIC_RULES), rows):
         assert list(map(tuple, row.secrets)) == plain_scan(row.text)
 
@@ -63,12 +66,15 @@ def test_known_formats_through_a_stored_index(spark):
 
 
 def test_only_the_candidates_of_the_index_are_read(spark):
-    docs, rules = documents(spark, [(1, "key-123"), (2, "key-456")]), [Rule("indexed", "key-[0-9]+"), Rule("full", "[0-9]+")]
+    docs = documents(spark, [(1, "key-123"), (2, "key-456")])
+    rules = [Rule("indexed", "key-[0-9]+"), Rule("full", "[0-9]+")]
     found = scan_secrets(docs, rules, build_index(docs.where("doc_id = 2"))).orderBy("doc_id").collect()
     assert [[span.kind for span in row.secrets] for row in found] == [["full"], ["indexed", "full"]]
 
 
-@pytest.mark.parametrize("pattern", ["[0-9a-f]{24,}", "ab.cd", "(abc)?x", "abc|d", r"\Qabc\E", "[a&&[b]]cd", "(?iu)key"])
+@pytest.mark.parametrize(
+    "pattern", ["[0-9a-f]{24,}", "ab.cd", "(abc)?x", "abc|d", r"\Qabc\E", "[a&&[b]]cd", "(?iu)key"]
+)
 def test_patterns_without_mandatory_trigrams(pattern):
     assert trigram_query(pattern) is None
 

@@ -21,7 +21,8 @@ from beaconry.llm.token_counts import count_tokens
 from beaconry.llm.tokenizing import Tokenizer
 from tests.llm.corpus import BYSTANDERS, collected, documents, odd_rows, prose
 
-AWKWARD_PARTS = [" ", "  ", "\n", "\t", "\xa0", "\x85", "\x1c", "▁", "'s", "'", "the", "É", "12", "<|endoftext|>", "</s>"]
+SPACES = [" ", "  ", "\n", "\t", "\xa0", "\x85", "\x1c", "▁"]
+AWKWARD_PARTS = [*SPACES, "'s", "'", "the", "É", "12", "<|endoftext|>", "</s>"]
 
 loaded = cache(Tokenizer.from_file)
 

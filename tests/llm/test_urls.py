@@ -6,7 +6,7 @@ import pytest
 
 from beaconry.llm.queries import URL_RULES
 from beaconry.llm.urls import MAX_BLOCKS, filter_urls
-from tests.llm.corpus import BYSTANDERS, collected, documents
+from tests.llm.corpus import BYSTANDERS, documents
 
 
 def pages(spark, urls: list[str | None]):
@@ -29,11 +29,11 @@ def test_rules_and_list(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    listed = ["https://spam.org/a?b=1&c=2", "https://m.spam.org/a/index.html?b=1&c=2", "ftp://spam.org/fr/listed", None, ""]
-    result = filter_urls(pages(spark, [*expected] * 2), pages(spark, listed), URL_RULES).withColumnRenamed("verdict", "said")
-    found = collected(result.selectExpr("*", "'verdict' AS verdict"), [*expected] * 2)
-    assert {row.url: (row.host, row.path, row.rule, row.said) for row in found} == expected
-    assert {(row.canonical, row.mark) for row in found} == {("canonical", "mark")}
+    listed = ["https://spam.org/a?b=1&c=2", "https://m.spam.org/a/index.html?b=1&c=2", "ftp://spam.org/fr/listed"]
+    found = filter_urls(pages(spark, [*expected] * 2), pages(spark, [*listed, None, ""]), URL_RULES).collect()
+    assert len(found) == 2 * len(expected)
+    assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in found} == expected
+    assert {(row.canonical, row.mark, row.block) for row in found} == {("canonical", "mark", "block")}
 
 
 @pytest.mark.parametrize("max_blocks", [MAX_BLOCKS, 1])
