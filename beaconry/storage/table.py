@@ -124,8 +124,9 @@ class _Version:
         return {path for paths in self.parts_in(spans).values() for path in paths}
 
     def outlasting(self, replaced: Sequence[Span]) -> list[str]:
-        """The labels of the parts that reach beyond some spans."""
-        return [label for label in self.parts if self.period(label).without(replaced)]
+        """The labels of the parts that still count for something once some spans are replaced."""
+        hidden = merge_spans([*replaced, *map(self.period, self.patched)])
+        return [label for label in self.parts if self.period(label).without(replaced if _is_grain(label) else hidden)]
 
 
 def _is_grain(label: str) -> bool:
@@ -316,9 +317,11 @@ class StoredTable:
         if layout is None:
             last_step(rows).write.parquet(self.folder / name)
             return {_UNSPLIT: [name]}
-        begun = within(layout.time, (seen.period(label).covering(layout.period) for label in seen.outlasting(replaced)))
+        label = layout.label(layout.period)
+        if layout.grain < layout.period:
+            begun = (seen.period(part).covering(layout.period) for part in seen.outlasting(replaced))
+            label = f"IF({within(layout.time, begun)}, {layout.label(layout.grain)}, {label})"
         rows = last_step(rows if layout.presorted else layout.gathered(rows))
-        label = f"IF({begun}, {layout.label(layout.grain)}, {layout.label(layout.period)})"
         rows = rows.selectExpr("*", f"{label} AS period")
         order = [F.expr(bucket(layout.time, layout.grain)), *layout.order] if layout.order else [layout.time]
         rows.sortWithinPartitions("period", *order).write.partitionBy("period").parquet(self.folder / name)

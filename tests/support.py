@@ -67,13 +67,17 @@ def beacon(ts: datetime, lon: float | None = 10.0, lat: float | None = 48.0, **f
     } | fields
 
 
+def _track(start: datetime, speeds: Iterable[int], **fields) -> list[dict]:
+    return [beacon(start + timedelta(seconds=10 * n), speed=speed, **fields) for n, speed in enumerate(speeds)]
+
+
 def takeoff(start: datetime, **fields) -> list[dict]:
     """Five beacons, ten seconds apart, of which the third is airborne."""
-    return [beacon(start + timedelta(seconds=10 * n), speed=speed, **fields) for n, speed in enumerate([5, 20, 50, 55, 60])]
+    return _track(start, [5, 20, 50, 55, 60], **fields)
 
 
 def landing(start: datetime, **fields) -> list[dict]:
-    return [beacon(start + timedelta(seconds=10 * n), speed=speed, **fields) for n, speed in enumerate([60, 50, 15, 10, 5])]
+    return _track(start, [60, 50, 15, 10, 5], **fields)
 
 
 def station_beacon(ts: datetime, src_call: str = "Alpha", **fields) -> dict:

@@ -47,7 +47,8 @@ JOBS = {
 def after_two_runs(spark, tmp_path_factory) -> dict:
     """For each job a store of its own. The second run finds the later beacons, and the rest of the device database."""
     data_dir, stores = tmp_path_factory.mktemp("inputs"), tmp_path_factory.mktemp("stores")
-    growing = {name: mixed(name).sort_by("ts") for name in ("positions", "statuses")} | {"ddb_import": mixed("ddb_import")}
+    growing = {name: mixed(name).sort_by("ts") for name in ("positions", "statuses")}
+    growing["ddb_import"] = mixed("ddb_import")
     write_inputs(data_dir, **{name: mixed(name) for name in SCHEMAS if name not in growing})
     for is_first in (True, False):
         for name, rows in growing.items():
@@ -65,16 +66,17 @@ def test_a_job_alone_takes_in_new_rows(table, after_two_runs):
 
 def test_a_dashboard_writes_nothing_and_a_new_station_may_upload(run_at, data_dir):
     def upload(number: int, station: str) -> dict:
-        name = f"{station}_g49.6_1746446400sec.csv"
-        return {"upload_id": number, "timestamp_upload": at(number), "ip_address": "a", "kind": "measurement", "file_name": name}
+        file = {"kind": "measurement", "file_name": f"{station}_g49.6_1746446400sec.csv", "content": b"x"}
+        return {"upload_id": number, "timestamp_upload": at(number), "ip_address": "a", **file}
 
-    write_inputs(data_dir, statuses=[heartbeat(at(0))], uploads=[upload(1, "Bravo") | {"content": b"x"}])
+    write_inputs(data_dir, statuses=[heartbeat(at(0))], uploads=[upload(1, "Bravo")])
     assert dashboards.receiver_overview(run_at(), ["Alpha", "Bravo"]).count() == 1
     assert not Path(run_at().store).exists()
     uploads.judge_uploads(run_at())
     deliver(data_dir, "statuses", [heartbeat(at(2), src_call="Bravo")])
-    deliver(data_dir, "uploads", [upload(3, "Bravo") | {"content": b"x"}])
-    assert tuples(uploads.judge_uploads(run_at()).read(), "upload_id", "verdict") == [(1, "unknown_receiver"), (3, "accepted")]
+    deliver(data_dir, "uploads", [upload(3, "Bravo")])
+    verdicts = uploads.judge_uploads(run_at()).read()
+    assert tuples(verdicts, "upload_id", "verdict") == [(1, "unknown_receiver"), (3, "accepted")]
 
 
 def test_a_landing_that_arrives_three_days_late_completes_its_flight(run_at, data_dir):
@@ -117,8 +119,8 @@ def test_late_heartbeats_end_in_the_events_of_one_run(run_at, data_dir):
 
 def test_a_late_beacon_takes_a_confirmation_back(run_at, data_dir):
     log = catalog.SENDER_RECONFIGURATIONS
-    for hours, aircraft_types, expected in [((0, 1, 2), (1, 1, 8), [0]), ((4,), (8,), [0, 2]), ((3,), (1,), [0])]:
-        deliver(data_dir, "positions", [beacon(at(hours=n), aircraft_type=kind) for n, kind in zip(hours, aircraft_types)])
+    for hours, kinds, expected in [((0, 1, 2), (1, 1, 8), [0]), ((4,), (8,), [0, 2]), ((3,), (1,), [0])]:
+        deliver(data_dir, "positions", [beacon(at(hours=n), aircraft_type=kind) for n, kind in zip(hours, kinds)])
         log.refresh(run_at())
         assert [event for (event,) in tuples(run_at().read(log), "event")] == expected
 

@@ -71,7 +71,8 @@ def test_rollups_take_in_late_rows_exactly_once(warehouse, feed):
 
 
 def test_a_batch_rewrites_only_its_own_hour_and_daily_rows_of_its_own_day(warehouse, feed):
-    job = partial(rollups.follow_positions, followers=[rollups.coarser(catalog.STATISTICS_SENDER_15M), rollups.records()])
+    followers = [rollups.coarser(catalog.STATISTICS_SENDER_15M), rollups.records()]
+    job = partial(rollups.follow_positions, followers=followers)
     tables = ("positions_5m", "statistics_sender_15m", "records_1d")
     feed(job, "positions", [[beacon(at(hours=hour)) for hour in range(-36, 12)]])
     assert [rows_on_disk(warehouse.store, name) for name in tables] == [48, 48, 2]

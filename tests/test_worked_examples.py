@@ -26,13 +26,20 @@ def by_key(rows, key: str, *columns: str) -> dict:
 def test_a_ranking_across_more_than_31_days(spark, data_dir):
     """Alpha and Bravo hear 31 km every day, but Bravo moves on day 1. Carol hears 155 km on day 0 only."""
     days = [at(days=day - 33) for day in range(33)]
-    stations = [(day, name, 10.0) for day in days for name in ("Alpha", "Bravo")] + [(days[0], "Carol", 20.0)]
-    positions = [beacon(day, receiver=name, distance=155_000.0 if name == "Carol" else 31_000.0) for day, name, _ in stations]
-    positions += [station_beacon(day, name, lon=lon + (name == "Bravo" and day > days[0]) / 2) for day, name, lon in stations]
-    statuses = [heartbeat(day, src_call=name) for day, name, _ in stations]
-    write_inputs(data_dir, positions=positions, statuses=statuses, boundaries=[country(1, "AA", 9), country(2, "BB", 19)])
+    stations = [(day, "Alpha", 10.0, 31_000.0) for day in days] + [(days[0], "Carol", 20.0, 155_000.0)]
+    stations += [(day, "Bravo", 10.5 if day > days[0] else 10.0, 31_000.0) for day in days]
+    write_inputs(
+        data_dir,
+        positions=[
+            *(beacon(day, receiver=name, distance=distance) for day, name, _, distance in stations),
+            *(station_beacon(day, name, lon=lon) for day, name, lon, _ in stations),
+        ],
+        statuses=[heartbeat(day, src_call=name) for day, name, _, _ in stations],
+        boundaries=[country(1, "AA", 9), country(2, "BB", 19)],
+    )
 
-    ranking = tuples(receivers.receiver_ranking(spark, data_dir), "ts", "ranking_global", "receiver", "ranking_country", "points")
+    columns = ("ts", "ranking_global", "receiver", "ranking_country", "points")
+    ranking = tuples(receivers.receiver_ranking(spark, data_dir), *columns)
     table_of = {number: [row[1:] for row in ranking if row[0].date() == day.date()] for number, day in enumerate(days)}
     assert table_of[0] == [(1, "Carol", 1, 155_000), (2, "Alpha", 1, 31_000), (3, "Bravo", 2, 31_000)]
     assert table_of[1] == [(1, "Carol", 1, 77_500), (2, "Alpha", 1, 31_000), (3, "Bravo", 2, 15_500)]
@@ -92,10 +99,12 @@ def test_every_privacy_class(spark, data_dir):
 
 def test_every_sender_check(spark, data_dir):
     def rule(pattern: str, allowed: int) -> tuple:
-        return "iso2_registration_regex.csv", ["DE", pattern, "", *(str(n) if n == allowed else None for n in range(16))]
+        types = [str(n) if n == allowed else None for n in range(16)]
+        return "iso2_registration_regex.csv", ["DE", pattern, "", *types]
 
     # The run is on 11 May: these firmwares expire in 91, 90 and 1 days.
-    lookups = [("flarm_expiry.csv", [f"7.{n}", "2024-01-01", day]) for n, day in enumerate(["2025-08-10", "2025-08-09", "2025-05-12"])]
+    expiry = {"7.0": "2025-08-10", "7.1": "2025-08-09", "7.2": "2025-05-12"}
+    lookups = [("flarm_expiry.csv", [version, "2024-01-01", day]) for version, day in expiry.items()]
     lookups += [rule("D-[0-9]{4}", 1), rule("D-[A-Z]{4}", 0)]
     sent = [
         {"software_version": 7.0},
@@ -104,7 +113,11 @@ def test_every_sender_check(spark, data_dir):
         {"software_version": 9.9, "aircraft_type": None, "address_type": None},
         {},
     ]
-    twins = [beacon(at(twin, days=-day), src_call="2", address=2, original_address=twin, software_version=7.2) for twin in (1, 2) for day in range(3)]
+    twins = [
+        beacon(at(twin, days=-day), src_call="2", address=2, original_address=twin, software_version=7.2)
+        for twin in (1, 2)
+        for day in range(3)
+    ]
     write_inputs(
         data_dir,
         positions=[beacon(at(0), src_call=str(n), address=n, **fields) for n, fields in enumerate(sent)] + twins,
@@ -137,8 +150,9 @@ def test_every_health_threshold(spark, data_dir):
     }
     positions, statuses = [], []
     for name, (silent, blind, distance, heat, drift) in readings.items():
-        positions += [station_beacon(DEFAULT_AS_OF - silent, name), beacon(DEFAULT_AS_OF - blind, receiver=name, distance=distance)]
-        statuses += [heartbeat(DEFAULT_AS_OF - silent, src_call=name, cpu_temperature=heat, rf_correction_automatic=drift)]
+        last_sign, last_heard = DEFAULT_AS_OF - silent, DEFAULT_AS_OF - blind
+        positions += [station_beacon(last_sign, name), beacon(last_heard, receiver=name, distance=distance)]
+        statuses += [heartbeat(last_sign, src_call=name, cpu_temperature=heat, rf_correction_automatic=drift)]
     health = receivers.receiver_health(spark, write_inputs(data_dir, positions=positions, statuses=statuses))
     assert by_key(health, "src_call", "online", "sighted", "range_check", "cpu_temp_check", "rf_corr_check") == {
         "A": ("ONLINE", "GOOD", "GOOD", "OK", "OK"),
@@ -154,7 +168,8 @@ def test_outages_start_at_a_full_hour(spark, data_dir):
         return DEFAULT_AS_OF - length
 
     statuses = [heartbeat(before(length)) for length in (3 * DAY, 3 * HOUR - SECOND, HOUR)]
-    positions = [station_beacon(before(2 * HOUR)), *(beacon(before(length)) for length in (3 * DAY, DAY, DAY, 150 * MINUTE))]
+    positions = [beacon(before(length)) for length in (3 * DAY, DAY, DAY, 150 * MINUTE)]
+    positions.append(station_beacon(before(2 * HOUR)))
     outages = reception.receiver_outages(spark, write_inputs(data_dir, positions=positions, statuses=statuses))
     assert tuples(outages, "ts_start", "duration_s", "is_open", "receptions") == [
         (before(3 * DAY), 69 * 3600 + 1, False, 2),
