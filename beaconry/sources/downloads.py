@@ -52,7 +52,10 @@ def read_opensky_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_weglide_json(spark: SparkSession, path: str) -> DataFrame:
     """The flight platform's devices, which come as one JSON array."""
-    records = spark.read.schema(schemas.WEGLIDE_RECORD).json(path, multiLine=True)
+    # A text column takes a value of any shape, so an odd nested object cannot spoil the whole file.
+    loose = spark.read.schema(f"{schemas.WEGLIDE_RECORD}, aircraft string, user string").json(path, multiLine=True)
+    nested = (f"from_json(`{field}`, 'name string') AS {field}" for field in ("aircraft", "user"))
+    records = loose.selectExpr("* EXCEPT (aircraft, user)", *nested)
     return _numbered(records).selectExpr("line_no", f"to_json(struct({', '.join(records.columns)})) AS raw")
 
 
