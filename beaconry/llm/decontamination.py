@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beaconry.llm.documents import attach, bind, document_key, keyed_texts, windows
-from beaconry.operators.relational import aggregate, free_name
+from beaconry.operators.relational import aggregate, computed_once, free_name
 from beaconry.storage.scratch import stage, staging_area
 
 # The shingles of a test set, and the keys of the documents that match it, are broadcast up to this many bytes.
@@ -111,16 +111,16 @@ def _item_shingles(benchmark: DataFrame, width: int) -> DataFrame:
 def _candidates(texts: DataFrame, items: DataFrame, width: int, plans: dict[int, tuple[int, int]]) -> DataFrame:
     """The pairs of ``doc`` and ``item`` for which enough of the document's minima are shingles of the item."""
 
-    def beside_predecessors(hashes: Column) -> Column:
-        below = F.array_prepend(hashes, F.bitwise_not(F.get(hashes, 0)))
-        entries = F.arrays_zip(hashes.alias("hash"), below.alias("below"))
-        return F.struct(F.length(F.bin(F.size(hashes))).alias("doc_class"), entries.alias("entries"))
-
     def least_in_bin(detail: int | str) -> str:
         return f"shiftrightunsigned(step, 64 - least(greatest(doc_class + {detail}, 1), 64)) <> 0"
 
-    sized = bind(F.sort_array(_shingles(width, F.xxhash64)), beside_predecessors)
-    hashes = texts.select("doc", F.inline(F.array(sized))).selectExpr("doc", "doc_class", "inline(entries)")
+    # Apart from the lambdas, sorting and pairing run as generated code on plain numbers.
+    unordered = texts.select("doc", F.explode(F.array(_shingles(width, F.xxhash64))).alias("hashes"))
+    hashes = (
+        unordered.selectExpr("doc", computed_once(hash="sort_array(hashes)", doc_class="length(bin(size(hashes)))"))
+        .selectExpr("*", "array_prepend(hash, ~get(hash, 0)) AS below")
+        .selectExpr("doc", "doc_class", "inline(arrays_zip(hash, below))")
+    )
     finest = max(detail for detail, _ in plans.values())
     signatures = hashes.selectExpr("doc", "doc_class", "hash", "hash ^ below AS step").where(least_in_bin(finest))
 
