@@ -171,14 +171,15 @@ def _group_links(groups: DataFrame, threshold: Fraction, keep: Stage) -> DataFra
         lookup(matrix, columns, ["token"], "inner"), ["group_id"], "collect_list(struct(token, n_groups)) AS shared"
     )
     counted = groups.select("group_id", F.struct(*TokenGroup._fields).alias("group")).join(shared, "group_id")
-    schema = f"group_id long, group struct<{GROUP_FIELDS}>, for_larger array<long>, for_any array<long>"
+    rarest = "token array<long>, reach array<long>, upwards array<boolean>"
+    schema = f"group_id long, group struct<{GROUP_FIELDS}>, {rarest}"
     groups = keep(map_batches(counted, partial(_with_rarest_tokens, threshold), schema)).selectExpr(
-        "*", "array_min(group.sizes) AS smallest", "array_max(group.sizes) AS largest"
+        "group_id", "group", "arrays_zip(token, reach, upwards) AS rarest", "array_min(group.sizes) AS smallest"
     )
 
     # First each group tries the biggest one near it. Those that join the same hub need not meet.
     weight = "struct(size(group.sizes), group_id) AS hub"
-    weighed = groups.selectExpr("explode(for_larger) AS token", "group_id", weight)
+    weighed = groups.selectExpr("inline(rarest)", "group_id", weight).where("upwards")
     hubs = lookup(weighed.drop("hub"), aggregate(weighed, ["token"], "max(hub) AS hub"), ["token"], "inner")
     nearest = aggregate(hubs, ["group_id AS a"], "max(hub).group_id AS b").where("a <> b")
     spokes = keep(_linked(nearest, groups, threshold))
@@ -186,31 +187,27 @@ def _group_links(groups: DataFrame, threshold: Fraction, keep: Stage) -> DataFra
         "*", "coalesce(hub, group_id) AS family"
     )
 
-    queries = families.selectExpr(
-        "explode(for_larger) AS token", "group_id AS a", "family AS own_family", "smallest AS low", "largest AS high"
-    )
-    holders = families.selectExpr("explode(for_any) AS token", "group_id AS b", "family", "smallest", "largest")
-    by_family = aggregate(holders, ["token", "family"], "min(smallest) AS smallest", "max(largest) AS largest")
-    sizes_fit = f"largest >= low AND smallest * {threshold.numerator} <= high * {threshold.denominator}"
-    strangers = lookup(queries, by_family, ["token"], "inner").where(f"family <> own_family AND {sizes_fit}")
-    pairs = lookup(strangers.drop("smallest", "largest"), holders, ["token", "family"], "inner").where(sizes_fit)
+    holders = families.selectExpr("inline(rarest)", "group_id AS b", "family", "smallest")
+    queries = holders.where("upwards").selectExpr("token", "b AS a", "struct(family, smallest, reach) AS own")
+    by_family = aggregate(holders, ["token", "family"], "min(smallest) AS smallest", "max(reach) AS reach")
+    sizes_fit = "smallest <= own.reach AND own.smallest <= reach"
+    strangers = lookup(queries, by_family, ["token"], "inner").where(f"family <> own.family AND {sizes_fit}")
+    pairs = lookup(strangers.drop("smallest", "reach"), holders, ["token", "family"], "inner").where(sizes_fit)
     return spokes.union(keep(_linked(pairs.select("a", "b").distinct(), groups, threshold)))
 
 
-def _with_rarest_tokens(threshold: Fraction, batches: Batches) -> Iterator[list]:
-    """The groups that may have a partner, with the tokens through which an equal or larger one is found, and any."""
+def _with_rarest_tokens(threshold: Fraction, batches: Batches) -> Iterator[tuple]:
+    """The groups that may have a partner, each with what :meth:`TokenGroup.rarest` gives."""
     for batch in batches:
-        for_larger, for_any = [], []
+        found = []
         for stored, shared in zip(batch["group"], batch["shared"]):
             group = TokenGroup.from_arrow(stored)
             tokens, counts = (column.to_numpy() for column in shared.values.flatten())
             n_groups = np.ones(len(group.tokens), np.int64)
             n_groups[np.searchsorted(group.tokens, tokens)] = counts
-            for_any.append(group.rarest(n_groups, threshold))
-            if len(for_any[-1]):
-                for_larger.append(group.rarest(n_groups, 2 * threshold / (1 + threshold)))
-        open_groups = batch.select(["group_id", "group"]).filter(pa.array([len(tokens) > 0 for tokens in for_any]))
-        yield *open_groups.columns, for_larger, list(filter(len, for_any))
+            found.append(group.rarest(n_groups, threshold))
+        if rows := [row for row, (tokens, _, _) in enumerate(found) if len(tokens)]:
+            yield *batch.select(["group_id", "group"]).take(rows).columns, *zip(*(found[row] for row in rows))
 
 
 def _linked(pairs: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:

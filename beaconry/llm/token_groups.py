@@ -93,17 +93,21 @@ class TokenGroup(NamedTuple):
                 free = free[~linked]
             yield part
 
-    def rarest(self, n_groups: np.ndarray, shared_share: Fraction) -> np.ndarray:
-        """The tokens among which lies the rarest one that a member has in common with any outside partner.
+    def rarest(self, n_groups: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens that can be the rarest which a member has in common with an outside partner.
 
-        ``n_groups`` tells how many groups hold each token. A partner that holds ``shared_share`` of a member's
-        tokens lacks only so many, so one more than that cannot all be missing.
+        ``n_groups`` tells how many groups hold each token. Such a partner lacks all rarer ones, which limits its
+        size. Also returns that limit for each token, and whether it allows a partner as large as the member.
         """
-        chosen = np.zeros(len(self.tokens), bool)
-        for places in np.split(self.members, self.starts[1:]):
-            may_lack = len(places) - ceil(len(places) * shared_share)
-            chosen[places[np.argsort(n_groups[places], kind="stable")[: may_lack + 1]]] = True
-        return self.tokens[chosen & (n_groups > 1)]
+        reach, upwards = np.zeros(len(self.tokens), np.int64), np.zeros(len(self.tokens), bool)
+        for places, size in zip(np.split(self.members, self.starts[1:]), self.sizes.tolist()):
+            first = places[np.argsort(n_groups[places], kind="stable")[: size - ceil(size * threshold) + 1]]
+            overlaps = size - np.arange(len(first))
+            largest = overlaps * (threshold.numerator + threshold.denominator) // threshold.numerator - size
+            reach[first] = np.maximum(reach[first], largest)
+            upwards[first] |= largest >= size
+        chosen = (reach > 0) & (n_groups > 1)
+        return self.tokens[chosen], reach[chosen], upwards[chosen]
 
     def links_with(self, other: TokenGroup, threshold: Fraction) -> bool:
         """The other group is opened only for the members whose overlap with its union would allow a link."""

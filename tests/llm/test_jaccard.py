@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import random
+from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from beaconry.llm import jaccard
+from beaconry.llm.token_groups import TokenGroup
 from tests.llm.corpus import BYSTANDERS, Rows, collected, documents, edited, lowered_words, odd_rows, prose
 
 
@@ -58,3 +63,21 @@ def test_against_brute_force(spark, monkeypatch, width, percent, cell_sets):
 
 def test_an_empty_table(spark):
     assert jaccard.near_duplicates(documents(spark, [])).collect() == []
+
+
+@settings(max_examples=500, deadline=None)
+@given(
+    st.lists(st.sets(st.integers(0, 11), min_size=1), min_size=2, max_size=6),
+    st.fractions(Fraction(1, 5), 1, max_denominator=10),
+)
+def test_linked_sets_meet_in_their_rarest_tokens(sets, threshold):
+    def rarest(tokens: set) -> dict:
+        group = TokenGroup.of([np.array(sorted(tokens))])
+        n_groups = np.array([sum(token in other for other in sets) for token in group.tokens])
+        return {token: limits for token, *limits in zip(*group.rarest(n_groups, threshold))}
+
+    for small, large in combinations(sorted(sets, key=len), 2):
+        if len(small & large) >= threshold * len(small | large):
+            asked, held = rarest(small), rarest(large)
+            meetings = [(*asked[token], held[token][0]) for token in asked.keys() & held]
+            assert any(upwards and reach >= len(large) and back >= len(small) for reach, upwards, back in meetings)
