@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from beaconry.functions.time import ALWAYS, DAY, HOUR, MICROSECOND, Span, bucket, from_micros, merge_spans
 from beaconry.operators.relational import aggregate
 from beaconry.sources.inputs import read_input
+from beaconry.storage.files import Folder
 from beaconry.storage.table import Layout, Progress
 
 if TYPE_CHECKING:
@@ -19,8 +20,6 @@ if TYPE_CHECKING:
 # Older deliveries are remembered as one, so a job that is further behind merely redoes more than it must.
 REMEMBERED_DELIVERIES = 2000
 
-_FILE_TIME = "_metadata.file_modification_time"
-
 
 class Mark(NamedTuple):
     """How far a feed has come: its ``deliveries`` to the store or, before any, the ``file_time`` of its newest file."""
@@ -64,13 +63,13 @@ class Feed(Raw):
         stored = warehouse.stored(self)
         if stored.exists():
             return Mark(deliveries=max((number for number, _ in stored.progress().get("deliveries", [])), default=0))
-        return Mark(file_time=super().read(warehouse).selectExpr(f"unix_micros(max({_FILE_TIME}))").first()[0] or 0)
+        return Mark(file_time=Folder(warehouse.spark, warehouse.data_dir).newest_file_time(f"{self.name}.parquet"))
 
     def arrived_since(self, warehouse: Warehouse, mark: Mark) -> list[Span]:
         """Spans that hold the ``ts`` of every row that came after a mark, however late it was."""
         stored = warehouse.stored(self)
         if not stored.exists():
-            newer = f"{_FILE_TIME} > timestamp_micros({mark.file_time})"
+            newer = f"_metadata.file_modification_time > timestamp_micros({mark.file_time})"
             return occupied_spans(super().read(warehouse).where(newer), "ts")
         log = stored.progress().get("deliveries", [])
         return merge_spans(Span(*span) for number, spans in log if number > mark.deliveries for span in spans)

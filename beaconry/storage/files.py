@@ -33,6 +33,16 @@ class Folder:
         found = self._glob(pattern)
         return found[-1].getPath().getName() if len(found) else None
 
+    def newest_file_time(self, name: str) -> int:
+        """Microseconds since 1970 of the latest change to a file at or below a name, of those that Spark would read."""
+
+        def newest(path) -> int:
+            visible = (entry for entry in self._system.listStatus(path) if entry.getPath().getName()[0] not in "._")
+            times = (entry.getModificationTime() if entry.isFile() else newest(entry.getPath()) for entry in visible)
+            return max(times, default=0)
+
+        return 1000 * newest(self._child(name))
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
         try:
