@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def report_sql(name: str) -> str:
+    """The plain DuckDB SQL beside this module that states a report's result, for tables with unique ids."""
+    return files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and verdict. ``base_failed`` marks those that are too short or too repetitive."""
     return judge_quality(read_table(spark, data_dir)).selectExpr(

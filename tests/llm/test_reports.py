@@ -19,7 +19,7 @@ from tests.llm.corpus import documents, edited, lowered_words, odd_rows, prose
 from tests.llm.test_quality import plain_counts
 from tests.llm.test_secret_scan import plain_scan
 from tests.llm.test_tokens import library
-from tests.support import sample_data, sample_table
+from tests.support import assert_same_rows, run_sql, sample_data, sample_table
 
 SCALE = "sf0.001"
 REPORTS = (
@@ -52,6 +52,20 @@ def by_document(rows, n_columns: int) -> dict:
     return {row.doc_id: tuple(row[1 : 1 + n_columns]) for row in rows}
 
 
+@pytest.mark.parametrize(
+    ("report", "statement"),
+    [
+        (queries.quality_report, "quality_verdicts"),
+        (queries.line_dedup_report, "texts_without_repeated_lines"),
+        (queries.near_duplicate_report, "near_duplicate_families"),
+        (queries.contamination_report, "benchmark_leaks"),
+    ],
+)
+def test_a_report_matches_its_sql(spark, report, statement):
+    folder = sample_data("sf0.01")
+    assert_same_rows(report(spark, folder), run_sql(queries.report_sql(statement), folder))
+
+
 def test_quality(reports, texts):
     counts = {doc_id: plain_counts(text) for doc_id, text in texts.items()}
     expected = {doc_id: (*n, n[0] < 10 or 100 * n[4] > 20 * n[0]) for doc_id, n in counts.items()}
