@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from beaconry.analytics import flights, takeoffs
 from beaconry.functions.time import Span
 from beaconry.plans import catalog, jobs
@@ -15,15 +17,25 @@ def track(name: str, speeds: list, start: float = 0, pause: float = 10, **fields
     return [beacon(at(start + n * pause), src_call=name, speed=speed) | fields for n, speed in enumerate(speeds)]
 
 
-def test_confidence_grows_with_the_window_and_never_falls(spark, tmp_path):
+@pytest.fixture
+def launched(spark, tmp_path) -> Warehouse:
+    """An empty store, and the beacons of one launch that leaves the ground at second 62."""
     launch = {0: 0, 20: 0, 40: 0, 60: 12, 62: 45, 64: 56, 65: 56, 67: 58, 68: 54}
     data_dir = write_inputs(tmp_path / "in", positions=[beacon(at(s), speed=speed) for s, speed in launch.items()])
-    warehouse = Warehouse(spark, data_dir, tmp_path / "store")
+    return Warehouse(spark, data_dir, tmp_path / "store")
+
+
+def test_confidence_grows_with_the_window_and_never_falls(launched):
+    positions, events = launched.read(catalog.POSITIONS), launched.stored(catalog.TAKEOFF_EVENTS)
     steps = [(0, 21, None, 0), (0, 61, None, 0), (60, 63, 0, 1), (40, 63, 2, 1), (40, 65, 4, 1), (40, 66, 6, 1)]
     for start, end, event, written in [*steps, (-600, 600, 6, 0), (60, 600, 6, 0)]:
-        assert catalog.TAKEOFF_EVENTS.refresh(warehouse, Span(at(start), at(end))) == written
-        stored = tuples(warehouse.read(catalog.TAKEOFF_EVENTS), "receiver_ts", "event")
-        assert stored == ([] if event is None else [(at(62), event)])
+        assert jobs.update_takeoff_events(positions, events, Span(at(start), at(end))) == written
+        assert tuples(events.read(), "receiver_ts", "event") == ([] if event is None else [(at(62), event)])
+
+
+def test_a_refresh_judges_an_event_by_the_beacons_beyond_its_span(launched):
+    assert catalog.TAKEOFF_EVENTS.refresh(launched, Span(at(60), at(63))) == 1
+    assert tuples(launched.stored(catalog.TAKEOFF_EVENTS).read(), "receiver_ts", "event") == [(at(62), 6)]
 
 
 def test_rules_of_detection(spark):
