@@ -58,6 +58,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.selectExpr("*", spread).join(table.selectExpr("*", spread), [name, *keys], how).drop(name)
 
 
+def rows_per_share(rows: DataFrame, count: int, limit: int) -> int:
+    """How large to make equal shares of ``count`` rows, so that each shuffle partition gets several, up to a limit."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(count // (4 * partitions) + 1, limit)
+
+
 def free_name(name: str, *frames: DataFrame) -> str:
     """A name for a working column that none of the frames uses."""
     taken = {column.lower() for frame in frames for column in frame.columns}
