@@ -7,23 +7,31 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beaconry.llm.conversation_repair import edit_conversations
+from beaconry.llm.conversations import joined_digests
 from beaconry.llm.decontamination import find_contamination
-from beaconry.llm.documents import text
+from beaconry.llm.documents import hashed, text
 from beaconry.llm.jaccard import near_duplicates
 from beaconry.llm.katz import KatzModel
 from beaconry.llm.line_dedup import dedup_lines
+from beaconry.llm.mixing import Recipe, cycled_weights, plan_mix
 from beaconry.llm.packing import pack_documents
+from beaconry.llm.prefix_trie import build_prefix_trie
 from beaconry.llm.quality import judge_quality
 from beaconry.llm.secret_scan import GENERIC_RULES, scan_secrets
 from beaconry.llm.substring_dedup import remove_repeats
 from beaconry.llm.token_counts import count_tokens
 from beaconry.llm.tokenizing import Tokenizer
 from beaconry.llm.urls import UrlRule, filter_urls
+from beaconry.operators.relational import aggregate
 from beaconry.storage.scratch import scratch_folder
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
+MIX = Recipe(cycled_weights(3, 1, 2), scale=1.5, max_epochs=2)
+# Long lists are joined in pieces that span at most this many positions or ids, and only then as a whole.
+_PIECE = 1 << 16
 
 URL_RULES = (
     UrlRule("block", "net"),
@@ -141,3 +149,64 @@ def packing_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_report(pages: DataFrame, block_list: DataFrame) -> DataFrame:
     """The verdict on each page, by ``URL_RULES`` and a block list."""
     return filter_urls(pages, block_list, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "listed")
+
+
+def mixing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into ``MIX``, beside its source's size and target."""
+    plan = plan_mix(read_table(spark, data_dir), MIX)
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def repair_report(turns: DataFrame, conv_ids: DataFrame) -> DataFrame:
+    """For each of the ``conv_ids``: its faults, the ``cost`` and letters of its repair, and a digest of the result.
+
+    ``gaps`` counts the turn numbers missing between its first and last, and ``illegal`` the neighbours whose roles
+    cannot follow each other. The digest is that of the repaired ``role:text`` lines. Without turns, all is 0 or empty.
+    """
+    edits = edit_conversations(turns.select("conv_id", "turn", "role", "text")).selectExpr(
+        "*",
+        "struct(conv_id) AS conv",
+        "CASE WHEN edit = 'I' THEN '' WHEN left(role, 1) IN ('s', 'u', 'a') THEN left(role, 1) ELSE 'x' END AS initial",
+    )
+    faults = ("blank", "duplicate", "truncated")
+
+    def spelled(order: str) -> list[str]:
+        ordered = f"sort_array(collect_list(struct({order}, edit, initial)))"
+        return [f"concat_ws('', {ordered}.{name}) AS {name}" for name in ("edit", "initial")]
+
+    counts = (f"count_if(fault = '{fault}') AS {fault}" for fault in faults)
+    pieces = aggregate(
+        edits, ["conv", f"position DIV {_PIECE} AS piece"], *counts, "sum(cost) AS cost", *spelled("position")
+    )
+    totals = aggregate(pieces, ["conv"], *(f"sum({name}) AS {name}" for name in (*faults, "cost")), *spelled("piece"))
+    gaps = aggregate(edits, ["conv"], "max(bigint(turn)) - min(turn) + 1 - count(DISTINCT turn) AS gaps")
+    lines = edits.where("edit <> 'D'").selectExpr("conv", "position", "coalesce(new_role, role) || ':' || text AS line")
+
+    report = conv_ids.selectExpr("struct(conv_id) AS conv").distinct()
+    for part in (totals, gaps, joined_digests(lines, "\n")):
+        report = report.join(hashed(part), "conv", "left")
+    return report.selectExpr(
+        "conv.conv_id",
+        *(f"coalesce({name}, 0) AS {name}" for name in ("gaps", *faults)),
+        "bigint(coalesce(regexp_count(initial, '(?!su|ua|au).(?=.)'), 0)) AS illegal",
+        "coalesce(cost, 0) AS cost",
+        "coalesce(edit, '') AS audit",
+        "coalesce(sha256, sha2('', 256)) AS repaired_sha256",
+    )
+
+
+def prefix_report(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """The nodes of the prefix trie, each with a digest of the ids that end there. A token is counted per byte."""
+    nodes, ends = build_prefix_trie(turns, conv_ids)
+    listed = "concat_ws(',', CAST(sort_array(collect_list(conv_id)) AS array<string>)) AS ids"
+    pieces = aggregate(ends.where("conv_id IS NOT NULL"), ["node", f"conv_id DIV {_PIECE} AS piece"], listed)
+    return nodes.join(hashed(joined_digests(pieces, ",")), "node", "left").selectExpr(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_bytes AS saved_tokens",
+        "coalesce(sha256, sha2('', 256)) AS ends_sha256",
+    )

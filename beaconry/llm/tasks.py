@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 
 # The working arrays for a batch of texts take some thirty times its bytes.
 BATCH_BYTES = 4 << 20
+# Results that are made row by row go back to Spark this many at a time.
+RESULT_ROWS = 10_000
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -40,6 +42,11 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Iterable]],
     return rows.mapInArrow(run, spark_schema)
 
 
+def tuples(batches: Batches) -> Iterator[tuple]:
+    """The rows of all batches."""
+    return (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+
+
 def text_batches(batches: Batches, limit: int = BATCH_BYTES) -> Batches:
     """Cut batches so that each holds at most ``limit`` bytes of ``text``, plus one document."""
     for batch in batches:
