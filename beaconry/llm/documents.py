@@ -17,6 +17,11 @@ def text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def spaced_words() -> Column:
+    """The words of the text, each with the white space before it, and then any white space that is left."""
+    return F.regexp_extract_all(text(), F.lit(rf"[\x20\x09-\x0D]*+{WORD}|[\x20\x09-\x0D]+"), 0)
+
+
 def document_key() -> Column:
     """Tells documents apart and orders them. As a struct it matches itself in joins even if the id is null."""
     return F.struct(F.col("doc_id").cast("bigint").alias("id"), F.xxhash64(text()).alias("text_hash"))

@@ -44,6 +44,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def byte_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The inverse of :func:`text_bytes`, without a copy."""
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all runs of anything but ASCII white space, and the offsets between those of each text."""
     data, offsets = text_bytes(texts)

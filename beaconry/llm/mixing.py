@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beaconry.llm.documents import WORD, document_key, hashed, text
+from beaconry.llm.documents import WORD, document_key, hashed, spaced_words, text
 from beaconry.operators.ordering import SortKey, in_order
 from beaconry.operators.relational import (
     ROWS_PER_TASK,
@@ -124,7 +124,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     )
     distinct = docs.withColumn(key, F.struct(document_key().alias("doc"), "source")).dropDuplicates([key])
     words, size = F.col(share)["words"], F.col(share)["size"]
-    opening = F.slice(F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*+{WORD}|[\x20\x09-\x0D]+"), 0), 1, words)
+    opening = F.slice(spaced_words(), 1, words)
     columns = {"text": F.when(words < size, F.concat_ws("", opening)).otherwise(text()), "epoch": F.col(share)["epoch"]}
     return distinct.join(hashed(shares), key).withColumns(columns).drop(key, share)
 

@@ -71,13 +71,19 @@ def line_dedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in strings of 400 bytes that occur twice, and a digest of the rest."""
-    return remove_repeats(read_table(spark, data_dir), min_length=400).selectExpr(
+    """How much of each document lies in strings of 400 bytes that occur twice, and a digest of the rest.
+
+    It also tells how many words lie in repeated passages of over 50 words, and gives the ``text`` without those.
+    """
+    return remove_repeats(read_table(spark, data_dir), min_length=400, min_words=51).selectExpr(
         "doc_id",
         "bigint(coalesce(octet_length(text), 0)) AS n_bytes",
         "aggregate(repeats, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
         "bigint(size(repeats)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "aggregate(passages, 0L, (total, span) -> total + span.end - span.start) AS n_repeated_words",
+        "size(repeats) + size(passages) > 0 AS has_repeats",
+        "clean_text AS text",
     )
 
 

@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beaconry.llm import bwt
-from beaconry.llm.documents import attach, bind, hashed, keyed_texts, text
-from beaconry.llm.hashing import ODD, text_bytes
-from beaconry.llm.tasks import Batches, map_batches, ranges, run_starts
+from beaconry.llm.documents import KEY_TYPE, attach, bind, hashed, keyed_texts, spaced_words, text
+from beaconry.llm.hashing import ODD, byte_strings, hash_words, text_bytes
+from beaconry.llm.tasks import Batches, map_batches, ranges, run_starts, text_batches
 from beaconry.operators.relational import aggregate, lookup, of_least
 from beaconry.storage.scratch import Stage, stage, staging_area
 
@@ -33,35 +33,66 @@ SHARD_BYTES = bwt.MAX_BYTES // 4
 SEGMENT_WINDOWS = 1024
 # Texts are hashed this many windows at a time, which fit the processor's cache.
 CHUNK_WINDOWS = 1 << 16
+# Two passages that differ in a single word pass for equal once in 17 million times.
+WORD_BYTES = 3
 
 _RECURS = "count(*) > 1 OR any(periodic) AS recurs"
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 400, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_length: int = 400, shard_bytes: int = SHARD_BYTES, min_words: int | None = None
+) -> DataFrame:
     """Add ``repeats``, the ``start`` and ``end`` of each maximal run of repeated bytes, and ``kept``, the other bytes.
 
     A byte of a text's UTF-8 is repeated if it lies in a string of ``min_length`` bytes that also starts anywhere
     else, in the same text or another. Every occurrence goes, the first too, and overlapping ones count.
     Cuts may fall within a character, so ``kept`` is binary.
 
+    That rule overlooks passages of short words, and those that were wrapped anew. With ``min_words``, the same
+    search also runs on the sequences of words, each stood for by a hash of ``WORD_BYTES``. It adds ``passages``,
+    the runs of words that lie in a repeat of so many, and ``clean_text``, which is the text without them.
+
     Null texts count as empty, and texts of any length are searched whole. Each row is an occurrence of
     its text, so repeated rows remove each other.
     """
-    if not 2 <= min_length <= shard_bytes <= SHARD_BYTES:
-        raise ValueError(f"need 2 <= min_length <= shard_bytes <= {SHARD_BYTES}")
-    texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
-    anchor_lengths = sorted({min_length // 3 + 1, min_length - min_length // 16, min_length})
-    with staging_area(docs.sparkSession) as keep:
-        spans = _repeated_spans(texts, min_length, anchor_lengths, shard_bytes, keep)
-        ordered = F.sort_array(F.collect_set(F.struct("start", "end")))
-        repeats = stage(spans.groupBy("doc").agg(bind(ordered, _merged).alias("repeats")))
+    texts = keyed_texts(docs)
+    found = _repeats(texts.withColumn("text", F.col("text").cast("binary")), "repeats", min_length, 1, shard_bytes)
+    if min_words is not None:
+        coded = map_batches(texts, _word_codes, f"doc {KEY_TYPE}, text binary")
+        found = found.join(_repeats(coded, "passages", min_words, WORD_BYTES, shard_bytes), "doc", "full")
 
     def results(found: Column) -> dict[str, Column]:
         spans = F.coalesce(found["repeats"], F.array())
         kept = bind(text().cast("binary"), lambda content: bind(spans, partial(_between, content)))
-        return {"repeats": spans, "kept": kept}
+        if min_words is None:
+            return {"repeats": spans, "kept": kept}
+        passages = found["passages"]
+        clean_text = F.when(passages.isNull(), text()).otherwise(_words_between(passages))
+        return {"repeats": spans, "kept": kept, "passages": F.coalesce(passages, F.array()), "clean_text": clean_text}
+
+    return attach(docs, hashed(found), results)
+
+
+def _repeats(texts: DataFrame, name: str, min_symbols: int, symbol_bytes: int, shard_bytes: int) -> DataFrame:
+    """For each ``doc`` that has any, its maximal runs of repeated symbols."""
+    length = min_symbols * symbol_bytes
+    if not 2 <= length <= shard_bytes <= SHARD_BYTES:
+        raise ValueError(f"need 2 <= bytes of a repeat <= shard_bytes <= {SHARD_BYTES}")
+    anchor_lengths = sorted({length // 3 + 1, length - length // 16, length})
+    with staging_area(texts.sparkSession) as keep:
+        spans = _repeated_spans(texts, length, anchor_lengths, shard_bytes, keep)
+        # Only windows that start with a symbol count.
+        whole = (f"(start + {symbol_bytes - 1}) DIV {symbol_bytes} AS start", f"end DIV {symbol_bytes} AS end")
+        spans = spans.selectExpr("doc", *whole).where(f"end - start >= {min_symbols}")
+        ordered = F.sort_array(F.collect_set(F.struct("start", "end")))
+        return stage(spans.groupBy("doc").agg(bind(ordered, _merged).alias(name)))
+
 
-    return attach(docs, hashed(repeats), results)
+def _word_codes(batches: Batches) -> Iterator[tuple]:
+    for batch in text_batches(batches):
+        hashes, offsets = hash_words(batch["text"])
+        codes = hashes.view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES].ravel()
+        yield batch["doc"], byte_strings(codes, offsets * WORD_BYTES)
 
 
 def _repeated_spans(
@@ -73,14 +104,14 @@ def _repeated_spans(
         segments = briefly(map_batches(texts, partial(_segments, length, anchor_lengths[0]), schema))
         echoes, segments = segments.where("digest IS NULL"), segments.where("digest IS NOT NULL")
         recurring = aggregate(segments, ["anchor"], _RECURS).where("recurs")
-        segments = keep(lookup(segments, recurring.select("anchor"), ["anchor"], "inner"))
+        segments = keep(lookup(segments, hashed(recurring.select("anchor")), ["anchor"], "inner"))
         echoes = keep(echoes.selectExpr("doc", "start", "start + size AS end"))
 
     measures = ["count(*) AS copies", *of_least(["doc", "start", "size", "periodic"])]
     kinds = keep(aggregate(segments, ["anchor", "digest"], *measures))
     loads = aggregate(kinds, ["anchor"], _RECURS, f"sum(size) > {shard_bytes} AS crowded")
     wanted = aggregate(
-        lookup(kinds, loads.where("recurs"), ["anchor"], "inner"),
+        lookup(kinds, hashed(loads.where("recurs")), ["anchor"], "inner"),
         ["doc"],
         "collect_list(struct(anchor, digest, crowded, start, size)) AS wanted",
     )
@@ -96,8 +127,8 @@ def _repeated_spans(
         within = within.union(_repeated_spans(crowded, length, anchor_lengths[1:], shard_bytes, keep))
 
     whole = kinds.where("copies > 1").selectExpr("digest", "0L AS first", "size AS last")
-    partly = within.toDF("digest", "first", "last").join(whole, "digest", "anti")
-    placed = lookup(segments, whole.union(partly), ["digest"], "inner")
+    partly = within.toDF("digest", "first", "last").join(hashed(whole), "digest", "anti")
+    placed = lookup(segments, hashed(whole.union(partly)), ["digest"], "inner")
     return placed.selectExpr("doc", "start + first AS start", "start + last AS end").union(echoes)
 
 
@@ -198,3 +229,13 @@ def _between(content: Column, spans: Column) -> Column:
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(content).cast("long"))
     gaps = F.zip_with(starts, ends, lambda start, end: F.substr(content, start + 1, end - start).cast("string"))
     return F.concat_ws("", gaps).cast("binary")
+
+
+def _words_between(spans: Column) -> Column:
+    """The text without some runs of its words. A word takes the white space before it along."""
+
+    def remaining(words: Column) -> Column:
+        starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.size(words).cast("long"))
+        return F.concat_ws("", F.flatten(F.zip_with(starts, ends, lambda a, b: F.slice(words, a + 1, b - a))))
+
+    return bind(spaced_words(), remaining)

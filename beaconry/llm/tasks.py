@@ -4,19 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
-from uuid import uuid4
-from weakref import WeakSet
-from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext, SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from beaconry.shipping import supply_package
+
 # The working arrays for a batch of texts take some thirty times its bytes.
 BATCH_BYTES = 4 << 20
 # Results that are made row by row go back to Spark this many at a time.
@@ -24,12 +21,10 @@ RESULT_ROWS = 10_000
 
 Batches = Iterator[pa.RecordBatch]
 
-_supplied: WeakSet[SparkContext] = WeakSet()
-
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Iterable]], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that yields the columns of its results as lists, NumPy or Arrow arrays."""
-    _supply_package(rows.sparkSession.sparkContext)
+    supply_package(rows.sparkSession)
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
@@ -73,17 +68,3 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def _as_array(column, kind: pa.DataType) -> pa.Array:
     return column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
-
-
-def _supply_package(context: SparkContext) -> None:
-    """Send the library's source to the executors, unless it was itself submitted as an archive."""
-    package = Path(__file__).parents[1]
-    if context in _supplied or not package.is_dir():
-        return
-    archive = Path(SparkFiles.getRootDirectory(), "outgoing", f"{package.name}-{uuid4().hex}.zip")
-    archive.parent.mkdir(exist_ok=True)
-    with ZipFile(archive, "w") as bundle:
-        for source in package.rglob("*.py"):
-            bundle.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    context.addPyFile(str(archive))
-    _supplied.add(context)

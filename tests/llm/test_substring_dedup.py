@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 from beaconry.llm import bwt
 from beaconry.llm.substring_dedup import SHARD_BYTES, remove_repeats
-from tests.llm.corpus import BYSTANDERS, Rows, collected, documents, edited, odd_rows, prose
+from tests.llm.corpus import BYSTANDERS, Rows, collected, documents, edited, odd_rows, prose, words_of
 
 
 def brute_force(rows: Rows, length: int) -> dict:
@@ -60,4 +60,30 @@ def test_against_brute_force(spark, length, shard_bytes):
 
 
 def test_an_empty_table(spark):
-    assert remove_repeats(documents(spark, [])).collect() == []
+    assert remove_repeats(documents(spark, []), min_words=51).collect() == []
+
+
+def repeated_words(rows: Rows, width: int) -> dict:
+    """For each row, which of its words lie in a window that occurs twice."""
+    texts = (words_of(text) for _, text in rows)
+    windows = [[tuple(words[at : at + width]) for at in range(len(words) - width + 1)] for words in texts]
+    counts = Counter(window for own in windows for window in own)
+    return {
+        row: {at + step for at, window in enumerate(own) if counts[window] > 1 for step in range(width)}
+        for row, own in zip(rows, windows)
+    }
+
+
+def test_passages_of_short_or_rewrapped_words(spark):
+    dice = random.Random(4)
+    just_enough, too_short = (" ".join(dice.choices("abcdefgh", k=count)) for count in (51, 50))
+    passage = prose(dice, 120)
+    parts = [just_enough, just_enough, too_short, too_short, passage.replace(" ", "\n "), edited(dice, passage, 1)]
+    rows = [*enumerate(f"start{n} {part} end{n}\n" for n, part in enumerate(parts)), *odd_rows()]
+    expected = repeated_words(rows, 51)
+    found = {row.text: row for row in collected(remove_repeats(documents(spark, rows), min_words=51), rows)}
+    for row in found.values():
+        gone = expected[row.doc_id, row.text]
+        assert [at for span in row.passages for at in range(*span)] == sorted(gone)
+        assert words_of(row.clean_text) == [word for at, word in enumerate(words_of(row.text)) if at not in gone]
+    assert (found[rows[0][1]].repeats, found[rows[0][1]].clean_text) == ([], "start0 end0\n")
