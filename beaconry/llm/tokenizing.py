@@ -21,12 +21,12 @@ import sentencepiece
 import tiktoken
 import tokenizers
 
-from beaconry.llm.hashing import hash_spans, text_bytes
+from beaconry.llm.hashing import byte_strings, hash_spans, text_bytes
 from beaconry.llm.tasks import ranges
 
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
-# A process forgets its words when their ids are this many, which takes some 60 MB.
-CACHED_IDS = 8_000_000
+# A process forgets its words when their ids are this many, which takes some 80 MB.
+CACHED_IDS = 6_000_000
 
 # How byte-level BPE cuts a text before merging.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -88,7 +88,8 @@ class _WordCache:
 
     def _forget(self) -> None:
         self._hashes, self._ids = np.empty(0, np.uint64), np.empty(0, np.uint32)
-        self._firsts, self._counts = np.empty((2, 0), np.int32)
+        self._firsts, self._counts, self._spellings = np.empty((3, 0), np.int32)
+        self._words = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = text_bytes(texts)
@@ -105,6 +106,11 @@ class _WordCache:
         examples[places] = np.arange(len(places))
         self._learn(hashes, data.tobytes(), edges[examples], edges[examples + 1])
         known = np.searchsorted(self._hashes, hashes)
+        words = byte_strings(data, edges)
+        if not self._words.take(self._spellings[known]).take(places).equals(words):
+            # Two words share a hash, so this batch does without the cache.
+            ids, word_offsets = _one_by_one(self._encode_word, words.cast(pa.large_string()).to_pylist())
+            return ids, word_offsets[np.searchsorted(edges, offsets)]
         firsts, counts = self._firsts[known][places], self._counts[known][places]
         return self._ids[ranges(firsts, counts)], np.append(0, np.cumsum(counts))[np.searchsorted(edges, offsets)]
 
@@ -118,6 +124,8 @@ class _WordCache:
         self._hashes = np.insert(self._hashes, slots[new], hashes[new])
         self._firsts = np.insert(self._firsts, slots[new], offsets[:-1] + len(self._ids))
         self._counts = np.insert(self._counts, slots[new], np.diff(offsets))
+        self._spellings = np.insert(self._spellings, slots[new], np.arange(len(words)) + len(self._words))
+        self._words = pa.concat_arrays([self._words, pa.array(words, pa.large_binary())])
         self._ids = np.append(self._ids, ids)
 
 

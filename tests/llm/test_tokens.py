@@ -43,6 +43,16 @@ def test_word_by_word_gives_the_ids_of_the_whole_text(name, texts):
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(library(name), texts))
 
 
+@pytest.mark.parametrize("name", [PACKING_TOKENIZER, COUNTING_TOKENIZER])
+@pytest.mark.parametrize("cached_ids", [10**6, 1])
+def test_words_with_one_hash_are_told_apart(name, cached_ids, monkeypatch):
+    monkeypatch.setattr("beaconry.llm.tokenizing.CACHED_IDS", cached_ids)
+    monkeypatch.setattr("beaconry.llm.tokenizing.hash_spans", lambda data, starts, lengths: lengths.view(np.uint64))
+    for texts in (["x internationally"], ["x sjdpcecKaLPQlUr"], ["the cat", "", "a dog sat"], ["x internationally"]):
+        ids, offsets = loaded(name).encoder()(pa.array(texts))
+        assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(library(name), texts))
+
+
 def test_counts_are_cached_by_text_and_tokenizer(spark, tmp_path):
     def count(rows, name: str, **options) -> int:
         docs = documents(spark, rows, [*BYSTANDERS, "n_tokens"])
