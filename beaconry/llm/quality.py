@@ -14,6 +14,7 @@ from beaconry.operators.relational import free_name
 
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 5
+MIN_WORDS = 10
 
 # Frequent function words of English, German, French and Spanish.
 STOP_WORDS = """
@@ -38,25 +39,29 @@ SIGNALS = {
 
 @dataclass(frozen=True)
 class Threshold:
-    """The range, ends included, in which a signal must lie for texts of at least ``min_words`` words."""
+    """The range, ends included, in which a signal must lie.
+
+    Its count may be off by ``slack``. That allows for chance in short texts, and hardly matters in long ones.
+    """
 
     signal: str
     low: float = -inf
     high: float = inf
-    min_words: int = 0
+    slack: float = 0
 
     def broken(self, counts: Column) -> Column:
         count, per = SIGNALS[self.signal]
-        value = F.try_divide(counts[count], counts[per]) if per else counts[count]
-        return (counts["n_words"] >= self.min_words) & F.coalesce(~value.between(self.low, self.high), F.lit(False))
+        divisor = counts[per] if per else F.lit(1)
+        least, most = (F.try_divide(counts[count] + off, divisor) for off in (-self.slack, self.slack))
+        return F.coalesce((most < self.low) | (least > self.high), F.lit(False))
 
 
 THRESHOLDS = (
-    Threshold("words", low=10),
-    Threshold("word_length", low=3, high=10, min_words=50),
+    Threshold("words", low=MIN_WORDS),
+    Threshold("word_length", low=3, high=10, slack=20),
     Threshold("symbols_per_word", high=0.1),
     Threshold("capital_share", high=0.5),
-    Threshold("stop_word_share", low=0.02, min_words=50),
+    Threshold("stop_word_share", low=0.02, slack=0.95),
     Threshold("repeated_word_share", high=0.2),
     Threshold("repeated_line_share", high=0.4),
     Threshold("words_per_line", low=2),

@@ -34,10 +34,10 @@ WITH texts AS (
         n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed,
         concat_ws(',',
             CASE WHEN n_words < 10 THEN 'words' END,
-            CASE WHEN n_words >= 50 AND word_chars NOT BETWEEN 3 * n_words AND 10 * n_words THEN 'word_length' END,
+            CASE WHEN word_chars NOT BETWEEN 3 * n_words - 20 AND 10 * n_words + 20 THEN 'word_length' END,
             CASE WHEN 10 * n_symbols > n_words THEN 'symbols_per_word' END,
             CASE WHEN 2 * len(regexp_extract_all(text, '\p{Lu}')) > word_chars THEN 'capital_share' END,
-            CASE WHEN n_words >= 50 AND 50 * coalesce(stopped.n, 0) < n_words THEN 'stop_word_share' END,
+            CASE WHEN 50 * (coalesce(stopped.n, 0) + 0.95) < n_words THEN 'stop_word_share' END,
             CASE WHEN 5 * n_repeat_words > n_words THEN 'repeated_word_share' END,
             CASE WHEN 5 * n_dup_lines > 2 * len(lines) THEN 'repeated_line_share' END,
             CASE WHEN n_words < 2 * len(lines) THEN 'words_per_line' END

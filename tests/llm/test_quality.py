@@ -44,6 +44,8 @@ def test_each_rule_alone(spark):
         (" ".join(f"item{n}" for n in range(50)), ["stop_word_share"]),
         ("".join(f"{prose(dice, 30 * (n == 0))}\nHome\n" for n in range(5)), ["repeated_line_share"]),
         ("\n".join(f"link{n}" for n in range(20)), ["words_per_line"]),
+        (" ".join(f"{'junk' * 10}{n}" for n in range(12)), ["word_length"]),
+        (" ".join(f"{'junk' * 10}{n}" for n in range(49)), ["word_length", "stop_word_share"]),
     ]
     docs = documents(spark, [(n, text) for n, (text, _) in enumerate(cases)])
     assert [row.failed for row in judge_quality(docs).orderBy("doc_id").collect()] == [failed for _, failed in cases]
