@@ -18,6 +18,11 @@ WITH texts AS (
     WHERE NOT is_item
     GROUP BY id, item_id, size
     HAVING share >= 0.5
+    UNION ALL
+    SELECT doc.id, item.id, 1
+    FROM (FROM texts WHERE is_item AND len(words) BETWEEN 1 AND 4) AS item
+    JOIN (FROM texts WHERE NOT is_item) AS doc
+        ON contains(' ' || array_to_string(doc.words, ' ') || ' ', ' ' || array_to_string(item.words, ' ') || ' ')
 )
 SELECT doc_id, count(share) > 0 AS contaminated, count(share) AS n_items, coalesce(max(share), 0) AS containment,
     coalesce(string_agg(item_id, ',' ORDER BY share DESC, item_id), '') AS items

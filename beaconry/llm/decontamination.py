@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beaconry.llm.documents import attach, bind, document_key, keyed_texts, windows
-from beaconry.operators.relational import aggregate, computed_once, free_name
-from beaconry.storage.scratch import stage, staging_area
+from beaconry.operators.relational import aggregate, computed_once, free_name, union_all
+from beaconry.storage.scratch import Stage, stage, staging_area
 
 # The shingles of a test set, and the keys of the documents that match it, are broadcast up to this many bytes.
 BROADCAST_BYTES = 64 << 20
@@ -36,8 +36,8 @@ def find_contamination(
     in the document, and must reach ``threshold``. An item that just reaches it is missed with a
     chance of at most ``miss_rate``; fuller copies far more rarely.
 
-    Texts with fewer words than ``width``, null ones included, have no shingle and match nothing on
-    either side. Repeated items count once, and repeated documents each get the same leaks.
+    An item with fewer words than ``width`` is a single shingle of its own length. Texts without words, null ones
+    included, match nothing. Repeated items count once, and repeated documents each get the same leaks.
     """
     leaks = _leaks(docs, benchmark, width, threshold, miss_rate)
     return attach(docs, leaks, lambda found: {"leaks": F.coalesce(found["leaks"], F.array())})
@@ -55,25 +55,36 @@ def drop_contaminated(
 def _leaks(docs: DataFrame, benchmark: DataFrame, width: int, threshold: float, miss_rate: float) -> DataFrame:
     if not (0 < threshold <= 1 and 0 < miss_rate < 1):
         raise ValueError("threshold must lie in (0, 1] and miss_rate in (0, 1)")
-    texts = keyed_texts(docs)
+    items = keyed_texts(benchmark.selectExpr("item_id AS doc_id", "text")).distinct()
+    own_width = F.least(F.size(_words()), F.lit(width))
+    widths = [words for (words,) in items.select(own_width).distinct().collect() if words] or [width]
     with staging_area(docs.sparkSession) as keep:
-        items = keep(_item_shingles(benchmark, width))
-        partitions = items.groupBy("size_class").agg(F.sum(F.octet_length("shingle") + ROW_OVERHEAD_BYTES)).collect()
-        if sum(size for _, size in partitions) <= BROADCAST_BYTES:
-            items = F.broadcast(items)
-        plans = {size_class: tune(ceil(threshold * 2**size_class), miss_rate) for size_class, _ in partitions}
-        candidates = keep(_candidates(texts, items, width, plans or {0: (0, 1)}))
-
-        suspects = texts.join(_broadcast_if_few(candidates.select("doc")), "doc", "semi")
-        shingles = suspects.select("doc", F.explode(F.array_distinct(_shingles(width))).alias("shingle"))
-        common = shingles.join(items, "shingle")
-        shared = aggregate(common, ["doc", "item", "size"], "count(DISTINCT shingle) AS shared")
-        leaks = shared.join(candidates, ["doc", "item"], "semi").where(F.col("shared") / F.col("size") >= threshold)
+        leaks = union_all(
+            _contained(keyed_texts(docs), items.where(own_width == words), words, threshold, miss_rate, keep)
+            for words in widths
+        )
         best_first = "sort_array(collect_list(struct(-shared / size AS rank, item.id)))"
         listed = f"transform({best_first}, leak -> struct(leak.id AS item_id, -leak.rank AS containment)) AS leaks"
         return stage(aggregate(leaks, ["doc"], listed))
 
 
+def _contained(
+    texts: DataFrame, items: DataFrame, width: int, threshold: float, miss_rate: float, keep: Stage
+) -> DataFrame:
+    """The pairs of ``doc`` and ``item`` that reach the threshold, with the item's ``size`` and what is ``shared``."""
+    items = keep(_item_shingles(items, width))
+    partitions = items.groupBy("size_class").agg(F.sum(F.octet_length("shingle") + ROW_OVERHEAD_BYTES)).collect()
+    if sum(size for _, size in partitions) <= BROADCAST_BYTES:
+        items = F.broadcast(items)
+    plans = {size_class: tune(ceil(threshold * 2**size_class), miss_rate) for size_class, _ in partitions}
+    candidates = keep(_candidates(texts, items, width, plans or {0: (0, 1)}))
+
+    suspects = texts.join(_broadcast_if_few(candidates.select("doc")), "doc", "semi")
+    shingles = suspects.select("doc", F.explode(F.array_distinct(_shingles(width))).alias("shingle"))
+    shared = aggregate(shingles.join(items, "shingle"), ["doc", "item", "size"], "count(DISTINCT shingle) AS shared")
+    return shared.join(candidates, ["doc", "item"], "semi").where(F.col("shared") / F.col("size") >= threshold)
+
+
 def _broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Leaks are usually so rare that the texts need not be shuffled to meet them."""
     return F.broadcast(keys) if keys.count() * ROW_OVERHEAD_BYTES <= BROADCAST_BYTES else keys
@@ -94,13 +105,15 @@ def tune(shared: int, miss_rate: float) -> tuple[int, int]:
     return next(detail for detail in count(-20) if missed(detail) <= miss_rate), votes
 
 
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
 def _shingles(width: int, of_window: Callable[[Column], Column] = lambda words: F.concat_ws(" ", words)) -> Column:
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return bind(words, lambda bound: windows(bound, width, of_window))
+    return bind(_words(), lambda bound: windows(bound, width, of_window))
 
 
-def _item_shingles(benchmark: DataFrame, width: int) -> DataFrame:
-    items = keyed_texts(benchmark.selectExpr("item_id AS doc_id", "text")).distinct()
+def _item_shingles(items: DataFrame, width: int) -> DataFrame:
     sets = items.select(F.col("doc").alias("item"), F.array_distinct(_shingles(width)).alias("shingles"))
     return sets.selectExpr(
         "item",

@@ -11,9 +11,9 @@ from beaconry.llm import decontamination
 from tests.llm.corpus import BYSTANDERS, Rows, collected, documents, edited, odd_rows, prose
 
 
-def shingles(text: str | None) -> set[tuple[str, ...]]:
+def shingles(text: str | None, width: int = 5) -> set[tuple[str, ...]]:
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[start : start + 5]) for start in range(len(words) - 4)}
+    return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
 
 
 def benchmark(spark, items: Rows):
@@ -32,14 +32,15 @@ def test_against_brute_force(spark, monkeypatch, broadcast_bytes):
     ]
     texts.append(items[4][1].upper().replace(" ", ",\n"))
     rows = [*enumerate(texts), (None, items[3][1]), *[(-1, items[5][1])] * 2, *odd_rows()]
-    items += [items[3], (50, None), (51, "One")]
+    items += [items[3], (50, None), (51, "One"), (52, " ".join(items[7][1].split()[20:23]))]
 
     result = decontamination.find_contamination(documents(spark, rows, [*BYSTANDERS, "leaks"]), benchmark(spark, items))
     sets = {item_id: shingles(text) for item_id, text in items}
     for row in collected(result, rows):
-        held = shingles(row.text)
+        held = set().union(*(shingles(row.text, width) for width in (1, 3, 5)))
         shares = {item_id: len(item & held) / len(item) for item_id, item in sets.items() if item}
-        assert list(map(tuple, row.leaks)) == [(item_id, share) for item_id, share in shares.items() if share >= 0.5]
+        best_first = sorted(shares.items(), key=lambda leak: -leak[1])
+        assert list(map(tuple, row.leaks)) == [(item_id, share) for item_id, share in best_first if share >= 0.5]
 
 
 def test_larger_items_need_smaller_signatures():
