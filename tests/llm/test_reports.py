@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from functools import partial
 from hashlib import sha256
 from math import log10
 from zlib import crc32
@@ -89,6 +90,11 @@ def test_repeats(reports, texts):
         doc_id: (len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept).hexdigest())
         for (doc_id, text), (spans, kept) in test_substring_dedup.brute_force(list(texts.items()), 400).items()
     }
+    in_passages = test_substring_dedup.repeated_words(list(texts.items()), 51)
+    for row in reports[queries.repeat_report]:
+        assert row.n_repeated_words == len(in_passages[row.doc_id, texts[row.doc_id]])
+        assert row.has_repeats == (row.n_removed + row.n_repeated_words > 0)
+        assert (row.text == texts[row.doc_id]) == (row.n_repeated_words == 0)
 
 
 def test_near_duplicates(reports, texts):
@@ -160,6 +166,28 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     )
 
 
+def test_each_stage_alone_copes_with_odd_rows(spark, tmp_path):
+    line = prose(random.Random(6), 12)
+    rows = [(1, line), (2, f"{line}\nonly a stub is left"), *odd_rows()]
+    documents(spark, [(1, line), (2, None)], []).toDF("item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = documents(spark, rows)
+
+    def rows_after(step) -> list:
+        return step(spark, docs, str(tmp_path)).collect()
+
+    found = run_jobs(spark, {name: partial(rows_after, step) for name, step in corpus_pipeline.STAGES})
+
+    assert Counter(piece.doc_id for piece in found.pop("packing") if piece.start == 0) == Counter(n for n, _ in rows)
+    long_enough = Counter(row for row in rows if len(lowered_words(row[1])) >= 10)
+    assert {name: Counter(row[:2] for row in kept) for name, kept in found.items()} == {
+        "quality_rules": long_enough,
+        "line_dedup": long_enough - Counter([rows[1]]),
+        "near_duplicates": Counter(set(rows) - {(9005, "oNE")}),
+        "decontamination": Counter(rows[2:]),
+    }
+    assert all(list(row[2:]) == docs.columns[2:] for kept in found.values() for row in kept)
+
+
 def test_the_pipeline_on_an_empty_table(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     documents(spark, [], []).toDF("item_id", "text").write.parquet(str(tmp_path / "benchmark.parquet"))
