@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that the
-stage before it kept. All but the last return the columns of the documents.
+stage before it kept. All but the last return the columns of the documents, whatever their names. Every
+stage takes texts of any length whole, settles ties by ``doc_id`` with null first, and leaves an empty table empty.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from beaconry.llm.documents import WORD
 from beaconry.llm.jaccard import drop_near_duplicates
 from beaconry.llm.line_dedup import drop_repeated_lines
 from beaconry.llm.packing import pack_documents
-from beaconry.llm.quality import drop_low_quality
+from beaconry.llm.quality import MIN_WORDS, drop_low_quality
 from beaconry.llm.queries import PACKING_TOKENIZER, read_table
 from beaconry.llm.tokenizing import Tokenizer
 from beaconry.storage.scratch import stage, staging_area
@@ -26,26 +27,36 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each line only where it first occurs, and drop the texts that have no word left, null ones too.
+    """Keep each line only where it first occurs, and drop the texts that are too short afterwards.
 
-    ``n_chars`` follows the new text. Repeated rows both stay, for the next stage to merge.
+    Null and empty texts are among those. ``n_chars`` follows the new text.
+    Repeated rows both stay, for the next stage to merge.
     """
-    cleaned = drop_repeated_lines(docs).where(F.col("text").rlike(WORD))
+    cleaned = drop_repeated_lines(docs).where(F.col("text").rlike(rf"\A(?:\s*+{WORD}+){{{MIN_WORDS}}}"))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of the documents that share four fifths of their five-word shingles, keep one row of the first."""
+    """Of the documents that share four fifths of their five-word shingles, keep one row of the first.
+
+    Null and empty texts are like no other, and stay.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the data folder's benchmark. Null and empty texts hold none."""
+    """Drop the documents that hold an item of the data folder's benchmark. Null and empty texts hold none.
+
+    Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, and place its token ids in sequences of 1024."""
+    """Tokenize every row, repeated or not, and place its token ids in sequences of 1024.
+
+    A null or empty text is just the id that ends a document. Other columns than id and text are ignored.
+    """
     return pack_documents(docs, Tokenizer.from_file(PACKING_TOKENIZER))
 
 
