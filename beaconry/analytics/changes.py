@@ -3,7 +3,8 @@
 A history can be worked through in one piece or in consecutive pieces, with the same events. Each
 detector takes the next raw rows and the ``memory`` that the piece before left behind. In its
 result, rows with an ``event`` code are findings, and rows marked ``remembered`` are the next
-memory. The code is a sum of the flags below; 0 is a first sighting.
+memory. If a name had new rows, one of those gives the time of its ``latest``. The code is a sum
+of the flags below; 0 is a first sighting.
 """
 
 from __future__ import annotations
@@ -29,12 +30,17 @@ CONFIGURATION_INPUT = (*_HEADER, *SETTING_FLAGS, *VERSION_FLAGS)
 
 
 def findings(detected: DataFrame) -> DataFrame:
-    return detected.where("event IS NOT NULL").drop("remembered")
+    return detected.where("event IS NOT NULL").drop("remembered", "latest")
 
 
 def next_memory(detected: DataFrame, former: DataFrame | None) -> DataFrame:
-    """The remembered rows with the ``event`` code that each has so far, which a detector does not take back in."""
-    memory = detected.where("remembered").drop("remembered")
+    """The remembered rows of the names that had new rows, the last of them at the microsecond ``seen_until``.
+
+    That and the ``event`` code that each row has so far are not taken back in by a detector.
+    """
+    seen_until = "unix_micros(max(latest) OVER (PARTITION BY src_call)) AS seen_until"
+    memory = detected.where("remembered").selectExpr("* EXCEPT (remembered, latest)", seen_until)
+    memory = memory.where("seen_until IS NOT NULL")
     if former is None:
         return memory
     codes = former.selectExpr("src_call", "ts", "event AS former_event")
@@ -63,6 +69,7 @@ def station_status_changes(statuses: DataFrame, memory: DataFrame | None = None)
     )
     # A spell lasts from one event to the heartbeat before the next, and its counter never falls.
     ends_spell = " OR ".join(["following IS NULL", *_status_changes("this", "following").values()])
+    ending = "struct(senders_messages AS peak, following IS NULL AS is_open, IF(recalled, NULL, ts) AS new_ts)"
     spell_limits = compared.where("own").selectExpr(
         "src_call",
         "ts",
@@ -71,7 +78,7 @@ def station_status_changes(statuses: DataFrame, memory: DataFrame | None = None)
         "recalled",
         computed_once(
             event=_code(_status_changes("previous", "this")),
-            ending=f"IF({ends_spell}, struct(senders_messages AS peak, following IS NULL AS is_open), NULL)",
+            ending=f"IF({ends_spell}, {ending}, NULL)",
         ),
     )
     # Most spells end in the slice where they began. Only the loose ends, two per slice at most,
@@ -95,6 +102,7 @@ def station_status_changes(statuses: DataFrame, memory: DataFrame | None = None)
             "ending.peak AS senders_messages",
             "IF(recalled AND ending.peak = senders_messages, NULL, event) AS event",
             "ending.is_open AS remembered",
+            "IF(ending.is_open, ending.new_ts, NULL) AS latest",
         )
     )
 
@@ -126,7 +134,7 @@ def station_moves(positions: DataFrame, memory: DataFrame | None = None) -> Data
         f"lag(struct({', '.join(state)})) OVER {window} AS previous",
         f"lead(ts) OVER {window} IS NULL AS remembered",
     )
-    return _detected(compared, state, f"IF(recalled, NULL, {code})")
+    return _detected(compared, state, f"IF(recalled, NULL, {code})", is_last="remembered")
 
 
 def sender_reconfigurations(positions: DataFrame, memory: DataFrame | None = None) -> DataFrame:
@@ -169,7 +177,7 @@ def sender_reconfigurations(positions: DataFrame, memory: DataFrame | None = Non
         WHEN previous.address_type IS NULL THEN IF(recalled, NULL, 0S)
         WHEN earlier.address_type IS NOT NULL AND NOT (recalled AND following IS NULL) THEN {_code(changes)}
     END"""
-    return _detected(remarkable, state, event)
+    return _detected(remarkable, state, event, is_last="following IS NULL")
 
 
 def _observations(rows: DataFrame, state: Sequence[str], memory: DataFrame | None) -> DataFrame:
@@ -186,6 +194,7 @@ def _code(flags: Mapping[int, str]) -> str:
     return f"smallint(IF(previous IS NULL, 0, nullif({total}, 0)))"
 
 
-def _detected(rows: DataFrame, state: Sequence[str], event: str) -> DataFrame:
-    judged = rows.where("own").selectExpr("src_call", "ts", *state, computed_once(event=event), "remembered")
+def _detected(rows: DataFrame, state: Sequence[str], event: str, is_last: str) -> DataFrame:
+    latest = f"IF({is_last} AND NOT recalled, ts, NULL) AS latest"
+    judged = rows.where("own").selectExpr("src_call", "ts", *state, computed_once(event=event), "remembered", latest)
     return judged.where("event IS NOT NULL OR remembered")

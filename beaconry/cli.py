@@ -82,9 +82,9 @@ def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _obsolete(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    for name in warehouse.table_names():
-        for path in warehouse.table(name).obsolete_paths():
-            print(path)
+    of_tables = [path for name in warehouse.table_names() for path in warehouse.table(name).obsolete_paths()]
+    for path in of_tables + [path for feed in ingest.FEEDS for path in feed.obsolete_paths(warehouse)]:
+        print(path)
 
 
 def build_parser() -> argparse.ArgumentParser:

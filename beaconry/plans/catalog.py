@@ -26,12 +26,13 @@ from beaconry.functions.beacons import FROM_AIRCRAFT, STATION_PROTOCOL
 from beaconry.functions.time import DAY, FIVE_MINUTES, HOUR, MICROSECOND, QUARTER_HOUR, WEEK, Span
 from beaconry.operators.raster import Raster
 from beaconry.operators.upsert import KEEP_STORED, REPLACE, OnConflict, raise_only, replace_only
+from beaconry.plans.change_log import ChangeLog
 from beaconry.plans.inputs import BySendingTime, Feed, Raw
 from beaconry.plans.tables import (
     DAILY,
     HOURLY,
+    AlongTracks,
     AsOf,
-    ChangeLog,
     During,
     FilledIn,
     IfStored,
@@ -152,7 +153,7 @@ SENDER_RECONFIGURATIONS = ChangeLog(
 
 # Flights
 
-TAKEOFF_EVENTS = Upserted(
+TAKEOFF_EVENTS = AlongTracks(
     takeoffs.detect,
     (BySendingTime(POSITIONS),),
     name="events_takeoff",
@@ -162,7 +163,7 @@ TAKEOFF_EVENTS = Upserted(
     on_conflict=raise_only("event"),
     margin=takeoffs.INFLUENCE,
 )
-MOVEMENTS = Upserted(
+MOVEMENTS = AlongTracks(
     takeoffs.at_airports,
     (TAKEOFF_EVENTS, AIRPORTS),
     name="takeoffs",

@@ -1,18 +1,30 @@
-"""The raw inputs of a warehouse, and what has arrived in its feeds since a job last looked."""
+"""The raw inputs of a warehouse, and what has arrived in its feeds since a job last looked.
+
+Beside each feed lies its ledger. For a stored feed it sums up every delivery: who was heard by whom, and when by
+both clocks. For a feed that is read from the data folder it lists the files that were there.
+"""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
+from hashlib import sha256
 from threading import Lock
 from typing import TYPE_CHECKING, NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from beaconry.functions.time import ALWAYS, DAY, HOUR, MICROSECOND, Span, bucket, from_micros, merge_spans
-from beaconry.operators.relational import aggregate
+from beaconry.functions.time import ALWAYS, DAY, HOUR, MICROSECOND, Span, bucket, from_micros, merge_spans, within
+from beaconry.operators.relational import aggregate, union_all
+from beaconry.plans.concurrency import run_jobs
+from beaconry.plans.repair import Names
 from beaconry.sources.inputs import read_input
+from beaconry.sources.schemas import SCHEMAS
 from beaconry.storage.files import Folder
-from beaconry.storage.table import Layout, Progress
+from beaconry.storage.table import Layout, Progress, StoredTable
 
 if TYPE_CHECKING:
     from beaconry.plans.warehouse import Warehouse
@@ -20,12 +32,27 @@ if TYPE_CHECKING:
 # Older deliveries are remembered as one, so a job that is further behind merely redoes more than it must.
 REMEMBERED_DELIVERIES = 2000
 
+_SUMMARY = """src_call string, receiver string,
+    ts_first timestamp, ts_last timestamp, sent_first timestamp, sent_last timestamp"""
+
 
 class Mark(NamedTuple):
-    """How far a feed has come: its ``deliveries`` to the store or, before any, the ``file_time`` of its newest file."""
+    """How far a feed has come: its ``deliveries`` to the store or, before any, the ``listing`` of its files."""
 
     deliveries: int = 0
-    file_time: int = 0
+    listing: str = ""
+
+
+class Delivery(NamedTuple):
+    """The ``spans`` of a delivery's rows, and the name of its ``summary`` in the ledger unless that is forgotten."""
+
+    number: int
+    spans: list[list[str]]
+    summary: str | None = None
+
+    @property
+    def times(self) -> list[Span]:
+        return [Span(*span) for span in self.spans]
 
 
 @dataclass(frozen=True)
@@ -46,38 +73,112 @@ class Feed(Raw):
     layout = Layout("ts", DAY, HOUR, order=("src_call", "ts"), presorted=True)
 
     def read(self, warehouse: Warehouse, span: Span = ALWAYS) -> DataFrame:
+        return self.read_periods(warehouse, [span])
+
+    def read_periods(self, warehouse: Warehouse, spans: Sequence[Span]) -> DataFrame:
         stored = warehouse.stored(self)
-        return stored.read(span) if stored.exists() else super().read(warehouse).where(span.condition("ts"))
+        return stored.read_periods(spans) if stored.exists() else super().read(warehouse).where(within("ts", spans))
 
     def deliver(self, warehouse: Warehouse, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Append rows to the stored feed, and note in the same step which times they belong to."""
-        stored = warehouse.stored(self)
-        log = stored.progress().get("deliveries", [])
-        log.append([log[-1][0] + 1 if log else 1, _as_text(occupied_spans(rows, "ts"))])
-        if len(log) > REMEMBERED_DELIVERIES:
-            oldest = [Span(*span) for _, spans in log[:2] for span in spans]
-            log[:2] = [[log[1][0], _as_text(merge_spans(oldest, bridging=DAY))]]
-        stored.append(rows, {**(progress or {}), "deliveries": log})
+        """Append rows to the stored feed, and note in the same step whom and which times they concern."""
+        warehouse.stored(self).append(rows, {**(progress or {}), **self._announce(warehouse, rows)})
+
+    def correct(
+        self, warehouse: Warehouse, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
+        """Rewrite the hours of some corrected rows as ``combine(stored, rows)``. To other jobs, they arrive anew."""
+        if periods := self.layout.periods_of(rows):
+            warehouse.stored(self).revise(periods, rows, combine, self._announce(warehouse, rows))
+
+    def clocks(self, warehouse: Warehouse) -> StoredTable:
+        """The index between both clocks: a row for each hour of ``receiver_ts`` and hour of ``ts`` that meet."""
+        return warehouse.table(f"{self.name}_clocks")
+
+    def holding(self, warehouse: Warehouse, sent: Sequence[Span]) -> list[Span]:
+        """Spans of ``ts`` that hold every row whose ``receiver_ts`` lies within some spans, however far off it is."""
+        clocks = self.clocks(warehouse)
+        if ALWAYS in sent or not clocks.exists():
+            return [ALWAYS]
+        overlaps = " OR ".join(
+            f"({Span(span.start).condition('sent_last')} AND {Span(end=span.end).condition('sent_first')})"
+            for span in sent
+        )
+        return occupied_spans(clocks.read().where(overlaps or "false"), "ts_first", "ts_last")
 
     def mark(self, warehouse: Warehouse) -> Mark:
-        stored = warehouse.stored(self)
-        if stored.exists():
-            return Mark(deliveries=max((number for number, _ in stored.progress().get("deliveries", [])), default=0))
-        return Mark(file_time=Folder(warehouse.spark, warehouse.data_dir).newest_file_time(f"{self.name}.parquet"))
+        if warehouse.stored(self).exists():
+            return Mark(deliveries=max((delivery.number for delivery in self._deliveries(warehouse)), default=0))
+        listing, ledger = json.dumps(self._files(warehouse), sort_keys=True), self._ledger(warehouse)
+        name = f"listing-{sha256(listing.encode()).hexdigest()[:32]}.json"
+        # Jobs that look at the same moment write the same text.
+        with suppress(FileExistsError):
+            if not ledger.has(name):
+                ledger.publish_text(name, listing)
+        return Mark(listing=name)
 
     def arrived_since(self, warehouse: Warehouse, mark: Mark) -> list[Span]:
         """Spans that hold the ``ts`` of every row that came after a mark, however late it was."""
-        stored = warehouse.stored(self)
-        if not stored.exists():
-            newer = f"_metadata.file_modification_time > timestamp_micros({mark.file_time})"
-            return occupied_spans(super().read(warehouse).where(newer), "ts")
-        log = stored.progress().get("deliveries", [])
-        return merge_spans(Span(*span) for number, spans in log if number > mark.deliveries for span in spans)
+        if not warehouse.stored(self).exists():
+            return occupied_spans(self._unlisted_rows(warehouse, mark), "ts")
+        return merge_spans(span for delivery in self._deliveries(warehouse, mark) for span in delivery.times)
+
+    def arrivals(self, warehouse: Warehouse, mark: Mark) -> DataFrame:
+        """The rows that came after a mark, summed up per ``src_call``, ``receiver`` and hour of either clock.
+
+        ``ts_first`` and ``ts_last`` bound their arrival, ``sent_first`` and ``sent_last`` their ``receiver_ts``.
+        """
+        if not warehouse.stored(self).exists():
+            return _summary(self._unlisted_rows(warehouse, mark))
+        ledger, deliveries = self._ledger(warehouse), self._deliveries(warehouse, mark)
+        paths = [ledger / delivery.summary for delivery in deliveries if delivery.summary]
+        remembered = warehouse.spark.read.schema(_SUMMARY).parquet(*paths)
+        forgotten = [span for delivery in deliveries if not delivery.summary for span in delivery.times]
+        return remembered.union(_summary(self.read_periods(warehouse, forgotten))) if forgotten else remembered
+
+    def obsolete_paths(self, warehouse: Warehouse) -> list[str]:
+        """The summaries in the ledger that no remembered delivery names."""
+        ledger, in_use = self._ledger(warehouse), {delivery.summary for delivery in self._deliveries(warehouse)}
+        return [ledger / name for name in ledger.names("delivery-*") if name not in in_use]
+
+    def _announce(self, warehouse: Warehouse, rows: DataFrame) -> Progress:
+        """Enter rows in the ledger and the index. Should they never be published, those merely say too much."""
+        stored, clocks, name = warehouse.stored(self), self.clocks(warehouse), f"delivery-{uuid4().hex}"
+        path = self._ledger(warehouse) / name
+        _summary(rows).write.parquet(path)
+        summary = warehouse.spark.read.schema(_SUMMARY).parquet(path)
+        known = [clocks.read()] if clocks.exists() else [_summary(stored.read())] if stored.exists() else []
+        steps = {
+            "index": lambda: clocks.replace(_by_hours(union_all([summary, *known]))),
+            "spans": lambda: occupied_spans(summary, "ts_first", "ts_last"),
+        }
+        spans, log = run_jobs(warehouse.spark, steps)["spans"], self._deliveries(warehouse)
+        log.append(Delivery(log[-1].number + 1 if log else 1, _as_text(spans), name))
+        if len(log) > REMEMBERED_DELIVERIES:
+            log[:2] = [Delivery(log[1].number, _as_text(merge_spans(log[0].times + log[1].times, bridging=DAY)))]
+        return {"deliveries": log}
+
+    def _deliveries(self, warehouse: Warehouse, after: Mark = Mark()) -> list[Delivery]:
+        log = (Delivery(*entry) for entry in warehouse.stored(self).progress().get("deliveries", []))
+        return [delivery for delivery in log if delivery.number > after.deliveries]
+
+    def _ledger(self, warehouse: Warehouse) -> Folder:
+        return Folder(warehouse.spark, f"{warehouse.store}/{self.name}_ledger")
+
+    def _files(self, warehouse: Warehouse) -> dict[str, list[int]]:
+        return Folder(warehouse.spark, warehouse.data_dir).files(f"{self.name}.parquet")
+
+    def _unlisted_rows(self, warehouse: Warehouse, mark: Mark) -> DataFrame:
+        """The rows of the files that are new or changed since a listing. Without that listing, all are."""
+        ledger = self._ledger(warehouse)
+        listed = json.loads(ledger.read_text(mark.listing)) if mark.listing and ledger.has(mark.listing) else {}
+        unlisted = (name for name, facts in self._files(warehouse).items() if listed.get(name) != facts)
+        reader = warehouse.spark.read.schema(SCHEMAS[self.name])
+        return reader.parquet(*(f"{warehouse.data_dir}/{name}" for name in unlisted))
 
 
 @dataclass(frozen=True)
 class BySendingTime:
-    """A feed whose spans select on ``receiver_ts``. A beacon may arrive any time late, but at most a day early."""
+    """A feed whose spans select on ``receiver_ts``. Only the hours of arrival that hold such rows are opened."""
 
     feed: Feed
 
@@ -86,21 +187,25 @@ class BySendingTime:
         return (self.feed,)
 
     def read(self, warehouse: Warehouse, span: Span = ALWAYS) -> DataFrame:
-        return self.feed.read(warehouse, Span(span.widened(DAY).start)).where(span.condition("receiver_ts"))
+        return self.read_periods(warehouse, [span])
+
+    def read_periods(self, warehouse: Warehouse, spans: Sequence[Span]) -> DataFrame:
+        arrived = self.feed.read_periods(warehouse, self.feed.holding(warehouse, spans))
+        return arrived.where(within("receiver_ts", spans))
 
 
 class News:
     """One look at the feeds that the jobs of a run share, so that none claims to have seen more than its inputs did."""
 
     def __init__(self, warehouse: Warehouse):
-        self._warehouse, self._lock = warehouse, Lock()
+        self.warehouse, self._lock = warehouse, Lock()
         self._marks: dict[Feed, Mark] = {}
         self._spans: dict[tuple[Feed, Mark], list[Span]] = {}
 
     def mark(self, feed: Feed) -> Mark:
         with self._lock:
             if feed not in self._marks:
-                self._marks[feed] = feed.mark(self._warehouse)
+                self._marks[feed] = feed.mark(self.warehouse)
             return self._marks[feed]
 
     def since(self, feed: Feed, mark: Mark) -> list[Span]:
@@ -108,17 +213,51 @@ class News:
             return []
         with self._lock:
             if (feed, mark) not in self._spans:
-                self._spans[feed, mark] = feed.arrived_since(self._warehouse, mark)
+                self._spans[feed, mark] = feed.arrived_since(self.warehouse, mark)
             return self._spans[feed, mark]
 
 
-def occupied_spans(rows: DataFrame, time: str) -> list[Span]:
-    """Tight spans around the times of some rows. There is at most one per hour of the calendar."""
-    timed = rows.where(f"{time} IS NOT NULL")
-    hours = aggregate(timed, [bucket(time, HOUR)], f"unix_micros(min({time}))", f"unix_micros(max({time}))")
-    spans = (Span(from_micros(first), from_micros(last) + MICROSECOND) for _, first, last in hours.collect())
+@dataclass(frozen=True)
+class Backlog:
+    """What the feeds behind a table have got since its ``marks``."""
+
+    news: News
+    marks: Mapping[Feed, Mark]
+
+    @property
+    def spans(self) -> list[Span]:
+        return merge_spans(span for feed, mark in self.marks.items() for span in self.news.since(feed, mark))
+
+    @property
+    def arrivals(self) -> DataFrame:
+        return union_all(feed.arrivals(self.news.warehouse, mark) for feed, mark in self.marks.items())
+
+    def names(self, *columns: str, span: Span = ALWAYS) -> Names:
+        """The names in some columns of the new rows within a span of whole hours."""
+        concerned = self.arrivals.where(span.condition("ts_first"))
+        return Names.of(concerned.selectExpr(f"explode(array({', '.join(columns)}))"))
+
+
+def occupied_spans(rows: DataFrame, first: str, last: str | None = None) -> list[Span]:
+    """Tight spans around the times of some rows, or their times from ``first`` to ``last``. At most one per hour."""
+    timed = rows.where(f"{first} IS NOT NULL")
+    hours = aggregate(timed, [bucket(first, HOUR)], f"unix_micros(min({first}))", f"unix_micros(max({last or first}))")
+    spans = (Span(from_micros(start), from_micros(end) + MICROSECOND) for _, start, end in hours.collect())
     return merge_spans(spans, bridging=HOUR)
 
 
+def _summary(rows: DataFrame) -> DataFrame:
+    clocks = {"ts": "ts", "sent": "receiver_ts"}
+    bounds = (f"{column} AS {clock}_{end}" for clock, column in clocks.items() for end in ("first", "last"))
+    return _by_hours(rows.selectExpr("src_call", "receiver", *bounds), "src_call", "receiver")
+
+
+def _by_hours(summary: DataFrame, *names: str) -> DataFrame:
+    hours = [f"{bucket(f'{clock}_first', HOUR)} AS {clock}_hour" for clock in ("ts", "sent")]
+    bounds = {"ts_first": "min", "ts_last": "max", "sent_first": "min", "sent_last": "max"}
+    measures = (f"{extreme}({bound}) AS {bound}" for bound, extreme in bounds.items())
+    return aggregate(summary, [*names, *hours], *measures).select(*names, *bounds)
+
+
 def _as_text(spans: list[Span]) -> list[list[str]]:
     return [[span.start.isoformat(), span.end.isoformat()] for span in spans]

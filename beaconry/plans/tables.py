@@ -14,27 +14,12 @@ from typing import TYPE_CHECKING, Any, Protocol
 
 from pyspark.sql import DataFrame
 
-from beaconry.analytics.changes import findings, next_memory
-from beaconry.functions.time import (
-    ALWAYS,
-    BEGINNING,
-    DAY,
-    EPOCH,
-    FOREVER,
-    HOUR,
-    MICROSECOND,
-    WEEK,
-    Span,
-    from_micros,
-    instant,
-    merge_spans,
-    utc,
-)
+from beaconry.functions.time import ALWAYS, DAY, HOUR, MICROSECOND, WEEK, Span, merge_spans, utc, within
 from beaconry.operators.relational import union_all
-from beaconry.operators.upsert import OnConflict, upsert
-from beaconry.plans.inputs import Feed, Mark, News, occupied_spans
-from beaconry.storage.scratch import materialize
-from beaconry.storage.table import Layout, Progress, StoredTable
+from beaconry.operators.upsert import OnConflict
+from beaconry.plans.inputs import Backlog, Feed, Mark, News, occupied_spans
+from beaconry.plans.repair import exchange
+from beaconry.storage.table import Layout
 
 if TYPE_CHECKING:
     from beaconry.plans.warehouse import Warehouse
@@ -130,6 +115,10 @@ class Table(View):
         stored = warehouse.stored(self)
         return stored.read(span) if stored.exists() else self.derive(warehouse, span)
 
+    def read_periods(self, warehouse: Warehouse, spans: Sequence[Span]) -> DataFrame:
+        """The stored rows within any number of spans."""
+        return warehouse.stored(self).read_periods(spans)
+
     def refresh(self, warehouse: Warehouse, span: Span = ALWAYS) -> int | None:
         """Bring the stored table up to date for a span. Keyed tables return the number of rows written."""
         raise NotImplementedError
@@ -145,22 +134,39 @@ class Table(View):
     def is_behind(self, warehouse: Warehouse, news: News) -> bool:
         """Whether time has passed or rows have arrived since the table last caught up."""
         last_run = self.last_caught_up(warehouse)
-        return last_run is None or last_run < warehouse.as_of or bool(self._arrivals(warehouse, news))
+        return last_run is None or last_run < warehouse.as_of or bool(self._backlog(warehouse, news).spans)
 
     def catch_up(self, warehouse: Warehouse, news: News) -> int | None:
         """Refresh everything the first time, and from then on what is new, however late it came."""
         marks = {feed.name: news.mark(feed) for feed in feeds_behind(self)}
-        spans = [ALWAYS]
-        if last_run := self.last_caught_up(warehouse):
-            arrivals = merge_spans([Span(last_run, warehouse.as_of), *self._arrivals(warehouse, news)])
-            spans = merge_spans(self.affected(warehouse, arrivals), bridging=_QUIET_NIGHT)
-        written = [self.refresh(warehouse, span) for span in spans]
+        written = self.take_in(warehouse, self._backlog(warehouse, news) if self.last_caught_up(warehouse) else None)
         warehouse.stored(self).note({_LAST_RUN: warehouse.as_of.isoformat(), _FEEDS_SEEN: marks})
+        return written
+
+    def take_in(self, warehouse: Warehouse, backlog: Backlog | None) -> int | None:
+        """Redo what a backlog affects, or everything without one."""
+        written = [self.refresh(warehouse, span) for span in self.due(warehouse, backlog)]
         return None if None in written else sum(written)
 
-    def _arrivals(self, warehouse: Warehouse, news: News) -> list[Span]:
+    def due(self, warehouse: Warehouse, backlog: Backlog | None) -> list[Span]:
+        """The spans that a backlog and the time since the last run affect."""
+        if backlog is None:
+            return [ALWAYS]
+        arrivals = merge_spans([Span(self.last_caught_up(warehouse), warehouse.as_of), *backlog.spans])
+        return merge_spans(self.affected(warehouse, arrivals), bridging=_QUIET_NIGHT)
+
+    def _backlog(self, warehouse: Warehouse, news: News) -> Backlog:
         seen = warehouse.stored(self).progress().get(_FEEDS_SEEN, {})
-        return [span for feed in feeds_behind(self) for span in news.since(feed, Mark(*seen.get(feed.name, ())))]
+        return Backlog(news, {feed: Mark(*seen.get(feed.name, ())) for feed in feeds_behind(self)})
+
+
+def follows_feeds(warehouse: Warehouse, source: Input) -> bool:
+    """Whether an input changes just when its feeds do, which a table kept by a stream or by ranges need not."""
+    if not feeds_behind(source):
+        return True
+    if isinstance(source, Table) and warehouse.stored(source).exists() and not source.last_caught_up(warehouse):
+        return False
+    return all(follows_feeds(warehouse, other) for other in source.inputs)
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -197,10 +203,13 @@ class Load(Snapshot):
     """The valid rows of an external input. They replace the table whole, but never wipe it out."""
 
     def refresh(self, warehouse: Warehouse, span: Span = ALWAYS, on_demand: bool = False) -> None:
+        self.replace(warehouse, self.derive(warehouse), on_demand)
+
+    def replace(self, warehouse: Warehouse, rows: DataFrame, on_demand: bool = False) -> None:
         stored = warehouse.stored(self)
-        if stored.exists() and self.derive(warehouse).isEmpty() and not stored.read().isEmpty():
+        if stored.exists() and rows.isEmpty() and not stored.read().isEmpty():
             raise EmptyLoad(f"the input of {self.name} has no valid row; the former table stays")
-        super().refresh(warehouse, span, on_demand)
+        stored.replace(rows, {"on_demand": on_demand})
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -280,6 +289,8 @@ class Upserted(Table):
     With ``whole_days`` a span is widened to days. A feed row has a say in the findings that lie
     within ``margin`` of it, by the time on which the table is split. ``retractable`` findings are
     dropped when their day is refreshed and no longer has them.
+
+    Catching up does more than merge: it also corrects and removes the findings that new rows disprove.
     """
 
     keys: tuple[str, ...]
@@ -306,91 +317,30 @@ class Upserted(Table):
         rows = self.derive(warehouse, span)
         return warehouse.stored(self).upsert(rows, self.keys, self.on_conflict, exhaustive=self.retractable)
 
+    def take_in(self, warehouse: Warehouse, backlog: Backlog | None) -> int:
+        stored = warehouse.stored(self)
+        if not stored.exists():
+            return self.refresh(warehouse)
+        spans = self.due(warehouse, backlog)
+        return sum(exchange(stored, stored.read(span), self.derive(warehouse, span), self.keys) for span in spans)
+
 
 @dataclass(frozen=True, eq=False, kw_only=True)
-class ChangeLog(Table):
-    """Events that a detector finds by working through one feed in order.
+class AlongTracks(Upserted):
+    """Findings on each sender's own rows of the first input, by ``receiver_ts``.
 
-    Beside the events, the detector's memory is stored together with how far it has come. That is
-    written last, so an interrupted run is simply done again. The last memory of each hour is kept,
-    and a row that comes out of order has the detection redone from the memory before it.
+    It catches up for just the senders that have new rows and the minutes in which those were sent, all in one pass.
     """
 
-    reads: tuple[str, ...]
-    on_conflict: OnConflict
-    keys = ("src_call", "ts")
-
-    def memory(self, warehouse: Warehouse) -> StoredTable:
-        return warehouse.table(f"{self.name}_memory", Layout("until", HOUR, presorted=True))
-
-    def derive(self, warehouse: Warehouse, span: Span = ALWAYS) -> DataFrame:
-        return findings(super().derive(warehouse)).where(span.condition("ts"))
-
-    def refresh(self, warehouse: Warehouse, span: Span = ALWAYS) -> int:
-        return self.advance(warehouse, interval=None, until=span.end)
-
-    def advance(self, warehouse: Warehouse, interval: timedelta | None = DAY, until: datetime = FOREVER) -> int:
-        """Take in late rows, then work through the feed's next ``interval``, or all that is left if that is ``None``.
-
-        The interval starts at the next row, however long the silence before it. Returns the rows written.
-        """
-        (feed,) = self.inputs
-        noted, mark = self.memory(warehouse).progress(), feed.mark(warehouse)
-        waiting, written = Span(noted.get("until", BEGINNING), until), 0
-        if "until" in noted and mark != (seen := Mark(*noted["mark"])):
-            earliest = min(feed.arrived_since(warehouse, seen), default=waiting).start
-            if earliest < waiting.start:
-                written = self._redo(warehouse, Span(earliest, waiting.start), {"mark": mark})
-
-        first, last = feed.read(warehouse, waiting).selectExpr("unix_micros(min(ts))", "unix_micros(max(ts))").first()
-        if first is None:
-            if not warehouse.stored(self).exists():
-                warehouse.stored(self).replace(self.derive(warehouse).limit(0))
-            return written
-        end = from_micros(last) + MICROSECOND
-        if interval is not None:
-            end = min(end, from_micros(first) + interval)
-        return written + self.absorb(warehouse, feed.read(warehouse, Span(waiting.start, end)), {"mark": mark}, end)
-
-    def absorb(self, warehouse: Warehouse, rows: DataFrame, progress: Progress, until: datetime = EPOCH) -> int:
-        """Take in feed rows that are later than all before. Without ``until`` only the newest memory is kept."""
-        recalled = self._recall(warehouse, self.memory(warehouse).progress().get("until"))
-        detected = self._detect(rows, recalled)
-        written = warehouse.stored(self).upsert(findings(detected), self.keys, self.on_conflict, cheap_to_reread=True)
-        self._remember(warehouse, next_memory(detected, recalled), Span(until, until), progress)
-        return written
-
-    def _redo(self, warehouse: Warehouse, span: Span, progress: Progress) -> int:
-        """Detect again from the last memory before a span to its end, and exchange the events in one step."""
-        (feed,) = self.inputs
-        earlier = self.memory(warehouse).read(Span(end=span.start + MICROSECOND))
-        (latest,) = earlier.selectExpr("unix_micros(max(until))").first()
-        redone = Span(BEGINNING if latest is None else from_micros(latest), span.end)
-        recalled = None if latest is None else self._recall(warehouse, redone.start)
-        detected = self._detect(feed.read(warehouse, redone), recalled)
-        events, periods = findings(detected), [redone]
-        if recalled is not None:
-            # The events of remembered rows are put back as they were then, before later rows had their say.
-            events = upsert(recalled.where("event IS NOT NULL"), events, self.keys, self.on_conflict).drop("written")
-            periods += self.layout.periods_of(recalled)
-
-        def exchange(stored: DataFrame, new: DataFrame) -> DataFrame:
-            others = stored.where(f"NOT {redone.condition('ts')}")
-            return new.unionByName(others if recalled is None else others.join(recalled, list(self.keys), "anti"))
-
-        warehouse.stored(self).revise(periods, events, exchange)
-        self._remember(warehouse, next_memory(detected, recalled), span, progress)
-        return events.count()
-
-    def _detect(self, rows: DataFrame, recalled: DataFrame | None) -> DataFrame:
-        # Few of the rows are left over, and they should not end up in as many files as there were tasks.
-        return materialize(self.build(rows, None if recalled is None else recalled.drop("event")).hint("rebalance"))
-
-    def _recall(self, warehouse: Warehouse, until: datetime | str | None) -> DataFrame | None:
-        return until and self.memory(warehouse).read(Span(until, utc(until) + MICROSECOND)).drop("until")
-
-    def _remember(self, warehouse: Warehouse, memory: DataFrame, span: Span, progress: Progress) -> None:
-        """Store the memory at the end of a span, instead of all from the hour of its start on."""
-        rows = memory.selectExpr("*", f"{instant(span.end)} AS until")
-        progress = {**progress, "until": span.end.isoformat()}
-        self.memory(warehouse).replace_periods(rows, [Span(span.start).covering(HOUR)], progress)
+    def take_in(self, warehouse: Warehouse, backlog: Backlog | None) -> int:
+        if backlog is None:
+            return super().take_in(warehouse, backlog)
+        if not backlog.spans:
+            return 0
+        stored, senders = warehouse.stored(self), backlog.names("src_call")
+        spans = [span.widened(self.margin) for span in occupied_spans(backlog.arrivals, "sent_first", "sent_last")]
+        tracks, *others = self.inputs
+        around = tracks.read_periods(warehouse, merge_spans(span.widened(self.margin) for span in spans))
+        found = self.build(senders.only(around), *(other.read(warehouse) for other in others))
+        former = senders.only(stored.read_periods(spans))
+        return exchange(stored, former, found.where(within(self.layout.time, spans)), self.keys)

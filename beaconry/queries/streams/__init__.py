@@ -12,7 +12,8 @@ from beaconry.analytics.position_rollups import POSITIONS_5M_INPUT
 from beaconry.analytics.status_rollups import UPTIME_INPUT
 from beaconry.analytics.takeoffs import TRACK_INPUT
 from beaconry.plans import catalog
-from beaconry.plans.tables import ChangeLog, Table
+from beaconry.plans.change_log import ChangeLog
+from beaconry.plans.tables import Table
 from beaconry.queries.sandbox import sandbox
 from beaconry.streaming import rollups
 from beaconry.streaming.changes import follow_changes

@@ -33,15 +33,17 @@ class Folder:
         found = self._glob(pattern)
         return found[-1].getPath().getName() if len(found) else None
 
-    def newest_file_time(self, name: str) -> int:
-        """Microseconds since 1970 of the latest change to a file at or below a name, of those that Spark would read."""
-
-        def newest(path) -> int:
-            visible = (entry for entry in self._system.listStatus(path) if entry.getPath().getName()[0] not in "._")
-            times = (entry.getModificationTime() if entry.isFile() else newest(entry.getPath()) for entry in visible)
-            return max(times, default=0)
-
-        return 1000 * newest(self._child(name))
+    def files(self, name: str) -> dict[str, list[int]]:
+        """Size and modification time of each file at or below a name that Spark would read, by its name."""
+        found, waiting = {}, [(name, self._system.getFileStatus(self._child(name)))]
+        while waiting:
+            path, entry = waiting.pop()
+            if entry.isFile():
+                found[path] = [entry.getLen(), entry.getModificationTime()]
+                continue
+            children = ((child.getPath().getName(), child) for child in self._system.listStatus(entry.getPath()))
+            waiting += [(f"{path}/{last}", child) for last, child in children if last[0] not in "._"]
+        return found
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from beaconry.plans.tables import ChangeLog
+from beaconry.plans.change_log import ChangeLog
 from beaconry.plans.warehouse import Warehouse
 from beaconry.streaming.batches import Batch, start
 

@@ -1,11 +1,13 @@
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections import defaultdict
+from collections.abc import Callable, Mapping
 from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameReader, SparkSession
 
 from beaconry.plans.warehouse import Warehouse
 from beaconry.session import open_session
@@ -52,3 +54,22 @@ def fail_once(monkeypatch) -> Callable[[str], None]:
 
     monkeypatch.setattr(Folder, "publish_text", publish_unless_doomed)
     return doomed.add
+
+
+@pytest.fixture
+def watch_reads(monkeypatch) -> Callable[[], Mapping[str, set[str]]]:
+    """Start noting, by table, the periods whose folders are opened."""
+    opened = defaultdict(set)
+    read = DataFrameReader.parquet
+
+    def read_and_note(reader: DataFrameReader, *paths: str, **options):
+        for table, period in re.findall(r"(\w+)/data-\w+/period=(\S+)", " ".join(paths)):
+            opened[table].add(period)
+        return read(reader, *paths, **options)
+
+    def watch() -> Mapping[str, set[str]]:
+        monkeypatch.setattr(DataFrameReader, "parquet", read_and_note)
+        opened.clear()
+        return opened
+
+    return watch

@@ -21,6 +21,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from beaconry.functions.time import BEGINNING, FOREVER, utc
+from beaconry.plans.inputs import Feed
+from beaconry.plans.warehouse import Warehouse
 from beaconry.queries.plain_sql import plain_sql
 from beaconry.sources.schemas import SCHEMAS
 
@@ -122,6 +124,13 @@ def deliver(data_dir: Path, name: str, rows: Iterable[Mapping] | pa.Table) -> No
     (folder / "_draft").rename(folder / f"{len(list(folder.iterdir())):04d}.parquet")
 
 
+def hand_in(warehouse: Warehouse, name: str, rows: Iterable[Mapping] | pa.Table) -> None:
+    """Deliver rows to a stored feed, and also to the data folder, where plain SQL finds them."""
+    content = rows if isinstance(rows, pa.Table) else pa.Table.from_pylist(list(rows), arrow_schema(name))
+    deliver(Path(warehouse.data_dir), name, content)
+    Feed(name).deliver(warehouse, warehouse.spark.createDataFrame(content).coalesce(1))
+
+
 def write_inputs(data_dir: Path, **inputs: Iterable[Mapping] | pa.Table) -> str:
     """A data folder with the given inputs, and all others empty."""
     for name in SCHEMAS:
