@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -13,36 +13,61 @@ from beaconry.analytics.position_rollups import SETUP_TAGS
 from beaconry.analytics.takeoffs import AIRPORT_RADIUS_M
 from beaconry.functions.geo import compass_point
 from beaconry.functions.labels import flag, grade
-from beaconry.functions.time import DAY, HOUR, WEEK, instant
+from beaconry.functions.time import DAY, HOUR, WEEK, bucket, instant
 from beaconry.operators.containment import containing_area
-from beaconry.operators.relational import aggregate, of_greatest
+from beaconry.operators.relational import aggregate
 
 # Health is judged over this period.
 HEALTH_PERIOD = WEEK
 
 EQUIPMENT = ("antenna", "rf_filter", "amplifier", "dongle")
 
+_ACTIVITY = {"ts_first": "min", "ts_last": "max", "messages": "sum"}
+# The ways in which a station is known, and what its last message of each kind tells.
+_SOURCES = {"sender": (), "position": ("lon", "lat", "altitude"), "status": ("version", "platform")}
+
 
 def latest(sightings: DataFrame, own_positions: DataFrame, heartbeats: DataFrame) -> DataFrame:
     """Every station that the three daily rollups know, with its activity in each, its place and its software."""
+    return from_summaries(summaries(sightings, own_positions, heartbeats))
+
+
+def summaries(
+    sightings: DataFrame, own_positions: DataFrame, heartbeats: DataFrame, width: timedelta | None = None
+) -> DataFrame:
+    """What :func:`latest` needs of each station, overall or per ``width`` of time. Values carry their recency along."""
+    keys = ["src_call", "ts"] if width else ["src_call"]
 
-    def activity(days: DataFrame, station: str, source: str, *last_known: str) -> DataFrame:
+    def activity(days: DataFrame, station: str, source: str) -> DataFrame:
+        told = ", ".join(_SOURCES[source])
         return aggregate(
             days,
-            [f"{station} AS src_call"],
-            f"min(ts_first) AS ts_first_{source}",
-            f"max(ts_last) AS ts_last_{source}",
-            f"sum(messages) AS messages_{source}",
-            *(of_greatest(["ts_last", "receiver"], *last_known) if last_known else ()),
+            [f"{station} AS src_call", *([f"{bucket('ts', width)} AS ts"] if width else [])],
+            *(f"{function}({name}) AS {name}_{source}" for name, function in _ACTIVITY.items()),
+            *([f"max(struct(ts_last, receiver, {told})) AS last_{source}"] if told else []),
         )
 
     return (
         activity(sightings, "receiver", "sender")
-        .join(activity(own_positions, "src_call", "position", "lon", "lat", "altitude"), "src_call", "full")
-        .join(activity(heartbeats, "src_call", "status", "version", "platform"), "src_call", "full")
+        .join(activity(own_positions, "src_call", "position"), keys, "full")
+        .join(activity(heartbeats, "src_call", "status"), keys, "full")
     )
 
 
+def merge_summaries(parts: DataFrame) -> DataFrame:
+    """Combine each station's summaries of different days."""
+    functions = {f"{name}_{source}": function for source in _SOURCES for name, function in _ACTIVITY.items()}
+    functions |= {f"last_{source}": "max" for source, told in _SOURCES.items() if told}
+    return aggregate(parts, ["src_call"], *(f"{function}({name}) AS {name}" for name, function in functions.items()))
+
+
+def from_summaries(whole: DataFrame) -> DataFrame:
+    columns = ["src_call"]
+    for source, told in _SOURCES.items():
+        columns += [f"{name}_{source}" for name in _ACTIVITY] + [f"last_{source}.{name}" for name in told]
+    return whole.select(columns)
+
+
 def reporting(receivers: DataFrame) -> DataFrame:
     """The stations that have told their software. Only these appear in overviews and rankings."""
     return receivers.where("version IS NOT NULL AND platform IS NOT NULL")

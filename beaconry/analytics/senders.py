@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -12,8 +12,8 @@ from beaconry.analytics.position_rollups import PLACE, SETTINGS, VERSIONS
 from beaconry.analytics.takeoffs import IS_TAKEOFF
 from beaconry.functions.labels import flag, grade
 from beaconry.functions.text import first_filled, matches
-from beaconry.functions.time import DAY, EPOCH, utc
-from beaconry.operators.relational import aggregate, lookup, of_greatest
+from beaconry.functions.time import DAY, EPOCH, bucket, utc
+from beaconry.operators.relational import aggregate, lookup
 
 # A device proves that it is no reception error with this many messages, on this many days.
 DEVICE_MIN_MESSAGES = 3
@@ -24,6 +24,8 @@ RANGE_PREFIXES = ("ICA", "FLR")
 # Registrations that owners enter to stay anonymous.
 PLACEHOLDER_REGISTRATION = "(?s)[DF]-[Xx].{3}|X-.*"
 
+_KNOWN = (*SETTINGS, *VERSIONS)
+_TOTALS = ("messages", "buckets_15m", "buckets_1d")
 _OTHER_REGISTRIES = ("opensky", "weglide", "flarmnet")
 _DDB_FIELDS = ("address_type", "model", "model_type", "registration", "cn", "is_notrack", "is_noident")
 _NEAREST_AIRPORT = ("airport_name", "airport_iso2", "airport_distance", "airport_radial")
@@ -42,19 +44,45 @@ CHECKS = (
 
 def latest(device_days: DataFrame) -> DataFrame:
     """Each sender's last place, last known settings and versions, and totals."""
-    recency = "struct(ts_last, original_address)"
+    return from_summaries(summaries(device_days))
+
+
+def summaries(device_days: DataFrame, width: timedelta | None = None) -> DataFrame:
+    """What :func:`latest` needs of each sender, overall or per ``width`` of time. Values carry their recency along."""
+    recency = "ts_last, original_address"
     return aggregate(
         device_days,
-        ["src_call"],
-        "IF(count(original_address) > 0, sort_array(collect_set(original_address)), NULL) AS original_addresses",
-        *of_greatest(["ts_last", "original_address"], "ts_last", *PLACE),
-        *(f"max_by({name}, {recency}) FILTER (WHERE {name} IS NOT NULL) AS {name}" for name in (*SETTINGS, *VERSIONS)),
+        ["src_call", *([f"{bucket('ts', width)} AS ts"] if width else [])],
+        "collect_set(original_address) AS original_addresses",
+        f"max(struct({recency}, {', '.join(PLACE)})) AS place",
+        *(f"max(struct({recency}, {name} AS value)) FILTER (WHERE {name} IS NOT NULL) AS {name}" for name in _KNOWN),
         "sum(messages) AS messages",
         "sum(buckets_15m) AS buckets_15m",
         "count(*) AS buckets_1d",
     )
 
 
+def merge_summaries(parts: DataFrame) -> DataFrame:
+    """Combine each sender's summaries of different days."""
+    return aggregate(
+        parts,
+        ["src_call"],
+        "array_distinct(flatten(collect_set(original_addresses))) AS original_addresses",
+        *(f"max({name}) AS {name}" for name in ("place", *_KNOWN)),
+        *(f"sum({name}) AS {name}" for name in _TOTALS),
+    )
+
+
+def from_summaries(whole: DataFrame) -> DataFrame:
+    return whole.selectExpr(
+        "src_call",
+        "IF(size(original_addresses) > 0, sort_array(original_addresses), NULL) AS original_addresses",
+        *(f"place.{name}" for name in ("ts_last", *PLACE)),
+        *(f"{name}.value AS {name}" for name in _KNOWN),
+        *_TOTALS,
+    )
+
+
 def rival_devices(device_days: DataFrame, firmware: DataFrame) -> DataFrame:
     """Physical devices that send under the same name as another. Only days on valid firmware count."""
     on_valid_firmware = _with_expiry(device_days.where("original_address IS NOT NULL"), firmware).where(

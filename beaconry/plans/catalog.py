@@ -27,7 +27,9 @@ from beaconry.functions.time import DAY, FIVE_MINUTES, HOUR, MICROSECOND, QUARTE
 from beaconry.operators.raster import Raster
 from beaconry.operators.upsert import KEEP_STORED, REPLACE, OnConflict, raise_only, replace_only
 from beaconry.plans.change_log import ChangeLog
+from beaconry.plans.continued import MovingFrame, RunningState
 from beaconry.plans.inputs import BySendingTime, Feed, Raw
+from beaconry.plans.logbook import Logbook
 from beaconry.plans.tables import (
     DAILY,
     HOURLY,
@@ -173,7 +175,7 @@ MOVEMENTS = AlongTracks(
     on_conflict=replace_only("event"),
     margin=takeoffs.INFLUENCE,
 )
-LOGBOOK = Snapshot(
+LOGBOOK = Logbook(
     flights.logbook, (MOVEMENTS,), name="flight_logbook", layout=Layout("event_ts", WEEK, DAY), shared=True
 )
 
@@ -210,7 +212,16 @@ RECEIVER_QUALITIES = Snapshot(
 
 # Receivers
 
-RECEIVERS = Snapshot(receivers.latest, (SIGHTINGS, _OWN_POSITIONS, _HEARTBEATS), name="receivers", shared=True)
+RECEIVERS = RunningState(
+    receivers.latest,
+    (SIGHTINGS, _OWN_POSITIONS, _HEARTBEATS),
+    name="receivers",
+    shared=True,
+    summarise=receivers.summaries,
+    merge=receivers.merge_summaries,
+    present=receivers.from_summaries,
+    named_by=("receiver", "src_call", "src_call"),
+)
 STATIONS = View(receivers.reporting, (RECEIVERS,))
 NATIONALITIES = Snapshot(receivers.nationalities, (STATIONS, COUNTRIES), name="receiver_countries")
 RECEIVER_SITES = Snapshot(receivers.sites, (STATIONS, NATIONALITIES, AIRPORTS), name="receiver_sites")
@@ -246,11 +257,28 @@ DAILY_SCORES = Upserted(
     on_conflict=REPLACE,
     whole_days=True,
 )
-LEAGUE_TABLE = Snapshot(ranking.league_table, (DAILY_SCORES, NATIONALITIES), name="receiver_ranking")
+LEAGUE_TABLE = MovingFrame(
+    ranking.league_table,
+    (DAILY_SCORES, NATIONALITIES),
+    name="receiver_ranking",
+    layout=DAILY,
+    preceding=ranking.PRECEDING_DAYS,
+    entries=ranking.league_entries,
+    entrant_columns=("src_call", "iso2"),
+)
 
 # Senders
 
-SENDERS = Snapshot(senders.latest, (ORIGINAL_ADDRESS_1D,), name="senders", shared=True)
+SENDERS = RunningState(
+    senders.latest,
+    (ORIGINAL_ADDRESS_1D,),
+    name="senders",
+    shared=True,
+    summarise=senders.summaries,
+    merge=senders.merge_summaries,
+    present=senders.from_summaries,
+    named_by=("src_call",),
+)
 RIVAL_DEVICES = Snapshot(
     senders.rival_devices, (ORIGINAL_ADDRESS_1D, FIRMWARE_EXPIRY), name="rival_devices", shared=True
 )

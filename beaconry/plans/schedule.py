@@ -80,8 +80,8 @@ def refresh_groups(warehouse: Warehouse, *groups: str) -> jobs.Written:
     return warehouse.catch_up(*(table for group in groups or GROUPS for table in GROUPS[group].tables), also=static)
 
 
-def take_in(warehouse: Warehouse, delivery: int, positions: DataFrame, statuses: DataFrame) -> jobs.Written:
-    """Add new rows to the stored feeds as they are, and run the whole schedule.
+def deliver(warehouse: Warehouse, delivery: int, positions: DataFrame, statuses: DataFrame) -> None:
+    """Add new rows of any age to the stored feeds as they are.
 
     Deliveries are numbered upwards. One that a feed already holds is not added again, so the call can be repeated.
     """
@@ -91,4 +91,9 @@ def take_in(warehouse: Warehouse, delivery: int, positions: DataFrame, statuses:
         if warehouse.stored(feed).progress().get("last_taken_in", delivery - 1) < delivery
     }
     run_jobs(warehouse.spark, appends)
+
+
+def take_in(warehouse: Warehouse, delivery: int, positions: DataFrame, statuses: DataFrame) -> jobs.Written:
+    """:func:`deliver` new rows, and run the whole schedule."""
+    deliver(warehouse, delivery, positions, statuses)
     return refresh_groups(warehouse)

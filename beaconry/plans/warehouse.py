@@ -49,6 +49,11 @@ class Warehouse:
         # Within this run, even the open buckets of these spans are as current as they can be.
         self.refreshed: dict[Table, list[Span]] = defaultdict(list)
         self._elsewhere: dict[str, str] = {}
+        self._given_time = as_of
+
+    def next_run(self) -> Warehouse:
+        """The same folders for another run: at the same ``as_of`` if one was given, and otherwise now."""
+        return Warehouse(self.spark, self.data_dir, self.store, self._given_time, self.periods)
 
     def table(self, name: str, layout: Layout | None = None) -> StoredTable:
         path = self._elsewhere.get(name, f"{self.store}/{name}")
@@ -83,7 +88,7 @@ class Warehouse:
         """Refresh tables for a span, each after those it depends on. Returns the rows written by table."""
         return self.run({table: partial(table.refresh, self, span) for table in tables})
 
-    def missing(self, *tables: Table) -> list[Table]:
+    def missing(self, *tables: Table | Feed) -> list[Table | Feed]:
         return [table for table in tables if not self.stored(table).exists()]
 
     def catch_up(self, *tables: Table, also: Mapping[Table, Job] | None = None) -> dict[str, Any]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beaconry.sources.downloads import DOWNLOADS
 from beaconry.sources.schemas import SCHEMAS
-from beaconry.storage.files import Folder
+from beaconry.storage.files import FILES_OF_ANY_AGE, Folder
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,7 +20,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def follow_input(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int | None = 1 << 40) -> DataFrame:
     """The Parquet files of an input as a stream, oldest first, including those that are still to come."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**FILES_OF_ANY_AGE)
     if bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches it.

@@ -8,6 +8,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# By default a file stream passes over what is a week older than its newest file, as an archive that is moved in can be.
+FILES_OF_ANY_AGE = {"maxFileAge": "100000d"}
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""

@@ -13,26 +13,24 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from beaconry.analytics import flights, takeoffs
-from beaconry.functions.time import DAY, HOUR, Span, bucket, within
-from beaconry.operators.relational import aggregate, collapse_copies, union_all
+from beaconry.analytics import takeoffs
+from beaconry.functions.time import DAY, HOUR, Span, bucket
 from beaconry.operators.sequences import FIXED_SLICE, Sliced, slices_within
 from beaconry.plans import catalog
 from beaconry.plans.concurrency import run_jobs
+from beaconry.plans.logbook import differing_days, exchanged
 from beaconry.plans.warehouse import Warehouse
 from beaconry.storage.scratch import materialize
 from beaconry.storage.table import Layout, StoredTable
 from beaconry.streaming.batches import Batch, start
 
 _TRACK_SLICE = ["src_call", "slice"]
-_SENDER_DAY = ["src_call", "day"]
-_DAYS = Layout("day", DAY)
 
 
 def follow_logbook(warehouse: Warehouse, positions: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep take-off events, their airports and the logbook current. Batches may come in any order."""
     (airports,) = warehouse.prepare(catalog.AIRPORTS)
-    points, calendar = warehouse.table("track_points", Layout("receiver_ts", DAY, HOUR)), warehouse.table("flying_days")
+    points = warehouse.table("track_points", Layout("receiver_ts", DAY, HOUR))
     events, movements, logbook = map(warehouse.stored, (catalog.TAKEOFF_EVENTS, catalog.MOVEMENTS, catalog.LOGBOOK))
 
     def handle(batch: Batch) -> None:
@@ -43,7 +41,7 @@ def follow_logbook(warehouse: Warehouse, positions: DataFrame, every: str | None
         touched = run_jobs(warehouse.spark, first_steps)["touched"]
         spans = Layout("slice", FIXED_SLICE).periods_of(touched)
         found = _detect_again(points, touched, spans)
-        exchange = partial(_exchanged, touched, f"{bucket('receiver_ts', FIXED_SLICE)} AS slice")
+        exchange = partial(exchanged, touched, f"{bucket('receiver_ts', FIXED_SLICE)} AS slice")
 
         def place_and_pair() -> None:
             days = [span.covering(DAY) for span in spans]
@@ -51,7 +49,7 @@ def follow_logbook(warehouse: Warehouse, positions: DataFrame, every: str | None
             before = movements.read_periods(days) if movements.exists() else placed.limit(0)
             after = materialize(exchange(before, placed))
             # The movements are written last: a batch that is repeated must find the same differences again.
-            _pair_again(logbook, calendar, movements, _differing_days(before, after, "receiver_ts"), after)
+            catalog.LOGBOOK.pair_again(warehouse, differing_days(before, after, "receiver_ts"), after)
             movements.replace_periods(after, days)
 
         run_jobs(warehouse.spark, {events: partial(events.revise, spans, found, exchange), logbook: place_and_pair})
@@ -72,60 +70,3 @@ def _detect_again(points: StoredTable, touched: DataFrame, spans: list[Span]) ->
     affected = rows.join(touched, _TRACK_SLICE, "semi").repartition(*_TRACK_SLICE)
     merged = takeoffs.merge_track_points(affected, [*_TRACK_SLICE, "own"])
     return materialize(takeoffs.speed_events(Sliced(merged, window)))
-
-
-def _exchanged(parts: DataFrame, part_of_row: str, stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Fresh rows instead of the stored ones of some parts of the senders' time."""
-    others = stored.selectExpr("*", part_of_row).join(parts, parts.columns, "anti")
-    return fresh.unionByName(others.select(fresh.columns))
-
-
-def _day(time: str) -> str:
-    return f"{bucket(time, DAY)} AS day"
-
-
-def _differing_days(before: DataFrame, after: DataFrame, time: str) -> DataFrame:
-    return collapse_copies(before.unionByName(after)).where("copies = 1").selectExpr("src_call", _day(time)).distinct()
-
-
-def _pair_again(
-    logbook: StoredTable, calendar: StoredTable, movements: StoredTable, changed: DataFrame, current: DataFrame
-) -> None:
-    """Redo the senders' ``changed`` days, whose movements are ``current``, and the flying day before each."""
-    changed = materialize(changed)
-    current = current.selectExpr("*", _day("receiver_ts")).join(changed, _SENDER_DAY, "semi")
-    flying_days = _update_calendar(calendar, changed, current)
-    neighbours = materialize(
-        changed.join(flying_days, "src_call").selectExpr(
-            *_SENDER_DAY,
-            "array_max(filter(days, other -> other < day)) AS previous",
-            "array_min(filter(days, other -> other > day)) AS following",
-        )
-    )
-    redone = neighbours.selectExpr("src_call", "explode(array_compact(array(previous, day))) AS day")
-    if movements.exists():
-        around = neighbours.selectExpr("src_call", "explode(array_compact(array(previous, following))) AS day")
-        stored = movements.read_periods(_DAYS.periods_of(around)).selectExpr("*", _day("receiver_ts"))
-        current = current.unionByName(stored.join(around.join(changed, _SENDER_DAY, "anti"), _SENDER_DAY, "semi"))
-
-    def of_redone_days(entries: DataFrame) -> DataFrame:
-        return entries.selectExpr("*", _day("event_ts")).join(redone, _SENDER_DAY, "semi").select(entries.columns)
-
-    fresh = of_redone_days(flights.logbook(current))
-    if not logbook.exists():
-        logbook.replace(fresh)
-        return
-    fresh = materialize(fresh)
-    former = of_redone_days(logbook.read_periods(_DAYS.periods_of(redone)))
-    periods = _DAYS.periods_of(_differing_days(former, fresh, "event_ts"))
-    logbook.revise(periods, fresh.where(within("event_ts", periods)), partial(_exchanged, redone, _day("event_ts")))
-
-
-def _update_calendar(calendar: StoredTable, changed: DataFrame, current: DataFrame) -> DataFrame:
-    """Keep one row per sender with the ``days`` on which it has movements; the calendar bounds their number."""
-    known = [calendar.read()] if calendar.exists() else []
-    parts = [changed.toDF("src_call", "changed"), current.select(*_SENDER_DAY), *known]
-    former = "flatten(collect_list(days))" if known else "array()"
-    days = f"array_union(array_except({former}, collect_set(changed)), collect_set(day)) AS days"
-    calendar.replace(aggregate(union_all(parts), ["src_call"], days))
-    return calendar.read()
