@@ -14,7 +14,8 @@ from beaconry.functions.beacons import FROM_STATION, HAS_LOCATION
 from beaconry.functions.labels import address_type_name, aircraft_type_name, flag, grade, model_category_name
 from beaconry.functions.text import hex_address
 from beaconry.functions.time import DAY, MINUTE, bucket, instant
-from beaconry.operators.relational import aggregate, collapse_copies, expand_copies, of_greatest, union_all
+from beaconry.operators.ordering import in_order
+from beaconry.operators.relational import aggregate, collapse_copies, expand_copies, lookup, of_greatest, union_all
 from beaconry.operators.sequences import in_slices, running_total, with_context
 from beaconry.sources.lookups import AIRCRAFT_TYPE_COUNT
 
@@ -157,8 +158,11 @@ def receiver_overview(receivers: DataFrame, recent_statistics: DataFrame, as_of:
 def stations_by_country(overview: DataFrame, nationalities: DataFrame) -> DataFrame:
     """The lights of the stations that lie in a country, with its flag, numbered by name within each country."""
     located = nationalities.where("iso2 IS NOT NULL").select("src_call", "iso2", "flag").join(overview, "src_call")
-    seq = "bigint(row_number() OVER (PARTITION BY iso2 ORDER BY src_call)) AS seq"
-    return located.selectExpr("src_call", "iso2", "flag", seq, *overview.drop("src_call").columns)
+    numbered = in_order(located, ["iso2", "src_call"])
+    firsts = aggregate(numbered, ["iso2"], "min(seq) AS first_seq")
+    return lookup(numbered, firsts, ["iso2"], "inner").selectExpr(
+        "src_call", "iso2", "flag", "seq - first_seq + 1 AS seq", *overview.drop("src_call").columns
+    )
 
 
 def nearest_airports(senders: DataFrame, stations: DataFrame, airports: DataFrame) -> DataFrame:

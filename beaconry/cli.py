@@ -3,22 +3,28 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 import re
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from beaconry.functions.time import BEGINNING, DAY, FOREVER, HOUR, MINUTE, Span, utc
-from beaconry.plans import catalog, jobs, schedule, sql_access, uploads
+from beaconry.plans import catalog, jobs, late_rows, schedule, sql_access, uploads
+from beaconry.plans.json_downloads import import_json_downloads
 from beaconry.plans.tables import Rollup
 from beaconry.plans.warehouse import Warehouse
 from beaconry.session import open_session
 from beaconry.sources.aprs import follow_archives
-from beaconry.sources.inputs import follow_input
-from beaconry.streaming import ingest, rollups
+from beaconry.sources.inputs import follow_input, read_input
+from beaconry.streaming import alerts, ingest, rollups
 from beaconry.streaming.changes import follow_changes
+from beaconry.streaming.health import FeedHealth
 from beaconry.streaming.logbook import follow_logbook
+from beaconry.streaming.uploads import follow_uploads
 
 _ROLLUPS = {name: table for name, table in catalog.TABLES.items() if isinstance(table, Rollup)}
 _FOLLOWERS = [
@@ -48,12 +54,49 @@ def _span(options: argparse.Namespace) -> Span:
     return Span(options.as_of - options.last if options.last else options.start, options.end)
 
 
-def _replay(warehouse: Warehouse, options: argparse.Namespace) -> None:
+def _raw_lines(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     if options.folder:
-        lines = follow_archives(warehouse.spark, options.folder)
-    else:
-        lines = follow_input(warehouse.spark, warehouse.data_dir, "beacon_log")
-    ingest.ingest_archives(warehouse, lines).awaitTermination()
+        return follow_archives(warehouse.spark, options.folder)
+    return follow_input(warehouse.spark, warehouse.data_dir, "beacon_log")
+
+
+def _replay(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    tables = ingest.RECORD_TABLES if options.records else ()
+    ingest.ingest_archives(warehouse, _raw_lines(warehouse, options), keeping_current=tables).awaitTermination()
+
+
+def _repair(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    feeds = (read_input(warehouse.spark, options.folder, feed.name) for feed in ingest.FEEDS)
+    late_rows.repair(warehouse, options.delivery, *feeds).groupBy("table_name").sum().show(truncate=False)
+
+
+def _downloads(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    import_json_downloads(warehouse, options.devices, options.boundaries).groupBy("source", "is_loaded").count().show()
+
+
+def _alerts(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    if options.until:
+        alerts.alert_clock(warehouse).advance(options.until)
+    feeds = (follow_input(warehouse.spark, warehouse.data_dir, name) for name in alerts.INPUTS)
+    alerts.follow_alerts(warehouse, *feeds, every=options.every).awaitTermination()
+
+
+def _health(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    health = FeedHealth(warehouse)
+    stream = health.follow(_raw_lines(warehouse, options), options.every)
+    while not stream.awaitTermination(HOUR.total_seconds()):
+        health.backfill()
+    if options.ended:
+        health.end_input()
+        health.follow(_raw_lines(warehouse, options)).awaitTermination()
+    health.backfill()
+
+
+def _page(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    listing, last_seen = catalog.LISTINGS[options.listing], options.after
+    if last_seen is not None:
+        last_seen = [utc(value) if name == "ts" else value for name, value in zip(listing.order, last_seen, strict=True)]
+    listing.page(warehouse, options.rows, last_seen).show(options.rows, truncate=False)
 
 
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -62,8 +105,10 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _uploads(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    uploads.ingest_measurements(warehouse)
-    uploads.ingest_screenshots(warehouse)
+    if options.folder:
+        follow_uploads(warehouse, options.folder, options.every).awaitTermination()
+    else:
+        uploads.take_in_uploads(warehouse, warehouse.read(catalog.UPLOADS))
 
 
 def _show(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -95,7 +140,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("--data", required=True, help="folder with the raw inputs")
     parser.add_argument("--store", required=True, help="folder for the derived tables")
-    parser.add_argument("--as-of", type=utc, default=datetime.now(UTC), help="time of the run (default: now)")
+    parser.add_argument("--as-of", type=utc, help="time of the run (default: now)")
     parser.add_argument("--master", help="Spark master (default: as configured)")
     parser.add_argument("--hourly", action="append", default=[], metavar="TABLE", help="load a new table by hour")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -111,6 +156,7 @@ def build_parser() -> argparse.ArgumentParser:
         return sub
 
     every = {"help": "keep running, with a batch at this interval, such as '1 minute'"}
+    archives = {"nargs": "?", "help": "text archives (default: beacon_log in the data folder)"}
     step = {"type": duration, "default": DAY, "help": "such as 10m, 6h or 7d (default: 1d)"}
 
     command("static", "load borders, airports, lookup files and terrain", lambda w, o: jobs.load_static_data(w))
@@ -118,8 +164,17 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command("ingest", "validate and store new beacons", lambda w, o: ingest.ingest_feeds(w, o.every))
     sub.add_argument("--every", **every)
     sub = command("replay", "parse and store archives of raw messages", _replay)
-    sub.add_argument("folder", nargs="?", help="text archives (default: beacon_log in the data folder)")
-    command("uploads", "judge new uploads and store the accepted files", _uploads)
+    sub.add_argument("folder", **archives)
+    sub.add_argument("--records", action="store_true", help="also keep the daily receptions and records current")
+    sub = command("repair", "take in rows that were missed, and correct the histories", _repair)
+    sub.add_argument("folder", help="a data folder with the missed positions and statuses")
+    sub.add_argument("--delivery", type=int, required=True, help="a number above all former ones; repeat it to resume")
+    sub = command("uploads", "judge new uploads and store the accepted files", _uploads)
+    sub.add_argument("folder", nargs="?", help="uploaded files to watch (default: uploads in the data folder)")
+    sub.add_argument("--every", **every)
+    sub = command("downloads", "load the two downloads that are large JSON documents", _downloads)
+    sub.add_argument("devices", help="the flight platform's device array")
+    sub.add_argument("boundaries", help="a GeoJSON collection of countries and time zones")
 
     sub = command("refresh", "bring job groups up to date", lambda w, o: schedule.refresh_groups(w, *o.groups))
     cadences = ", ".join(f"{name} (every {group.every // MINUTE} min)" for name, group in schedule.GROUPS.items())
@@ -151,7 +206,18 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command("stream", "keep tables current from arriving files", _stream)
     sub.add_argument("name", choices=_STREAMS)
     sub.add_argument("--every", **every)
+    sub = command("alerts", "report stations that fall silent or recover", _alerts)
+    sub.add_argument("--until", type=utc, help="a time up to which both feeds are complete")
+    sub.add_argument("--every", **every)
+    sub = command("health", "publish the raw feed's volume and delay, and backfill late lines", _health)
+    sub.add_argument("folder", **archives)
+    sub.add_argument("--ended", action="store_true", help="no more lines are expected, so close all buckets")
+    sub.add_argument("--every", **every)
 
+    sub = command("page", "print a page of a sorted overview", _page)
+    sub.add_argument("listing", choices=catalog.LISTINGS)
+    sub.add_argument("--after", type=json.loads, help="the last sort key seen, as a JSON array")
+    sub.add_argument("--rows", type=int, default=100, help="the size of the page")
     command("show", "print some rows of a table", _show, True).add_argument("name", choices=catalog.TABLES)
     sub = command("sql", "run a statement on the stored tables", _sql)
     sub.add_argument("statement")
@@ -166,4 +232,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("beaconry").setLevel(logging.INFO)
     periods = dict.fromkeys(options.hourly, HOUR)
-    options.run(Warehouse(open_session(options.master), options.data, options.store, options.as_of, periods), options)
+    warehouse = Warehouse(open_session(options.master), options.data, options.store, options.as_of, periods)
+    options.as_of = warehouse.as_of
+    options.run(warehouse, options)

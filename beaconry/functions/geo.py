@@ -37,6 +37,13 @@ def sphere_distance(a: Point, b: Point) -> str:
     return f"({2 * EARTH_RADIUS_M}D * asin(sqrt({haversine})))"
 
 
+def space_coordinates(point: Point) -> tuple[str, str, str]:
+    """Metres from the earth's centre along three axes. On none are two points farther apart than on the sphere."""
+    lon, lat = f"radians({point.lon})", f"radians({point.lat})"
+    from_axis = f"{EARTH_RADIUS_M}D * cos({lat})"
+    return f"{from_axis} * cos({lon})", f"{from_axis} * sin({lon})", f"{EARTH_RADIUS_M}D * sin({lat})"
+
+
 def plane_distance(a: Point, b: Point) -> str:
     """Degrees in the flat lon/lat plane, without wrap-around."""
     east, north = f"({b.lon} - {a.lon})", f"({b.lat} - {a.lat})"

@@ -3,24 +3,29 @@
 Space is cut into cubes so small that all places of one cube are linked, which leaves the question
 which neighbouring cubes are linked. Bounding boxes and one member of each cube answer it for most
 pairs. Of the rest, sparse pairs are compared place by place and crowded pairs are cut finer.
-Cubes in three dimensions need no special care at the poles or the antimeridian.
+Cubes in three dimensions need no special care at the poles or the antimeridian, and time can be a fourth.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from datetime import timedelta
 from itertools import count
 
 from pyspark.sql import DataFrame
 
-from beaconry.functions.geo import EARTH_RADIUS_M, Point, sphere_distance
+from beaconry.functions.geo import HERE, Point, space_coordinates, sphere_distance
+from beaconry.functions.time import micros
 from beaconry.operators.components import connected_components
 from beaconry.operators.relational import aggregate, lookup, union_all
 from beaconry.storage.scratch import materialize
 
-_AXES = ("x", "y", "z")
+_SPACE = ("x", "y", "z")
 _DIRECT_COMPARISONS = 4096
 # Below this many halvings a cube is smaller than the precision of its coordinates.
 _FINEST_LEVEL = 40
+# Halving a cube's time any further would overflow its number.
+_FINEST_TIME_LEVEL = 24
 
 
 def cluster_places(points: DataFrame, metres: float, direct_comparisons: int = _DIRECT_COMPARISONS) -> DataFrame:
@@ -28,89 +33,125 @@ def cluster_places(points: DataFrame, metres: float, direct_comparisons: int = _
 
     Places share a cluster if a chain of steps, each shorter than ``metres``, connects them.
     """
-    # A cube's diagonal is shorter than a step, and a step spans at most two cubes along an axis.
-    side = 0.55 * metres
-    places = materialize(
-        points.select("lon", "lat")
-        .where("abs(lon) + abs(lat) < double('inf')")
-        .distinct()
-        .selectExpr(
-            "*",
-            f"{EARTH_RADIUS_M / side}D * cos(radians(lat)) * cos(radians(lon)) AS x",
-            f"{EARTH_RADIUS_M / side}D * cos(radians(lat)) * sin(radians(lon)) AS y",
-            f"{EARTH_RADIUS_M / side}D * sin(radians(lat)) AS z",
-        )
-    )
-    box_gap = " + ".join(f"pow(greatest(a.{u}_min - b.{u}_max, b.{u}_min - a.{u}_max, 0D), 2)" for u in _AXES)
-    members_linked = f"{sphere_distance(Point.of('a.member'), Point.of('b.member'))} < {metres}D"
-
-    links = []
-    pairs = _neighbouring(_boxes(places, 0))
-    for level in count():
-        sparse = f"a.places * double(b.places) <= {direct_comparisons} OR {level} = {_FINEST_LEVEL}"
-        pairs = materialize(
-            pairs.where(f"sqrt({box_gap}) < {metres / side}D + 1e-9").selectExpr(
-                "a.home AS a",
-                "b.home AS b",
-                "a.cube AS cube_a",
-                "b.cube AS cube_b",
-                f"CASE WHEN {members_linked} THEN 'linked' WHEN {sparse} THEN 'sparse' ELSE 'crowded' END AS state",
+    places = points.selectExpr("0 AS owner", "0L AS moment", "lon", "lat")
+    return _Grid(metres, gap=1, block_bits=2).clusters(places, direct_comparisons).select("lon", "lat", "cluster")
+
+
+def cluster_tracks(
+    points: DataFrame, key: str, time: str, metres: float, gap: timedelta, direct_comparisons: int = _DIRECT_COMPARISONS
+) -> DataFrame:
+    """The distinct ``key``, ``time``, ``lon`` and ``lat`` of the points, each with a ``cluster``.
+
+    Points of one key share a cluster if a chain of steps connects them, each shorter than ``metres`` and than ``gap``.
+    """
+    places = points.selectExpr(f"{key} AS owner", f"unix_micros({time}) AS moment", "lon", "lat")
+    # One key occupies few cubes at a time, so large blocks cost little and spare most cubes their copies.
+    found = _Grid(metres, micros(gap), block_bits=4).clusters(places, direct_comparisons)
+    return found.selectExpr(f"owner AS {key}", f"timestamp_micros(moment) AS {time}", "lon", "lat", "cluster")
+
+
+@dataclass(frozen=True)
+class _Grid:
+    """Links the places of one ``owner`` that are under ``metres`` and whose ``moment`` is under ``gap`` apart.
+
+    Neighbouring cubes are found through blocks, which have ``2 ** block_bits`` cubes along each axis.
+    """
+
+    metres: float
+    gap: int
+    block_bits: int
+
+    @property
+    def side(self) -> float:
+        """A cube's diagonal is shorter than a step, and a step spans at most two cubes along an axis."""
+        return 0.55 * self.metres
+
+    def clusters(self, points: DataFrame, direct_comparisons: int) -> DataFrame:
+        scaled = [f"{value} / {self.side}D AS {axis}" for axis, value in zip(_SPACE, space_coordinates(HERE))]
+        scaled.append(f"moment / {self.gap} AS t")
+        places = materialize(points.where("abs(lon) + abs(lat) < double('inf')").distinct().selectExpr("*", *scaled))
+        apart = {u: f"greatest(a.{u}_min - b.{u}_max, b.{u}_min - a.{u}_max, 0)" for u in (*_SPACE, "moment")}
+        box_gap = f"sqrt({' + '.join(f'pow({apart[axis]}, 2)' for axis in _SPACE)})"
+        may_link = f"{apart['moment']} < {self.gap} AND {box_gap} < {self.metres / self.side}D + 1e-9"
+        members_linked = self._linked("a.member", "b.member")
+
+        links = []
+        pairs = self._neighbouring(_boxes(places, 0))
+        for level in count():
+            sparse = f"a.places * double(b.places) <= {direct_comparisons} OR {level} = {_FINEST_LEVEL}"
+            pairs = materialize(
+                pairs.where(may_link).selectExpr(
+                    "a.home AS a",
+                    "b.home AS b",
+                    "a.cube AS cube_a",
+                    "b.cube AS cube_b",
+                    f"CASE WHEN {members_linked} THEN 'linked' WHEN {sparse} THEN 'sparse' ELSE 'crowded' END AS state",
+                )
             )
+            links.append(pairs.where("state = 'linked'").select("a", "b"))
+            links.append(self._linked_directly(pairs.where("state = 'sparse'"), places, level))
+            crowded = pairs.where("state = 'crowded'")
+            if crowded.isEmpty():
+                break
+            pairs = _halved(crowded.join(links[-2], ["a", "b"], "anti"), _boxes(places, level + 1))
+
+        labels = connected_components(union_all(links))
+        return lookup(places.selectExpr(*points.columns, f"{_HOME} AS node"), labels, ["node"]).selectExpr(
+            *points.columns, "coalesce(component, node) AS cluster"
+        )
+
+    def _linked(self, a: str, b: str) -> str:
+        distance = sphere_distance(Point.of(a), Point.of(b))
+        return f"abs({a}.moment - {b}.moment) < {self.gap} AND {distance} < {self.metres}D"
+
+    def _neighbouring(self, boxes: DataFrame) -> DataFrame:
+        """Boxes ``a`` and ``b`` that may be within two cubes of each other in space, and one in time."""
+        # Time comes first in a cube's number, and ``a`` is the lesser, so it never has to look back.
+        reaches = [(0, 1), *[(-2, 2)] * len(_SPACE)]
+        blocks = [f"block_{axis}" for axis in range(len(reaches))]
+
+        def block(axis: int, step: int = 0) -> str:
+            return f"shiftright(box.cube.number[{axis}] + {step}, {self.block_bits})"
+
+        owner = "box.cube.owner"
+        homes = boxes.selectExpr("box AS b", owner, *(f"{block(axis)} AS {name}" for axis, name in enumerate(blocks)))
+        probes = boxes.selectExpr(
+            "box AS a",
+            owner,
+            *(
+                f"explode(sequence({block(axis, back)}, {block(axis, ahead)})) AS {blocks[axis]}"
+                for axis, (back, ahead) in enumerate(reaches)
+            ),
         )
-        links.append(pairs.where("state = 'linked'").select("a", "b"))
-        links.append(_linked_directly(pairs.where("state = 'sparse'"), places, level, metres))
-        crowded = pairs.where("state = 'crowded'")
-        if crowded.isEmpty():
-            break
-        pairs = _halved(crowded.join(links[-2], ["a", "b"], "anti"), _boxes(places, level + 1))
+        return probes.join(homes, ["owner", *blocks]).where("a.cube.number < b.cube.number")
 
-    labels = connected_components(union_all(links))
-    return lookup(places.selectExpr("lon", "lat", f"{_HOME} AS node"), labels, ["node"]).selectExpr(
-        "lon", "lat", "coalesce(component, node) AS cluster"
-    )
+    def _linked_directly(self, pairs: DataFrame, places: DataFrame, level: int) -> DataFrame:
+        for end in ("a", "b"):
+            members = places.selectExpr(f"{_cube(level)} AS cube_{end}", f"{_MEMBER} AS place_{end}")
+            pairs = pairs.join(members, f"cube_{end}")
+        return pairs.where(self._linked("place_a", "place_b")).select("a", "b")
 
 
 def _cube(level: int) -> str:
-    return f"array({', '.join(f'floor({axis} * {2**level}D)' for axis in _AXES)})"
+    in_time = f"floor(t * {2 ** min(level, _FINEST_TIME_LEVEL)}D)"
+    return f"struct(owner, array({in_time}, {', '.join(f'floor({u} * {2**level}D)' for u in _SPACE)}) AS number)"
 
 
 _HOME = f"string({_cube(0)})"
+_MEMBER = "struct(lon, lat, moment)"
 
 
 def _boxes(places: DataFrame, level: int) -> DataFrame:
     """One ``box`` per occupied cube, after ``level`` halvings; ``home`` names the undivided cube."""
-    extents = [f"{end}({axis}) AS {axis}_{end}" for axis in _AXES for end in ("min", "max")]
-    keys = [f"{_HOME} AS home", f"{_cube(level)} AS cube"]
-    return aggregate(places, keys, "count(*) AS places", "min(struct(lon, lat)) AS member", *extents).selectExpr(
-        "struct(*) AS box"
-    )
-
-
-def _neighbouring(boxes: DataFrame) -> DataFrame:
-    """Boxes ``a`` and ``b`` that may be within two cubes of each other, found through blocks of 4 x 4 x 4 cubes."""
-    blocks = [f"block_{axis}" for axis in _AXES]
-    homes = boxes.selectExpr("box AS b", *(f"shiftright(box.cube[{i}], 2) AS {name}" for i, name in enumerate(blocks)))
-    probes = boxes.selectExpr(
-        "box AS a",
-        *(
-            f"explode(sequence(shiftright(box.cube[{i}] - 2, 2), shiftright(box.cube[{i}] + 2, 2))) AS {name}"
-            for i, name in enumerate(blocks)
-        ),
-    )
-    return probes.join(homes, blocks).where("a.cube < b.cube")
+    extents = [f"{end}({axis}) AS {axis}_{end}" for axis in (*_SPACE, "moment") for end in ("min", "max")]
+    keys = [f"{_HOME} AS home", f"{_cube(level)} AS cube", *([f"{_cube(level - 1)} AS parent"] if level else [])]
+    boxes = aggregate(places, keys, "count(*) AS places", f"min({_MEMBER}) AS member", *extents)
+    return boxes.selectExpr("struct(*) AS box")
 
 
 def _halved(pairs: DataFrame, finer: DataFrame) -> DataFrame:
-    """Replace each pair of cubes by the pairs of their occupied eighths."""
+    """Replace each pair of cubes by the pairs of their occupied parts."""
     pairs = pairs.select("cube_a", "cube_b")
     for end in ("a", "b"):
-        eighths = finer.selectExpr(f"transform(box.cube, i -> shiftright(i, 1)) AS cube_{end}", f"box AS {end}")
-        pairs = pairs.join(eighths, f"cube_{end}")
+        pairs = pairs.join(finer.selectExpr(f"box.parent AS cube_{end}", f"box AS {end}"), f"cube_{end}")
     return pairs
-
-
-def _linked_directly(pairs: DataFrame, places: DataFrame, level: int, metres: float) -> DataFrame:
-    for end in ("a", "b"):
-        members = places.selectExpr(f"{_cube(level)} AS cube_{end}", f"struct(lon, lat) AS place_{end}")
-        pairs = pairs.join(members, f"cube_{end}")
-    return pairs.where(f"{sphere_distance(Point.of('place_a'), Point.of('place_b'))} < {metres}D").select("a", "b")

@@ -29,6 +29,7 @@ from beaconry.operators.upsert import KEEP_STORED, REPLACE, OnConflict, raise_on
 from beaconry.plans.change_log import ChangeLog
 from beaconry.plans.continued import MovingFrame, RunningState
 from beaconry.plans.inputs import BySendingTime, Feed, Raw
+from beaconry.plans.listings import Listing
 from beaconry.plans.logbook import Logbook
 from beaconry.plans.tables import (
     DAILY,
@@ -298,8 +299,18 @@ SENDERS_JOINED = Snapshot(
     name="senders_joined",
 )
 
+# Overviews in order
+
+LISTINGS = {
+    "receivers_joined": Listing.of(RECEIVERS_JOINED, "iso2", "src_call"),
+    "senders_latest": Listing.of(SENDERS, "src_call"),
+    "duplicate_senders": Listing.of(DUPLICATES, "src_call", "original_address"),
+    "sender_relative_qualities": Listing.of(SENDER_QUALITIES, "ts", "src_call"),
+    "receiver_relative_qualities": Listing.of(RECEIVER_QUALITIES, "ts", "receiver"),
+}
+
 # Web traffic
 
 LABELLED_LOG = Snapshot(access_log.labelled, (Raw("access_log"),), name="access_log_labels")
 
-TABLES = {table.name: table for table in list(globals().values()) if isinstance(table, Table)}
+TABLES = {table.name: table for table in [*globals().values(), *LISTINGS.values()] if isinstance(table, Table)}

@@ -128,6 +128,12 @@ def update_receivers(warehouse: Warehouse) -> Written:
     return warehouse.refresh(*RECEIVER_TABLES, catalog.STATION_STATUS_CHANGES, catalog.STATION_MOVES)
 
 
+def publish_listings(warehouse: Warehouse) -> Written:
+    """Refresh the five sorted overviews, and store each in its order for :meth:`Listing.page`."""
+    listings = catalog.LISTINGS.values()
+    return warehouse.refresh(*(listing.inputs[0] for listing in listings), *listings)
+
+
 def refresh_rollups(warehouse: Warehouse, rollups: Sequence[Rollup]) -> Written:
     """The regular refresh: each rollup's whole buckets from its lookback to one bucket before the run."""
     spans = {rollup: rollup.regular_span(warehouse.as_of) for rollup in rollups}

@@ -55,7 +55,7 @@ GROUPS = {
             catalog.CONFIRMATIONS,
         ),
     ),
-    # No other table is built from these; only charts read them.
+    # No other table is built from these; only charts and dashboards read them.
     "charts_15m": Group(
         QUARTER_HOUR,
         (
@@ -66,6 +66,7 @@ GROUPS = {
         ),
     ),
     "charts_1d": Group(DAY, (catalog.STATUSES_1D, catalog.STATUSES_SENDER_1D, catalog.SENDER_SKETCHES)),
+    "listings": Group(HOUR, tuple(catalog.LISTINGS.values())),
 }
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beaconry.analytics import flights, takeoffs
+from beaconry.analytics import flights, takeoffs, tracks
 from beaconry.functions.time import ALWAYS, Span
 from beaconry.plans import catalog, jobs
 from beaconry.queries.sandbox import sandbox, viewed
@@ -55,3 +55,8 @@ def airport_traffic_1d(spark: SparkSession, data_dir: str) -> DataFrame:
 def unlisted_airfields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spots where aircraft keep taking off and landing although no airport is listed there."""
     return flights.unlisted_airfields(*sandbox(spark, data_dir).prepare(catalog.TAKEOFF_EVENTS, catalog.MOVEMENTS))
+
+
+def aircraft_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every episode in which two moving aircraft came close, as in tows, shared thermals and near misses."""
+    return tracks.encounters(viewed(spark, data_dir, catalog.POSITIONS))

@@ -6,7 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beaconry.plans import dashboards
+from beaconry.operators.relational import union_all
+from beaconry.plans import catalog, dashboards, jobs
 from beaconry.queries.sandbox import DEFAULT_AS_OF, sandbox
 
 
@@ -78,3 +79,19 @@ def report_quality_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sender's positions in the order flown."""
     return dashboards.tracks(sandbox(spark, data_dir))
+
+
+def report_ordered_pages(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
+    """The table of contents of the five sorted overviews: each row's place, page and sort key."""
+    warehouse = sandbox(spark, data_dir)
+    jobs.publish_listings(warehouse)
+    contents = union_all(
+        warehouse.read(listing).selectExpr(
+            f"'{title}' AS listing",
+            "seq",
+            f"(seq - 1) DIV {page_size} + 1 AS page",
+            *(f"{column} AS name" if column in ("src_call", "receiver") else column for column in listing.order),
+        )
+        for title, listing in catalog.LISTINGS.items()
+    )
+    return contents.select("listing", "seq", "page", "name", "iso2", "ts", "original_address")

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beaconry.analytics import devices, models, senders
+from beaconry.analytics import devices, models, senders, tracks
 from beaconry.plans import catalog, jobs
 from beaconry.queries.sandbox import DEFAULT_AS_OF, sandbox, stored, viewed
 
@@ -58,3 +58,8 @@ def aircraft_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 def aircraft_type_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each sender is set to, beside the type that it flies like."""
     return models.aircraft_types(viewed(spark, data_dir, catalog.POSITIONS))
+
+
+def concurrent_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each name, how many devices must be sending under it, as it moves in several places at once."""
+    return tracks.concurrent_senders(viewed(spark, data_dir, catalog.POSITIONS))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 from beaconry.analytics.position_rollups import POSITIONS_5M_INPUT
 from beaconry.analytics.status_rollups import UPTIME_INPUT
 from beaconry.analytics.takeoffs import TRACK_INPUT
+from beaconry.functions.time import Span
 from beaconry.plans import catalog
 from beaconry.plans.change_log import ChangeLog
 from beaconry.plans.tables import Table
-from beaconry.queries.sandbox import sandbox
-from beaconry.streaming import rollups
+from beaconry.queries.sandbox import DEFAULT_AS_OF, sandbox
+from beaconry.streaming import alerts, rollups
 from beaconry.streaming.changes import follow_changes
+from beaconry.streaming.health import FeedHealth
 from beaconry.streaming.logbook import follow_logbook
-from beaconry.streaming.replay import replay
+from beaconry.streaming.replay import replay, replay_together
 
 
 def stream_positions_5m(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +69,28 @@ def stream_access_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.view_counts(warehouse).read().drop("ts")
 
 
+def stream_receiver_alerts(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Every time up to ``as_of`` that a station fell silent, stopped hearing aircraft or recovered."""
+    warehouse = sandbox(spark, data_dir, as_of)
+    feeds = (catalog.POSITIONS, catalog.STATUSES)
+    past = {feed.name: warehouse.read(feed, Span(end=as_of)).select(*alerts.INPUTS[feed.name]) for feed in feeds}
+    resume = replay_together(warehouse, past, alerts.follow_alerts)
+    alerts.alert_clock(warehouse).advance(as_of)
+    resume()
+    return alerts.alerts(warehouse).read()
+
+
+def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, sources and delay of the raw feed per five minutes and target table, after the backfill of late lines."""
+    warehouse = sandbox(spark, data_dir)
+    health = FeedHealth(warehouse)
+    resume = replay(warehouse, "beacon_log", lambda _, lines: health.follow(lines))
+    health.end_input()
+    resume()
+    health.backfill()
+    return health.read()
+
+
 def _streamed(
     spark: SparkSession,
     data_dir: str,

@@ -10,8 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from beaconry.functions.text import captured, quote
+from beaconry.operators.relational import computed_once
 from beaconry.operators.sequences import running_total
 from beaconry.sources import schemas
+from beaconry.sources.json_arrays import read_json_array
 
 TILE_CELLS = 100
 
@@ -52,11 +54,7 @@ def read_opensky_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_weglide_json(spark: SparkSession, path: str) -> DataFrame:
     """The flight platform's devices, which come as one JSON array."""
-    # A text column takes a value of any shape, so an odd nested object cannot spoil the whole file.
-    loose = spark.read.schema(f"{schemas.WEGLIDE_RECORD}, aircraft string, user string").json(path, multiLine=True)
-    nested = (f"from_json(`{field}`, 'name string') AS {field}" for field in ("aircraft", "user"))
-    records = loose.selectExpr("* EXCEPT (aircraft, user)", *nested)
-    return _numbered(records).selectExpr("line_no", f"to_json(struct({', '.join(records.columns)})) AS raw")
+    return read_json_array(spark, path).selectExpr("shiftleft(file_no - 1, 32) + seq AS line_no", "raw")
 
 
 def read_airport_files(spark: SparkSession, path: str) -> DataFrame:
@@ -80,22 +78,26 @@ def read_lookup_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_geojson(spark: SparkSession, path: str) -> DataFrame:
-    """Feature collections: features with a ``tzid`` are time zones, those with an ``ISO_A2_EH`` countries."""
-    schema = """features array<struct<
-        properties: struct<ISO_A2_EH: string, tzid: string>, geometry: struct<type: string, coordinates: string>>>"""
+    """Feature collections, whose features are numbered by ``gid``.
+
+    A feature has the properties ``layer`` and ``code``. Otherwise, one with a
+    ``tzid`` is a time zone, and any other the country ``ISO_A2_EH``.
+    """
+    schema = """properties struct<layer: string, code: string, ISO_A2_EH: string, tzid: string>,
+        geometry struct<type: string, coordinates: string>"""
     polygons = """from_json(
         CASE geometry.type WHEN 'MultiPolygon' THEN geometry.coordinates
             WHEN 'Polygon' THEN '[' || geometry.coordinates || ']' END,
         'array<array<array<array<double>>>>')"""
     vertices = "transform(ring, vertex -> named_struct('lon', get(vertex, 0), 'lat', get(vertex, 1)))"
     return (
-        _numbered(spark.read.schema(schema).json(path, multiLine=True), "file_no")
-        .selectExpr("file_no", "posexplode(features) AS (feature_no, feature)")
-        .selectExpr("shiftleft(file_no, 32) + feature_no AS gid", "feature.*")
+        read_json_array(spark, path, member="features")
+        .selectExpr("*", computed_once(feature=f"from_json(raw, {quote(schema)})"))
+        .selectExpr("shiftleft(file_no - 1, 32) + seq AS gid", "feature.*")
         .selectExpr(
             "gid",
-            "IF(properties.tzid IS NULL, 'country', 'timezone') AS layer",
-            "coalesce(properties.tzid, properties.ISO_A2_EH) AS code",
+            "coalesce(properties.layer, IF(properties.tzid IS NULL, 'country', 'timezone')) AS layer",
+            "coalesce(properties.code, properties.tzid, properties.ISO_A2_EH) AS code",
             f"transform({polygons}, polygon -> transform(polygon, ring -> {vertices})) AS geom",
         )
     )

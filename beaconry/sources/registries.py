@@ -61,19 +61,23 @@ def opensky(download: DataFrame) -> DataFrame:
 
 def weglide(download: DataFrame) -> DataFrame:
     """The flight platform's device list, flattened from nested JSON records."""
+    return weglide_records(download).drop("line_no")
+
+
+def weglide_records(download: DataFrame) -> DataFrame:
+    """The rows of :func:`weglide`, each with the ``line_no`` of the record that it was taken from."""
     records = with_record(download, WEGLIDE_RECORD).where("schema_of_variant(record.id) = 'STRING'")
     valid_until = parsed_instant("record.until", _ISO_INSTANT, "yyyy-MM-dd'T'HH:mm:ssXXX")
-    return _first_per_address(
-        records.selectExpr(
-            "line_no",
-            f"{address_from_hex('string(record.id)')} AS address",
-            "nullif(record.name, '') AS registration",
-            "nullif(record.competition_id, '') AS cn",
-            "nullif(get_json_object(raw, '$.aircraft.name'), '') AS model",
-            f"{valid_until} AS valid_until",
-            "nullif(get_json_object(raw, '$.user.name'), '') AS pilot",
-        )
+    devices = records.selectExpr(
+        "line_no",
+        f"{address_from_hex('string(record.id)')} AS address",
+        "nullif(record.name, '') AS registration",
+        "nullif(record.competition_id, '') AS cn",
+        "nullif(get_json_object(raw, '$.aircraft.name'), '') AS model",
+        f"{valid_until} AS valid_until",
+        "nullif(get_json_object(raw, '$.user.name'), '') AS pilot",
     )
+    return first_per_key(devices.where("address IS NOT NULL"), ["address"], "line_no")
 
 
 def flarmnet(download: DataFrame) -> DataFrame:
