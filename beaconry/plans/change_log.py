@@ -8,6 +8,7 @@ dozen at most, and a repair goes back only a few times as far as its row is late
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from typing import TYPE_CHECKING
@@ -69,6 +70,11 @@ class ChangeLog(Table):
     def refresh(self, warehouse: Warehouse, span: Span = ALWAYS) -> int:
         return self.advance(warehouse, interval=None, until=span.end)
 
+    def aftermath(self, warehouse: Warehouse, arrivals: Sequence[Span], revision: int) -> list[Span]:
+        if warehouse.stored(self).exists():
+            return super().aftermath(warehouse, arrivals, revision)
+        return [Span(span.start) for span in arrivals]
+
     def advance(self, warehouse: Warehouse, interval: timedelta | None = DAY, until: datetime = FOREVER) -> int:
         """Take in late rows and the feed's next ``interval``, or all that is left if that is ``None``.
 

@@ -97,7 +97,7 @@ class Feed(Raw):
     def holding(self, warehouse: Warehouse, sent: Sequence[Span]) -> list[Span]:
         """Spans of ``ts`` that hold every row whose ``receiver_ts`` lies within some spans, however far off it is."""
         clocks = self.clocks(warehouse)
-        if ALWAYS in sent or not clocks.exists():
+        if ALWAYS in sent or not (clocks.exists() and warehouse.stored(self).exists()):
             return [ALWAYS]
         overlaps = " OR ".join(
             f"({Span(span.start).condition('sent_last')} AND {Span(end=span.end).condition('sent_first')})"

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from beaconry.functions.text import one_of
-from beaconry.functions.time import Span, bucket, from_micros
+from beaconry.functions.time import Span, bucket, from_micros, utc
 from beaconry.operators.differences import differing_rows
 from beaconry.operators.relational import aggregate, lookup
 from beaconry.storage.scratch import materialize, stage
@@ -51,14 +51,27 @@ EVERYONE = Names()
 def exchange(table: StoredTable, former: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> int:
     """Store ``fresh`` rows instead of some ``former`` rows of a table, in one step. Returns how many are new.
 
-    Only the grains in which the two differ are rewritten. The keys must be filled and unique.
+    Only the grains in which the two differ are rewritten, and they are noted for the tables
+    that are built from this one. The keys must be filled and unique.
     """
     changes, grain = materialize(differing_rows(former, fresh)), table.layout.grain
     grains = aggregate(changes, [f"unix_micros({bucket(table.layout.time, grain)})"], "count_if(is_new)").collect()
-    if grains:
+    if starts := [from_micros(start) for start, _ in grains]:
+        revised = dict.fromkeys((start.isoformat() for start in starts), last_revision(table) + 1)
         table.revise(
-            [Span(from_micros(start), from_micros(start) + grain) for start, _ in grains],
+            [Span(start, start + grain) for start in starts],
             changes.where("is_new").drop("is_new"),
             lambda stored, new: new.unionByName(stored.join(changes.select(*keys), list(keys), "anti")),
+            {"revised": table.progress().get("revised", {}) | revised},
         )
     return sum(count for _, count in grains)
+
+
+def last_revision(table: StoredTable) -> int:
+    """How often :func:`exchange` has changed a table."""
+    return max(table.progress().get("revised", {}).values(), default=0)
+
+
+def revised_since(table: StoredTable, revision: int) -> list[Span]:
+    revised = table.progress().get("revised", {})
+    return [Span(start, utc(start) + table.layout.grain) for start, number in revised.items() if number > revision]

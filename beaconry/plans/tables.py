@@ -18,7 +18,7 @@ from beaconry.functions.time import ALWAYS, DAY, HOUR, MICROSECOND, WEEK, Span,
 from beaconry.operators.relational import union_all
 from beaconry.operators.upsert import OnConflict
 from beaconry.plans.inputs import Backlog, Feed, Mark, News, occupied_spans
-from beaconry.plans.repair import exchange
+from beaconry.plans.repair import exchange, last_revision, revised_since
 from beaconry.storage.table import Layout
 
 if TYPE_CHECKING:
@@ -29,7 +29,7 @@ DAILY = Layout("ts", WEEK, grain=DAY)
 
 # Affected spans with no more than this between them are refreshed together.
 _QUIET_NIGHT = 12 * HOUR
-_LAST_RUN, _FEEDS_SEEN = "scheduled_as_of", "feeds_seen"
+_LAST_RUN, _FEEDS_SEEN, _REVISIONS_SEEN = "scheduled_as_of", "feeds_seen", "revisions_seen"
 
 
 class Input(Protocol):
@@ -116,8 +116,10 @@ class Table(View):
         return stored.read(span) if stored.exists() else self.derive(warehouse, span)
 
     def read_periods(self, warehouse: Warehouse, spans: Sequence[Span]) -> DataFrame:
-        """The stored rows within any number of spans."""
-        return warehouse.stored(self).read_periods(spans)
+        """Like :meth:`read`, for any number of spans."""
+        if (stored := warehouse.stored(self)).exists():
+            return stored.read_periods(spans)
+        return self.derive(warehouse).where(within(self.layout.time, spans))
 
     def refresh(self, warehouse: Warehouse, span: Span = ALWAYS) -> int | None:
         """Bring the stored table up to date for a span. Keyed tables return the number of rows written."""
@@ -139,8 +141,10 @@ class Table(View):
     def catch_up(self, warehouse: Warehouse, news: News) -> int | None:
         """Refresh everything the first time, and from then on what is new, however late it came."""
         marks = {feed.name: news.mark(feed) for feed in feeds_behind(self)}
+        revisions = {table.name: last_revision(warehouse.stored(table)) for table in self._tables_read}
         written = self.take_in(warehouse, self._backlog(warehouse, news) if self.last_caught_up(warehouse) else None)
-        warehouse.stored(self).note({_LAST_RUN: warehouse.as_of.isoformat(), _FEEDS_SEEN: marks})
+        seen = {_FEEDS_SEEN: marks, _REVISIONS_SEEN: revisions}
+        warehouse.stored(self).note({_LAST_RUN: warehouse.as_of.isoformat(), **seen})
         return written
 
     def take_in(self, warehouse: Warehouse, backlog: Backlog | None) -> int | None:
@@ -152,8 +156,19 @@ class Table(View):
         """The spans that a backlog and the time since the last run affect."""
         if backlog is None:
             return [ALWAYS]
-        arrivals = merge_spans([Span(self.last_caught_up(warehouse), warehouse.as_of), *backlog.spans])
-        return merge_spans(self.affected(warehouse, arrivals), bridging=_QUIET_NIGHT)
+        seen = warehouse.stored(self).progress().get(_REVISIONS_SEEN, {})
+        changed = [Span(self.last_caught_up(warehouse), warehouse.as_of), *backlog.spans]
+        for table in self._tables_read:
+            changed += table.aftermath(warehouse, backlog.spans, seen.get(table.name, 0))
+        return merge_spans(self.affected(warehouse, merge_spans(changed)), bridging=_QUIET_NIGHT)
+
+    def aftermath(self, warehouse: Warehouse, arrivals: Sequence[Span], revision: int) -> list[Span]:
+        """Where the table has been corrected since a revision, which can be long after the arrivals that caused it."""
+        return revised_since(warehouse.stored(self), revision)
+
+    @property
+    def _tables_read(self) -> list[Table]:
+        return [source for source in self.inputs if isinstance(source, Table)]
 
     def _backlog(self, warehouse: Warehouse, news: News) -> Backlog:
         seen = warehouse.stored(self).progress().get(_FEEDS_SEEN, {})

@@ -1,8 +1,9 @@
 """Structured Streaming jobs that keep stored tables current.
 
-They hold their state in the tables themselves instead of Spark's state store. So no row is ever
-dropped as too late, and the work on a busy key is spread like in the batch jobs, whose code they
-share. Each table notes the last batch it took in, which makes a repeated batch harmless.
+Most hold their state in the tables themselves, so that the work on a busy key is spread like in the batch
+jobs, whose code they share. Alerts and feed health, which act when time passes, use Spark's state store and a
+watermark. No job drops a row as too late. Each table notes the last batch it took in, which makes a repeated
+batch harmless.
 
 Every job takes the warehouse and a streaming DataFrame and returns the running query. It works off
 what is there and ends, or keeps running if given a trigger interval as ``every``. It builds its

@@ -19,7 +19,6 @@ from tests.support import (
     hand_in,
     heartbeat,
     landing,
-    rows_on_disk,
     station_beacon,
     table,
     takeoff,
@@ -112,7 +111,9 @@ def test_late_rows_are_reported_by_what_they_change(spark, run_at, data_dir, fai
 
     positions = [station_beacon(at(-60)), *takeoff(at(0)), *takeoff(at(days=20)), *takeoff(at(0), src_call="FLR000002")]
     statuses = [heartbeat(at(0)), heartbeat(at(days=20), version="2.0")]
-    late = landing(at(days=1), distance=8000.0), [heartbeat(at(days=1), version="2.0")]
+    # The station's move disqualifies the last day, until it turns out to have happened weeks before.
+    positions.append(station_beacon(at(days=20), lon=10.5))
+    late = [*landing(at(days=1)), station_beacon(at(days=1), lon=10.5)], [heartbeat(at(days=1), version="2.0")]
     country = {"gid": 1, "layer": "country", "code": "DE", "geom": SQUARE}
     everything = {"positions": positions + late[0], "statuses": statuses + late[1]}
     write_inputs(data_dir, openaip_import=[FIELD], boundaries=[country], **everything)
@@ -126,7 +127,7 @@ def test_late_rows_are_reported_by_what_they_change(spark, run_at, data_dir, fai
     with pytest.raises(OSError):
         late_rows.repair(run_at(now), 1, *feeds(*late))
     assert tuples(late_rows.repair(run_at(now), 1, *feeds(*late))) == [
-        ("events_receiver_position", "Alpha", 0, 0, 0, 1),
+        ("events_receiver_position", "Alpha", 1, 1, 0, 1),
         ("events_receiver_status", "Alpha", 1, 1, 0, 1),
         ("events_sender_position", "FLR000001", 0, 0, 0, 1),
         ("events_sender_position", "FLR000002", 0, 0, 0, 1),
