@@ -95,7 +95,7 @@ def _health(warehouse: Warehouse, options: argparse.Namespace) -> None:
 def _page(warehouse: Warehouse, options: argparse.Namespace) -> None:
     listing, last_seen = catalog.LISTINGS[options.listing], options.after
     if last_seen is not None:
-        last_seen = [utc(value) if name == "ts" else value for name, value in zip(listing.order, last_seen, strict=True)]
+        last_seen = [utc(key) if name == "ts" else key for name, key in zip(listing.order, last_seen, strict=True)]
     listing.page(warehouse, options.rows, last_seen).show(options.rows, truncate=False)
 
 

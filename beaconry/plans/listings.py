@@ -63,6 +63,6 @@ class Listing(Snapshot):
 
 
 def _comparable(key: Sequence[Any]) -> list[list]:
-    """A sort key as plain values that Python compares as the listing does. Like Spark, it takes naive times as local."""
+    """A sort key as plain values that Python compares like the listing. As in Spark, naive times are local."""
     values = (micros(value.astimezone(UTC) - EPOCH) if isinstance(value, datetime) else value for value in key)
     return [[value is None, value] for value in values]

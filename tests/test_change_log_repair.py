@@ -9,7 +9,17 @@ import pytest
 
 from beaconry.plans import catalog, jobs
 from beaconry.plans.concurrency import run_jobs
-from tests.support import assert_matches_sql, at, beacon, deliver, hand_in, heartbeat, rows_on_disk, station_beacon, tuples
+from tests.support import (
+    assert_matches_sql,
+    at,
+    beacon,
+    deliver,
+    hand_in,
+    heartbeat,
+    rows_on_disk,
+    station_beacon,
+    tuples,
+)
 
 STATUS = catalog.STATION_STATUS_CHANGES
 
@@ -72,11 +82,11 @@ def test_any_order_of_arrival_gives_the_same_events(spark, run_at, data_dir, mon
         kind = 1
         for step in range(40):
             ts, kind = at(hours=5 * step), draw.choice([kind] * 6 + [1, 8])
-            versions = {"software_version": draw.choice([None] * 5 + [6.0, 7.0])}
+            version, address_type = draw.choice([None] * 5 + [6.0, 7.0]), draw.choice([2] * 12 + [None])
             rows = {
                 "statuses": [heartbeat(ts, src_call=name, senders_messages=step % draw.randint(5, 9))],
                 "positions": [
-                    beacon(ts, src_call=name, aircraft_type=kind, address_type=draw.choice([2] * 12 + [None]), **versions),
+                    beacon(ts, src_call=name, aircraft_type=kind, address_type=address_type, software_version=version),
                     station_beacon(ts, name, altitude=kind),
                 ],
             }

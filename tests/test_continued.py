@@ -145,6 +145,6 @@ def test_late_rows_are_reported_by_what_they_change(spark, run_at, data_dir, fai
 
 def test_nulls_and_nearly_equal_numbers_count_as_unchanged(spark):
     nan, infinite = float("nan"), float("inf")
-    pairs = [(None, None), (nan, nan), (1.0, 1 + 1e-12), (0.0, 0.0), (1.0, 1.001), (None, 0.0), (1.0, infinite), (1, nan)]
+    pairs = [(None, None), (nan, nan), (1, 1 + 1e-12), (0, 0), (1, 1.001), (None, 0), (1, infinite), (1, nan)]
     before, after = (table(spark, "key int, value double", enumerate(side)) for side in zip(*pairs))
     assert [outcome for _, outcome in tuples(outcomes(before, after, ["key"]))] == ["unchanged"] * 4 + ["updated"] * 4

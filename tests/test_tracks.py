@@ -27,7 +27,8 @@ def test_tracks_equal_brute_force(spark, direct_comparisons):
     draw, points = random.Random(11), set()
     # Clumps on both sides of the antimeridian, at times that are often exactly a gap apart.
     for _ in range(150):
-        name, second, lon, lat = draw.choice("ab"), 10 * draw.randrange(40), draw.uniform(0, 0.02), draw.uniform(0, 0.01)
+        name, second = draw.choice("ab"), 10 * draw.randrange(40)
+        lon, lat = draw.uniform(0, 0.02), draw.uniform(0, 0.01)
         for _ in range(4):
             east = (lon + draw.uniform(0, 0.001) - 0.01) % 360 - 180
             points.add((name, at(second + draw.choice([0, 5, 10])), east, lat + draw.uniform(0, 0.001)))
@@ -67,7 +68,7 @@ def test_an_encounter_ends_after_a_pause_of_over_five_minutes(spark):
     midnight = 12 * 3600
     times = [midnight - 100, midnight + 200, midnight + 501]
     tug = [beacon(at(second), src_call="Tug") for second in times]
-    glider = [beacon(at(second + 29), lat=48.001, src_call="Glider", altitude=1499 - n) for n, second in enumerate(times)]
+    glider = [beacon(at(time + 29), lat=48.001, src_call="Glider", altitude=1499 - n) for n, time in enumerate(times)]
     just_apart = [
         beacon(at(times[0] - 30), src_call="Early"),
         beacon(at(times[0] - 10), src_call="Low", altitude=500),

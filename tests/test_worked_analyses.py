@@ -13,13 +13,16 @@ def test_a_cell_counts_a_beacon_once_however_many_stations_hear_it(spark, data_d
     positions = [beacon(at(second), receiver=station, altitude=900 + second) for second, station in heard]
     positions += [beacon(at(3), lon=-0.01, src_call="Other"), beacon(at(4), plausibility=1, altitude=5)]
     found = reception.coverage_map(spark, write_inputs(data_dir, positions=positions))
-    columns = ("cell_x", "cell_y", "messages", "beacons", "single_beacons", "receivers", "best_receiver", "altitude_min")
-    assert tuples(found, *columns) == [(-1, 768, 1, 1, 1, 1, "Alpha", 1000), (160, 768, 5, 3, 2, 2, "Alpha", 900)]
+    counts = ("messages", "beacons", "single_beacons", "receivers")
+    assert tuples(found, "cell_x", "cell_y", *counts, "best_receiver", "altitude_min") == [
+        (-1, 768, 1, 1, 1, 1, "Alpha", 1000),
+        (160, 768, 5, 3, 2, 2, "Alpha", 900),
+    ]
 
 
 def test_a_polar_diagram_has_twelve_sectors_of_which_the_blind_ones_are_empty(spark, data_dir):
     # Seen from the aircraft, the station lies opposite to the bearing. The aircraft's course is 90.
-    positions = [beacon(at(n), bearing=bearing, distance=1000.0 * n) for n, bearing in enumerate([346.0, 14.0, 16.0], 1)]
+    positions = [beacon(at(n), bearing=bearing, distance=1000.0 * n) for n, bearing in enumerate([346, 14, 16], 1)]
     found = reception.polar_diagrams(spark, write_inputs(data_dir, positions=positions))
     sectors = tuples(found, "side", "sector", "messages", "distance")
     assert len(sectors) == 24
