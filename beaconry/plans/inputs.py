@@ -7,6 +7,7 @@ both clocks. For a feed that is read from the data folder it lists the files tha
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
@@ -31,6 +32,8 @@ if TYPE_CHECKING:
 
 # Older deliveries are remembered as one, so a job that is further behind merely redoes more than it must.
 REMEMBERED_DELIVERIES = 2000
+# A day with corrections in more hours than this is rewritten whole, and so stays one folder.
+PATCHED_HOURS = 3
 
 _SUMMARY = """src_call string, receiver string,
     ts_first timestamp, ts_last timestamp, sent_first timestamp, sent_last timestamp"""
@@ -87,8 +90,10 @@ class Feed(Raw):
         self, warehouse: Warehouse, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> None:
         """Rewrite the hours of some corrected rows as ``combine(stored, rows)``. To other jobs, they arrive anew."""
-        if periods := self.layout.periods_of(rows):
-            warehouse.stored(self).revise(periods, rows, combine, self._announce(warehouse, rows))
+        hours = [hour for span in self.layout.periods_of(rows) for hour in span.steps(HOUR)]
+        days = [day for day, count in Counter(hour.covering(DAY) for hour in hours).items() if count > PATCHED_HOURS]
+        if hours:
+            warehouse.stored(self).revise([*hours, *days], rows, combine, self._announce(warehouse, rows))
 
     def clocks(self, warehouse: Warehouse) -> StoredTable:
         """The index between both clocks: a row for each hour of ``receiver_ts`` and hour of ``ts`` that meet."""

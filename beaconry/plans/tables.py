@@ -286,15 +286,24 @@ class Rollup(Table):
     def read(self, warehouse: Warehouse, span: Span = ALWAYS) -> DataFrame:
         return self.current(warehouse, span).drop("is_stored")
 
+    def read_periods(self, warehouse: Warehouse, spans: Sequence[Span]) -> DataFrame:
+        return union_all(self.read(warehouse, span) for span in spans)
+
     def refresh(self, warehouse: Warehouse, span: Span = ALWAYS) -> None:
-        span = span.inside(self.width)
-        if span.is_empty:
+        self._replace(warehouse, [span])
+
+    def take_in(self, warehouse: Warehouse, backlog: Backlog | None) -> None:
+        self._replace(warehouse, self.due(warehouse, backlog))
+
+    def _replace(self, warehouse: Warehouse, spans: Sequence[Span]) -> None:
+        if not (spans := merge_spans(span.inside(self.width) for span in spans)):
             return
-        closed = span & Span(end=warehouse.as_of).inside(self.width)
-        complete = merge_spans([*self.complete_spans(warehouse), closed])
+        past = Span(end=warehouse.as_of).inside(self.width)
+        complete = merge_spans([*self.complete_spans(warehouse), *(span & past for span in spans)])
         progress = {"complete": [(part.start.isoformat(), part.end.isoformat()) for part in complete]}
-        warehouse.stored(self).replace_periods(self.derive(warehouse, span), [span], progress)
-        warehouse.refreshed[self].append(span)
+        (source,) = self.inputs
+        warehouse.stored(self).replace_periods(self.build(source.read_periods(warehouse, spans)), spans, progress)
+        warehouse.refreshed[self].extend(spans)
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
