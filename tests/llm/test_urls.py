@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from itertools import product
+
 import pytest
 
 from beaconry.llm.queries import URL_RULES
@@ -47,3 +50,30 @@ def test_empty_tables(spark):
     some = pages(spark, ["http://example.com/"])
     assert filter_urls(pages(spark, []), some).collect() == []
     assert [row.verdict for row in filter_urls(some, pages(spark, [])).collect()] == ["allow"]
+
+
+@pytest.mark.parametrize("max_blocks", [MAX_BLOCKS, 1])
+def test_verdicts_equal_brute_force(spark, max_blocks):
+    """Pages and list are spelled independently, and half of the list is not among the pages."""
+    draw = random.Random(2)
+    hosts = [f"{name}.{domain}" for name in ("example", "a.example", "badexample") for domain in ("net", "com", "org")]
+    known = list(product(hosts, ("/en/x", "/de/x", "/fr/x", "/EN/x", "/en"), range(40)))
+
+    def spelled(host: str, path: str, number: int) -> tuple[str, str, str]:
+        host = draw.choice(["", "www.", "m."]) + draw.choice([host, host.upper()])
+        path += draw.choice(["", "/", "/index.html"])
+        query = "&".join(draw.sample([f"id={number}", "page=2", "utm_source=x"], 3))
+        return f"{draw.choice(['http', 'HTTPS'])}://{host}{path}?{query}{draw.choice(['', '#top'])}", host.lower(), path
+
+    listed, urls, expected = draw.sample(known, 600), [], []
+    for page_id, page in enumerate(draw.sample(known, 900)):
+        url, host, path = spelled(*page)
+        fitting = (rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path))
+        rule = max(fitting, key=lambda rule: len(rule.name), default=None)
+        verdict = rule.verdict if rule else "block" if page in listed else "allow"
+        urls.append(url)
+        expected.append((page_id, host, path, rule and rule.name, page in listed, verdict))
+
+    block_list = pages(spark, [spelled(*page)[0] for page in listed])
+    found = filter_urls(pages(spark, urls), block_list, URL_RULES, max_blocks)
+    assert sorted(found.select("page_id", "host", "path", "rule", "listed", "verdict").collect()) == expected
