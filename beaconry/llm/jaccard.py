@@ -1,13 +1,15 @@
 """An exact Jaccard self-join of word shingles through a token-group matrix (Li, Yu and Koudas, "LES3", 2021).
 
 1. Equal sets are merged, and sets with too many tokens that no other set holds are put aside.
-2. The rest are dealt by MinHash into cells of bounded size, and each cell is split into groups of linked sets.
+2. The rest are dealt by MinHash into cells of bounded size, and each cell is split into groups of similar sets,
+   linked or not. The sets that links connect within a cell are a part.
 3. Each group's token union is stored. Together they are the matrix that tells which groups hold a token.
 4. Groups that meet in their rarest tokens are worth a look. A set's overlap with a group's union bounds its
    similarity to all members, and only groups that pass this bound are opened.
 
-One link joins two groups for good, so groups known to be joined are never compared. That keeps the
-work on a huge family of near copies linear. Shingles and sets are compared by their 64-bit hashes.
+One link joins two parts for good, so groups known to be joined are never compared. That keeps the work on a
+huge family of near copies linear. Texts from one template that nearly link, and have no rare token, defeat every
+bound; they meet group against group, in one matrix product each. Shingles and sets are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from beaconry.llm.bundles import arrivals, distinct, gather, per_key, send, shard_count, shard_of
 from beaconry.llm.documents import KEY_TYPE, attach, document_key, hashed, keyed_texts
 from beaconry.llm.tasks import Batches, map_batches, text_batches
-from beaconry.llm.token_groups import GROUP_FIELDS, TokenGroup, set_ids, shingle_sets
+from beaconry.llm.token_groups import GROUP_FIELDS, TokenGroup, set_ids, shingle_sets, split_cell
 from beaconry.operators.components import connected_components
 from beaconry.operators.relational import aggregate, free_name, lookup
 from beaconry.storage.scratch import Stage, stage, staging_area
@@ -33,6 +35,8 @@ from beaconry.storage.scratch import Stage, stage, staging_area
 # A cell is filled to about this many tokens or this many sets.
 CELL_TOKENS = 1 << 17
 CELL_SETS = 256
+# A group is sent once for about this many groups that it has to meet.
+LOT_GROUPS = 64
 # The owner of a token that several sets hold.
 SEVERAL = 0
 
@@ -72,11 +76,11 @@ def _components(docs: DataFrame, width: int, threshold: float) -> DataFrame:
         worded = documents.where("size > 0")
         sets = keep(aggregate(worded, ["set_id", "size", "minhash"], "min(doc) AS doc", "count(*) AS copies"))
         groups = _groups(texts, keep(_sociable(texts, sets, width, threshold)), width, threshold, keep)
-        joined = connected_components(_group_links(groups, threshold, keep)).toDF("group_id", "component")
+        joined = connected_components(_group_links(groups, threshold, keep)).toDF("part", "component")
 
-        members = groups.selectExpr("group_id", "explode(set_ids) AS set_id").join(joined, "group_id", "left")
+        parts = groups.selectExpr("inline(arrays_zip(set_ids, parts)) AS (set_id, part)").join(joined, "part", "left")
         labelled = keep(
-            sets.join(members, "set_id", "left").withColumn("component", F.coalesce("component", "group_id", "set_id"))
+            sets.join(parts, "set_id", "left").withColumn("component", F.coalesce("component", "part", "set_id"))
         )
         totals = aggregate(labelled, ["component"], "min(doc) AS first", "sum(copies) AS total")
         by_set = lookup(labelled, totals, ["component"], "inner").select("set_id", "first", "total")
@@ -150,9 +154,8 @@ def _groups(texts: DataFrame, sets: DataFrame, width: int, threshold: Fraction,
         rows, n_tokens = [], 0
         for _, cell in groupby(members(batches), key=lambda member: member[0]):
             ids, found = zip(*{set_id: tokens for _, set_id, tokens in cell}.items())
-            for part in TokenGroup.of(found).linked_parts(threshold):
-                group, member_ids = TokenGroup.of([found[n] for n in part]), [ids[n] for n in part]
-                rows.append((min(member_ids), member_ids, group.tokens, group.members.astype(np.int32), group.sizes))
+            for member_ids, group in split_cell(np.array(ids), found, threshold):
+                rows.append((member_ids.min(), member_ids, *group.stored()))
                 n_tokens += len(group.members)
             if n_tokens >= CELL_TOKENS:
                 yield zip(*rows)
@@ -164,7 +167,7 @@ def _groups(texts: DataFrame, sets: DataFrame, width: int, threshold: Fraction,
 
 
 def _group_links(groups: DataFrame, threshold: Fraction, keep: Stage) -> DataFrame:
-    """Enough pairs of groups, as ``a`` and ``b``, to connect all those that hold linked sets."""
+    """Enough pairs of parts, as ``a`` and ``b``, to connect all those that hold linked sets."""
     matrix = groups.selectExpr("explode(tokens) AS token", "group_id")
     columns = aggregate(matrix, ["token"], "count(*) AS n_groups").where("n_groups > 1")
     shared = aggregate(
@@ -174,26 +177,31 @@ def _group_links(groups: DataFrame, threshold: Fraction, keep: Stage) -> DataFra
     rarest = "token array<long>, reach array<long>, upwards array<boolean>"
     schema = f"group_id long, group struct<{GROUP_FIELDS}>, {rarest}"
     groups = keep(map_batches(counted, partial(_with_rarest_tokens, threshold), schema)).selectExpr(
-        "group_id", "group", "arrays_zip(token, reach, upwards) AS rarest", "array_min(group.sizes) AS smallest"
+        "group_id",
+        "group",
+        "arrays_zip(token, reach, upwards) AS rarest",
+        "array_min(group.sizes) AS smallest",
+        "struct(size(group.sizes) AS n_sets, group_id) AS weight",
+        "array_max(group.parts) = group_id AS connected",
     )
 
-    # First each group tries the biggest one near it. Those that join the same hub need not meet.
-    weight = "struct(size(group.sizes), group_id) AS hub"
-    weighed = groups.selectExpr("inline(rarest)", "group_id", weight).where("upwards")
-    hubs = lookup(weighed.drop("hub"), aggregate(weighed, ["token"], "max(hub) AS hub"), ["token"], "inner")
-    nearest = aggregate(hubs, ["group_id AS a"], "max(hub).group_id AS b").where("a <> b")
-    spokes = keep(_linked(nearest, groups, threshold))
-    families = groups.join(spokes.toDF("group_id", "hub"), "group_id", "left").selectExpr(
-        "*", "coalesce(hub, group_id) AS family"
-    )
+    # First each group tries the biggest connected one near it. Those that wholly join the same hub need not meet.
+    weighed = groups.selectExpr("inline(rarest)", "group_id", "weight", "connected").where("upwards")
+    hubs = aggregate(weighed.where("connected"), ["token"], "max(weight) AS hub")
+    offers = lookup(weighed.select("token", "group_id"), hubs, ["token"], "inner")
+    nearest = aggregate(offers, ["group_id AS a"], "max(hub).group_id AS b").where("a <> b")
+    spokes = keep(_linked_parts(keep(nearest), groups, threshold))
+    settled = spokes.where("wholly").selectExpr("a AS group_id", "b AS hub")
+    families = groups.join(settled, "group_id", "left").selectExpr("*", "coalesce(hub, group_id) AS family")
 
-    holders = families.selectExpr("inline(rarest)", "group_id AS b", "family", "smallest")
+    holders = families.selectExpr("inline(rarest)", "weight AS b", "family", "smallest")
     queries = holders.where("upwards").selectExpr("token", "b AS a", "struct(family, smallest, reach) AS own")
     by_family = aggregate(holders, ["token", "family"], "min(smallest) AS smallest", "max(reach) AS reach")
     sizes_fit = "smallest <= own.reach AND own.smallest <= reach"
     strangers = lookup(queries, by_family, ["token"], "inner").where(f"family <> own.family AND {sizes_fit}")
     pairs = lookup(strangers.drop("smallest", "reach"), holders, ["token", "family"], "inner").where(sizes_fit)
-    return spokes.union(keep(_linked(pairs.select("a", "b").distinct(), groups, threshold)))
+    pairs = pairs.selectExpr("least(a, b).group_id AS a", "greatest(a, b).group_id AS b").distinct()
+    return spokes.union(keep(_linked_parts(keep(pairs), groups, threshold))).select("a", "b")
 
 
 def _with_rarest_tokens(threshold: Fraction, batches: Batches) -> Iterator[tuple]:
@@ -210,15 +218,30 @@ def _with_rarest_tokens(threshold: Fraction, batches: Batches) -> Iterator[tuple
             yield *batch.select(["group_id", "group"]).take(rows).columns, *zip(*(found[row] for row in rows))
 
 
-def _linked(pairs: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """Those pairs of groups ``a`` and ``b`` between which there is a link."""
-    for side in ("b", "a"):
-        pairs = lookup(pairs, groups.selectExpr(f"group_id AS {side}", f"group AS group_{side}"), [side], "inner")
+def _linked_parts(pairs: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
+    """For pairs of groups ``a`` and ``b``, their linked parts, and whether the first group is ``wholly`` among those.
 
-    def check(batches: Batches) -> Iterator[list]:
-        for batch in batches:
-            sides = (map(TokenGroup.from_arrow, batch[side]) for side in ("group_a", "group_b"))
-            found = [query.links_with(group, threshold) for query, group in zip(*sides)]
-            yield batch.select(["a", "b"]).filter(pa.array(found)).columns
+    Each ``a`` visits its ``b``, which travels only once for a whole lot of such guests and arrives ahead of them.
+    """
+    stored = groups.select("group_id", "group")
+    n_lots = aggregate(pairs, ["b"], f"ceil(count(*) / {LOT_GROUPS}) AS n")
+    hosts = stored.toDF("b", "group").join(hashed(n_lots), "b")
+    guests = lookup(lookup(pairs, n_lots, ["b"], "inner"), hashed(stored.toDF("a", "group")), ["a"], "inner")
+    lots = guests.selectExpr("b", "pmod(a, n) AS lot", "true AS is_guest", "group").union(
+        hosts.selectExpr("b", "explode(sequence(0L, n - 1))", "false", "group")
+    )
 
-    return map_batches(pairs, check, "a long, b long")
+    def compare(batches: Batches) -> Iterator[zip]:
+        for batch in batches:
+            found = []
+            for is_guest, group in zip(batch["is_guest"].to_pylist(), map(TokenGroup.from_arrow, batch["group"])):
+                if not is_guest:
+                    host = group
+                elif links := group.links(host, threshold):
+                    wholly = {part for part, _ in links}.issuperset(group.parts.tolist())
+                    found += [(*link, wholly) for link in links]
+            if found:
+                yield zip(*found)
+
+    in_order = lots.repartition("b", "lot").sortWithinPartitions("b", "lot", "is_guest")
+    return map_batches(in_order, compare, "a long, b long, wholly boolean")

@@ -13,10 +13,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from beaconry.llm.bundles import pack, unpack
 from beaconry.llm.hashing import ODD, hash_words, mix
 from beaconry.llm.tasks import ranges, run_starts
 
-GROUP_FIELDS = "tokens array<long>, members array<int>, sizes array<long>"
+GROUP_FIELDS = "tokens array<long>, members binary, sizes array<long>, parts array<long>"
+# Connected sets that make up more than this share of their cell are not pooled with others.
+LARGE_PART = 1 / 8
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -47,19 +50,30 @@ def similar(overlap, size, other_size, threshold: Fraction):
 
 
 class TokenGroup(NamedTuple):
-    """Non-empty sets: their sorted union, the places of their tokens in it one set after the other, and their sizes."""
+    """Non-empty sets: their sorted union, the places of their tokens in it one set after the other, and their sizes.
+
+    ``parts`` gives each set a label. Sets with the same label are known to be connected by links.
+    """
 
     tokens: np.ndarray
     members: np.ndarray
     sizes: np.ndarray
+    parts: np.ndarray
 
     @classmethod
-    def of(cls, sets: Sequence[np.ndarray]) -> TokenGroup:
-        return cls(*np.unique(np.concatenate(sets), return_inverse=True), np.array([len(tokens) for tokens in sets]))
+    def of(cls, sets: Sequence[np.ndarray], parts: np.ndarray | None = None) -> TokenGroup:
+        tokens, members = np.unique(np.concatenate(sets), return_inverse=True)
+        return cls(tokens, members, np.array(list(map(len, sets))), np.arange(len(sets)) if parts is None else parts)
 
     @classmethod
     def from_arrow(cls, group: pa.StructScalar) -> TokenGroup:
-        return cls(*(group[field].values.to_numpy() for field in cls._fields))
+        tokens, sizes, parts = (group[field].values.to_numpy() for field in ("tokens", "sizes", "parts"))
+        return cls(tokens, np.cumsum(unpack(group["members"].as_py())) % len(tokens), sizes, parts)
+
+    def stored(self) -> tuple:
+        """The ``GROUP_FIELDS``. Similar sets skip little of their union, so a step to the next place takes few bits."""
+        steps = np.diff(self.members, prepend=0) % len(self.tokens)
+        return self.tokens, pack(steps[None]), self.sizes, self.parts
 
     @property
     def starts(self) -> np.ndarray:
@@ -69,6 +83,11 @@ class TokenGroup(NamedTuple):
         start = self.starts[number]
         return self.members[start : start + self.sizes[number]]
 
+    def only(self, numbers: np.ndarray) -> TokenGroup:
+        """Some of the members, still as places in the whole union."""
+        members = self.members[ranges(self.starts[numbers], self.sizes[numbers])]
+        return TokenGroup(self.tokens, members, self.sizes[numbers], self.parts[numbers])
+
     def overlaps(self, held: np.ndarray) -> np.ndarray:
         """How many tokens of each member are among those of the union that a mask marks."""
         return np.add.reduceat(held[self.members], self.starts, dtype=np.int64)
@@ -79,7 +98,7 @@ class TokenGroup(NamedTuple):
 
     def linked_parts(self, threshold: Fraction) -> Iterator[list[int]]:
         """The members that are connected by links among themselves. A placed member is not compared again."""
-        free, starts = np.arange(len(self.sizes)), self.starts
+        free = np.arange(len(self.sizes))
         while len(free):
             part, free = [free[0]], free[1:]
             for number in part:
@@ -87,8 +106,7 @@ class TokenGroup(NamedTuple):
                     break
                 held = np.zeros(len(self.tokens), bool)
                 held[self.member(number)] = True
-                rest = TokenGroup(self.tokens, self.members[ranges(starts[free], self.sizes[free])], self.sizes[free])
-                linked = similar(rest.overlaps(held), self.sizes[number], rest.sizes, threshold)
+                linked = similar(self.only(free).overlaps(held), self.sizes[number], self.sizes[free], threshold)
                 part.extend(free[linked])
                 free = free[~linked]
             yield part
@@ -109,11 +127,56 @@ class TokenGroup(NamedTuple):
         chosen = (reach > 0) & (n_groups > 1)
         return self.tokens[chosen], reach[chosen], upwards[chosen]
 
-    def links_with(self, other: TokenGroup, threshold: Fraction) -> bool:
-        """The other group is opened only for the members whose overlap with its union would allow a link."""
-        bounds = self.overlaps(self.holding(other.tokens))
-        for query in np.flatnonzero(similar(bounds, self.sizes, np.maximum(bounds, other.sizes.min()), threshold)):
-            overlaps = other.overlaps(other.holding(self.tokens[self.member(query)]))
-            if similar(overlaps, self.sizes[query], other.sizes, threshold).any():
-                return True
-        return False
+    def links(self, other: TokenGroup, threshold: Fraction) -> set[tuple[int, int]]:
+        """The pairs of an own part and one of the other group between which there is a link.
+
+        The other group is opened only for the members whose overlap with its union would allow one.
+        """
+        own_shared = self.holding(other.tokens)
+        queries = self._promising(own_shared, other, threshold)
+        if not len(queries.sizes):
+            return set()
+        other_shared = other.holding(self.tokens)
+        opened = other._promising(other_shared, queries, threshold)
+        overlaps = (queries._incidence(own_shared) @ opened._incidence(other_shared).T).astype(np.int64)
+        own, others = np.nonzero(similar(overlaps, queries.sizes[:, None], opened.sizes, threshold))
+        n_others = len(opened.parts)
+        found = np.unique(queries._leaders()[own] * n_others + opened._leaders()[others])
+        return set(zip(queries.parts[found // n_others].tolist(), opened.parts[found % n_others].tolist()))
+
+    def _promising(self, shared: np.ndarray, other: TokenGroup, threshold: Fraction) -> TokenGroup:
+        """The members that would link with the other group if one of its sets held all their shared tokens."""
+        bounds = self.overlaps(shared)
+        return self.only(np.flatnonzero(similar(bounds, self.sizes, np.maximum(bounds, other.sizes.min()), threshold)))
+
+    def _incidence(self, shared: np.ndarray) -> np.ndarray:
+        """A row of 0 and 1 per member and a column per shared token, in a type that counts them all exactly."""
+        n_shared, hits = np.count_nonzero(shared), shared[self.members]
+        matrix = np.zeros((len(self.sizes), n_shared), np.float32 if n_shared < 1 << 24 else np.float64)
+        matrix[np.repeat(np.arange(len(self.sizes)), self.sizes)[hits], np.cumsum(shared)[self.members[hits]] - 1] = 1
+        return matrix
+
+    def _leaders(self) -> np.ndarray:
+        """For each member, the first one of its part."""
+        _, firsts, places = np.unique(self.parts, return_index=True, return_inverse=True)
+        return firsts[places]
+
+
+def split_cell(ids: np.ndarray, sets: Sequence[np.ndarray], threshold: Fraction) -> Iterator[tuple]:
+    """Divide a bounded number of sets into groups: the ids of the members, and their :class:`TokenGroup`.
+
+    A part is labelled with its smallest id. A large one is a group of its own, which a single link can settle.
+    The other sets are pooled wherever they reach half the threshold, so that the many texts that are made from
+    one template without being near copies share one union.
+    """
+    cell, parts = TokenGroup.of(sets), ids.copy()
+    groups, rest = [], []
+    for part in cell.linked_parts(threshold):
+        parts[part] = ids[part].min()
+        if len(part) > max(len(sets) * LARGE_PART, 1):
+            groups.append(part)
+        else:
+            rest += part
+    rest = np.array(rest, np.int64)
+    groups += [rest[pool] for pool in cell.only(rest).linked_parts(threshold / 2)]
+    return ((ids[group], TokenGroup.of([sets[number] for number in group], parts[group])) for group in groups)

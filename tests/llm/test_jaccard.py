@@ -7,6 +7,7 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -61,6 +62,56 @@ def test_against_brute_force(spark, monkeypatch, width, percent, cell_sets):
     assert found == brute_force(rows, width, percent)
 
 
+def form_letters(n_letters: int) -> Rows:
+    """Texts from one template with twenty slots of four values. Every tenth is an earlier one with a few changed."""
+    dice = random.Random(3)
+    pieces, fillings = [prose(dice, 14) for _ in range(20)], []
+    for number in range(n_letters):
+        filling = dice.choices("abcd", k=20)
+        if number % 10 == 9:
+            n_changed = dice.randint(3, 8)
+            filling[n_changed:] = dice.choice(fillings)[n_changed:]
+        fillings.append(filling)
+    return [
+        (number, " ".join(f"{pieces[slot]} {value}{slot}" for slot, value in enumerate(filling)))
+        for number, filling in enumerate(fillings)
+    ]
+
+
+@pytest.mark.parametrize(("cell_sets", "most_pairs"), [(256, 60), (32, 600)])
+def test_texts_from_one_template_meet_group_against_group(spark, monkeypatch, cell_sets, most_pairs):
+    compare, n_pairs = jaccard._linked_parts, []
+
+    def count_and_compare(pairs, *arguments):
+        n_pairs.append(pairs.count())
+        return compare(pairs, *arguments)
+
+    monkeypatch.setattr(jaccard, "_linked_parts", count_and_compare)
+    monkeypatch.setattr(jaccard, "CELL_SETS", cell_sets)
+    monkeypatch.setattr(jaccard, "LOT_GROUPS", 4)
+    rows = form_letters(800)
+    result = jaccard.near_duplicates(documents(spark, rows), 3, 0.9).collect()
+    found = {(row.doc_id, row.text): (row.n_shingles, row.component_id, row.component_size) for row in result}
+    assert found == brute_force(rows, 3, 90)
+    assert 40 < sum(row.component_id != row.doc_id for row in result) < 80
+    assert sum(n_pairs) <= most_pairs
+
+
+@settings(max_examples=300, deadline=None)
+@given(
+    *[st.lists(st.tuples(st.sets(st.integers(0, 9), min_size=1), st.integers(0, 3)), min_size=1, max_size=6)] * 2,
+    st.fractions(Fraction(1, 5), 1, max_denominator=10),
+)
+def test_stored_groups_give_all_links_between_their_parts(left, right, threshold):
+    def stored_and_read(members: list) -> TokenGroup:
+        sets, parts = zip(*members)
+        group = TokenGroup.of([np.array(sorted(tokens)) for tokens in sets], np.array(parts))
+        return TokenGroup.from_arrow(pa.array([dict(zip(TokenGroup._fields, group.stored()))])[0])
+
+    expected = {(p, q) for a, p in left for b, q in right if len(a & b) >= threshold * len(a | b)}
+    assert stored_and_read(left).links(stored_and_read(right), threshold) == expected
+
+
 def test_an_empty_table(spark):
     assert jaccard.near_duplicates(documents(spark, [])).collect() == []
 
