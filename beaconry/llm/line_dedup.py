@@ -3,7 +3,8 @@
 Near repeats are found by a deletion-neighbourhood join (Bocek, Hunt and Stiller, "Fast Similarity
 Search in Large Dictionaries", 2007). A variant of a line has a hole wherever a word was deleted, from
 this line or from a longer partner. Two lines are within k edits exactly if they share a variant with
-k holes, so each line is paired just with an earlier holder of its variants, never with all of them.
+k holes. All its holders have its words in common and differ only in its holes, so each line is paired
+just with an earlier holder of its variants, never with all of them.
 
 Equal lines are merged first. Lines that share no long stretch with any other line cannot have a
 partner, and are spared their variants (Li, Deng, Wang and Feng, "Pass-Join", 2011).
@@ -12,6 +13,7 @@ partner, and are spared their variants (Li, Deng, Wang and Feng, "Pass-Join", 20
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from fractions import Fraction
 from functools import partial
 from itertools import pairwise
 
@@ -23,24 +25,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beaconry.llm.bundles import RECORDS_PER_SHARD, arrivals, distinct, gather, per_key, send, shard_count, shard_of
-from beaconry.llm.documents import KEY_TYPE, attach, bind, hashed, keyed_texts
+from beaconry.llm.documents import KEY_TYPE, attach, bind, hashed, keyed_texts, text
 from beaconry.llm.hashing import ODD, hash_columns, hash_words
 from beaconry.llm.tasks import Batches, map_batches, text_batches
 from beaconry.operators.relational import aggregate, lookup, of_least
 from beaconry.storage.scratch import Stage, stage, staging_area
 
 HOLE = np.uint64(ODD)
+# A near repeat keeps seven words for each one that is edited.
+SIMILARITY = 0.875
 
 # Hashed keys, and for each the rank of the line that holds it.
 Keys = Iterator[tuple[np.ndarray, np.ndarray]]
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8) -> DataFrame:
+def dedup_lines(docs: DataFrame, max_edits: int = 1, similarity: float = SIMILARITY) -> DataFrame:
     """Take the repeated lines out of ``text``, and count them in ``n_exact_lines`` and ``n_near_lines``.
 
     Lines end at line feeds and are ordered by document, then by place. A line goes if an earlier one,
-    kept or not, has the same words. It also goes if both have at least ``min_words`` words and differ by
-    at most ``max_edits`` inserted, deleted or replaced words. A line of n words has some (2n) ** max_edits variants.
+    kept or not, has the same words. It also goes if at most ``max_edits`` inserted, deleted or replaced words make
+    it such a line, and unchanged / (unchanged + edited) words reaches ``similarity``. That one rule holds for
+    lines of every length. A line of n words has some (2n) ** max_edits variants.
 
     Lines without words always stay, so null and empty texts come back as they are. Lines of any
     length are compared whole. Repeated rows are one document, and each keeps the same lines.
@@ -50,12 +55,25 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8) -> Data
         counts = {f"n_{kind}_lines": F.coalesce(found[kind], F.lit(0)) for kind in ("exact", "near")}
         return {"text": _remaining_text(found), **counts}
 
-    return attach(docs, _removals(docs, max_edits, min_words), results)
+    return attach(docs, _removals(docs, max_edits, similarity), results)
 
 
-def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, max_edits: int = 1, similarity: float = SIMILARITY) -> DataFrame:
     """The rows with the ``text`` that :func:`dedup_lines` leaves them, and their own columns only."""
-    return attach(docs, _removals(docs, max_edits, min_words), lambda found: {"text": _remaining_text(found)})
+    return attach(docs, _removals(docs, max_edits, similarity), lambda found: {"text": _remaining_text(found)})
+
+
+def whole_texts(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text`` of those ``originals`` of which one of the documents is what line removal left.
+
+    Such an original has the document's id and all its lines. An id that is null, or that several different
+    documents share, does not tell where they came from and gets no row. Repeated originals stay repeated.
+    """
+    line_hashes = F.transform(F.split(text(), "\n"), lambda line: F.xxhash64(line))
+    versions = docs.select("doc_id", line_hashes.alias("lines")).distinct()
+    sole = aggregate(versions, ["doc_id"], "count(*) AS n", "min(lines) AS lines").where("n = 1")
+    candidates = lookup(originals.select("doc_id", "text"), hashed(sole), ["doc_id"], "inner")
+    return candidates.where(F.size(F.array_except("lines", line_hashes)) == 0).select("doc_id", "text")
 
 
 def _remaining_text(removal: Column) -> Column:
@@ -66,27 +84,27 @@ def _remaining_text(removal: Column) -> Column:
     return F.when(removal.isNull(), F.col("text")).otherwise(bind(F.split("text", "\n"), remaining))
 
 
-def _removals(docs: DataFrame, max_edits: int, min_words: int) -> DataFrame:
+def _removals(docs: DataFrame, max_edits: int, similarity: float) -> DataFrame:
     """For each ``doc`` that loses lines, their ``numbers`` and how many are ``exact`` and ``near`` repeats."""
-    if not 0 <= max_edits < min_words:
-        raise ValueError("max_edits must be less than min_words, and not negative")
+    if max_edits < 0 or not 0 < similarity <= 1:
+        raise ValueError("max_edits must not be negative, and similarity must lie in (0, 1]")
     texts = keyed_texts(docs)
     with staging_area(docs.sparkSession) as keep:
         schema = f"doc {KEY_TYPE}, number int, digest binary, stretches array<long>"
-        lines = keep(map_batches(texts, partial(_describe_lines, max_edits, min_words), schema))
+        lines = keep(map_batches(texts, partial(_describe_lines, max_edits), schema))
         merged = aggregate(lines, ["digest"], "count(*) AS copies", *of_least(["doc", "number", "stretches"]))
         firsts = keep(merged.orderBy("doc.id", "doc", "number").withColumn("rank", F.monotonically_increasing_id()))
 
         originals = firsts.where("copies > 1").selectExpr("digest", "struct(doc, number) AS original")
         exact = lookup(lines, originals, ["digest"], "inner").where("struct(doc, number) <> original")
-        near = _near_repeats(texts, firsts, max_edits, keep)
+        near = _near_repeats(texts, firsts, max_edits, Fraction(similarity).limit_denominator(10**6), keep)
         repeats = exact.selectExpr("doc", "number", "true AS exact").union(near.selectExpr("doc", "number", "false"))
         measures = ("collect_list(number) AS numbers", "count_if(exact) AS exact", "count_if(NOT exact) AS near")
         return hashed(stage(aggregate(repeats, ["doc"], *measures)))
 
 
-def _near_repeats(texts: DataFrame, firsts: DataFrame, max_edits: int, keep: Stage) -> DataFrame:
-    """The ``doc`` and ``number`` of the distinct lines that have an earlier one within the edit bound."""
+def _near_repeats(texts: DataFrame, firsts: DataFrame, max_edits: int, similarity: Fraction, keep: Stage) -> DataFrame:
+    """The ``doc`` and ``number`` of the distinct lines that nearly repeat an earlier one."""
     n_stretches = firsts.count() * len(_stretch_plan(max_edits))
     touching = _equal_key_pairs(firsts.select("rank", "stretches"), _stretch_keys, n_stretches)
     ranks = touching.select(F.explode(F.array("rank", "earlier")).alias("rank")).distinct()
@@ -100,7 +118,7 @@ def _near_repeats(texts: DataFrame, firsts: DataFrame, max_edits: int, keep: Sta
     pairs = _equal_key_pairs(suspects.select("rank", "text"), partial(_variant_keys, max_edits), n_variants).distinct()
     partners = suspects.selectExpr("rank AS earlier", "text AS partner")
     both = lookup(pairs, partners, ["earlier"], "inner").join(suspects, "rank").drop("rank", "earlier")
-    return map_batches(both, partial(_verify, max_edits), f"doc {KEY_TYPE}, number int").distinct()
+    return map_batches(both, partial(_verify, max_edits, similarity), f"doc {KEY_TYPE}, number int").distinct()
 
 
 def _equal_key_pairs(lines: DataFrame, keys_of: Callable[[Batches], Keys], n_keys: int) -> DataFrame:
@@ -129,7 +147,7 @@ def _equal_key_pairs(lines: DataFrame, keys_of: Callable[[Batches], Keys], n_key
     return map_batches(gather(send(lines, emit, shards)), pair, "rank long, earlier long")
 
 
-def _describe_lines(max_edits: int, min_words: int, batches: Batches) -> Iterator[tuple]:
+def _describe_lines(max_edits: int, batches: Batches) -> Iterator[tuple]:
     for batch in text_batches(batches):
         lines = pc.split_pattern(batch["text"], "\n")
         words, offsets = hash_words(lines.flatten())
@@ -138,9 +156,8 @@ def _describe_lines(max_edits: int, min_words: int, batches: Batches) -> Iterato
         rows = pc.list_parent_indices(lines).to_numpy()[worded]
         digests = [xxhash.xxh3_128_digest(words[at : at + n]) for at, n in zip(starts.tolist(), lengths.tolist())]
 
-        long = lengths >= min_words
-        stretches = _stretches(words, starts[long], lengths[long], max_edits)
-        ends = np.append(0, np.cumsum(long * stretches.shape[1])).astype(np.int32)
+        stretches = _stretches(words, starts, lengths, max_edits)
+        ends = np.arange(len(worded) + 1, dtype=np.int32) * stretches.shape[1]
         numbers = worded - lines.offsets.to_numpy()[rows]
         yield batch["doc"].take(rows), numbers, digests, pa.ListArray.from_arrays(ends, stretches.ravel())
 
@@ -179,8 +196,8 @@ def _variant_keys(max_edits: int, batches: Batches) -> Keys:
         for batch in text_batches(batches):
             words, offsets = hash_words(batch["text"])
             for rank, (start, stop) in zip(batch["rank"].to_pylist(), pairwise(offsets)):
-                for keys in _variants(words[start:stop], max_edits):
-                    yield keys, np.full(len(keys), rank)
+                for holes in range(1, max_edits + 1):
+                    yield from ((keys, np.full(len(keys), rank)) for keys in _variants(words[start:stop], holes))
 
     return _in_large_lots(by_line())
 
@@ -211,17 +228,23 @@ def _variants(words: np.ndarray, holes: int, first: int = 0) -> Iterator[np.ndar
                 yield from _variants(np.insert(np.delete(words, place), place, HOLE), holes - 1, place + 1)
 
 
-def _verify(max_edits: int, batches: Batches) -> Iterator[list]:
+def _verify(max_edits: int, similarity: Fraction, batches: Batches) -> Iterator[list]:
+    def is_close(line: bytes, partner: bytes) -> bool:
+        ways = _alignments(line.split(), partner.split(), max_edits)
+        return any(unchanged >= similarity * (unchanged + edits) for unchanged, edits in ways)
+
     for batch in text_batches(batches):
         sides = (batch[side].cast(pa.binary()).to_pylist() for side in ("text", "partner"))
-        close = [_within(line.split(), partner.split(), max_edits) for line, partner in zip(*sides)]
-        yield batch.filter(pa.array(close)).select(["doc", "number"]).columns
+        yield batch.filter(pa.array(list(map(is_close, *sides)))).select(["doc", "number"]).columns
 
 
-def _within(left: Sequence[bytes], right: Sequence[bytes], edits: int) -> bool:
-    """Whether the edit distance is at most ``edits``, by trying each edit at the first difference."""
+def _alignments(left: Sequence[bytes], right: Sequence[bytes], max_edits: int) -> Iterator[tuple[int, int]]:
+    """Unchanged words and edits of the ways from one line to the other, by trying each edit at the first difference."""
     same = next((place for place, (a, b) in enumerate(zip(left, right)) if a != b), None)
     if same is None:
-        return abs(len(left) - len(right)) <= edits
-    skips = ((1, 1), (1, 0), (0, 1))
-    return edits > 0 and any(_within(left[same + a :], right[same + b :], edits - 1) for a, b in skips)
+        if abs(len(left) - len(right)) <= max_edits:
+            yield min(len(left), len(right)), abs(len(left) - len(right))
+    elif max_edits:
+        for a, b in ((1, 1), (1, 0), (0, 1)):
+            for unchanged, edits in _alignments(left[same + a :], right[same + b :], max_edits - 1):
+                yield same + unchanged, edits + 1

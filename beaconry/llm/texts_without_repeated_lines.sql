@@ -9,13 +9,14 @@ WITH lines AS MATERIALIZED (
 ), firsts AS MATERIALIZED (
     SELECT words, min(place) AS place FROM lines WHERE len(words) > 0 GROUP BY words
 ), ends AS MATERIALIZED (
-    -- One edit leaves the first four or the last four of eight or more words as they are.
-    SELECT words, place, unnest([words[:4], words[-4:]]) AS stretch FROM firsts WHERE len(words) >= 8
+    -- If one edit leaves seven words unchanged, the first four or the last four are among them.
+    SELECT words, place, unnest([words[:4], words[-4:]]) AS stretch FROM firsts WHERE len(words) >= 7
 ), pairs AS (
     SELECT later.place, later.words AS a, earlier.words AS b,
         list_position([pair[1] IS DISTINCT FROM pair[2] FOR pair IN list_zip(later.words, earlier.words)], true) AS cut
     FROM ends AS later JOIN ends AS earlier ON later.stretch = earlier.stretch AND later.place > earlier.place
     WHERE abs(len(later.words) - len(earlier.words)) <= 1
+        AND 1 - 1 / greatest(len(later.words), len(earlier.words)) >= 0.875
 ), near AS (
     SELECT place FROM pairs WHERE a[cut + 1:] = b[cut + 1:] OR a[cut + 1:] = b[cut:] OR a[cut:] = b[cut + 1:]
 ), judged AS (

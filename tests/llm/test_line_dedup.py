@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from functools import cache
 
 import pytest
 
@@ -11,19 +12,27 @@ from beaconry.llm.line_dedup import dedup_lines
 from tests.llm.corpus import BYSTANDERS, Rows, collected, documents, edited, odd_rows, prose, words_of
 
 
-def distance(left: list[str], right: list[str]) -> int:
-    row = list(range(len(right) + 1))
-    for n, a in enumerate(left, 1):
-        above, row = row, [n]
-        for m, b in enumerate(right):
-            row.append(min(above[m] + (a != b), above[m + 1] + 1, row[m] + 1))
-    return row[-1]
+def alignments(left: list[str], right: list[str], max_edits: int) -> set[tuple[int, int]]:
+    """Unchanged words and edits of every way from one line to the other."""
 
+    @cache
+    def ways(n: int, m: int, allowed: int) -> set[tuple[int, int]]:
+        if min(n, m, allowed) < 0:
+            return set()
+        found = {(0, 0)} if n == m == 0 else set()
+        if n and m and left[n - 1] == right[m - 1]:
+            found |= {(same + 1, edits) for same, edits in ways(n - 1, m - 1, allowed)}
+        for before in ((n - 1, m - 1), (n - 1, m), (n, m - 1)):
+            found |= {(same, edits + 1) for same, edits in ways(*before, allowed - 1)}
+        return found
 
-def brute_force(rows: Rows, max_edits: int, min_words: int) -> Counter:
+    return ways(len(left), len(right), max_edits)
+
+
+def brute_force(rows: Rows, max_edits: int, similarity: float) -> Counter:
     def close(left: list[str], right: list[str]) -> bool:
-        possible = min(len(left), len(right)) >= min_words and len(set(left) - set(right)) <= max_edits
-        return possible and distance(left, right) <= max_edits
+        ways = alignments(left, right, max_edits) if len(set(left) - set(right)) <= max_edits else ()
+        return any(same >= similarity * (same + edits) for same, edits in ways)
 
     seen, results = [], {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is not None, row[0] or 0)):
@@ -32,7 +41,7 @@ def brute_force(rows: Rows, max_edits: int, min_words: int) -> Counter:
             words = words_of(line)
             if words and words in seen:
                 exact += 1
-            elif any(abs(len(words) - len(other)) <= max_edits and close(words, other) for other in seen):
+            elif words and any(abs(len(words) - len(other)) <= max_edits and close(words, other) for other in seen):
                 near += 1
             else:
                 kept.append(line)
@@ -41,22 +50,24 @@ def brute_force(rows: Rows, max_edits: int, min_words: int) -> Counter:
     return Counter(results[row] for row in rows)
 
 
-@pytest.mark.parametrize(("max_edits", "min_words"), [(1, 8), (2, 3)])
-def test_against_brute_force(spark, max_edits, min_words):
+@pytest.mark.parametrize(("max_edits", "similarity"), [(1, 0.875), (2, 0.75), (2, 0.25)])
+def test_against_brute_force(spark, max_edits, similarity):
     dice = random.Random(max_edits)
     stock = [prose(dice, dice.randint(4, 16)) for _ in range(25)]
     stock += [" ".join(dice.choices("ab", k=dice.randint(7, 10))) for _ in range(25)]
+    short = [" ".join(dice.choices("uvwxyz", k=dice.randint(1, 4))) for _ in range(90)]
 
     def line() -> str:
         return dice.choice(["", " ", "\t"]) + edited(dice, dice.choice(stock), dice.choice([0, 1, 1, 2, 3]))
 
     rows = [(n, "\n".join(dice.choice([line(), line(), line(), ""]) for _ in range(6))) for n in range(80)]
     rows += [(100 + n, f"page {n} of the report was last changed on a Monday") for n in range(60)]
+    rows += [(200 + n, "\n".join(short[n::30])) for n in range(30)]
     rows += odd_rows()
     dice.shuffle(rows)
-    result = dedup_lines(documents(spark, rows, [*BYSTANDERS, "n_near_lines"]), max_edits, min_words)
+    result = dedup_lines(documents(spark, rows, [*BYSTANDERS, "n_near_lines"]), max_edits, similarity)
     found = Counter((row.doc_id, row.text, row.n_exact_lines, row.n_near_lines) for row in collected(result, rows))
-    assert found == brute_force(rows, max_edits, min_words)
+    assert found == brute_force(rows, max_edits, similarity)
     assert found[101, "", 0, 1] == 1
 
 
