@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 
 from beaconry.llm.decontamination import drop_contaminated
 from beaconry.llm.documents import WORD
-from beaconry.llm.jaccard import drop_near_duplicates
-from beaconry.llm.line_dedup import drop_repeated_lines
+from beaconry.llm.jaccard import drop_near_duplicates, near_duplicates
+from beaconry.llm.line_dedup import drop_repeated_lines, whole_texts
 from beaconry.llm.packing import pack_documents
 from beaconry.llm.quality import MIN_WORDS, drop_low_quality
 from beaconry.llm.queries import PACKING_TOKENIZER, read_table
 from beaconry.llm.tokenizing import Tokenizer
 from beaconry.storage.scratch import stage, staging_area
 
+NEAR_COPIES = {"width": 5, "threshold": 0.8}
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, which includes null and empty texts. Each row is judged on its own."""
@@ -39,9 +41,15 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of the documents that share four fifths of their five-word shingles, keep one row of the first.
 
-    Null and empty texts are like no other, and stay.
+    Line removal takes from a near copy just what it shared with its original, and leaves the edited lines behind.
+    So the documents are also compared by the whole texts that they have in the data folder, if it holds them.
+    Those that stay keep their shortened text. Null and empty texts are like no other, and stay.
     """
-    return drop_near_duplicates(docs, width=5, threshold=0.8)
+    with staging_area(spark) as keep:
+        families = near_duplicates(keep(whole_texts(docs, read_table(spark, sf_dir))), **NEAR_COPIES)
+        remnants = stage(families.where("component_id < doc_id").select("doc_id"))
+    kept = drop_near_duplicates(docs, **NEAR_COPIES)
+    return kept.join(remnants, kept["doc_id"] == remnants["doc_id"], "anti")
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

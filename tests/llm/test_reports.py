@@ -15,6 +15,7 @@ import pytest
 import corpus_pipeline
 from beaconry.llm import queries
 from beaconry.plans.concurrency import run_jobs
+from beaconry.storage.scratch import stage
 from tests.llm import test_jaccard, test_substring_dedup
 from tests.llm.corpus import documents, edited, lowered_words, odd_rows, prose
 from tests.llm.test_quality import plain_counts
@@ -171,6 +172,7 @@ def test_each_stage_alone_copes_with_odd_rows(spark, tmp_path):
     rows = [(1, line), (2, f"{line}\nonly a stub is left"), *odd_rows()]
     documents(spark, [(1, line), (2, None)], []).toDF("item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = documents(spark, rows)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
 
     def rows_after(step) -> list:
         return step(spark, docs, str(tmp_path)).collect()
@@ -188,6 +190,26 @@ def test_each_stage_alone_copes_with_odd_rows(spark, tmp_path):
     assert all(list(row[2:]) == docs.columns[2:] for kept in found.values() for row in kept)
 
 
+def test_near_copies_go_although_line_removal_has_pulled_them_apart(spark, tmp_path):
+    dice, rows = random.Random(7), []
+    for family in range(0, 100, 10):
+        lines = [prose(dice, 50) for _ in range(6)]
+        rows.append((family, "\n".join(lines)))
+        rows += [(family + n, rows[-1][1].replace(lines[n], f"well then {lines[n]}")) for n in (1, 2, 3)]
+    quoting, stranger = prose(dice, 80), (201, prose(dice, 80))
+    rows.append((200, f"{lines[0]}\n{quoting}"))
+    # The folder has another text under the stranger's id, which says nothing about the stranger.
+    documents(spark, [*rows, (201, rows[0][1])]).write.parquet(f"{tmp_path}/documents.parquet")
+
+    shortened = stage(corpus_pipeline.remove_repeated_lines(spark, documents(spark, [*rows, stranger]), str(tmp_path)))
+    left = [row[:2] for row in shortened.collect()]
+    assert [size for _, _, size in test_jaccard.brute_force(left, 5, 80).values()] == [1] * 42
+
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, shortened, str(tmp_path))
+    assert kept.columns == shortened.columns
+    assert sorted(row[:2] for row in kept.collect()) == [*rows[:40:4], (200, quoting), stranger]
+
+
 def test_the_pipeline_on_an_empty_table(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     documents(spark, [], []).toDF("item_id", "text").write.parquet(str(tmp_path / "benchmark.parquet"))
