@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from beaconry.queries import flights, reception, reports, senders
-from tests.support import FIELD, at, beacon, heartbeat, landing, station_beacon, takeoff, tuples, write_inputs
+from tests.support import FIELD, TILE, at, beacon, heartbeat, landing, station_beacon, takeoff, tuples, write_inputs
 
 
 def test_a_cell_counts_a_beacon_once_however_many_stations_hear_it(spark, data_dir):
@@ -99,3 +99,17 @@ def test_an_address_lies_in_the_first_block_that_holds_it(spark, data_dir):
     )
     found = senders.device_address_blocks(spark, str(data_dir))
     assert tuples(found, "address", "block_iso2") == [(255, None), (256, "AA"), (511, "AA"), (512, "BB")]
+
+
+def test_a_flight_counts_all_its_receptions_but_measures_only_the_plausible(spark, data_dir):
+    # The flight lasts from second 20 to 620, and has three beacons of its take-off and three of its landing.
+    top = beacon(at(300), altitude=5000, speed=80)
+    doubtful = beacon(at(400), altitude=30000, speed=400, plausibility=1)
+    held_back = beacon(at(200), speed=90, receiver="Charlie") | {"ts": at(hours=3)}
+    positions = [*takeoff(at(0)), top, top, top | {"receiver": "Bravo"}, doubtful, held_back, *landing(at(600))]
+    positions += takeoff(at(0), src_call="FLR000002", altitude=1100)
+    inputs = write_inputs(data_dir, positions=positions, openaip_import=[FIELD], elevations=[TILE])
+    figures = ("duration_s", "messages", "beacons", "receivers", "speed_max", "altitude_max", "height_max_m")
+    assert tuples(flights.flight_statistics(spark, inputs), "takeoff_ts", *figures) == [
+        (at(20), 600, 11, 9, 3, 90, 5000, pytest.approx(1524 - 432))
+    ]
