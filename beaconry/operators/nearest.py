@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from beaconry.functions.geo import HERE, Point, plane_distance
 from beaconry.operators.relational import aggregate, lookup
 
-# Cell sides in degrees. The coarsest grid has a single cell, which spans the searchable plane.
+# Cell sides in degrees. The outermost cells of a grid are open-ended, and the coarsest grid has a single cell.
 _SIDES = [4.0**power for power in range(-2, 7)]
 _HALF_PLANE = _SIDES[-1] / 2
-_ON_PLANE = f"abs(lon) < {_HALF_PLANE}D AND abs(lat) < {_HALF_PLANE}D"
+_ON_PLANE = "abs(lon) < double('inf') AND abs(lat) < double('inf')"
 _CELL = ["side", "cell_x", "cell_y"]
 _SITE = Point.of("site")
 
@@ -24,7 +24,13 @@ _PATCH_DIAGONAL = 0.354
 
 
 def _index(coordinate: str) -> str:
-    return f"floor(({coordinate} + {_HALF_PLANE}D) / side)"
+    return f"floor(least(greatest({coordinate} + {_HALF_PLANE}D, 0D), {_SIDES[-1] - _SIDES[0]}D) / side)"
+
+
+def _patch_centre(coordinate: str) -> str:
+    """Far out, where rounding could carry the centre off, a coordinate is its own."""
+    centre = f"(floor({coordinate} / {_PATCH_SIDE}D) + 0.5D) * {_PATCH_SIDE}D"
+    return f"IF(abs({coordinate}) < {_HALF_PLANE}D, {centre}, {coordinate})"
 
 
 def _in_every_grid(points: DataFrame) -> DataFrame:
@@ -68,13 +74,13 @@ def nearest(points: DataFrame, sites: DataFrame, name: str) -> DataFrame:
     """
     patch = ["patch_x", "patch_y"]
     placed = points.selectExpr(
-        "*", *(f"IF({_ON_PLANE}, floor({axis} / {_PATCH_SIDE}D), NULL) AS {key}" for axis, key in zip(HERE, patch))
+        "*", *(f"IF({_ON_PLANE}, {_patch_centre(axis)}, NULL) AS {key}" for axis, key in zip(HERE, patch))
     )
     centres = (
         placed.where("patch_x IS NOT NULL")
         .select(*patch)
         .distinct()
-        .selectExpr("*", *(f"({key} + 0.5D) * {_PATCH_SIDE}D AS {axis}" for axis, key in zip(HERE, patch)))
+        .selectExpr("*", *(f"{key} AS {axis}" for axis, key in zip(HERE, patch)))
     )
     filed = _filed(sites)
 

@@ -44,6 +44,16 @@ def test_nearest_is_exact_at_any_distance(spark):
     assert tuples(found.selectExpr("id", "site.id AS site")) == list(enumerate(expected))
 
 
+def test_nearest_reaches_points_and_sites_beyond_all_grids(spark):
+    dice = random.Random(5)
+    spots = [(0, 0, 50), (2048, -2048, 1), (0, 0, 1e4), (-1e9, 30, 10)]
+    sites, points = ([place for spot in spots for place in scatter(dice, count, *spot)] for count in (15, 60))
+    found = nearest(numbered(spark, [*points, (math.inf, 0.0), (1e308, 0.0)]), numbered(spark, sites), "site")
+    # For the last point all distances overflow, so they tie.
+    expected = [closest(point, sites) for point in points] + [None, 0]
+    assert tuples(found.selectExpr("id", "site.id AS site")) == list(enumerate(expected))
+
+
 def test_nearest_keeps_points_when_there_are_no_sites(spark):
     found = nearest(numbered(spark, [(1.0, 2.0)]), numbered(spark, []), "site")
     assert tuples(found.selectExpr("id", "site.id AS site")) == [(0, None)]
