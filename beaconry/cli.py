@@ -21,7 +21,7 @@ from beaconry.session import open_session
 from beaconry.sources.aprs import follow_archives
 from beaconry.sources.inputs import follow_input, read_input
 from beaconry.streaming import alerts, ingest, rollups
-from beaconry.streaming.changes import follow_changes
+from beaconry.streaming.changes import follow_changes, follow_changes_in_any_order
 from beaconry.streaming.health import FeedHealth
 from beaconry.streaming.logbook import follow_logbook
 from beaconry.streaming.uploads import follow_uploads
@@ -38,7 +38,11 @@ _STREAMS = {
     "availability": ("statuses", rollups.follow_availability),
     "logbook": ("positions", follow_logbook),
     "views": ("access_log", rollups.follow_access_log),
-    **{log.name: (log.inputs[0].name, partial(follow_changes, log=log)) for log in jobs.CHANGE_LOGS},
+    **{
+        log.name + suffix: (log.inputs[0].name, partial(follow, log=log))
+        for suffix, follow in {"": follow_changes, "_any_order": follow_changes_in_any_order}.items()
+        for log in jobs.CHANGE_LOGS
+    },
 }
 
 

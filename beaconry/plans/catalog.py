@@ -22,7 +22,7 @@ from beaconry.analytics import (
     takeoffs,
     terrain,
 )
-from beaconry.functions.beacons import FROM_AIRCRAFT, STATION_PROTOCOL
+from beaconry.functions.beacons import FROM_AIRCRAFT, FROM_KNOWN_AIRCRAFT, FROM_STATION, STATION_PROTOCOL
 from beaconry.functions.time import DAY, FIVE_MINUTES, HOUR, MICROSECOND, QUARTER_HOUR, WEEK, Span
 from beaconry.operators.raster import Raster
 from beaconry.operators.upsert import KEEP_STORED, REPLACE, OnConflict, raise_only, replace_only
@@ -134,6 +134,7 @@ STATION_STATUS_CHANGES = ChangeLog(
     name="events_receiver_status",
     layout=DAILY,
     reads=changes.STATUS_INPUT,
+    concerns=FROM_STATION,
     on_conflict=replace_only("senders_messages"),
 )
 STATION_MOVES = ChangeLog(
@@ -142,6 +143,7 @@ STATION_MOVES = ChangeLog(
     name="events_receiver_position",
     layout=DAILY,
     reads=changes.MOVE_INPUT,
+    concerns=FROM_STATION,
     on_conflict=KEEP_STORED,
 )
 # The event at a sender's last beacon can gain flags once the next beacon confirms them.
@@ -151,6 +153,7 @@ SENDER_RECONFIGURATIONS = ChangeLog(
     name="events_sender_position",
     layout=DAILY,
     reads=changes.CONFIGURATION_INPUT,
+    concerns=FROM_KNOWN_AIRCRAFT,
     on_conflict=raise_only("event"),
 )
 

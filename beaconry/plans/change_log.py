@@ -8,9 +8,10 @@ dozen at most, and a repair goes back only a few times as far as its row is late
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
@@ -32,7 +33,7 @@ from beaconry.functions.time import (
 )
 from beaconry.operators.relational import aggregate, lookup, union_all
 from beaconry.operators.upsert import OnConflict, upsert
-from beaconry.plans.inputs import Mark
+from beaconry.plans.inputs import Feed, Mark, occupied_spans
 from beaconry.plans.repair import Names, exchange
 from beaconry.plans.tables import Table
 from beaconry.storage.scratch import materialize, stage
@@ -54,16 +55,22 @@ class ChangeLog(Table):
     """Events that a detector finds by working through one feed in order.
 
     Its resume points are stored together with how far it has come. They are written after
-    the events, so an interrupted run is simply done again.
+    the events, so an interrupted run is simply done again. The detector ``reads`` some columns
+    of the feed, and ignores all rows but those that it ``concerns``.
     """
 
     reads: tuple[str, ...]
+    concerns: str
     on_conflict: OnConflict
     keys = ("src_call", "ts")
 
     def memory(self, warehouse: Warehouse) -> StoredTable:
         return warehouse.table(f"{self.name}_memory")
 
+    def history(self, warehouse: Warehouse) -> StoredTable:
+        """The rows that a stream has brought so far, if it keeps them in order to take in late ones."""
+        return warehouse.table(f"{self.name}_history", Feed.layout)
+
     def derive(self, warehouse: Warehouse, span: Span = ALWAYS) -> DataFrame:
         return findings(super().derive(warehouse)).where(span.condition("ts"))
 
@@ -93,10 +100,8 @@ class ChangeLog(Table):
         rows, points, starts, redone = feed.read(warehouse, ahead), self._points(warehouse), None, []
         if late:
             starts = stage(_starts(feed.arrivals(warehouse, seen).where(done.condition("ts_first")), points))
-            again, redone = self._rows_from(warehouse, starts, late, done)
-            rows = rows.unionByName(again)
-            usable = points.join(starts, "src_call", "left").where("(seen_until < start) IS NOT FALSE")
-            points = usable.select(points.columns)
+            again, redone = _rows_from(partial(feed.read_periods, warehouse), starts, late, done)
+            rows, points = rows.unionByName(again), _points_before(points, starts)
         recalled = None if points is None else materialize(_last_points(points))
         detected = self._detect(rows, recalled)
         if recalled is not None:
@@ -117,16 +122,19 @@ class ChangeLog(Table):
         self._remember(warehouse, detected, recalled, progress)
         return written
 
-    def _rows_from(
-        self, warehouse: Warehouse, starts: DataFrame, late: list[Span], done: Span
-    ) -> tuple[DataFrame, list[Span]]:
-        """The rows of the past from each name's ``start`` on, and the spans in which they lie."""
-        (feed,), rewound = self.inputs, starts.where("is_rewound")
-        (earliest,) = rewound.selectExpr("min(start)").first()
-        spans = late if earliest is None else merge_spans([*late, Span(from_micros(earliest)) & done])
-        is_wanted = f"{within('ts', late)} OR {Names.of(rewound.select('src_call')).hint()}"
-        rows = feed.read_periods(warehouse, spans).where(is_wanted)
-        return lookup(rows, starts, ["src_call"], "inner").where("unix_micros(ts) >= start").select(rows.columns), spans
+    def absorb_any(self, warehouse: Warehouse, rows: DataFrame, progress: Progress) -> int:
+        """Take in feed rows of any age, which have been added to the :meth:`history` already."""
+        points = self._points(warehouse)
+        starts = None if points is None else stage(_starts(rows.selectExpr("src_call", "ts AS ts_first"), points))
+        if starts is None or starts.where("is_rewound").isEmpty():
+            return self.absorb(warehouse, rows, progress)
+        again, redone = _rows_from(self.history(warehouse).read_periods, starts, occupied_spans(rows, "ts"), ALWAYS)
+        recalled = materialize(_last_points(_points_before(points, starts)))
+        detected = self._detect(again, recalled)
+        # An interrupted batch comes again with the same rows, so it leaves no other events unsettled.
+        written = self._mend(warehouse.stored(self), detected, recalled, starts, redone, unsettled=Span(FOREVER))
+        self._remember(warehouse, detected, recalled, progress)
+        return written
 
     def _mend(
         self,
@@ -191,6 +199,21 @@ def _starts(late_arrivals: DataFrame, points: DataFrame) -> DataFrame:
     ).selectExpr("src_call", "is_rewound", "IF(is_rewound, resume, first_late) AS start")
 
 
+def _rows_from(
+    read_periods: Callable[[list[Span]], DataFrame], starts: DataFrame, late: list[Span], done: Span
+) -> tuple[DataFrame, list[Span]]:
+    """The rows of the past from each name's ``start`` on, and the spans in which they lie."""
+    rewound = starts.where("is_rewound")
+    (earliest,) = rewound.selectExpr("min(start)").first()
+    spans = late if earliest is None else merge_spans([*late, Span(from_micros(earliest)) & done])
+    rows = read_periods(spans).where(f"{within('ts', late)} OR {Names.of(rewound.select('src_call')).hint()}")
+    return lookup(rows, starts, ["src_call"], "inner").where("unix_micros(ts) >= start").select(rows.columns), spans
+
+
+def _points_before(points: DataFrame, starts: DataFrame) -> DataFrame:
+    return points.join(starts, "src_call", "left").where("(seen_until < start) IS NOT FALSE").select(points.columns)
+
+
 def _valid(points: DataFrame) -> DataFrame:
     """Leave out the resume points that a later run went back behind."""
     later_runs = "PARTITION BY src_call ORDER BY run DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"

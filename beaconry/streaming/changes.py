@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,3 +23,25 @@ def follow_changes(warehouse: Warehouse, feed: DataFrame, log: ChangeLog, every:
             log.absorb(warehouse, batch.rows, batch.receipt)
 
     return start(warehouse, log.name, feed.select(*log.reads), handle, every, maintains=[warehouse.stored(log)])
+
+
+def follow_changes_in_any_order(
+    warehouse: Warehouse, feed: DataFrame, log: ChangeLog, every: str | None = None
+) -> StreamingQuery:
+    """Keep a change log current from a feed whose rows may come however late, as when servers deliver by turns.
+
+    A late row can add, move or disprove events. It sends its own name back to the last resume point before it,
+    so the stream keeps the rows that concern the log. A batch without late rows reads none of them again.
+    A log that :func:`follow_changes` has worked on lacks those rows, and is refused.
+    """
+    history = log.history(warehouse)
+
+    def handle(batch: Batch) -> None:
+        if not replace(batch, number=batch.number - 1).is_in(history):
+            raise ValueError(f"{log.name} has taken in rows without keeping them; build it anew in another store")
+        batch.append_to(history, batch.rows)
+        if not batch.is_in(log.memory(warehouse)):
+            log.absorb_any(warehouse, batch.rows, batch.receipt)
+
+    rows = feed.where(log.concerns).select(*log.reads)
+    return start(warehouse, log.name, rows, handle, every, maintains=[warehouse.stored(log), history])
