@@ -62,14 +62,19 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The hashes of some non-empty runs of bytes."""
+    """The hashes of some non-empty runs of bytes.
+
+    Each block of eight bytes is added once more after scrambling. Otherwise a step could be undone,
+    and a last block worked out that gives a word the hash of any other.
+    """
     eight_bytes_at = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
     hashes = lengths.view(np.uint64) * ODD
     unfinished = np.arange(len(starts))
     for done in range(0, SHORT_WORD, 8):
         left = lengths[unfinished] - done
         beyond_word = 8 * np.maximum(8 - left, 0).view(np.uint64)
-        hashes[unfinished] = mix(hashes[unfinished] ^ (eight_bytes_at[starts[unfinished] + done] << beyond_word))
+        block = eight_bytes_at[starts[unfinished] + done] << beyond_word
+        hashes[unfinished] = mix(hashes[unfinished] ^ block) + block
         unfinished = unfinished[left > 8]
     for word in unfinished:
         hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
