@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 from functools import cache
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from beaconry.llm.packing import Piece, SumOfSquares, pack_documents
+from beaconry.llm.packing import Piece, SumOfSquares, _pack, pack_documents
 from beaconry.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER
 from beaconry.llm.token_counts import count_tokens
 from beaconry.llm.tokenizing import Tokenizer
@@ -103,6 +104,26 @@ def test_packed_pieces_give_the_documents_back(spark):
     assert sum(fill.values()) > 0.99 * 256 * len(fill)
 
 
+def test_a_packer_with_too_many_open_windows_closes_them_and_loses_nothing(monkeypatch):
+    def packed() -> list[tuple]:
+        batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+        return [row for columns in _pack(loaded(PACKING_TOKENIZER), 128, 0, 4, iter([batch])) for row in zip(*columns)]
+
+    dice = random.Random(7)
+    texts = [prose(dice, dice.randrange(60)) for _ in range(300)]
+    monkeypatch.setattr("pyspark.TaskContext.get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    unhurried = packed()
+    monkeypatch.setattr("beaconry.llm.packing.OPEN_TOKENS", 4 * 128)
+    pieces, found, fill = packed(), defaultdict(list), Counter()
+    assert pieces != unhurried
+    for sequence_id, offset, _, _, length, *_ in pieces:
+        assert offset == fill[sequence_id] <= 128 - length
+        fill[sequence_id] += length
+    for doc_id, *_, ids in sorted(piece[2:] for piece in pieces):
+        found[doc_id] += np.frombuffer(ids, "<u4").tolist()
+    assert list(found.values()) == [[*library(PACKING_TOKENIZER)(text), 0] for text in texts]
+
+
 def test_empty_tables(spark, tmp_path):
     assert count_tokens(documents(spark, []), loaded(COUNTING_TOKENIZER), str(tmp_path)).collect() == []
     assert pack_documents(documents(spark, []), loaded(PACKING_TOKENIZER)).collect() == []
