@@ -10,9 +10,10 @@ from math import log10
 import pytest
 
 from beaconry.llm.katz import KatzModel, good_turing_savings
+from beaconry.llm.katz_tables import TEXT_BEGIN, TEXT_END, model_tables
 from tests.llm.corpus import BYSTANDERS, Rows, documents, lowered_words, odd_rows
 
-BEGIN, END, NEVER_SEEN = " begin", " end", " never seen"
+BEGIN, END, NEVER_SEEN = TEXT_BEGIN, TEXT_END, " never seen"
 
 
 def ngrams_of(text: str | None, order: int) -> list[tuple[str, ...]]:
@@ -87,7 +88,27 @@ def test_against_the_textbook(spark, tmp_path, order):
     assert in_order(found) == pytest.approx(in_order(expected(*row) for row in rows), rel=1e-9)
 
 
+def test_the_model_as_tables_equals_the_textbook(spark, tmp_path):
+    rows = [*zipf_rows(random.Random(5), range(100)), *odd_rows()[:9]]
+    textbook, docs = Textbook(rows, 3), documents(spark, rows, [*BYSTANDERS, "spelling"])
+    ngrams, contexts = model_tables(KatzModel.fit(docs, str(tmp_path), order=3), docs)
+
+    found = sorted((tuple(context), *rest) for context, *rest in ngrams.collect())
+    seen = sorted((context, *entry) for context, counts in textbook.after.items() for entry in counts.items())
+    assert [row[:3] for row in found] == seen
+    assert [10 ** row[3] for row in found] == pytest.approx([textbook.probability(*row[:2]) for row in seen])
+    alphas = {tuple(context): 10**log_backoff for context, log_backoff in contexts.collect()}
+    assert alphas == pytest.approx({context: textbook.alpha(context) for context in list(textbook.after)})
+
+
+def test_words_that_the_given_texts_lack_are_null(spark, tmp_path):
+    model = KatzModel.fit(documents(spark, [(1, "a a a b b")]), str(tmp_path), order=1)
+    ngrams = model_tables(model, documents(spark, [(2, "A c")])).ngrams
+    assert dict(ngrams.select("count", "word").collect()) == {3: "a", 2: None, 1: END}
+
+
 def test_empty_tables(spark, tmp_path):
     model = KatzModel.fit(documents(spark, []), str(tmp_path))
+    assert [table.count() for table in model_tables(model, documents(spark, []))] == [0, 0]
     assert model.score(documents(spark, [])).collect() == []
     assert list(map(tuple, model.score(documents(spark, [(1, "a b")])).collect())) == [(1, 3, 0, 0, 0)]
