@@ -3,7 +3,8 @@
 What a detector remembers of a name after its last row so far is a resume point. Every run leaves one for each
 name that it had rows of. A late row sends just its own name back to the last resume point before it, and the
 points after that one become void. Old points are thinned out in proportion to their age, so a name keeps a few
-dozen at most, and a repair goes back only a few times as far as its row is late.
+dozen at most, and a repair goes back only a few times as far as its row is late. A bulk load leaves no
+points along its way, so a repair that has to go far back leaves one shortly before its row, for the next.
 """
 
 from __future__ import annotations
@@ -43,11 +44,15 @@ if TYPE_CHECKING:
     from beaconry.plans.warehouse import Warehouse
 
 RUNS_BETWEEN_THINNING = 24
+# A long repair leaves a resume point this far before its first late row.
+HALT_BEFORE = DAY
+
+ReadPeriods = Callable[[list[Span]], DataFrame]
 
 # A resume point has seen its name's rows up to and including ``seen_until``. Its ``run`` had
 # ``resumed`` from the point with that time. Both times are in microseconds.
 _POINT = ("seen_until", "resumed", "run")
-_OUTSET = f"{micros(BEGINNING - EPOCH)}L"
+_OUTSET, _NEVER = (f"{micros(time - EPOCH)}L" for time in (BEGINNING, FOREVER))
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)
@@ -100,8 +105,9 @@ class ChangeLog(Table):
         rows, points, starts, redone = feed.read(warehouse, ahead), self._points(warehouse), None, []
         if late:
             starts = stage(_starts(feed.arrivals(warehouse, seen).where(done.condition("ts_first")), points))
+            starts = self._approach(warehouse, partial(feed.read_periods, warehouse), starts)
             again, redone = _rows_from(partial(feed.read_periods, warehouse), starts, late, done)
-            rows, points = rows.unionByName(again), _points_before(points, starts)
+            rows, points = rows.unionByName(again), _points_before(self._points(warehouse), starts)
         recalled = None if points is None else materialize(_last_points(points))
         detected = self._detect(rows, recalled)
         if recalled is not None:
@@ -128,14 +134,33 @@ class ChangeLog(Table):
         starts = None if points is None else stage(_starts(rows.selectExpr("src_call", "ts AS ts_first"), points))
         if starts is None or starts.where("is_rewound").isEmpty():
             return self.absorb(warehouse, rows, progress)
-        again, redone = _rows_from(self.history(warehouse).read_periods, starts, occupied_spans(rows, "ts"), ALWAYS)
-        recalled = materialize(_last_points(_points_before(points, starts)))
+        history = self.history(warehouse)
+        starts = self._approach(warehouse, history.read_periods, starts)
+        again, redone = _rows_from(history.read_periods, starts, occupied_spans(rows, "ts"), ALWAYS)
+        recalled = materialize(_last_points(_points_before(self._points(warehouse), starts)))
         detected = self._detect(again, recalled)
         # An interrupted batch comes again with the same rows, so it leaves no other events unsettled.
         written = self._mend(warehouse.stored(self), detected, recalled, starts, redone, unsettled=Span(FOREVER))
         self._remember(warehouse, detected, recalled, progress)
         return written
 
+    def _approach(self, warehouse: Warehouse, read_periods: ReadPeriods, starts: DataFrame) -> DataFrame:
+        """Store a resume point at each name's ``halt``, if it has one, and return the starts from there.
+
+        No late row lies on that stretch, so its events stay as they are and the new points void no others.
+        """
+        distant = starts.where("halt IS NOT NULL")
+        first, last = distant.selectExpr("min(start)", "max(halt)").first()
+        if first is None:
+            return starts
+        names = Names.of(distant.select("src_call"))
+        rows = read_periods([Span(from_micros(first), from_micros(last))]).where(names.hint())
+        stretch = lookup(rows, distant, ["src_call"], "inner").where("unix_micros(ts) BETWEEN start AND halt - 1")
+        recalled = materialize(_last_points(_points_before(names.only(self._points(warehouse)), distant)))
+        points, memory = next_memory(self._detect(stretch, recalled), recalled), self.memory(warehouse)
+        memory.append(points.selectExpr("*", f"{_NEVER} AS resumed", f"{memory.progress()['run']}L AS run"))
+        return starts.selectExpr("src_call", "is_rewound", "coalesce(halt, start) AS start")
+
     def _mend(
         self,
         events: StoredTable,
@@ -189,18 +214,22 @@ def _next_interval(waiting: DataFrame, start: datetime, interval: timedelta | No
 
 
 def _starts(late_arrivals: DataFrame, points: DataFrame) -> DataFrame:
-    """Where each name with late rows has to ``start``. It ``is_rewound`` unless they follow all its former rows."""
+    """Where each name with late rows has to ``start``. It ``is_rewound`` unless they follow all its former rows.
+
+    If that is long before them, it gets a ``halt`` on the way.
+    """
+    halt = f"IF(start < first_late - {micros(2 * HALT_BEFORE)}L, first_late - {micros(HALT_BEFORE)}L, NULL) AS halt"
     firsts = aggregate(late_arrivals, ["src_call"], "unix_micros(min(ts_first)) AS first_late")
     return aggregate(
         firsts.join(points, "src_call", "left"),
         ["src_call", "first_late"],
         "any(seen_until >= first_late) IS TRUE AS is_rewound",
         f"coalesce(max(seen_until) FILTER (WHERE seen_until < first_late) + 1, {_OUTSET}) AS resume",
-    ).selectExpr("src_call", "is_rewound", "IF(is_rewound, resume, first_late) AS start")
+    ).selectExpr("src_call", "is_rewound", "IF(is_rewound, resume, first_late) AS start", halt)
 
 
 def _rows_from(
-    read_periods: Callable[[list[Span]], DataFrame], starts: DataFrame, late: list[Span], done: Span
+    read_periods: ReadPeriods, starts: DataFrame, late: list[Span], done: Span
 ) -> tuple[DataFrame, list[Span]]:
     """The rows of the past from each name's ``start`` on, and the spans in which they lie."""
     rewound = starts.where("is_rewound")

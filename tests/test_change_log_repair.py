@@ -40,7 +40,27 @@ def test_one_late_heartbeat_redoes_one_station(run_at, data_dir):
     assert STATUS.refresh(run_at()) == 1
     assert_matches_sql(run_at().read(STATUS), STATUS.name, data_dir)
     # The reboot has moved within its day, which is the least that can be rewritten.
-    assert (written(STATUS.name), written(f"{STATUS.name}_memory")) == (1500 + 50, 50 + 1)
+    assert written(STATUS.name) == 1500 + 50
+    # The station gets a resume point a day before its late row, and one after its last.
+    assert written(f"{STATUS.name}_memory") == 50 + 2
+
+
+def test_only_the_first_repair_after_a_bulk_load_reads_a_whole_history(run_at, data_dir, watch_reads, fail_once):
+    hand_in(run_at(), "statuses", [heartbeat(at(days=day), senders_messages=day) for day in range(20)])
+    STATUS.refresh(run_at())
+    hand_in(run_at(), "statuses", [heartbeat(at(-300, days=19), senders_messages=0)])
+    opened = watch_reads()
+    fail_once(STATUS.name)
+    with pytest.raises(OSError):
+        STATUS.refresh(run_at())
+    assert len(opened["statuses"]) >= 20
+
+    for seconds in (-600, -900):
+        hand_in(run_at(), "statuses", [heartbeat(at(seconds, days=19), version=f"{seconds}")])
+        opened = watch_reads()
+        STATUS.refresh(run_at())
+        assert {int(period[8:10]) - 5 for period in opened["statuses"]} == {17, 18, 19}
+        assert_matches_sql(run_at().read(STATUS), STATUS.name, data_dir)
 
 
 def test_a_repair_reads_from_the_last_resume_point_before_its_row(run_at, data_dir, watch_reads):
