@@ -11,6 +11,11 @@ from beaconry.operators.relational import aggregate
 OUTCOMES = ("inserted", "deleted", "updated", "unchanged")
 
 
+def checksum(columns: Sequence[str]) -> str:
+    """A hash of a set of distinct rows. Hashing skips nulls, so it is told where they are."""
+    return f"bit_xor(xxhash64({', '.join(f'{column}, {column} IS NULL' for column in columns)}))"
+
+
 def differing_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """The distinct rows that only one side has; ``is_new`` tells whether that is the side ``after``."""
     both = before.selectExpr(*after.columns, "false AS side").union(after.selectExpr("*", "true AS side"))

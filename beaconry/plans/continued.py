@@ -12,6 +12,7 @@ from typing import TYPE_CHECKING
 from pyspark.sql import DataFrame
 
 from beaconry.functions.time import ALWAYS, DAY, WEEK, Span, floor_to, from_micros, merge_spans, utc, within
+from beaconry.operators.differences import checksum
 from beaconry.operators.relational import aggregate, union_all
 from beaconry.plans.concurrency import run_jobs
 from beaconry.plans.inputs import Backlog
@@ -132,7 +133,7 @@ class MovingFrame(Snapshot):
         checksums = partial(self._checksums, warehouse, entrants)
 
         def roster_checksum() -> int | None:
-            return entrants.selectExpr(_checksum(self.entrant_columns)).first()[0]
+            return entrants.selectExpr(checksum(self.entrant_columns)).first()[0]
 
         def rebuild() -> None:
             stored.replace(self.build(scores.read(warehouse), entrants))
@@ -162,13 +163,8 @@ class MovingFrame(Snapshot):
 
     def _checksums(self, warehouse: Warehouse, entrants: DataFrame, spans: Sequence[Span]) -> dict[str, int]:
         entries = self.entries(self.inputs[0].read_periods(warehouse, spans), entrants)
-        days = aggregate(entries, ["unix_micros(ts)"], _checksum(entries.columns)).collect()
-        return {from_micros(day).date().isoformat(): checksum for day, checksum in days}
-
-
-def _checksum(columns: Sequence[str]) -> str:
-    """A hash of a set of distinct rows. Hashing skips nulls, so it is told where they are."""
-    return f"bit_xor(xxhash64({', '.join(f'{column}, {column} IS NULL' for column in columns)}))"
+        days = aggregate(entries, ["unix_micros(ts)"], checksum(entries.columns)).collect()
+        return {from_micros(day).date().isoformat(): value for day, value in days}
 
 
 def _whole(days: Iterable[str]) -> list[Span]:

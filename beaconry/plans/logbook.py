@@ -37,15 +37,19 @@ class Logbook(Continued):
         return warehouse.table("flying_days")
 
     def start_over(self, warehouse: Warehouse) -> None:
-        movements = self.inputs[0].read(warehouse)
+        lookups, movements = self.inputs[0].lookups_used(warehouse), self.inputs[0].read(warehouse)
         flying_days = aggregate(movements, ["src_call"], f"collect_set({bucket('receiver_ts', DAY)}) AS days")
         tables = {warehouse.stored(self): self.build(movements), self.calendar(warehouse): flying_days}
         run_jobs(warehouse.spark, {table: partial(table.replace, rows) for table, rows in tables.items()})
+        warehouse.stored(self).note({"lookups": lookups})
 
     def carry_on(self, warehouse: Warehouse, backlog: Backlog) -> None:
+        (movements,) = self.inputs
+        if warehouse.stored(self).progress().get("lookups") != movements.lookups_used(warehouse):
+            self.start_over(warehouse)
+            return
         if not backlog.spans:
             return
-        (movements,) = self.inputs
         reach = (shifted("sent_first", -movements.margin), shifted("sent_last", movements.margin))
         days = f"explode(array_compact(array({', '.join(bucket(limit, DAY) for limit in reach)}))) AS day"
         changed = backlog.arrivals.selectExpr("src_call", days).distinct()

@@ -15,6 +15,7 @@ from typing import TYPE_CHECKING, Any, Protocol
 from pyspark.sql import DataFrame
 
 from beaconry.functions.time import ALWAYS, DAY, HOUR, MICROSECOND, WEEK, Span, merge_spans, utc, within
+from beaconry.operators.differences import checksum
 from beaconry.operators.relational import union_all
 from beaconry.operators.upsert import OnConflict
 from beaconry.plans.inputs import Backlog, Feed, Mark, News, occupied_spans
@@ -354,11 +355,25 @@ class AlongTracks(Upserted):
     """Findings on each sender's own rows of the first input, by ``receiver_ts``.
 
     It catches up for just the senders that have new rows and the minutes in which those were sent, all in one pass.
+    The other inputs are lookup tables. If one changes, all is judged again and the days that differ are rewritten.
     """
 
+    def lookups_used(self, warehouse: Warehouse) -> list[int | None] | None:
+        """The checksums of the lookup tables that the findings rest on; ``None`` while they are being judged again."""
+        return warehouse.stored(self).progress().get("lookups", [])
+
     def take_in(self, warehouse: Warehouse, backlog: Backlog | None) -> int:
-        if backlog is None:
-            return super().take_in(warehouse, backlog)
+        stored, lookups = warehouse.stored(self), (other.read(warehouse) for other in self.inputs[1:])
+        checksums = [rows.selectExpr(checksum(rows.columns)).first()[0] for rows in lookups]
+        if checksums == self.lookups_used(warehouse):
+            return self._follow(warehouse, backlog) if backlog else super().take_in(warehouse, None)
+        if stored.exists():
+            stored.note({"lookups": None})
+        written = super().take_in(warehouse, None)
+        stored.note({"lookups": checksums})
+        return written
+
+    def _follow(self, warehouse: Warehouse, backlog: Backlog) -> int:
         if not backlog.spans:
             return 0
         stored, senders = warehouse.stored(self), backlog.names("src_call")

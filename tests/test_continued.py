@@ -15,10 +15,12 @@ from tests.support import (
     assert_same_rows,
     at,
     beacon,
+    deliver,
     frame,
     hand_in,
     heartbeat,
     landing,
+    rows_on_disk,
     station_beacon,
     table,
     takeoff,
@@ -143,6 +145,27 @@ def test_late_rows_are_reported_by_what_they_change(spark, run_at, data_dir, fai
         assert_matches_sql(run_at().read(history.table), name, data_dir)
 
 
+def test_new_airports_reach_past_flights_without_their_beacons_being_read(run_at, data_dir, watch_reads, fail_once):
+    def catch_up(day: int) -> None:
+        run_at(at(days=day)).catch_up(*schedule.GROUPS["logbook"].tables)
+
+    write_inputs(data_dir, openaip_import=[FIELD])
+    hand_in(run_at(), "positions", [*takeoff(at(days=-30)), *takeoff(at(0)), *landing(at(hours=1), lon=11.0)])
+    catch_up(2)
+    assert tuples(run_at().read(catalog.MOVEMENTS), "airport_name") == [("Field",), ("Field",)]
+
+    deliver(data_dir, "openaip_import", [FIELD | {"line_no": 2, "name": "Meadow", "lon": "01100.000E"}])
+    opened = watch_reads()
+    fail_once("flight_logbook")
+    with pytest.raises(OSError):
+        catch_up(3)
+    catch_up(3)
+    assert not opened["positions"]
+    assert rows_on_disk(run_at().store, "takeoffs") == 2 + 2, "only the day of the landing is written again"
+    assert ("OK",) in tuples(run_at().read(catalog.LOGBOOK), "check_state")
+    assert_matches_sql(run_at().read(catalog.LOGBOOK), "flight_logbook", data_dir)
+
+
 def test_nulls_and_nearly_equal_numbers_count_as_unchanged(spark):
     nan, infinite = float("nan"), float("inf")
     pairs = [(None, None), (nan, nan), (1, 1 + 1e-12), (0, 0), (1, 1.001), (None, 0), (1, infinite), (1, nan)]
