@@ -110,7 +110,7 @@ def language_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the generic rules found."""
+    """Each document's matches as ``kind:start:end``, with counts and a digest of those that the generic rules found."""
     kinds = [rule.kind for rule in GENERIC_RULES]
 
     def of_kinds(*wanted: str) -> Column:
@@ -119,7 +119,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(secrets: Column) -> Column:
         return F.array_join(F.transform(secrets, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
 
-    return scan_secrets(read_table(spark, data_dir)).select(
+    return scan_secrets(read_table(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

@@ -83,7 +83,17 @@ def test_secrets(reports, texts):
         return *map(listed.count, ("assign", "access", "hex")), sha256(listed.encode()).hexdigest(), listed
 
     found = by_document(reports[queries.secret_report], 5)
-    assert found == {n: expected(plain_scan(text)) for n, text in texts.items()}
+    assert found == {n: expected(plain_scan(text, whole_matches=True)) for n, text in texts.items()}
+
+
+def test_an_assignment_is_reported_from_its_keyword_on(spark, tmp_path):
+    # The credentials are made up for the test.
+    rows = [(1, f'😀 Token = "{"0f" * 12}"'), (2, f"api_key:AKIA{'Z' * 16} secret=short"), (3, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = {1: (1, 0, 1, "assign:2:35,hex:11:35"), 2: (1, 1, 0, "assign:0:28,access:8:28"), 3: (0, 0, 0, "")}
+    assert by_document(queries.secret_report(spark, str(tmp_path)).collect(), 5) == {
+        n: (*counts, sha256(spans.encode()).hexdigest(), spans) for n, (*counts, spans) in expected.items()
+    }
 
 
 def test_repeats(reports, texts):

@@ -20,9 +20,9 @@ PLAIN_RULES = [
 ]
 
 
-def plain_scan(text: str | None) -> list[tuple[str, int, int]]:
+def plain_scan(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, min_length in PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= min_length
