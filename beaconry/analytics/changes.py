@@ -154,6 +154,7 @@ def sender_reconfigurations(positions: DataFrame, memory: DataFrame | None = Non
         f"struct({settings}) AS settings",
         f"IF(coalesce({versions}) IS NULL, NULL, struct({versions})) AS versions",
     )
+    beacons = _without_repetitions(beacons)
     rows, window = with_context(beacons, ["src_call"], ["ts"], before=2, after=3, latest_where="versions IS NOT NULL")
     remarkable = (
         rows.selectExpr(
@@ -180,12 +181,29 @@ def sender_reconfigurations(positions: DataFrame, memory: DataFrame | None = Non
     return _detected(remarkable, state, event, is_last="following IS NULL")
 
 
+def _without_repetitions(beacons: DataFrame) -> DataFrame:
+    """Leave out the bulk of the beacons: those that bring no new versions, inside a run of equal settings.
+
+    They are no events, and have no say in any. Two beacons stay at each end of a run, and three at the end of a slice.
+    """
+    in_slice = "(PARTITION BY slice, src_call ORDER BY ts)"
+    repeats = [
+        "settings.address_type IS NOT NULL",
+        f"lead(ts, 3) OVER {in_slice} IS NOT NULL",
+        *(f"settings <=> {side}(settings, {step}) OVER {in_slice}" for side in ("lag", "lead") for step in (1, 2)),
+        f"(versions IS NULL OR versions <=> lag(versions) IGNORE NULLS OVER {in_slice})",
+    ]
+    return beacons.selectExpr("*", f"{' AND '.join(repeats)} AS repeats").where("NOT repeats").drop("repeats")
+
+
 def _observations(rows: DataFrame, state: Sequence[str], memory: DataFrame | None) -> DataFrame:
     """One state per source and instant, the greatest if they disagree, after the ``recalled`` memory."""
-    distinct = aggregate(rows, ["ts", "src_call"], *of_greatest(state), "false AS recalled")
+    reports = rows.selectExpr("ts", "src_call", *state, "false AS recalled")
     if memory is not None:
-        distinct = distinct.unionByName(memory.selectExpr("*", "true AS recalled"))
-    return in_slices(distinct, ["src_call"], "ts", raw=rows)
+        reports = reports.unionByName(memory.selectExpr("*", "true AS recalled"))
+    # Few rows share an instant, so nothing is gained by combining them before the shuffle. After it, one sort will do.
+    sliced = in_slices(reports, ["src_call"], "ts", raw=rows).repartition("slice", "src_call")
+    return aggregate(sliced, ["slice", "src_call", "ts", "recalled"], *of_greatest(state))
 
 
 def _code(flags: Mapping[int, str]) -> str:

@@ -34,11 +34,11 @@ from beaconry.functions.time import (
 )
 from beaconry.operators.relational import aggregate, lookup, union_all
 from beaconry.operators.upsert import OnConflict, upsert
-from beaconry.plans.inputs import Feed, Mark, occupied_spans
+from beaconry.plans.inputs import Mark, occupied_spans
 from beaconry.plans.repair import Names, exchange
 from beaconry.plans.tables import Table
 from beaconry.storage.scratch import materialize, stage
-from beaconry.storage.table import Progress, StoredTable
+from beaconry.storage.table import Layout, Progress, StoredTable
 
 if TYPE_CHECKING:
     from beaconry.plans.warehouse import Warehouse
@@ -47,6 +47,9 @@ RUNS_BETWEEN_THINNING = 24
 # A long repair leaves a resume point this far before its first late row.
 HALT_BEFORE = DAY
 
+# A history is only added to. With folders by the hour, a late batch would leave 24 times as many files to read again.
+_HISTORY = Layout("ts", DAY, order=("src_call", "ts"), presorted=True)
+
 ReadPeriods = Callable[[list[Span]], DataFrame]
 
 # A resume point has seen its name's rows up to and including ``seen_until``. Its ``run`` had
@@ -74,7 +77,7 @@ class ChangeLog(Table):
 
     def history(self, warehouse: Warehouse) -> StoredTable:
         """The rows that a stream has brought so far, if it keeps them in order to take in late ones."""
-        return warehouse.table(f"{self.name}_history", Feed.layout)
+        return warehouse.table(f"{self.name}_history", _HISTORY)
 
     def derive(self, warehouse: Warehouse, span: Span = ALWAYS) -> DataFrame:
         return findings(super().derive(warehouse)).where(span.condition("ts"))
@@ -157,7 +160,9 @@ class ChangeLog(Table):
         rows = read_periods([Span(from_micros(first), from_micros(last))]).where(names.hint())
         stretch = lookup(rows, distant, ["src_call"], "inner").where("unix_micros(ts) BETWEEN start AND halt - 1")
         recalled = materialize(_last_points(_points_before(names.only(self._points(warehouse)), distant)))
-        points, memory = next_memory(self._detect(stretch, recalled), recalled), self.memory(warehouse)
+        # A detector reads its rows several times, and these may be few among those of their days.
+        detected = self._detect(stage(stretch.select(rows.columns)), recalled)
+        points, memory = next_memory(detected, recalled), self.memory(warehouse)
         memory.append(points.selectExpr("*", f"{_NEVER} AS resumed", f"{memory.progress()['run']}L AS run"))
         return starts.selectExpr("src_call", "is_rewound", "coalesce(halt, start) AS start")
 

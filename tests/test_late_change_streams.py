@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -60,6 +62,26 @@ def test_only_a_late_row_opens_the_history_and_only_from_its_resume_point(take,
     assert_matches_sql(run_at().read(STATUS), STATUS.name, data_dir)
 
 
+def test_a_late_batch_adds_one_file_to_each_day_of_the_history(take, run_at, data_dir):
+    for minute in (30, 0):
+        take([heartbeat(at(hours=hour, minutes=minute), senders_messages=hour % 4) for hour in range(24)])
+    assert len(STATUS.history(run_at()).read().inputFiles()) == 4
+    assert_matches_sql(run_at().read(STATUS), STATUS.name, data_dir)
+
+
+def test_changes_amid_long_runs_of_equal_beacons_are_all_found(take, run_at, data_dir):
+    log, dice, rows = catalog.SENDER_RECONFIGURATIONS, random.Random(5), []
+    for _ in range(300):
+        settings = {"aircraft_type": dice.choice([1, 8, None]), "address_type": dice.choice([1, 2, 2, 2, None])}
+        for _ in range(dice.choice([1, 2, 3, 4, 5, 6, 20])):
+            version = dice.choice([None] * 8 + [7.0] * 3 + [7.2])
+            step = len(rows) - (dice.random() < 0.1)
+            rows.append(beacon(at(minutes=3 * step), software_version=version, **settings))
+    for turn in range(2):
+        take(rows[turn::2], log)
+        assert_matches_sql(run_at().read(log), log.name, data_dir)
+
+
 def test_a_log_that_has_not_kept_its_rows_is_refused(take):
     take([heartbeat(at(10))], follow=follow_changes)
     with pytest.raises(StreamingQueryException, match="without keeping them"):
