@@ -111,7 +111,7 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("capacity must be positive")
     texts = docs.select(F.col("doc_id").cast("long"), text().alias("text")).sortWithinPartitions("doc_id", "text")
-    return map_batches(texts, partial(_pack, tokenizer, capacity, end_id, max_padding), PIECE_SCHEMA)
+    return map_batches(texts, partial(_pack, tokenizer, capacity, end_id, max_padding), PIECE_SCHEMA, holds=tokenizer)
 
 
 def _pack(tokenizer: Tokenizer, capacity: int, end_id: int, max_padding: int, batches: Batches) -> Iterator[zip]:

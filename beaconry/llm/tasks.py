@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from itertools import pairwise
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -21,22 +24,52 @@ RESULT_ROWS = 10_000
 
 Batches = Iterator[pa.RecordBatch]
 
+_held: dict[Hashable, Any] = {}
 
-def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Iterable]], schema: str) -> DataFrame:
-    """``mapInArrow`` for a function that yields the columns of its results as lists, NumPy or Arrow arrays."""
+
+def map_batches(
+    rows: DataFrame, work: Callable[[Batches], Iterable[Iterable]], schema: str, holds: Hashable = None
+) -> DataFrame:
+    """``mapInArrow`` for a function that yields the columns of its results as lists, NumPy or Arrow arrays.
+
+    Spark reuses a Python worker for all later steps and jobs, and its memory comes on top of the executor's heap.
+    So a task drops what earlier ones have :func:`held`, unless it ``holds`` the same key, and hands back what it frees.
+    """
     supply_package(rows.sparkSession)
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
     def run(batches: Batches) -> Batches:
+        _hold_only(holds)
         for columns in work(batch for batch in batches if len(batch)):
             arrays = [_as_array(column, field.type) for column, field in zip(columns, arrow_schema, strict=True)]
             yield pa.record_batch(arrays, schema=arrow_schema)
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     return rows.mapInArrow(run, spark_schema)
 
 
+def held(key: Hashable, load: Callable[[Any], Any]) -> Any:
+    """``load(key)``, which a process keeps until it turns to another key or to a task that has no use for it."""
+    _hold_only(key)
+    if key not in _held:
+        _held[key] = load(key)
+    return _held[key]
+
+
+def _hold_only(key: Hashable) -> None:
+    if _held and key not in _held:
+        _held.clear()
+        _release_memory()
+
+
+def _release_memory() -> None:
+    """Return freed memory to the system. Arrow's pool and the GNU C library would each keep theirs."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def tuples(batches: Batches) -> Iterator[tuple]:
     """The rows of all batches."""
     return (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))

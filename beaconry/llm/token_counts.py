@@ -42,8 +42,9 @@ def count_tokens(
         if not misses.isEmpty():
             # Fetching by document rather than by digest keeps a text's many copies out of one task.
             wanted = texts.join(hashed(misses), "doc").select("digest", normalise(F.col("text")).alias("text"))
+            counts = map_batches(wanted, partial(_count, tokenizer), CACHE_SCHEMA, holds=tokenizer)
             with frugal(spark):
-                map_batches(wanted, partial(_count, tokenizer), CACHE_SCHEMA).write.mode("append").parquet(path)
+                counts.write.mode("append").parquet(path)
     return attach(docs, _stored_counts(spark, path), lambda found: {"n_tokens": found["n_tokens"]}, key=digest)
 
 

@@ -7,7 +7,6 @@ import os
 import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import lru_cache
 from hashlib import sha256
 from importlib.metadata import version
 from itertools import chain
@@ -22,7 +21,7 @@ import tiktoken
 import tokenizers
 
 from beaconry.llm.hashing import byte_strings, hash_spans, text_bytes
-from beaconry.llm.tasks import ranges
+from beaconry.llm.tasks import held, ranges
 
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 # A process forgets its words when their ids are this many, which takes some 80 MB.
@@ -60,11 +59,10 @@ class Tokenizer:
         return sha256(f"{self.library} {version(self.library)}\n".encode() + self.content).hexdigest()
 
     def encoder(self) -> Encode:
-        """Gives 32-bit ids, with no tokens added, truncation or padding. It is loaded once per process."""
-        return _load(self)
+        """Gives 32-bit ids, with no tokens added, truncation or padding. Successive tasks of a worker share it."""
+        return held(self, _load)
 
 
-@lru_cache(maxsize=1)
 def _load(tokenizer: Tokenizer) -> Encode:
     return (_load_pieces if tokenizer.library == "sentencepiece" else _load_json)(tokenizer.content)
 
