@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from beaconry.functions.beacons import HAS_LOCATION
 from beaconry.operators.raster import Raster
+from beaconry.operators.relational import free_name
 
 
 def with_elevation(positions: DataFrame, terrain: Raster) -> DataFrame:
     """Fill ``elevation`` where it is missing and the terrain is known. Other rows stay as they are, and unshuffled."""
+    if terrain.is_broadcast:
+        # No row is shuffled, so setting the others aside would only mean reading all positions twice.
+        ground = free_name("ground", positions)
+        sampled = terrain.sample(positions, "IF(elevation IS NULL, location.lon, NULL)", "location.lat", ground)
+        return sampled.withColumn("elevation", F.coalesce("elevation", ground)).drop(ground)
     is_open = f"elevation IS NULL AND {HAS_LOCATION}"
     filled = terrain.sample(positions.where(is_open).drop("elevation"), "location.lon", "location.lat", "elevation")
     return positions.where(f"NOT ({is_open})").unionByName(filled)

@@ -17,6 +17,7 @@ class Raster:
     Tiles have ``rid``, the corner ``west`` and ``north``, ``cell_size``, ``width``, ``height`` and
     their ``cells`` row by row. The index of the tiles and their cells are each broadcast if measured
     to be small. Larger cells are joined one tile row at a time, which shuffles the points once.
+    If both are small, the raster ``is_broadcast``, and points stay in the task that reads them.
     """
 
     def __init__(self, tiles: DataFrame, broadcast_bytes: int = BROADCAST_BYTES):
@@ -48,6 +49,7 @@ class Raster:
             self._index = F.broadcast(self._index)
         if (cell_bytes or 0) <= broadcast_bytes:
             self._strips = F.broadcast(self._strips)
+        self.is_broadcast = max(index_bytes, cell_bytes or 0) <= broadcast_bytes
 
     def _square(self, coordinate: str) -> str:
         return f"floor(greatest(-180D, least(180D, {coordinate})) / {self._side}D)"
